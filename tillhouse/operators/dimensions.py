@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, without_match
+from tillhouse.operators.joins import join_on, lookup
 from tillhouse.operators.ordering import number_rows
 
 
@@ -43,7 +43,7 @@ class Dimension:
 
     def additions(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """The members of `rows` that the stored dimension lacks, with keys that follow its last."""
-        unseen = without_match(self.members(rows), stored, self.attributes, null_safe=True)
+        unseen = join_on(self.members(rows), stored, self.attributes, "left_anti", null_safe=True)
         return self._keyed(unseen, after=stored.agg(F.max(self.key)).first()[0] or 0)
 
     def lookup_key(self, rows: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:

@@ -1,21 +1,37 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+"""Joins on named keys.
 
-In all of them `rows` may repeat a key any number of times, while `other` should hold each key
-once, or a bounded number of times. Nothing is broadcast by hint: Spark broadcasts `other` only if
-its size is below the session's threshold, and otherwise splits hot partitions of `rows` at run
-time.
-
-Spark splits only joins whose two sides come straight from shuffles that no other step relies on.
-Comparing keys with `<=>` ensures that, because its partitioning is never shared with a grouping
-on the same columns. Where null must not match, null keys are dropped from `other` instead.
+`lookup`, `with_match` and `without_match` stay balanced when one key holds a large share of `rows`.
+They expect `other` to hold each key once, or a bounded number of times.
 """
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import all_of, all_present
+from tillhouse.functions.conditions import all_of
+from tillhouse.operators.skew import SALT, fits_broadcast, hot_key_hashes, salt_hot_keys
+
+
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    null_safe: bool = False,
+    where: Column | None = None,
+) -> DataFrame:
+    """A plain join that keeps the keys of `left`, for sides without hot keys.
+
+    Null matches null if `null_safe`. `where` is a further condition on a match.
+    """
+    equal = F.equal_null if null_safe else operator.eq
+    renamed = {key: f"_right_{key}" for key in keys}
+    match = all_of(equal(F.col(key), F.col(name)) for key, name in renamed.items())
+    condition = match if where is None else match & where
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def lookup(
@@ -27,13 +43,17 @@ def lookup(
     null_safe: bool = False,
     where: Column | None = None,
 ) -> DataFrame:
-    """Add to each row the further columns of its match in `other` that also meets `where`."""
-    if not null_safe:
-        other = other.filter(all_present(keys))
-    renamed = {key: f"_other_{key}" for key in keys}
-    match = all_of(F.equal_null(key, name) for key, name in renamed.items())
-    condition = match if where is None else match & where
-    return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    """Add to each row the further columns of its match in `other`.
+
+    `other` is broadcast if its size allows. Otherwise the keys of `rows` are sampled, which runs
+    a job, and the hot ones are salted.
+    """
+    if fits_broadcast(other):
+        other = F.broadcast(other)
+    elif not rows.isStreaming and (hot := hot_key_hashes(rows, keys)):
+        rows, other = salt_hot_keys(rows, other, keys, hot)
+        keys = [*keys, SALT]
+    return join_on(rows, other, keys, how, null_safe=null_safe, where=where).drop(SALT)
 
 
 def with_match(

@@ -1,29 +1,34 @@
-"""Apply keyed changes to a set of rows."""
+"""Apply keyed changes to a set of rows.
+
+The source must hold each key once. Unless `null_safe`, null keys never match, and may repeat.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, without_match
+from tillhouse.operators.joins import join_on, lookup
 
 
-def upsert(
+def overwrite_matched(
     target: DataFrame, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
-    """Overwrite every target row that has a source row, and add the other source rows.
+    """Give every target row all values of its source row, if it has one, nulls included.
 
-    The source must hold each key once. A key that the target holds twice stays twice. Unless
-    `null_safe`, null keys never match, so all source rows that have one are added. Columns that
-    the source lacks become null.
+    A key that the target holds twice stays twice. Columns that the source lacks become null.
     """
-    source = source.unionByName(target.limit(0), allowMissingColumns=True)
     whole_row = F.struct(*target.columns)
+    source = source.unionByName(target.limit(0), allowMissingColumns=True)
     offered = source.select(*keys, whole_row.alias("_offered"))
-    updated = (
-        lookup(target, offered, keys, null_safe=null_safe)
-        .select(F.coalesce("_offered", whole_row).alias("row"))
-        .select("row.*")
-    )
+    matched = lookup(target, offered, keys, null_safe=null_safe)
+    return matched.select(F.coalesce("_offered", whole_row).alias("row")).select("row.*")
+
+
+def upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False
+) -> DataFrame:
+    """Overwrite the target rows that have a source row, and add the other source rows."""
+    updated = overwrite_matched(target, source, keys, null_safe=null_safe)
     stored_keys = target.select(*keys).distinct()
-    return updated.unionByName(without_match(source, stored_keys, keys, null_safe=null_safe))
+    return updated.unionByName(join_on(source, stored_keys, keys, "left_anti", null_safe=null_safe))

@@ -51,6 +51,9 @@ def group_total(value: Column) -> Running:
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add a column that numbers the rows from 1, without gaps, in the given order."""
     slices = _sorted_slices(rows, order_by)
+    if _slice_count(slices) == 1:
+        number = F.row_number().over(Window.partitionBy("_slice").orderBy("_position"))
+        return slices.coalesce(1).select(number.cast("bigint").alias(name), *rows.columns)
     sizes = slices.groupBy("_slice").agg(
         F.count("*").alias("size"), F.min("_position").alias("first")
     )
@@ -103,7 +106,10 @@ def _by_slices(
     within: Sequence[str],
 ) -> DataFrame:
     slices = _sorted_slices(rows, [*within, *order_by])
-    piece = [*within, "_slice"]
+    piece, count = [*within, "_slice"], _slice_count(slices)
+    if count == 1:
+        whole = _by_window(slices.coalesce(1), ["_position"], columns, piece)
+        return whole.select(*rows.columns, *columns)
     across = Window.partitionBy(*within).orderBy("_slice")
     outside = (
         slices.groupBy(*piece)
@@ -116,7 +122,7 @@ def _by_slices(
         for name, run in columns.items()
     ]
     joined = lookup(slices, materialize(outside), piece, null_safe=True)
-    return joined.select(*rows.columns, *values)
+    return joined.repartitionById(count, "_slice").select(*rows.columns, *values)
 
 
 def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -138,6 +144,11 @@ def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFra
     )
 
 
+def _slice_count(slices: DataFrame) -> int:
+    """Each slice is a file. Spark makes a single one of a small table, which needs no summary."""
+    return len(slices.inputFiles())
+
+
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -65,9 +65,14 @@ def join_as_of(
     Where versions overlap, the latest start wins, then the largest `value`. They are resolved
     into disjoint stretches first, so every row meets at most one of them.
     """
-    number = F.unix_date(day)
-    inside = (F.col("_from") <= number) & (number < F.col("_until"))
-    stretches = _disjoint_stretches(versions, keys, value)
+    stretches = _disjoint_periods(versions, keys, value).select(
+        *keys,
+        "_from",
+        "_until",
+        F.date_from_unix_date("start").alias("version_start"),
+        F.col("value").alias("version_value"),
+    )
+    inside = (F.col("_from") <= F.unix_date(day)) & (F.unix_date(day) < F.col("_until"))
     return lookup(rows, stretches, keys, where=inside).drop("_from", "_until")
 
 
@@ -88,24 +93,28 @@ def _end_day() -> Column:
     return F.coalesce(F.unix_date("end_date"), F.lit(_FOR_EVER))
 
 
-def _visible_periods(versions: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Per key, its periods without those that a longer one of the same start always beats."""
-    longest_first = Window.partitionBy(*keys, "start").orderBy(F.desc("end"))
-    best_longer = F.max("value").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+def _disjoint_periods(versions: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Per key, stretches of days `_from` and `_until`, with the `start` and `value` that win."""
+    in_order = Window.partitionBy(*keys).orderBy("start", F.desc("end"))
+    overlaps_next = (F.lead("start").over(in_order) < F.col("end")).eqNullSafe(True)
+    periods = (
         versions.filter(all_present(keys) & ever_valid())
         .groupBy(*keys, F.unix_date("start_date").alias("start"), _end_day().alias("end"))
         .agg(F.max(value).alias("value"))
-        .repartition(*keys)
-        .withColumn("hidden", F.col("value") <= best_longer)
-        .filter("hidden IS NOT TRUE")
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("start", "value", "end")).alias("periods"))
+        .withColumn("overlaps", overlaps_next)
+        .withColumn("tangled", F.bool_or("overlaps").over(Window.partitionBy(*keys)))
+    )
+    sound = periods.filter("NOT tangled").select(
+        *keys, F.col("start").alias("_from"), F.col("end").alias("_until"), "start", "value"
     )
+    return sound.unionByName(_untangle(periods.filter("tangled"), keys))
 
 
-def _disjoint_stretches(versions: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Cut each key's time at every start and end, and name the winner of each covered stretch."""
+def _untangle(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each key's time at every start and end, and name the winner of each covered stretch.
+
+    Periods that a longer one of the same start always beats are left out beforehand.
+    """
 
     def stretch(first_day: Column, index: Column) -> Column:
         covering = F.filter("periods", lambda p: (p["start"] <= first_day) & (first_day < p["end"]))
@@ -115,16 +124,15 @@ def _disjoint_stretches(versions: DataFrame, keys: Sequence[str], value: Column)
             F.array_max(covering).alias("winner"),
         )
 
+    longest_first = Window.partitionBy(*keys, "start").orderBy(F.desc("end"))
+    best_longer = F.max("value").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _visible_periods(versions, keys, value)
+        periods.withColumn("beaten", F.col("value") <= best_longer)
+        .filter("beaten IS NOT TRUE")
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("start", "value", "end")).alias("periods"))
         .withColumn("cuts", F.sort_array(F.array_union("periods.start", "periods.end")))
         .select(*keys, F.inline(F.transform("cuts", stretch)))
         .filter("winner IS NOT NULL")
-        .select(
-            *keys,
-            "_from",
-            "_until",
-            F.date_from_unix_date("winner.start").alias("version_start"),
-            F.col("winner.value").alias("version_value"),
-        )
+        .select(*keys, "_from", "_until", "winner.start", "winner.value")
     )

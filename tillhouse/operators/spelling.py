@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # Holes this wide are tried first. A long label is taken apart character by character only inside
@@ -48,7 +49,8 @@ def _shared_holes(pieces: DataFrame, width: int) -> DataFrame:
     before, after = F.left(text, start), F.substr(text, start + size + 1)
     digest = F.md5(F.concat_ws(":", "surroundings", start, before, after))
     holes = materialize(
-        pieces.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(width))))
+        pieces.repartition(shuffle_partitions(pieces.sparkSession), "node")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(width))))
         .withColumn("size", F.explode(F.lit([width - 1, width])))
         .select("node", digest.alias("surroundings"), text.substr(start + 1, size).alias("text"))
         .distinct()

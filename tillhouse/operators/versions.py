@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import agreed_value
 from tillhouse.functions.conditions import all_present, changed, differs
 from tillhouse.functions.dates import utc_date
-from tillhouse.operators.joins import lookup, with_match, without_match
+from tillhouse.operators.joins import lookup, with_match
 from tillhouse.sources.scratch import materialize
 
 
@@ -115,7 +115,7 @@ class SnapshotChanges:
         expired = close_versions(checked, F.isnotnull("snapshot_rows") & outdated, as_of)
 
         standing = expired.filter("is_active AND snapshot_rows = 1").select(*rules.keys).distinct()
-        opening = without_match(usable, standing, rules.keys)
+        opening = usable.join(standing, list(rules.keys), "left_anti")
         fresh = with_match(self._snapshot, opening, rules.keys)
         if rules.open_unkeyed:
             fresh = fresh.unionByName(self._unkeyed())

@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import in_utc, to_micros
 from tillhouse.operators.dedupe import dedupe_by_key
-from tillhouse.operators.joins import with_match
+from tillhouse.operators.joins import with_match, without_match
 from tillhouse.plans.tables import upsert_into
 from tillhouse.sales import BATCH, ID, SALE_COLUMNS, TIE_BREAK
 from tillhouse.sources.exports import first_existing, read_delivery
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 MERGED_BATCHES = "merged_batches"
 
+# What delivered rows compete for: their id, or without one the single such row that a batch adds.
+SLOT = (ID, "unkeyed_batch")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -51,9 +54,17 @@ def latest_first() -> list[Column | str]:
     return [F.desc(BATCH), *TIE_BREAK]
 
 
-def merge_slot() -> list[Column | str]:
-    """What rows compete for: their id, or without one the single such row that a batch adds."""
-    return [ID, F.when(F.isnull(ID), F.col(BATCH))]
+def with_slot(changes: DataFrame) -> DataFrame:
+    """The raw columns of `changes`, and those of `SLOT`."""
+    return changes.select(*SALE_COLUMNS, F.when(F.isnull(ID), F.col(BATCH)).alias("unkeyed_batch"))
+
+
+def without_unkeyed(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Remove the null-id rows of `withdrawn`, which only their whole content identifies."""
+    unkeyed = withdrawn.filter(F.isnull(ID))
+    if unkeyed.isEmpty():
+        return stored
+    return without_match(stored, materialize(unkeyed), SALE_COLUMNS, null_safe=True)
 
 
 @scratch_scope()
@@ -90,10 +101,10 @@ def merge_backlog(bronze: Table, changes: DataFrame) -> int:
     Only the last row of each transaction would survive that, so one upsert does for all batches.
     """
     merged = bronze.note(MERGED_BATCHES, [])
-    waiting = changes.filter(~F.unix_micros(BATCH).isin(merged)).select(*SALE_COLUMNS)
+    waiting = changes.filter(~F.unix_micros(BATCH).isin(merged))
     stamps = [stamp for (stamp,) in waiting.select(F.unix_micros(BATCH)).distinct().collect()]
     if stamps:
-        survivors = dedupe_by_key(waiting, merge_slot(), latest_first())
+        survivors = dedupe_by_key(with_slot(waiting), SLOT, latest_first()).select(*SALE_COLUMNS)
         upsert_into(bronze, survivors, [ID], {MERGED_BATCHES: sorted(merged + stamps)})
     return len(stamps)
 

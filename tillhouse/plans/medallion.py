@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 Job = Callable[[], object]
 
+JOB_NAMES = ("load", "merge", "silver", "history", "star")
+
 _LAST_RUN = "last_run"
 
 
@@ -52,9 +54,10 @@ class Warehouse:
         )
 
     def read(self) -> dict[str, DataFrame]:
-        """The seven tables by name."""
+        """Those of the seven tables that have been written, by name."""
         layers = {"bronze": self.bronze, "silver": self.silver, "history": self.history}
-        return {name: table.read() for name, table in layers.items()} | self.star.read()
+        tables = {name: table.read() for name, table in layers.items() if table.exists()}
+        return tables | (self.star.read() if self.star.fact.exists() else {})
 
 
 def run_medallion(

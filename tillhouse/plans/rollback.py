@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.clock import from_micros, in_utc
 from tillhouse.operators.dedupe import dedupe_by_key
 from tillhouse.operators.joins import with_match, without_match
-from tillhouse.operators.merge import upsert
-from tillhouse.plans.bronze import reduce_batches
+from tillhouse.operators.merge import overwrite_matched
+from tillhouse.plans.bronze import reduce_batches, without_unkeyed
 from tillhouse.sales import BATCH, ID, SALE_COLUMNS, TIE_BREAK
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
@@ -32,7 +32,7 @@ def roll_back(bronze: Table, original: DataFrame, changes: DataFrame, batch: dat
     stamp, arrival = F.lit(in_utc(batch)), F.col(BATCH)
     replaced_since = changes.filter(arrival > stamp).select(ID).distinct()
     withdrawn = reduce_batches(changes.filter(arrival == stamp))
-    standing = materialize(without_match(withdrawn, replaced_since, [ID]))
+    standing = materialize(withdrawn.join(replaced_since, ID, "left_anti"))
 
     earlier = changes.filter(arrival < stamp).select(*SALE_COLUMNS, arrival.alias("merged_at"))
     candidates = with_match(earlier.unionByName(original, allowMissingColumns=True), standing, [ID])
@@ -43,14 +43,9 @@ def roll_back(bronze: Table, original: DataFrame, changes: DataFrame, batch: dat
     )
 
     def undo(stored: DataFrame) -> DataFrame:
-        kept = without_match(stored, steps.filter("action = 'delete'"), [ID])
-        restores = steps.filter("action = 'restore'").select(*SALE_COLUMNS)
-        return upsert(without_unkeyed(kept, standing), restores, [ID])
+        restored = overwrite_matched(stored, steps.filter("action = 'restore'"), [ID])
+        kept = without_match(restored, steps.filter("action = 'delete'"), [ID])
+        return without_unkeyed(kept, standing)
 
     bronze.rewrite(undo, lambda stored: with_match(stored, steps, [ID], null_safe=True))
     return steps
-
-
-def without_unkeyed(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """Remove the null-id rows of `withdrawn`, which only their whole content identifies."""
-    return without_match(stored, withdrawn.filter(F.isnull(ID)), SALE_COLUMNS, null_safe=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.revenue import quarterly_revenue
 from tillhouse.operators.dimensions import Dimension
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_on
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans.star import CUSTOMER, DATE, PRODUCT, Star, extend_dimension, rebuild_dimension
 from tillhouse.quality.integrity import star_links
@@ -65,7 +65,7 @@ def dim_product_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     members = extend_dimension(table, PRODUCT, sales)
     marked = members.withColumn("is_new", F.col(PRODUCT.key) > known)
     on_sale = PRODUCT.members(sales).withColumn("in_snapshot", F.lit(True))
-    return lookup(marked, on_sale, PRODUCT.attributes, null_safe=True).fillna(False)
+    return join_on(marked, on_sale, PRODUCT.attributes, "left", null_safe=True).fillna(False)
 
 
 DIM_PRODUCT_STABLE_KEYS_SQL = f"""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
 from tillhouse.sales import SOURCE
+from tillhouse.session import shuffle_partitions
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 LINES_PER_PART = 250_000
@@ -18,12 +18,12 @@ def unpack(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART)
     """
     parts = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     headers = lines.filter("line_no = 1").select("file_name", "line_text")
-    tops = lookup(parts.select("file_name", "part").distinct(), headers, ["file_name"])
+    tops = parts.select("file_name", "part").distinct().join(headers, "file_name", "left")
     (
         parts.filter("line_no > 1")
         .unionByName(tops.withColumn("line_no", F.lit(1)).fillna({"line_text": ""}))
         .withColumnRenamed("file_name", SOURCE)
-        .repartition(SOURCE, "part")
+        .repartition(shuffle_partitions(lines.sparkSession), SOURCE, "part")
         .sortWithinPartitions(SOURCE, "part", "line_no")
         .select(SOURCE, "part", "line_text")
         .write.partitionBy(SOURCE, "part")

@@ -2,8 +2,8 @@
 
 Each keeps a table of `winners`: the raw row that currently counts for each transaction. A
 micro-batch is set against it to find the rows that take over and those that they oust. The output
-is updated from that difference first and the winners last, so a micro-batch that is handed over
-again after a stop finds the same difference.
+is updated from these first and the winners last, so a micro-batch that is handed over again after
+a stop finds the same rows.
 """
 
 from collections.abc import Callable
@@ -13,23 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.aggregates import totals
-from tillhouse.operators.dedupe import dedupe_by_key, top_per_key
-from tillhouse.operators.joins import with_match
+from tillhouse.operators.dedupe import dedupe_by_key
+from tillhouse.operators.joins import join_on, with_match
 from tillhouse.operators.merge import upsert
-from tillhouse.plans.bronze import latest_first, merge_slot
-from tillhouse.plans.rollback import without_unkeyed
+from tillhouse.plans.bronze import SLOT, latest_first, with_slot, without_unkeyed
 from tillhouse.plans.silver import valid_sales
 from tillhouse.sales import ID, SALE_COLUMNS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Notes, Table
 from tillhouse.streaming.runner import MicroBatch, Runner
 
+# Updates a table from the incoming and the ousted winners, and stores the receipt with it.
+Update = Callable[[Table, DataFrame, DataFrame, Notes], None]
+
 
 def upsert_bronze(
     changes: DataFrame, bronze: Table, winners: Table, runner: Runner
 ) -> StreamingQuery:
     """Keep bronze as a merge of all batches, oldest first, would leave it."""
-    return _follow_winners(changes, bronze, _swap_rows, winners, runner)
+    return _follow_winners(changes, bronze, _update_bronze, winners, runner)
 
 
 def keep_net_revenue(
@@ -37,53 +39,59 @@ def keep_net_revenue(
 ) -> StreamingQuery:
     """Keep totals per sale date and category; a correction or void takes back what it replaces."""
     keyed = changes.filter(F.isnotnull(ID))
-    return _follow_winners(keyed, revenue, _adjust_totals, winners, runner)
+    return _follow_winners(keyed, revenue, _update_totals, winners, runner)
 
 
 def _follow_winners(
-    changes: DataFrame,
-    output: Table,
-    update: Callable[[Table, DataFrame, Notes], None],
-    winners: Table,
-    runner: Runner,
+    changes: DataFrame, output: Table, update: Update, winners: Table, runner: Runner
 ) -> StreamingQuery:
     def apply(batch: MicroBatch) -> None:
         if not batch.is_due(winners):
             return
-        turnover = materialize(_turnover(winners, batch.rows))
+        holders = winners.read() if winners.exists() else batch.rows.limit(0)
+        incoming = materialize(_taking_over(holders, batch.rows))
+
+        def ousted(rows: DataFrame) -> DataFrame:
+            return join_on(rows, incoming, SLOT, "left_semi", null_safe=True)
+
+        def succeeded(rows: DataFrame) -> DataFrame:
+            return join_on(rows, incoming, SLOT, "left_anti", null_safe=True).unionByName(incoming)
+
         if batch.is_due(output):
-            update(output, turnover, batch.receipt)
-        _swap_rows(winners, turnover, batch.receipt)
+            update(output, incoming, ousted(holders), batch.receipt)
+        if not winners.create(incoming, batch.receipt):
+            winners.rewrite(succeeded, ousted, batch.receipt)
 
-    return runner.for_each_batch(changes.select(*SALE_COLUMNS), apply)
+    return runner.for_each_batch(with_slot(changes), apply)
 
 
-def _turnover(winners: Table, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that take over, with `sign` 1, and the winners they oust, with `sign` -1."""
-    challengers = dedupe_by_key(arrivals, merge_slot(), latest_first()).withColumn("sign", F.lit(1))
-    if not winners.exists():
-        return challengers
-    holders = with_match(winners.read(), arrivals.select(ID).distinct(), [ID], null_safe=True)
-    rivals = challengers.unionByName(holders.withColumn("sign", F.lit(-1)))
-    ranked = top_per_key(rivals, merge_slot(), [*latest_first(), "sign"], 2)
-    return ranked.filter("(place = 1) = (sign = 1)").drop("place")
+def _taking_over(holders: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The best arrival for each slot, where it beats the row that holds the slot."""
+    challenged = join_on(holders, arrivals.select(ID).distinct(), [ID], "left_semi", null_safe=True)
+    rivals = arrivals.withColumn("arrived", F.lit(True)).unionByName(
+        challenged.withColumn("arrived", F.lit(False))
+    )
+    best = dedupe_by_key(rivals, SLOT, [*latest_first(), "arrived"])
+    return best.filter("arrived").drop("arrived")
 
 
-def _swap_rows(table: Table, turnover: DataFrame, receipt: Notes) -> None:
-    incoming, ousted = turnover.filter("sign = 1").drop("sign"), turnover.filter("sign = -1")
-    if table.create(incoming, receipt):
+def _update_bronze(bronze: Table, incoming: DataFrame, ousted: DataFrame, receipt: Notes) -> None:
+    incoming = incoming.select(*SALE_COLUMNS)
+    if bronze.create(incoming, receipt):
         return
-    ids = turnover.filter(F.isnotnull(ID) | (F.col("sign") == -1)).select(ID).distinct()
-    table.rewrite(
+    keyed, unkeyed = incoming.filter(F.isnotnull(ID)), ousted.filter(F.isnull(ID))
+    ids = keyed.select(ID).union(unkeyed.select(ID).distinct())
+    bronze.rewrite(
         lambda stored: upsert(without_unkeyed(stored, ousted), incoming, [ID]),
         affected=lambda stored: with_match(stored, ids, [ID], null_safe=True),
         notes=receipt,
     )
 
 
-def _adjust_totals(revenue: Table, turnover: DataFrame, receipt: Notes) -> None:
+def _update_totals(revenue: Table, incoming: DataFrame, ousted: DataFrame, receipt: Notes) -> None:
     group, sign = ["sale_date", "product_category"], F.col("sign").cast("bigint")
-    amounts = valid_sales(turnover).select(
+    signed = incoming.withColumn("sign", F.lit(1)).unionByName(ousted.withColumn("sign", F.lit(-1)))
+    amounts = valid_sales(signed).select(
         *group,
         sign.alias("sale_count"),
         (sign * F.col("quantity")).alias("units"),
