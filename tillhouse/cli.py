@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from tillhouse.plans.medallion import JOB_NAMES, JobFailed, Warehouse, medallion_jobs, run_jobs
+from tillhouse.plans.medallion import JOB_NAMES, JobFailed, Run, Warehouse, run_jobs
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources import views
@@ -28,10 +28,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(options: argparse.Namespace) -> None:
     warehouse = Warehouse.at(build_session(), options.base)
-    jobs = medallion_jobs(warehouse, options.initial, options.increment, options.run_time)
+    inputs = options.initial, options.increment
+    jobs = Run(warehouse, *inputs, options.run_time, incremental=options.incremental).jobs()
     run_jobs({name: job for name, job in jobs.items() if name in options.jobs}, options.retries)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    Warehouse.at(build_session(), options.base).compact()
+
+
 def _show(options: argparse.Namespace) -> None:
     for name, rows in Warehouse.at(build_session(), options.base).read().items():
         print(name)
@@ -71,9 +76,17 @@ def _parser() -> argparse.ArgumentParser:
         type=datetime.fromisoformat,
         help="ISO time that stamps the run; give it again to resume; default: now",
     )
+    run.add_argument(
+        "--incremental",
+        action="store_true",
+        help="pass on only the merged transactions instead of rebuilding silver and the star",
+    )
     run.add_argument("--jobs", nargs="+", choices=JOB_NAMES, default=JOB_NAMES, help="default: all")
     run.add_argument("--retries", type=int, default=1, help="further attempts per job; default: 1")
 
+    compact = commands.add_parser("compact", help="store the large tables in order of id")
+    compact.set_defaults(command=_compact)
+
     show = commands.add_parser("show", help="print the schema and a few rows of each table")
     show.set_defaults(command=_show)
 
@@ -89,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="describe the named queries").set_defaults(command=_list)
 
-    for command in (run, show, sql):
+    for command in (run, compact, show, sql):
         command.add_argument("--base", required=True, help="folder that holds the tables")
     for command, rows in ((show, 3), (sql, 20), (query, 20)):
         command.add_argument("--rows", type=int, default=rows, help=f"to print; default: {rows}")

@@ -1,14 +1,18 @@
-"""Keep the first rows of each group.
+"""Remove repeated rows, or keep the first rows of each group.
 
 Spark turns a limit on `row_number` into a limit per group on both sides of the shuffle, so even a
 group that holds most of the table sends only a few rows from each task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import with_match, without_match
+from tillhouse.operators.skew import fits_broadcast
+from tillhouse.sources.scratch import materialize
+
 
 def top_per_key(
     rows: DataFrame,
@@ -27,3 +31,21 @@ def dedupe_by_key(
 ) -> DataFrame:
     """One whole row per key, null counting as a key: the first by `order_by` or by all columns."""
     return top_per_key(rows, keys, order_by or rows.columns, 1, "_place").drop("_place")
+
+
+def distinct_after(
+    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    """The distinct rows that result from a row-by-row `transform` which leaves `keys` unchanged.
+
+    Only rows that share their key can end up equal. If such keys are few, as in a table kept by
+    upserts, all other rows pass without a shuffle and keep the order in which they are stored.
+    """
+    if not fits_broadcast(rows):
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        repeated = materialize(counts.filter("_rows > 1").drop("_rows"))
+        if fits_broadcast(repeated):
+            alone = transform(without_match(rows, repeated, keys, null_safe=True))
+            sharing = transform(with_match(rows, repeated, keys, null_safe=True))
+            return alone.unionByName(sharing.distinct())
+    return transform(rows).distinct()

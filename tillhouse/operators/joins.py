@@ -68,3 +68,16 @@ def without_match(
 ) -> DataFrame:
     """The rows whose key is not in `other`."""
     return lookup(rows, other.select(*keys), keys, "left_anti", null_safe=null_safe)
+
+
+def prefilter(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_safe: bool = False
+) -> DataFrame:
+    """Ahead of a shuffle, drop the rows whose key is not in `other`, if its keys fit a broadcast.
+
+    Otherwise all rows stay, so what follows must not depend on the filter.
+    """
+    wanted = other.select(*keys)
+    if not fits_broadcast(wanted):
+        return rows
+    return join_on(rows, F.broadcast(wanted), keys, "left_semi", null_safe=null_safe)

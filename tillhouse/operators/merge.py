@@ -1,34 +1,31 @@
-"""Apply keyed changes to a set of rows.
-
-The source must hold each key once. Unless `null_safe`, null keys never match, and may repeat.
-"""
+"""Apply keyed changes to a set of rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_on, lookup
+from tillhouse.operators.joins import join_on, prefilter, without_match
+from tillhouse.operators.skew import repeat_rows
 
 
-def overwrite_matched(
+def upsert(
     target: DataFrame, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
-    """Give every target row all values of its source row, if it has one, nulls included.
-
-    A key that the target holds twice stays twice. Columns that the source lacks become null.
-    """
-    whole_row = F.struct(*target.columns)
-    source = source.unionByName(target.limit(0), allowMissingColumns=True)
-    offered = source.select(*keys, whole_row.alias("_offered"))
-    matched = lookup(target, offered, keys, null_safe=null_safe)
-    return matched.select(F.coalesce("_offered", whole_row).alias("row")).select("row.*")
+    """Overwrite the target rows that have a source row, nulls included, and add the other ones.
 
+    The source must hold each key once. Unless `null_safe`, null keys never match, and may repeat.
+    A key that the target holds twice stays twice. Columns that either side lacks become null.
 
-def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], *, null_safe: bool = False
-) -> DataFrame:
-    """Overwrite the target rows that have a source row, and add the other source rows."""
-    updated = overwrite_matched(target, source, keys, null_safe=null_safe)
-    stored_keys = target.select(*keys).distinct()
-    return updated.unionByName(join_on(source, stored_keys, keys, "left_anti", null_safe=null_safe))
+    The target only ever meets the keys of the source. As long as those fit a broadcast, its rows
+    are not shuffled, and they keep the order in which they are stored.
+    """
+    kept = without_match(target, source, keys, null_safe=null_safe)
+    repeated = (
+        prefilter(target, source, keys, null_safe=null_safe)
+        .groupBy(*keys)
+        .agg((F.count("*") - 1).alias("_repeats"))
+        .filter("_repeats > 0")
+    )
+    repeats = repeat_rows(join_on(source, repeated, keys, "inner", null_safe=null_safe), "_repeats")
+    return kept.unionByName(source.unionByName(repeats), allowMissingColumns=True)

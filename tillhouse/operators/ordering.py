@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tillhouse.operators.joins import lookup, with_match, without_match
+from tillhouse.operators.skew import large_groups
 from tillhouse.sources.scratch import materialize
 
-# Groups of up to this many rows are left to a plain window.
+# Groups of up to about this many rows are left to a plain window.
 LARGE_GROUP = 100_000
 
 
@@ -48,6 +49,20 @@ def group_total(value: Column) -> Running:
     return Running(value, _group_total, F.sum, lambda inside, outside: outside)
 
 
+def sort_into_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows into partitions of about equal size that follow one another in the order.
+
+    The partition that a row came from breaks ties, so a run of equal rows is spread as well, and
+    in the same way when a task is retried.
+    """
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order_by, "_origin")
+        .sortWithinPartitions(*order_by)
+        .drop("_origin")
+    )
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add a column that numbers the rows from 1, without gaps, in the given order."""
     slices = _sorted_slices(rows, order_by)
@@ -78,14 +93,13 @@ def with_running(
     """
     if not within:
         return _by_slices(rows, order_by, columns, within)
-    large = rows.groupBy(*within).agg(F.count("*").alias("_size")).filter(f"_size > {large_group}")
+    large = large_groups(rows, within, large_group)
     if large.isEmpty():
         return _by_window(rows, order_by, columns, within)
-    large = materialize(large)
-    small_groups = without_match(rows, large, within, null_safe=True)
-    large_groups = with_match(rows, large, within, null_safe=True)
-    return _by_window(small_groups, order_by, columns, within).unionByName(
-        _by_slices(large_groups, order_by, columns, within)
+    in_small_groups = without_match(rows, large, within, null_safe=True)
+    in_large_groups = with_match(rows, large, within, null_safe=True)
+    return _by_window(in_small_groups, order_by, columns, within).unionByName(
+        _by_slices(in_large_groups, order_by, columns, within)
     )
 
 
@@ -128,15 +142,11 @@ def _by_slices(
 def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Add `_slice` and `_position`, which both rise with the order.
 
-    The partition that a row came from breaks ties, so a run of equal rows is spread as well, and
-    in the same way when a task is retried. Spark samples the range bounds anew for each action,
-    so the result is stored before anything reads it twice.
+    Spark samples the range bounds anew for each action, so the result is stored before anything
+    reads it twice.
     """
     return materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
-        .sortWithinPartitions(*order_by)
-        .select(
+        sort_into_ranges(rows, order_by).select(
             *rows.columns,
             F.spark_partition_id().alias("_slice"),
             F.monotonically_increasing_id().alias("_position"),

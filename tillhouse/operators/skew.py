@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 SALT = "_salt"
 
@@ -16,6 +17,11 @@ HOT_SHARE = 0.01
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLE_HITS = 20
 
+# A group that is just large enough to be found has about this many rows in the sample.
+_HITS_OF_LARGE_GROUP = 100
+
+_COPIES_PER_CHUNK = 100_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
@@ -49,3 +55,27 @@ def salt_hot_keys(
         rows.withColumn(SALT, F.pmod(F.spark_partition_id(), salt_count)),
         other.withColumn(SALT, F.explode(F.sequence(F.lit(0), salt_count - 1))),
     )
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The keys that have more than about `size` rows. Only a sample is shuffled to find them."""
+    fraction = min(1.0, _HITS_OF_LARGE_GROUP / size)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    hits = sample.groupBy(*keys).agg(F.count("*").alias("_hits"))
+    return materialize(hits.filter(F.col("_hits") > size * fraction).drop("_hits"))
+
+
+def repeat_rows(rows: DataFrame, times: str, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
+    """Give each row as often as its column `times` says, which is dropped.
+
+    The copies are made in chunks that are spread over the tasks, so one row may ask for billions.
+    """
+    wanted, done = F.col(times), F.col("_done")
+    chunks = rows.filter(wanted > 0).withColumn(
+        "_done", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(chunk)))
+    )
+    return (
+        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(wanted - done, F.lit(chunk)))))
+        .drop(times, "_done", "_copy")
+    )

@@ -8,14 +8,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.clock import in_utc, to_micros
+from tillhouse.clock import from_micros, in_utc, to_micros
 from tillhouse.operators.dedupe import dedupe_by_key
 from tillhouse.operators.joins import with_match, without_match
-from tillhouse.plans.tables import upsert_into
+from tillhouse.plans.tables import COMPACTIONS, upsert_into
 from tillhouse.sales import BATCH, ID, SALE_COLUMNS, TIE_BREAK
 from tillhouse.sources.exports import first_existing, read_delivery
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -105,7 +106,7 @@ def merge_backlog(bronze: Table, changes: DataFrame) -> int:
     stamps = [stamp for (stamp,) in waiting.select(F.unix_micros(BATCH)).distinct().collect()]
     if stamps:
         survivors = dedupe_by_key(with_slot(waiting), SLOT, latest_first()).select(*SALE_COLUMNS)
-        upsert_into(bronze, survivors, [ID], {MERGED_BATCHES: sorted(merged + stamps)})
+        upsert_into(bronze, survivors, [ID], {MERGED_BATCHES: merged + sorted(stamps)})
     return len(stamps)
 
 
@@ -135,6 +136,22 @@ def merge_newest(bronze: Table, changes: DataFrame) -> None:
         bronze.create(keep_newest(timed.limit(0)))
 
 
+def changed_between(bronze: Table, old_version: int, new_version: int) -> Column | None:
+    """A condition that picks, from bronze or silver, all rows of the ids merged in between.
+
+    Null counts as one such id. Returns None if bronze was also changed by something that leaves
+    no stamp on its rows, such as a rollback.
+    """
+    progress = [
+        (bronze.note(MERGED_BATCHES, [], version), bronze.note(COMPACTIONS, 0, version))
+        for version in range(old_version, new_version + 1)
+    ]
+    if any(before == after for before, after in pairwise(progress)):
+        return None
+    (known, _), (merged, _) = progress[0], progress[-1]
+    return F.col(BATCH).isin([from_micros(stamp) for stamp in merged[len(known) :]]) | F.isnull(ID)
+
+
 def _read_batch(spark: SparkSession, path: str, run_time: datetime) -> tuple[DataFrame, list[Row]]:
     delivery = read_delivery(spark, path)
     refused = sorted(delivery.refused.collect())

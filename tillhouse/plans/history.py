@@ -3,12 +3,13 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.clock import from_micros
+from tillhouse.operators.dedupe import dedupe_by_key
 from tillhouse.operators.joins import with_match, without_match
-from tillhouse.operators.periods import coalesce_periods
+from tillhouse.operators.periods import coalesce_periods, ever_valid
 from tillhouse.operators.versions import (
     SnapshotChanges,
     Tracking,
@@ -18,7 +19,7 @@ from tillhouse.operators.versions import (
 )
 from tillhouse.plans.bronze import reduce_batches
 from tillhouse.plans.silver import valid_sales
-from tillhouse.sales import BATCH, ID, MEASURES, SALE_COLUMNS, SALE_FIELDS, TRACKED
+from tillhouse.sales import BATCH, ID, MEASURES, SALE_COLUMNS, SALE_FIELDS, TIE_BREAK, TRACKED
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Notes, Table
 
@@ -111,5 +112,23 @@ def compact_history(history: DataFrame) -> DataFrame:
     return periods.withColumn("is_active", F.isnull("end_date"))
 
 
+def repair_history(history: DataFrame) -> DataFrame:
+    """Make the versions of each transaction follow one another, with flags that match the dates.
+
+    Versions that were never valid are dropped. Of those that start on one day, the last loaded
+    stays, and it ends no later than the next begins. Gaps are not filled and null ids are left as
+    they are. The window holds one row per day, however many versions an id had.
+    """
+    candidates = history.filter(F.isnotnull(ID) & ever_valid())
+    precedence = [F.desc(BATCH), F.desc_nulls_first("end_date"), *TIE_BREAK]
+    next_start = F.lead("start_date").over(Window.partitionBy(ID).orderBy("start_date"))
+    return (
+        dedupe_by_key(candidates, [ID, "start_date"], precedence)
+        .withColumn("end_date", F.least("end_date", next_start))
+        .withColumn("is_active", F.isnull("end_date"))
+        .unionByName(history.filter(F.isnull(ID)))
+    )
+
+
 def _versions_of(states: DataFrame) -> DataFrame:
     return replay_versions(states, [ID], BATCH, MEASURES, "product_category")

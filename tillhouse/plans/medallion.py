@@ -1,19 +1,25 @@
-"""One run from CSV exports to the seven bronze, silver and gold tables."""
+"""One run from CSV exports to the seven bronze, silver and gold tables.
+
+A full run rebuilds silver and the star and compares all of silver with history. An incremental run
+passes on only the transactions that were merged since, so its shuffles grow with the delivery and
+not with the warehouse. For that, every table notes the version of bronze that it reflects.
+"""
 
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.clock import in_utc
-from tillhouse.plans.bronze import load_initial, merge_delivery
+from tillhouse.plans.bronze import changed_between, load_initial, merge_delivery
 from tillhouse.plans.history import history_table, update_history
-from tillhouse.plans.silver import rebuild_silver
+from tillhouse.plans.silver import rebuild_silver, reclean_silver
 from tillhouse.plans.star import Star
-from tillhouse.sources.table import Table
+from tillhouse.plans.tables import compact
+from tillhouse.sales import ID
+from tillhouse.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +28,7 @@ Job = Callable[[], object]
 JOB_NAMES = ("load", "merge", "silver", "history", "star")
 
 _LAST_RUN = "last_run"
+_BRONZE_VERSION = "bronze_version"
 
 
 class JobFailed(RuntimeError):
@@ -59,6 +66,95 @@ class Warehouse:
         tables = {name: table.read() for name, table in layers.items() if table.exists()}
         return tables | (self.star.read() if self.star.fact.exists() else {})
 
+    def compact(self) -> None:
+        """Store the large tables in order of id, so that later deliveries touch few files."""
+        for table in (self.bronze, self.silver, self.history, self.star.fact):
+            if table.exists():
+                compact(table, [ID])
+
+
+class Run:
+    """The five jobs of a run. Each reads what an earlier one stored.
+
+    Without an increment the initial export is merged again. A job that has already stored its
+    result for this `run_time` does nothing, so a run that stopped is resumed by making it again.
+
+    If `incremental`, rows that did not change keep their `processing_date`, and dimension members
+    keep their keys. A table that is missing, or whose changes are not known, is still built whole.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        initial: str,
+        increment: str | None = None,
+        run_time: datetime | None = None,
+        *,
+        incremental: bool = False,
+    ):
+        self._tables = warehouse
+        self._initial = initial
+        self._inputs = [increment, initial] if increment else [initial]
+        self._time = in_utc(run_time)
+        self._incremental = incremental
+        log.info("Run time: %s", self._time.isoformat())
+
+    def jobs(self) -> dict[str, Job]:
+        """The jobs by name, in order."""
+        steps = self._load, self._merge, self._clean, self._track, self._model
+        return dict(zip(JOB_NAMES, steps, strict=True))
+
+    def _load(self) -> None:
+        load_initial(self._tables.bronze, self._initial, self._time)
+
+    def _merge(self) -> None:
+        merge_delivery(self._tables.bronze, self._inputs, self._time)
+
+    def _clean(self) -> None:
+        bronze, silver = self._tables.bronze, self._tables.silver
+        version, day = bronze.version(), self._time.date()
+        if not self._is_due(silver, version):
+            return
+        changed = self._changed_for(silver, version)
+        if changed is None:
+            rebuild_silver(silver, bronze, day, self._notes(version))
+        else:
+            reclean_silver(silver, bronze.read().filter(changed), day, self._notes(version))
+
+    def _track(self) -> None:
+        silver, history = self._tables.silver, self._tables.history
+        version, day = silver.note(_BRONZE_VERSION), self._time.date()
+        if not self._is_due(history, version):
+            return
+        changed = self._changed_for(history, version)
+        snapshot = silver.read() if changed is None else silver.read().filter(changed)
+        update_history(history, snapshot, day, self._tables.set_aside, notes=self._notes(version))
+
+    def _model(self) -> None:
+        silver, star = self._tables.silver, self._tables.star
+        version = silver.note(_BRONZE_VERSION)
+        if not self._is_due(star.fact, version):
+            return
+        changed = self._changed_for(star.fact, version)
+        if changed is None:
+            star.rebuild(silver.read(), notes=self._notes(version))
+        else:
+            outdated = self._tables.bronze.read(version).filter(changed)
+            star.refresh(outdated, silver.read().filter(changed), self._notes(version))
+
+    def _notes(self, bronze_version: int) -> Notes:
+        return {_LAST_RUN: self._time.isoformat(), _BRONZE_VERSION: bronze_version}
+
+    def _is_due(self, table: Table, bronze_version: int) -> bool:
+        return any(table.note(name) != value for name, value in self._notes(bronze_version).items())
+
+    def _changed_for(self, table: Table, bronze_version: int) -> Column | None:
+        """The condition on the sales that `table` must take in, or None if it needs all."""
+        reflected = table.note(_BRONZE_VERSION)
+        if not self._incremental or reflected is None:
+            return None
+        return changed_between(self._tables.bronze, reflected, bronze_version)
+
 
 def run_medallion(
     spark: SparkSession,
@@ -66,55 +162,16 @@ def run_medallion(
     increment: str | None,
     base: str,
     run_time: datetime | None = None,
+    *,
+    incremental: bool = False,
     retries: int = 1,
 ) -> Warehouse:
-    """Load, merge, clean, track history and build the star under `base`.
-
-    To resume a run that stopped, call this again with the same `run_time`.
-    """
+    """Load, merge, clean, track history and build the star under `base`, as `Run` describes."""
     warehouse = Warehouse.at(spark, base)
-    run_jobs(medallion_jobs(warehouse, initial, increment, run_time), retries)
+    run_jobs(Run(warehouse, initial, increment, run_time, incremental=incremental).jobs(), retries)
     return warehouse
 
 
-def medallion_jobs(
-    warehouse: Warehouse, initial: str, increment: str | None, run_time: datetime | None
-) -> dict[str, Job]:
-    """The five jobs of a run, in order. Each reads what an earlier one stored.
-
-    Without an increment the initial export is merged again. A job that has already stored its
-    result for this `run_time` does nothing.
-    """
-    run_time = in_utc(run_time)
-    log.info("Run time: %s", run_time.isoformat())
-    day, notes = run_time.date(), {_LAST_RUN: run_time.isoformat()}
-    bronze, silver, history = warehouse.bronze, warehouse.silver, warehouse.history
-
-    def due(table: Table) -> bool:
-        return table.note(_LAST_RUN) != notes[_LAST_RUN]
-
-    def clean() -> None:
-        if due(silver):
-            rebuild_silver(silver, bronze, day, notes)
-
-    def track() -> None:
-        if due(history):
-            update_history(history, silver.read(), day, warehouse.set_aside, notes=notes)
-
-    def model() -> None:
-        if due(warehouse.star.fact):
-            warehouse.star.rebuild(silver.read(), notes=notes)
-
-    inputs = [increment, initial] if increment else [initial]
-    return {
-        "load": partial(load_initial, bronze, initial, run_time),
-        "merge": partial(merge_delivery, bronze, inputs, run_time),
-        "silver": clean,
-        "history": track,
-        "star": model,
-    }
-
-
 def run_jobs(jobs: Mapping[str, Job], retries: int = 1) -> None:
     """Run jobs in order, trying each up to `retries` more times, and stop at the first failure."""
     for name, job in jobs.items():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.clock import from_micros, in_utc
 from tillhouse.operators.dedupe import dedupe_by_key
 from tillhouse.operators.joins import with_match, without_match
-from tillhouse.operators.merge import overwrite_matched
+from tillhouse.operators.merge import upsert
 from tillhouse.plans.bronze import reduce_batches, without_unkeyed
 from tillhouse.sales import BATCH, ID, SALE_COLUMNS, TIE_BREAK
 from tillhouse.sources.scratch import materialize
@@ -43,9 +43,9 @@ def roll_back(bronze: Table, original: DataFrame, changes: DataFrame, batch: dat
     )
 
     def undo(stored: DataFrame) -> DataFrame:
-        restored = overwrite_matched(stored, steps.filter("action = 'restore'"), [ID])
-        kept = without_match(restored, steps.filter("action = 'delete'"), [ID])
-        return without_unkeyed(kept, standing)
+        kept = without_match(stored, steps.filter("action = 'delete'"), [ID])
+        restored = steps.filter("action = 'restore'").drop("action")
+        return upsert(without_unkeyed(kept, standing), restored, [ID])
 
     bronze.rewrite(undo, lambda stored: with_match(stored, steps, [ID], null_safe=True))
     return steps

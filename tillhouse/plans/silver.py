@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import first_label
 from tillhouse.functions.dates import days_since
 from tillhouse.functions.parsing import parse_mixed_date, standardize_text, to_int
-from tillhouse.operators.dedupe import dedupe_by_key
-from tillhouse.operators.joins import with_match, without_match
+from tillhouse.operators.dedupe import dedupe_by_key, distinct_after
 from tillhouse.plans.bronze import latest_first
+from tillhouse.plans.tables import replace_keys
 from tillhouse.sales import ID, MEASURES, SALE_COLUMNS, is_valid, sale_classes
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Notes, Table
 
 # How each sale field is read from its raw text, and the type that results.
@@ -62,14 +62,23 @@ def with_derived_columns(sales: DataFrame, as_of: date) -> DataFrame:
 
 def build_silver(bronze: DataFrame, as_of: date) -> DataFrame:
     """Clean raw sales. Rows that are equal in every column once converted collapse to one."""
-    return with_derived_columns(valid_sales(bronze).distinct(), as_of)
+    return with_derived_columns(distinct_after(bronze, valid_sales, [ID]), as_of)
 
 
+@scratch_scope()
 def rebuild_silver(silver: Table, bronze: Table, as_of: date, notes: Notes | None = None) -> None:
     """Replace the rows and schema of the silver table from the stored bronze table."""
     silver.overwrite(build_silver(bronze.read(), as_of), replace_schema=True, notes=notes)
 
 
+@scratch_scope()
+def reclean_silver(silver: Table, raw: DataFrame, as_of: date, notes: Notes | None = None) -> None:
+    """Clean some transactions anew. `raw` holds all their bronze rows; null counts as an id."""
+    ids = materialize(raw.select(ID).distinct())
+    fresh = with_derived_columns(valid_sales(raw).distinct(), as_of)
+    replace_keys(silver, ids, fresh, [ID], notes)
+
+
 def refresh_silver(silver: Table, changes: DataFrame, as_of: date) -> DataFrame:
     """Update silver from the changed transactions alone, and return what was done to each.
 
@@ -87,9 +96,5 @@ def refresh_silver(silver: Table, changes: DataFrame, as_of: date) -> DataFrame:
         .select(ID, action.alias("action"), "sale.*")
         .filter("action IS NOT NULL")
     )
-    fresh = steps.filter("action <> 'delete'").drop("action")
-    silver.rewrite(
-        lambda rows: without_match(rows, steps, [ID]).unionByName(fresh),
-        affected=lambda rows: with_match(rows, steps, [ID]),
-    )
+    replace_keys(silver, steps, steps.filter("action <> 'delete'").drop("action"), [ID])
     return steps

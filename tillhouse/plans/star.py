@@ -1,6 +1,6 @@
 """The star schema: customer, product and date dimensions, and the sales fact."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import calendar_parts
 from tillhouse.operators.dimensions import Dimension
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.tables import replace_keys
 from tillhouse.sales import BUYER, ID, MEASURES
 from tillhouse.session import side_by_side
 from tillhouse.sources import views
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Notes, Table
 
 # Sales carry no customer or product id, so a buyer profile and a priced category stand in.
@@ -24,6 +25,7 @@ FACT = "fact_sales"
 FACT_COLUMNS = (ID, *(dimension.key for dimension in DIMENSIONS), *MEASURES)
 
 _BUILT_ON = "dimension_versions"
+_NULL_SAFE = "null_safe"
 
 
 def with_dimension_keys(
@@ -61,11 +63,7 @@ class Star:
 
     def rebuild_dimensions(self, sales: DataFrame) -> dict[Dimension, DataFrame]:
         """Replace the three dimensions and return them as stored."""
-        builds = [
-            partial(rebuild_dimension, table, dimension, sales)
-            for dimension, table in self.dimensions.items()
-        ]
-        return dict(zip(self.dimensions, side_by_side(self.spark, *builds), strict=True))
+        return self._update_dimensions(rebuild_dimension, sales)
 
     def rebuild(
         self, sales: DataFrame, *, null_safe: bool = False, notes: Notes | None = None
@@ -75,11 +73,23 @@ class Star:
         A sale with a null attribute gets a null key for that dimension, unless `null_safe`.
         """
         facts = with_dimension_keys(sales, self.rebuild_dimensions(sales), null_safe)
-        versions = {each.name: table.version() for each, table in self.dimensions.items()}
-        notes = {**(notes or {}), _BUILT_ON: versions}
+        notes = {**self._with_dimension_versions(notes), _NULL_SAFE: null_safe}
         self.fact.overwrite(facts.select(*FACT_COLUMNS), notes=notes)
         return self
 
+    @scratch_scope()
+    def refresh(self, outdated: DataFrame, sales: DataFrame, notes: Notes | None = None) -> "Star":
+        """Replace the facts of the ids in `outdated` by those of `sales`; null counts as an id.
+
+        The dimensions only gain members, so all other facts stay as they are.
+        """
+        ids, sales = materialize(outdated.select(ID).distinct()), materialize(sales)
+        dimensions = self._update_dimensions(self._extend_dimension, sales)
+        facts = with_dimension_keys(sales, dimensions, self.fact.note(_NULL_SAFE))
+        notes = self._with_dimension_versions(notes)
+        replace_keys(self.fact, ids, facts.select(*FACT_COLUMNS), [ID], notes)
+        return self
+
     def read(self) -> dict[str, DataFrame]:
         """The four tables by name.
 
@@ -105,3 +115,20 @@ class Star:
     def sql(self, query: str) -> DataFrame:
         """Run SQL over `fact_sales`, `dim_customer`, `dim_product` and `dim_date`."""
         return views.sql(self.spark, query, **self.read())
+
+    def _update_dimensions(
+        self, update: Callable[[Table, Dimension, DataFrame], DataFrame], sales: DataFrame
+    ) -> dict[Dimension, DataFrame]:
+        updates = [partial(update, table, each, sales) for each, table in self.dimensions.items()]
+        return dict(zip(self.dimensions, side_by_side(self.spark, *updates), strict=True))
+
+    def _extend_dimension(self, table: Table, dimension: Dimension, sales: DataFrame) -> DataFrame:
+        """Extend the members that the fact points to, not any left by a rebuild that failed."""
+        in_use = self.fact.note(_BUILT_ON)[dimension.name]
+        if table.version() != in_use:
+            table.overwrite(table.read(in_use))
+        return extend_dimension(table, dimension, sales)
+
+    def _with_dimension_versions(self, notes: Notes | None) -> Notes:
+        versions = {each.name: table.version() for each, table in self.dimensions.items()}
+        return {**(notes or {}), _BUILT_ON: versions}

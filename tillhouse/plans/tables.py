@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import with_match
+from tillhouse.operators.joins import with_match, without_match
 from tillhouse.operators.merge import upsert
+from tillhouse.operators.ordering import sort_into_ranges
 from tillhouse.sources.schemas import SchemaMismatch
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
 
+COMPACTIONS = "compactions"
+
 
 def try_overwrite(table: Table, rows: DataFrame, replace_schema: bool = False) -> bool:
     """Overwrite a table if the rows fit it, and otherwise log why not. Returns whether they did."""
@@ -40,6 +43,34 @@ def upsert_into(
     )
 
 
+def replace_keys(
+    table: Table,
+    outdated: DataFrame,
+    fresh: DataFrame,
+    keys: Sequence[str],
+    notes: Notes | None = None,
+) -> None:
+    """In one write, delete the rows with the keys listed in `outdated`, and add `fresh`.
+
+    Null counts as a key. `outdated` is read twice and must hold each key once.
+    """
+    table.rewrite(
+        lambda stored: without_match(stored, outdated, keys, null_safe=True).unionByName(fresh),
+        affected=lambda stored: with_match(stored, outdated, keys, null_safe=True),
+        notes=notes,
+    )
+
+
+def compact(table: Table, order_by: Sequence[str]) -> None:
+    """Store the same rows in files that each hold one range of `order_by`.
+
+    An update rewrites the files that hold its keys. Ids rise with time and corrections mostly
+    concern recent sales, so in order of id those are few, and otherwise nearly all.
+    """
+    notes = {COMPACTIONS: table.note(COMPACTIONS, 0) + 1}
+    table.rewrite(lambda stored: sort_into_ranges(stored, order_by), notes=notes)
+
+
 def reload_partitions(table: Table, rows: DataFrame, column: str, values: Sequence) -> None:
     """Replace the partitions where `column` is one of `values` by the matching `rows`.
 

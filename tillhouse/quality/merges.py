@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import agreed_value
 from tillhouse.functions.conditions import differs
+from tillhouse.operators.joins import prefilter
 from tillhouse.plans.bronze import reduce_batches
 from tillhouse.sales import BATCH, ID, SALE_COLUMNS, SALE_FIELDS, SOURCE, TIE_BREAK
 
@@ -34,7 +35,11 @@ def batch_metrics(bronze: DataFrame, changes: DataFrame) -> DataFrame:
     sale = F.struct(*SALE_FIELDS)
     offered = changes.groupBy(ID, BATCH).agg(F.min(sale).alias("sale"), F.count("*").alias("sent"))
     # Where the stored rows of an id disagree, any new row changes at least one of them.
-    held = bronze.groupBy(ID).agg(agreed_value(sale).alias("held"), F.count("*").alias("held_rows"))
+    held = (
+        _contested(bronze, changes)
+        .groupBy(ID)
+        .agg(agreed_value(sale).alias("held"), F.count("*").alias("held_rows"))
+    )
 
     earlier = F.lag("sale").over(Window.partitionBy(ID).orderBy(BATCH))
     new = F.isnull(ID) | (earlier.isNull() & F.isnull("held_rows"))
@@ -57,21 +62,26 @@ def batch_metrics(bronze: DataFrame, changes: DataFrame) -> DataFrame:
 def overwritten_values(bronze: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per batch, id and sale field whose text the merge replaces, with old and new text."""
     before_all_batches = F.lit(None).cast("timestamp")
-    stored = bronze.select(*SALE_COLUMNS).withColumn(BATCH, before_all_batches)
+    stored = _contested(bronze, changes).select(*SALE_COLUMNS).withColumn(BATCH, before_all_batches)
     rows = changes.select(*SALE_COLUMNS).unionByName(stored).filter(F.isnotnull(ID))
-    sale = F.struct(*SALE_FIELDS)
     pairs = [
         F.struct(
             F.lit(name).alias("field_name"),
             F.col(f"old.{name}").alias("old_value"),
-            F.col(name).alias("new_value"),
+            F.col(f"new.{name}").alias("new_value"),
         )
         for name in SALE_FIELDS
     ]
     return (
         reduce_batches(rows)
-        .withColumn("old", F.lag(sale).over(Window.partitionBy(ID).orderBy(BATCH)))
-        .filter(F.col("old") != sale)
+        .select(BATCH, ID, F.struct(*SALE_FIELDS).alias("new"), SOURCE)
+        .withColumn("old", F.lag("new").over(Window.partitionBy(ID).orderBy(BATCH)))
+        .filter(F.col("old") != F.col("new"))
         .select(BATCH, ID, F.inline(F.array(*pairs)), SOURCE)
         .filter(differs(F.col("old_value"), F.col("new_value")))
     )
+
+
+def _contested(bronze: DataFrame, changes: DataFrame) -> DataFrame:
+    """At least the stored rows whose id occurs in `changes`."""
+    return prefilter(bronze, changes.select(ID).distinct(), [ID])

@@ -8,6 +8,7 @@ from tillhouse.plans.history import (
     GOODS_AND_MONEY,
     compact_history,
     history_table,
+    repair_history,
     replay_batches,
     start_history,
     update_history,
@@ -146,6 +147,28 @@ UNION ALL SELECT transaction_id, 'null_id', versions FROM ids WHERE transaction_
 """
 
 
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store history with overlaps cut back, repeats removed and flags that match the dates."""
+    return stored(repair_history(read(spark, data_dir, HISTORY)), "repaired_history")
+
+
+HISTORY_REPAIR_SQL = f"""
+WITH chosen AS (
+    FROM txn_history WHERE transaction_id IS NOT NULL AND coalesce(end_date > start_date, true)
+    QUALIFY row_number() OVER (PARTITION BY transaction_id, start_date
+        ORDER BY ingestion_timestamp DESC, end_date DESC NULLS FIRST, {sql.SMALLEST_FIRST}) = 1
+), cut AS (
+    SELECT {sql.COLUMNS}, start_date, least(end_date, (
+        SELECT min(later.start_date) FROM chosen later
+        WHERE later.transaction_id = v.transaction_id AND later.start_date > v.start_date
+    )) AS end_date
+    FROM chosen v
+)
+SELECT *, end_date IS NULL AS is_active FROM cut
+UNION ALL FROM txn_history WHERE transaction_id IS NULL
+"""
+
+
 def history_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the next history run, and expose the changes that it would miss."""
     return snapshot_drift(read(spark, data_dir, HISTORY), read(spark, data_dir, SNAPSHOT))

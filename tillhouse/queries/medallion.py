@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.medallion import JobFailed, Warehouse, medallion_jobs, run_jobs, run_medallion
+from tillhouse.plans.medallion import JobFailed, Run, run_jobs, run_medallion
 from tillhouse.quality.integrity import table_figures
 from tillhouse.queries import sql_parts as sql
 from tillhouse.queries.dataset import (
@@ -51,15 +51,31 @@ def medallion_rerun_with_increment(spark: SparkSession, data_dir: str) -> DataFr
 _TWO_RUNS = f"""
 WITH loaded AS {sql.csv_batch(INITIAL_LINES, "2024-01-01")},
      first_bronze AS {sql.upserted("loaded", "loaded")},
+     first_silver AS {sql.silver("first_bronze")},
      batch AS {sql.csv_batch(INCREMENT_LINES, "2024-01-02")},
      bronze AS {sql.upserted("first_bronze", "batch")},
      silver AS {sql.silver("bronze", "2024-01-02")},
-     history AS {sql.tracked(sql.opened(sql.silver("first_bronze")), "silver", "2024-01-02")}
+     history AS {sql.tracked(sql.opened("first_silver"), "silver", "2024-01-02")}
 """
 
 MEDALLION_RERUN_WITH_INCREMENT_SQL = f"{_TWO_RUNS} SELECT * FROM history"
 
 
+def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a full run by one that passes on only the increment, and return the facts."""
+    base = scratch_folder(spark, "warehouse")
+    with scratch_scope():
+        initial, increment = both_export_folders(spark, data_dir)
+        run_medallion(spark, initial, None, base, RUN_TIME)
+        warehouse = run_medallion(spark, initial, increment, base, NEXT_RUN_TIME, incremental=True)
+    return warehouse.star.described_facts()
+
+
+MEDALLION_INCREMENTAL_RUN_SQL = (
+    f"{_TWO_RUNS} {sql.facts('silver', 'first_silver', 'silver', also=_ATTRIBUTES)}"
+)
+
+
 class _InterruptedTable(Table):
     """A table whose writes stop at the worst moment: with their files in place, but unpublished."""
 
@@ -75,7 +91,7 @@ def medallion_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFram
         warehouse = run_medallion(spark, initial, None, base, RUN_TIME)
         stopping = replace(warehouse, history=_InterruptedTable(spark, warehouse.history.path))
         with suppress(JobFailed):
-            run_jobs(medallion_jobs(stopping, initial, increment, NEXT_RUN_TIME), retries=0)
+            run_jobs(Run(stopping, initial, increment, NEXT_RUN_TIME).jobs(), retries=0)
         run_medallion(spark, initial, increment, base, NEXT_RUN_TIME)
     return table_figures(warehouse.read())
 

@@ -4,6 +4,8 @@ They spell the rules out anew rather than import them, so that a mistake in the
 repeated in the statements that check them.
 """
 
+from collections.abc import Sequence
+
 FIELDS = (
     "sale_date, gender, age, age_group, product_category, quantity, price_per_unit, total_amount"
 )
@@ -163,14 +165,15 @@ def closed_and_opened(day: str) -> str:
         ) SELECT * FROM kept UNION ALL SELECT * FROM {opened(fresh, day)}"""
 
 
-def dimension(key: str, order: str, sales: str = CLASSIFIED_SALES) -> str:
-    """Distinct members, numbered in the order of their attributes."""
+def dimension(key: str, order: str, loads: Sequence[str] = (CLASSIFIED_SALES,)) -> str:
+    """Distinct members, numbered by the first of `loads` that has them, then by attributes."""
     nulls_first = order.replace(",", " NULLS FIRST,") + " NULLS FIRST"
-    return f"""(SELECT (row_number() OVER (ORDER BY {nulls_first}))::INT AS {key}, *
-        FROM (SELECT DISTINCT {order} FROM {sales}))"""
+    sales = " UNION ALL ".join(f"SELECT {order}, {n} AS n FROM {s}" for n, s in enumerate(loads))
+    return f"""(SELECT (row_number() OVER (ORDER BY min(n), {nulls_first}))::INT AS {key}, {order}
+        FROM ({sales}) GROUP BY {order})"""
 
 
-def facts(sales: str, members_of: str, equals: str = "=", also: str = "") -> str:
+def facts(sales: str, *members_of: str, equals: str = "=", also: str = "") -> str:
     """Sales `s` with the keys of dimensions `c`, `p` and `d`, which are built from `members_of`."""
     return f"""SELECT transaction_id, customer_key, product_key, date_key,
             quantity, price_per_unit, total_amount, {also}

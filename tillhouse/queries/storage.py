@@ -10,7 +10,7 @@ from tillhouse.functions.aggregates import total
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.versions import active_versions
 from tillhouse.plans.history import append_new_sales
-from tillhouse.plans.tables import reload_partitions, try_overwrite
+from tillhouse.plans.tables import compact, reload_partitions, try_overwrite
 from tillhouse.queries import sql_parts as sql
 from tillhouse.queries.dataset import (
     BRONZE,
@@ -21,6 +21,7 @@ from tillhouse.queries.dataset import (
     path_of,
     read,
     read_classified,
+    table_from,
 )
 from tillhouse.sales import ID, SALE_COLUMNS, SOURCE
 from tillhouse.sources.scratch import scratch_folder
@@ -104,6 +105,16 @@ SELECT * EXCLUDE (offered), date_trunc('month', sale_date)::DATE AS sale_month F
 """
 
 
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table in ranges of ids, so that later merges rewrite few of its files."""
+    bronze = table_from(spark, data_dir, BRONZE)
+    compact(bronze, [ID])
+    return bronze.read()
+
+
+BRONZE_COMPACTION_SQL = "SELECT * FROM txn_bronze"
+
+
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the schema and any three rows of each stored layer."""
     shown = ["row_no", "column_names", "column_types", ID, "product_category", SOURCE]

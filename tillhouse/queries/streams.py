@@ -4,11 +4,12 @@ The input lands in two waves. A job takes the first and stops, and is then start
 checkpoint for the second, as a stream on a schedule would be.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.clock import from_micros
 from tillhouse.plans.history import history_table
 from tillhouse.plans.star import Star
 from tillhouse.queries import sql_parts as sql
@@ -26,33 +27,36 @@ from tillhouse.queries.dataset import (
 from tillhouse.queries.history import HISTORY_BACKFILL_SQL
 from tillhouse.sales import BATCH
 from tillhouse.sources.line_archive import unpack
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
 from tillhouse.streaming.gold import append_facts, track_history
 from tillhouse.streaming.ingest import EXPORT_COLUMNS, drop_resends, export_table, ingest_exports
 from tillhouse.streaming.latest import keep_net_revenue, upsert_bronze
 from tillhouse.streaming.monitor import count_hourly_exports
-from tillhouse.streaming.runner import Runner, watch_changes
+from tillhouse.streaming.runner import Runner, finish, watch_changes
 
 
-def _waves(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, Runner]]:
-    """Land the earlier batches of changes, then the later, and yield the stream after each."""
+@scratch_scope()
+def _feed_changes(spark: SparkSession, data_dir: str, job: Callable, *targets: object) -> None:
+    """Land the earlier batches, then the later, and run the job on its `targets` after each."""
     changes, folder = read(spark, data_dir, CHANGES), scratch_folder(spark, "stream")
-    arrival = F.unix_micros(BATCH)
-    midway = changes.agg(F.ceil(F.avg(arrival))).first()[0]
-    for wave, due in enumerate([arrival <= midway, arrival > midway]):
-        changes.filter(due).write.parquet(f"{folder}/landing/{wave}")
-        yield watch_changes(spark, f"{folder}/landing"), Runner(f"{folder}/checkpoint")
+    landing, runner = f"{folder}/landing", Runner(f"{folder}/checkpoint")
+    midway = changes.agg(F.ceil(F.avg(F.unix_micros(BATCH)))).first()[0]
+    comes_first = F.col(BATCH) <= from_micros(midway or 0)
+    for wave, due in enumerate([comes_first, ~comes_first]):
+        changes.filter(due).write.parquet(f"{landing}/{wave}")
+        finish(job(watch_changes(spark, landing), *targets, runner))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arriving CSV file to a raw log exactly once."""
-    lines, folder = read(spark, data_dir, INCREMENT_LINES), scratch_folder(spark, "stream")
+    lines, comes_first = read(spark, data_dir, INCREMENT_LINES), F.hash("file_name") < 0
     raw_log, refused = new_table(spark, "raw_log"), new_table(spark, "refused_files")
-    landing, runner = f"{folder}/landing", Runner(f"{folder}/checkpoint")
-    comes_first = F.hash("file_name") < 0
-    for wave, due in enumerate([comes_first, ~comes_first]):
-        unpack(lines.filter(due), f"{landing}/{wave}")
-        ingest_exports(landing, raw_log, refused, runner).awaitTermination()
+    with scratch_scope():
+        folder = scratch_folder(spark, "stream")
+        landing, runner = f"{folder}/landing", Runner(f"{folder}/checkpoint")
+        for wave, due in enumerate([comes_first, ~comes_first]):
+            unpack(lines.filter(due), f"{landing}/{wave}")
+            finish(ingest_exports(landing, raw_log, refused, runner))
     return raw_log.read()
 
 
@@ -62,8 +66,7 @@ STREAM_CSV_INGEST_SQL = f"SELECT * FROM {sql.delivered(INCREMENT_LINES)}"
 def stream_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the raw table current from changes that may arrive in any order."""
     bronze, winners = table_from(spark, data_dir, BRONZE), new_table(spark, "winners")
-    for changes, runner in _waves(spark, data_dir):
-        upsert_bronze(changes, bronze, winners, runner).awaitTermination()
+    _feed_changes(spark, data_dir, upsert_bronze, bronze, winners)
     return bronze.read()
 
 
@@ -73,8 +76,7 @@ STREAM_BRONZE_UPSERT_SQL = BRONZE_BACKLOG_MERGE_SQL
 def stream_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving batches and keep their type 2 history current."""
     history = history_table(spark, scratch_folder(spark, "history"))
-    for changes, runner in _waves(spark, data_dir):
-        track_history(changes, history, runner).awaitTermination()
+    _feed_changes(spark, data_dir, track_history, history)
     return history.read()
 
 
@@ -84,8 +86,7 @@ STREAM_HISTORY_SCD2_SQL = HISTORY_BACKFILL_SQL
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each exported row on once, however often and however late it is resent."""
     exports = export_table(spark, scratch_folder(spark, "exports"))
-    for changes, runner in _waves(spark, data_dir):
-        drop_resends(changes, exports, runner).awaitTermination()
+    _feed_changes(spark, data_dir, drop_resends, exports)
     return exports.read().select(*EXPORT_COLUMNS)
 
 
@@ -95,8 +96,7 @@ STREAM_DROP_RESENDS_SQL = f"SELECT DISTINCT transaction_id, {sql.FIELDS}, export
 def stream_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live revenue per day and category, net of corrections and voids."""
     revenue, winners = new_table(spark, "net_revenue"), new_table(spark, "winners")
-    for changes, runner in _waves(spark, data_dir):
-        keep_net_revenue(changes, revenue, winners, runner).awaitTermination()
+    _feed_changes(spark, data_dir, keep_net_revenue, revenue, winners)
     return revenue.read()
 
 
@@ -110,9 +110,7 @@ FROM {sql.converted(sql.LATEST_CHANGES)} WHERE {sql.VALID} GROUP BY 1, 2
 def stream_export_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's rows by the hour they were written in, setting late ones aside."""
     counts, set_aside = new_table(spark, "hourly_counts"), scratch_folder(spark, "set_aside")
-    for changes, runner in _waves(spark, data_dir):
-        for stream in count_hourly_exports(changes, counts, set_aside, runner):
-            stream.awaitTermination()
+    _feed_changes(spark, data_dir, count_hourly_exports, counts, set_aside)
     return counts.read()
 
 
@@ -129,8 +127,7 @@ def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving sales and give them the keys of the stored dimensions."""
     star, facts = Star(spark, scratch_folder(spark, "star")), scratch_folder(spark, "facts")
     dimensions = star.rebuild_dimensions(read_classified(spark, data_dir, SNAPSHOT))
-    for changes, runner in _waves(spark, data_dir):
-        append_facts(changes, dimensions, facts, runner).awaitTermination()
+    _feed_changes(spark, data_dir, append_facts, dimensions, facts)
     return spark.read.parquet(facts)
 
 

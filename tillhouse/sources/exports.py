@@ -6,11 +6,10 @@ position and picks each field from where its own file has it. Both passes split
 tasks, and the plan stays the same however many layouts there are.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import header_names
@@ -18,7 +17,7 @@ from tillhouse.functions.parsing import to_id
 from tillhouse.operators.joins import lookup
 from tillhouse.sales import ID, SALE_FIELDS, SOURCE
 from tillhouse.sources.files import Location, literal_path
-from tillhouse.sources.schemas import require_columns
+from tillhouse.sources.schemas import normalize_names, require_columns
 from tillhouse.sources.scratch import materialize
 
 # What a header must name, once each: the id and the sale fields, with `date` for the sale date.
@@ -66,12 +65,12 @@ def read_delivery(spark: SparkSession, path: str, files: Sequence[str] = ()) ->
     folder `source_file=<name>` of parts that each begin with the header.
     """
     paths = [literal_path(each) for each in files or [path]]
-    headers = materialize(_headers(spark, Location(spark, path).absolute(), paths))
+    headers, widest = _headers(spark, Location(spark, path).absolute(), paths), Observation()
+    headers = materialize(headers.observe(widest, F.max(F.array_max("positions")).alias("width")))
     refused = headers.filter(~F.col("accepted"))
     layouts = headers.filter("accepted").select("uri", SOURCE, "positions")
-    width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
 
-    cells = [f"cell_{position}" for position in range(1, width + 1)]
+    cells = [f"cell_{index}" for index in range(widest.get["width"] or 1)]
     lines = _reader(spark).csv(paths, ", ".join(f"{cell} string" for cell in cells))
     placed = lookup(lines.selectExpr("*", "_metadata.file_path AS uri"), layouts, ["uri"], "inner")
     fields = [
@@ -90,9 +89,8 @@ def read_typed_export(spark: SparkSession, path: str) -> DataFrame:
     All files under `path` must share one header. The result can go straight to `build_silver`.
     """
     rows = _reader(spark).csv(literal_path(path), inferSchema=True, enforceSchema=False)
-    names = [re.sub("[ /]", "_", name.strip().lower()) for name in rows.columns]
     source = _source_name(F.col("_metadata.file_path"), Location(spark, path).absolute())
-    named = rows.select("*", source).toDF(*names, SOURCE)
+    named = normalize_names(rows.withColumn(SOURCE, source))
     return require_columns(named, [*REQUIRED_HEADERS, SOURCE]).toDF(ID, *SALE_FIELDS, SOURCE)
 
 

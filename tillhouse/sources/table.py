@@ -68,13 +68,13 @@ class Table:
         """Whether a write was ever completed. A folder alone is no table."""
         return self.version() > 0
 
-    def note(self, name: str, default: Any = None) -> Any:
-        """The value last stored under `name`."""
-        return self._latest().notes.get(name, default)
+    def note(self, name: str, default: Any = None, version: int | None = None) -> Any:
+        """The value stored under `name` as of the latest or the given write."""
+        return self._as_of(version).notes.get(name, default)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of the latest or the given write. Later writes do not change the result."""
-        stored = self._latest() if version is None else self._load(version)
+        stored = self._as_of(version)
         if not stored.number:
             raise MissingTable(f"No table at {self.path}")
         return self._scan(stored, stored.paths)
@@ -110,18 +110,20 @@ class Table:
         stored = self._latest()
         self._write(stored, rows, stored.paths, notes)
 
-    def rewrite(self, change: Transform, affected: Transform, notes: Notes | None = None) -> None:
+    def rewrite(
+        self, change: Transform, affected: Transform | None = None, notes: Notes | None = None
+    ) -> None:
         """Update the table at the cost of the files concerned; all others stay as they are.
 
-        `affected` picks the stored rows that matter to the update. `change` is then given at
-        least those, along with the rows that share their files, and returns what replaces all
-        that it was given.
+        `affected` picks the stored rows that matter to the update; without it all do. `change`
+        is then given at least those, along with the rows that share their files, and returns what
+        replaces all that it was given.
         """
         stored = self._latest()
         rows = self.read()
         files = set(map(path_of_uri, rows.inputFiles()))
         untouched: set[str] = set()
-        if stored.partition_by or len(files) > FEW_FILES:
+        if affected and (stored.partition_by or len(files) > FEW_FILES):
             hits = affected(rows.withColumn("_file", F.col("_metadata.file_path")))
             touched = {path_of_uri(hit[0]) for hit in hits.select("_file").distinct().collect()}
             untouched = files - touched
@@ -154,6 +156,9 @@ class Table:
             raise FileExistsError(f"Version {version.number} of {self.path} is already written")
         self._newest_seen = version
 
+    def _as_of(self, number: int | None) -> _Version:
+        return self._latest() if number is None else self._load(number)
+
     def _load(self, number: int) -> _Version:
         saved = json.loads(self._version_file(number).read_text())
         paths = [self.path + path[1:] if path.startswith("./") else path for path in saved["paths"]]

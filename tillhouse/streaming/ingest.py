@@ -9,7 +9,7 @@ from tillhouse.operators.joins import join_on
 from tillhouse.sales import ID, SALE_FIELDS
 from tillhouse.sources.exports import read_delivery
 from tillhouse.sources.table import Table
-from tillhouse.streaming.runner import MicroBatch, Runner
+from tillhouse.streaming.runner import MicroBatch, Runner, watch_folder
 
 EXPORT_COLUMNS = (ID, *SALE_FIELDS, "exported_at")
 
@@ -26,12 +26,8 @@ def ingest_exports(
     files, because a CSV stream would apply one header to all of them.
     """
     spark = raw_log.spark
-    arrivals = spark.readStream.load(
-        landing,
-        format="binaryFile",
-        schema=_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_trigger,
+    arrivals = watch_folder(
+        spark, landing, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=files_per_trigger
     )
 
     def append(batch: MicroBatch) -> None:

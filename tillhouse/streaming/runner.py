@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sales import CHANGE_SCHEMA
+from tillhouse.sources.files import literal_path
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.table import Notes, Table
 
@@ -70,7 +71,28 @@ class Runner:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-def watch_changes(spark: SparkSession, landing: str, **options: str) -> DataFrame:
+def finish(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until the streams of a job have ended. If one fails, stop the others and raise."""
+    streams = started if isinstance(started, list) else [started]
+    try:
+        for stream in streams:
+            stream.awaitTermination()
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
+def watch_folder(
+    spark: SparkSession, landing: str, file_format: str, schema: str, **options: str | int
+) -> DataFrame:
+    """The files that arrive anywhere under `landing`, as a stream.
+
+    By default Spark ignores a file dated over a week before the newest, as a late one may well be.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **options}
+    return spark.readStream.load(literal_path(landing), file_format, schema, **options)
+
+
+def watch_changes(spark: SparkSession, landing: str, **options: str | int) -> DataFrame:
     """The raw changes that arrive under `landing` as Parquet files, as a stream."""
-    reader = spark.readStream.schema(CHANGE_SCHEMA)
-    return reader.options(recursiveFileLookup=True, **options).parquet(landing)
+    return watch_folder(spark, landing, "parquet", CHANGE_SCHEMA, **options)
