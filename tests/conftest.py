@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.helpers import AS_IF_LARGE
 from tillhouse.session import build_session, temporary_settings
+from tillhouse.sources.table import Table
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +17,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # The quick compiler alone suits thousands of tiny jobs best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -30,15 +34,20 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 
+@pytest.fixture
+def new_table(spark, tmp_path):
+    """Makes tables that do not exist yet."""
+
+    def make(name: str = "table", partition_by: tuple[str, ...] = ()) -> Table:
+        return Table(spark, str(tmp_path / name), partition_by)
+
+    return make
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

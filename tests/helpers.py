@@ -1,7 +1,7 @@
 """Builders for small inputs, and comparisons of results."""
 
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -13,8 +13,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.queries.dataset import SCHEMAS, path_of
+from tillhouse.sales import SALE_FIELDS
 
-HEADER = "Transaction ID,Date,Gender,Age,Age Group,Product Category,Quantity,Price per Unit,Total Amount"
+HEADER = (
+    "Transaction ID,Date,Gender,Age,Age Group,Product Category,Quantity,Price per Unit,Total Amount"
+)
+
+# Makes small tables take the paths of large ones: no broadcasts, and many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def at(day: int, hour: int = 0) -> datetime:
@@ -41,6 +50,28 @@ def raw_sale(transaction_id: int | None, day: int = 1, **fields) -> dict:
     }
 
 
+def sale(transaction_id: int | None, **fields) -> dict:
+    """A valid typed sale, with some fields replaced or added."""
+    return {
+        **raw_sale(transaction_id),
+        "sale_date": date(2023, 3, 4),
+        "gender": "FEMALE",
+        "age": 26,
+        "age_group": "YOUNG",
+        "product_category": "BEAUTY",
+        "quantity": 1,
+        "price_per_unit": 25,
+        "total_amount": 25,
+        **fields,
+    }
+
+
+def export_line(transaction_id: int | str, **fields) -> str:
+    """A valid line of an export with the usual header, with some fields replaced."""
+    values = raw_sale(None, **fields)
+    return ",".join([str(transaction_id), *(values[name] for name in SALE_FIELDS)])
+
+
 def arrow_table(rows: list, schema: str) -> pa.Table:
     """Tuples or dicts as an Arrow table with a schema in Spark's notation."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -58,6 +89,12 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns or "*").collect()))
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = bag(rows.select(F.spark_partition_id())).values()
+    return max(sizes) / sum(sizes)
+
+
 def doomed(rows: DataFrame) -> DataFrame:
     """The same schema, but computing the rows fails inside the tasks."""
     return rows.repartition(2).filter(F.assert_true(F.spark_partition_id() < 0).isNull())

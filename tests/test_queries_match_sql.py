@@ -1,28 +1,38 @@
-"""Every query that SQL can state gives what DuckDB gives."""
+"""Every query that SQL can state gives what DuckDB gives, on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_data import awkward_tables, write_dataset
-from tests.helpers import assert_equals_sql, final_plan
+from tests.helpers import AS_IF_LARGE, assert_equals_sql, final_plan
 from tillhouse.queries.catalog import QUERIES, equivalent_sql
+from tillhouse.session import temporary_settings
 
 STATED_IN_SQL = [name for name in QUERIES if equivalent_sql(name)]
 UNWANTED_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
-@pytest.fixture(scope="module")
-def awkward_data(spark, tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_data(spark, small_data, name):
-    result = QUERIES[name](spark, small_data)
-    assert_equals_sql(result, equivalent_sql(name), small_data)
+def compare(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    assert_equals_sql(result, equivalent_sql(name), data_dir)
     plan = final_plan(result)
     assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, small_data, tmp_path_factory):
+    """The selected comparisons on one dataset, several at once since small jobs idle the cores."""
+    data_dir, awkward = small_data, request.param == "awkward"
+    if request.param != "sample":
+        tables = awkward_tables(seed=1) if awkward else {}
+        data_dir = write_dataset(tmp_path_factory.mktemp(request.param), tables)
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    with temporary_settings(spark, AS_IF_LARGE if awkward else {}), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, spark, name, data_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_data_without_broadcasts(spark, awkward_data, as_if_large, name):
-    assert_equals_sql(QUERIES[name](spark, awkward_data), equivalent_sql(name), awkward_data)
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()

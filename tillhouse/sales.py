@@ -24,7 +24,9 @@ SALE_FIELDS = (
 SALE_COLUMNS = (ID, *SALE_FIELDS, BATCH, SOURCE)
 
 _AUDIT = "ingestion_timestamp timestamp, source_file string"
-RAW_SCHEMA = f"{ID} bigint, {', '.join(f'{name} string' for name in SALE_FIELDS)}, {_AUDIT}"
+_RAW_SALE = f"{ID} bigint, {', '.join(f'{name} string' for name in SALE_FIELDS)}"
+DELIVERED_SCHEMA = f"{_RAW_SALE}, source_file string"
+RAW_SCHEMA = f"{_RAW_SALE}, {_AUDIT}"
 CHANGE_SCHEMA = f"{RAW_SCHEMA}, exported_at timestamp"
 TYPED_SCHEMA = (
     f"{ID} bigint, sale_date date, gender string, age int, age_group string, "

@@ -86,6 +86,12 @@ class Table:
         self._publish(_Version(1, [source], schema.jsonValue()))
         return self
 
+    def declare(self, schema: str) -> None:
+        """Start the table without rows, unless it exists."""
+        if not self.exists():
+            columns = StructType.fromDDL(schema).jsonValue()
+            self._publish(_Version(1, [], columns, self.partition_by))
+
     def create(self, rows: DataFrame, notes: Notes | None = None) -> bool:
         """Write the table unless it exists. Returns whether it was written."""
         if self.exists():

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import month_start, utc_date
 from tillhouse.operators.joins import join_on
-from tillhouse.sales import ID, SALE_FIELDS
+from tillhouse.sales import DELIVERED_SCHEMA, ID, SALE_FIELDS
 from tillhouse.sources.exports import read_delivery
 from tillhouse.sources.table import Table
 from tillhouse.streaming.runner import MicroBatch, Runner, watch_folder
@@ -26,6 +26,7 @@ def ingest_exports(
     files, because a CSV stream would apply one header to all of them.
     """
     spark = raw_log.spark
+    raw_log.declare(DELIVERED_SCHEMA)
     arrivals = watch_folder(
         spark, landing, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=files_per_trigger
     )
