@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, final_plan, frame, largest_task_share
-from tillhouse.operators.joins import join_on, lookup, prefilter
+from tillhouse.operators.joins import join_on, lookup, prefilter, with_match
 from tillhouse.operators.skew import fits_broadcast, hot_key_hashes, large_groups, repeat_rows
+from tillhouse.session import temporary_settings
 
 
 @pytest.fixture
@@ -50,10 +51,21 @@ def test_only_hot_keys_are_singled_out(skewed):
     assert bag(large_groups(skewed, ["key"], size=2000)) == {(7,): 1, (None,): 1}
 
 
-def test_a_prefilter_never_adds_a_shuffle(spark, skewed, names):
+def test_only_a_much_smaller_side_serves_as_a_prefilter(skewed, names):
     assert set(bag(prefilter(skewed, names, ["key"]), "key")) == {(7,), (2,)}
-    large = spark.range(10**9).withColumnRenamed("id", "key")
-    assert prefilter(skewed, large, ["key"]) is skewed
+    assert prefilter(skewed, skewed, ["key"]) is skewed
+
+
+def test_keys_too_many_to_broadcast_still_filter_by_their_ranges(spark):
+    rows = spark.range(-(2**25), 2**25, step=2**8).select(F.nullif("id", F.lit(0)).alias("id"))
+    other = frame(spark, [(None,), *((key,) for key in range(-20_000, 0))], "id int")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        near = prefilter(rows, other, ["id"], null_safe=True)
+        assert "Exchange hashpartitioning" not in final_plan(near)
+        assert near.count() == 2**12 + 1
+        for null_safe in (False, True):
+            exact = join_on(rows, other, ["id"], "left_semi", null_safe=null_safe)
+            assert bag(with_match(rows, other, ["id"], null_safe=null_safe)) == bag(exact)
 
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):

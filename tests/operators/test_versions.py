@@ -106,4 +106,5 @@ def test_replaying_in_one_pass_equals_applying_states_in_turn(spark):
         expected.update((key, *v, end, not end) for v, end in zip(opened, ends, strict=True))
 
     rows = frame(spark, states, "id int, time timestamp, quantity int, label string")
-    assert bag(replay_versions(rows, ["id"], "time", ["quantity"], "label").drop("time")) == expected
+    replayed = replay_versions(rows, ["id"], "time", ["quantity"], "label")
+    assert bag(replayed.drop("time")) == expected

@@ -55,7 +55,8 @@ def test_a_delivery_is_merged_once_and_a_fallback_undoes_it(new_table, tmp_path)
     assert not jobs.merge_delivery(bronze, [increment, initial], at(1)).written
     assert bag(bronze.read(), ID, "quantity") == Counter([(1, "5"), (None, "1")])
 
-    assert jobs.merge_delivery(bronze, [f"{increment}.absent", initial], at(2)).input_path == initial
+    absent = str(tmp_path / "absent.csv")
+    assert jobs.merge_delivery(bronze, [absent, initial], at(2)).input_path == initial
     assert bag(bronze.read(), ID, "quantity") == Counter([(1, "1"), (None, "1")])
 
 

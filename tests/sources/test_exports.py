@@ -77,7 +77,8 @@ def test_an_empty_folder_has_no_rows(spark, tmp_path):
 def test_an_archived_export_comes_back_whole_from_its_parts(spark, tmp_path):
     name = "_shop=1/long export.csv"
     lines = [(name, 1, HEADER), *((name, no, export_line(no)) for no in range(2, 50))]
-    folder = unpack(frame(spark, lines[::-1], LINE_SCHEMA), str(tmp_path / "out"), lines_per_part=10)
+    archive = frame(spark, lines[::-1], LINE_SCHEMA)
+    folder = unpack(archive, str(tmp_path / "out"), lines_per_part=10)
     rows = read_delivery(spark, folder).rows
     assert len(list(tmp_path.rglob("*.txt"))) == 5
     assert bag(rows, SOURCE, ID) == Counter((name, no) for no in range(2, 50))

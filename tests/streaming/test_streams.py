@@ -149,7 +149,8 @@ def test_the_watermark_spares_a_row_at_the_limit_of_lateness(feed, new_table, tm
 def test_arriving_sales_get_the_stored_keys(spark, feed, tmp_path):
     known = frame(spark, [sale(1)], TYPED_SCHEMA).withColumns(sale_classes())
     dimensions = Star(spark, str(tmp_path / "gold")).rebuild_dimensions(known)
-    waves = [[raw_sale(1), raw_sale(2, age="0")], [raw_sale(1), raw_sale(3, product_category="Art")]]
+    invalid, unknown = raw_sale(2, age="0"), raw_sale(3, product_category="Art")
+    waves = [[raw_sale(1), invalid], [raw_sale(1), unknown]]
     feed.play(waves, append_facts, dimensions, str(tmp_path / "facts"))
     facts = spark.read.parquet(str(tmp_path / "facts"))
     assert bag(facts, ID, "customer_key", "product_key") == {(1, 1, 1): 2, (3, 1, None): 1}

@@ -41,7 +41,7 @@ def parse_mixed_date(text: Column) -> Column:
 def to_int(text: Column) -> Column:
     """A plain decimal cut toward zero, if it fits 32 bits. A sign and outer spaces are allowed."""
     whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    # Possessive quantifiers never backtrack, which halves the time that this check takes.
+    # This check runs on every number, so its quantifiers are possessive and never backtrack.
     has_whole_part = fits(text, r" *+[+-]?+\d++\.?+\d*+ *+")
     return F.when(has_whole_part, whole_part).when(fits(text, r" *[+-]?\.\d+ *"), 0)
 

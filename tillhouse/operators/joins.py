@@ -9,9 +9,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.conditions import all_of
-from tillhouse.operators.skew import SALT, fits_broadcast, hot_key_hashes, salt_hot_keys
+from tillhouse.operators.skew import (
+    SALT,
+    estimated_bytes,
+    fits_broadcast,
+    hot_key_hashes,
+    salt_hot_keys,
+)
+from tillhouse.sources.scratch import materialize
+
+# A prefilter is worth its broadcast once the rows are this many times the size of the other side.
+_PREFILTER_RATIO = 4
+
+# Whole numbers too many to broadcast are represented by their ranges of 2**20.
+_RANGE_BITS = 20
 
 
 def join_on(
@@ -60,7 +74,10 @@ def with_match(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
     """The rows whose key is in `other`."""
-    return lookup(rows, other.select(*keys), keys, "left_semi", null_safe=null_safe)
+    wanted = other.select(*keys)
+    if not fits_broadcast(wanted):
+        rows = prefilter(rows, other, keys, null_safe=null_safe)
+    return lookup(rows, wanted, keys, "left_semi", null_safe=null_safe)
 
 
 def without_match(
@@ -73,11 +90,20 @@ def without_match(
 def prefilter(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
-    """Ahead of a shuffle, drop the rows whose key is not in `other`, if its keys fit a broadcast.
+    """Ahead of a shuffle, cheaply drop rows whose key is not in a much smaller `other`.
 
-    Otherwise all rows stay, so what follows must not depend on the filter.
+    The keys of `other` are broadcast if they fit, or else the ranges that its first key falls
+    into. If neither fits all rows stay, so what follows must not depend on the filter.
     """
-    wanted = other.select(*keys)
-    if not fits_broadcast(wanted):
+    if estimated_bytes(rows) < estimated_bytes(other) * _PREFILTER_RATIO:
         return rows
-    return join_on(rows, F.broadcast(wanted), keys, "left_semi", null_safe=null_safe)
+    wanted = other.select(*keys)
+    if fits_broadcast(wanted):
+        return join_on(rows, F.broadcast(wanted), keys, "left_semi", null_safe=null_safe)
+    if all(isinstance(side.schema[keys[0]].dataType, IntegralType) for side in (rows, other)):
+        key_range = F.shiftright(keys[0], _RANGE_BITS)
+        ranges = materialize(other.select(key_range.alias("_range")).distinct())
+        if fits_broadcast(ranges):
+            in_range = key_range.eqNullSafe(F.col("_range"))
+            return rows.join(F.broadcast(ranges), in_range, "left_semi")
+    return rows

@@ -23,14 +23,19 @@ _HITS_OF_LARGE_GROUP = 100
 _COPIES_PER_CHUNK = 100_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`.
 
-    The estimate comes from file sizes, so nothing is run. It does not shrink for filters or
-    groupings: `materialize` a result that is much smaller than its input.
+    It comes from file sizes, so nothing is run. It does not shrink for filters or groupings:
+    `materialize` a result that is much smaller than its input.
     """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import agreed_value
 from tillhouse.functions.conditions import all_present, changed, differs
 from tillhouse.functions.dates import utc_date
-from tillhouse.operators.joins import lookup, with_match
+from tillhouse.operators.joins import lookup, prefilter, with_match
 from tillhouse.sources.scratch import materialize
 
 
@@ -88,6 +88,8 @@ class SnapshotChanges:
     def __init__(self, history: DataFrame, snapshot: DataFrame, tracking: Tracking):
         self._snapshot = snapshot
         self._tracking = tracking
+        if not tracking.close_missing:
+            history = prefilter(history, snapshot, tracking.keys)
         compared = compare_with_active(history, snapshot, tracking.keys, tracking.columns)
         pending = compared.filter("NOT (snapshot_rows = 1 AND snapshot <=> active)")
         if not tracking.close_missing:

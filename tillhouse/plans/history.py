@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import from_micros
 from tillhouse.operators.dedupe import dedupe_by_key
-from tillhouse.operators.joins import with_match, without_match
+from tillhouse.operators.joins import prefilter, with_match, without_match
 from tillhouse.operators.periods import coalesce_periods, ever_valid
 from tillhouse.operators.versions import (
     SnapshotChanges,
@@ -72,7 +72,7 @@ def update_history(
 
 def append_new_sales(history: Table, snapshot: DataFrame, as_of: date) -> None:
     """Open the snapshot rows that have no active version, closing nothing and rewriting nothing."""
-    active_ids = active_versions(history.read()).select(ID).distinct()
+    active_ids = prefilter(active_versions(history.read()), snapshot, [ID]).select(ID).distinct()
     history.append(open_versions(without_match(snapshot, active_ids, [ID]), as_of))
 
 

@@ -19,6 +19,7 @@ from tillhouse.plans.silver import rebuild_silver, reclean_silver
 from tillhouse.plans.star import Star
 from tillhouse.plans.tables import compact
 from tillhouse.sales import ID
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
@@ -112,29 +113,30 @@ class Run:
 
     def _clean(self) -> None:
         bronze, silver = self._tables.bronze, self._tables.silver
-        version, day = bronze.version(), self._time.date()
-        if not self._is_due(silver, version):
+        if self._is_done(silver):
             return
+        version, day = bronze.version(), self._time.date()
         changed = self._changed_for(silver, version)
         if changed is None:
             rebuild_silver(silver, bronze, day, self._notes(version))
         else:
             reclean_silver(silver, bronze.read().filter(changed), day, self._notes(version))
 
+    @scratch_scope()
     def _track(self) -> None:
         silver, history = self._tables.silver, self._tables.history
-        version, day = silver.note(_BRONZE_VERSION), self._time.date()
-        if not self._is_due(history, version):
+        if self._is_done(history):
             return
+        version, day = silver.note(_BRONZE_VERSION), self._time.date()
         changed = self._changed_for(history, version)
-        snapshot = silver.read() if changed is None else silver.read().filter(changed)
+        snapshot = silver.read() if changed is None else materialize(silver.read().filter(changed))
         update_history(history, snapshot, day, self._tables.set_aside, notes=self._notes(version))
 
     def _model(self) -> None:
         silver, star = self._tables.silver, self._tables.star
-        version = silver.note(_BRONZE_VERSION)
-        if not self._is_due(star.fact, version):
+        if self._is_done(star.fact):
             return
+        version = silver.note(_BRONZE_VERSION)
         changed = self._changed_for(star.fact, version)
         if changed is None:
             star.rebuild(silver.read(), notes=self._notes(version))
@@ -145,8 +147,8 @@ class Run:
     def _notes(self, bronze_version: int) -> Notes:
         return {_LAST_RUN: self._time.isoformat(), _BRONZE_VERSION: bronze_version}
 
-    def _is_due(self, table: Table, bronze_version: int) -> bool:
-        return any(table.note(name) != value for name, value in self._notes(bronze_version).items())
+    def _is_done(self, table: Table) -> bool:
+        return table.note(_LAST_RUN) == self._time.isoformat()
 
     def _changed_for(self, table: Table, bronze_version: int) -> Column | None:
         """The condition on the sales that `table` must take in, or None if it needs all."""

@@ -9,6 +9,7 @@ from tillhouse.functions.conditions import first_label
 from tillhouse.functions.dates import days_since
 from tillhouse.functions.parsing import parse_mixed_date, standardize_text, to_int
 from tillhouse.operators.dedupe import dedupe_by_key, distinct_after
+from tillhouse.operators.joins import prefilter
 from tillhouse.plans.bronze import latest_first
 from tillhouse.plans.tables import replace_keys
 from tillhouse.sales import ID, MEASURES, SALE_COLUMNS, is_valid, sale_classes
@@ -87,7 +88,7 @@ def refresh_silver(silver: Table, changes: DataFrame, as_of: date) -> DataFrame:
     """
     keyed = changes.select(*SALE_COLUMNS).filter(F.isnotnull(ID))
     latest = with_derived_columns(convert_fields(dedupe_by_key(keyed, [ID], latest_first())), as_of)
-    known = silver.read().select(ID).distinct().withColumn("known", F.lit(True))
+    known = prefilter(silver.read(), keyed, [ID]).select(ID, F.lit(True).alias("known")).distinct()
     valid, stored = F.isnotnull("sale"), F.col("known")
     action = first_label({"update": valid & stored, "insert": valid, "delete": stored})
     steps = materialize(

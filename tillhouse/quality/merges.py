@@ -36,7 +36,7 @@ def batch_metrics(bronze: DataFrame, changes: DataFrame) -> DataFrame:
     offered = changes.groupBy(ID, BATCH).agg(F.min(sale).alias("sale"), F.count("*").alias("sent"))
     # Where the stored rows of an id disagree, any new row changes at least one of them.
     held = (
-        _contested(bronze, changes)
+        prefilter(bronze, changes, [ID])
         .groupBy(ID)
         .agg(agreed_value(sale).alias("held"), F.count("*").alias("held_rows"))
     )
@@ -62,7 +62,8 @@ def batch_metrics(bronze: DataFrame, changes: DataFrame) -> DataFrame:
 def overwritten_values(bronze: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per batch, id and sale field whose text the merge replaces, with old and new text."""
     before_all_batches = F.lit(None).cast("timestamp")
-    stored = _contested(bronze, changes).select(*SALE_COLUMNS).withColumn(BATCH, before_all_batches)
+    contested = prefilter(bronze, changes, [ID]).select(*SALE_COLUMNS)
+    stored = contested.withColumn(BATCH, before_all_batches)
     rows = changes.select(*SALE_COLUMNS).unionByName(stored).filter(F.isnotnull(ID))
     pairs = [
         F.struct(
@@ -80,8 +81,3 @@ def overwritten_values(bronze: DataFrame, changes: DataFrame) -> DataFrame:
         .select(BATCH, ID, F.inline(F.array(*pairs)), SOURCE)
         .filter(differs(F.col("old_value"), F.col("new_value")))
     )
-
-
-def _contested(bronze: DataFrame, changes: DataFrame) -> DataFrame:
-    """At least the stored rows whose id occurs in `changes`."""
-    return prefilter(bronze, changes.select(ID).distinct(), [ID])

@@ -25,7 +25,8 @@ SILVER_REBUILD_SQL = f"SELECT * FROM {sql.silver(BRONZE)}"
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the clean table from the changed transactions alone, and list what was done."""
-    return refresh_silver(_rebuilt_silver(spark, data_dir), read(spark, data_dir, CHANGES), RUN_DATE)
+    silver = _rebuilt_silver(spark, data_dir)
+    return refresh_silver(silver, read(spark, data_dir, CHANGES), RUN_DATE)
 
 
 SILVER_INCREMENTAL_REFRESH_SQL = f"""

@@ -90,7 +90,9 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read().select(*EXPORT_COLUMNS)
 
 
-STREAM_DROP_RESENDS_SQL = f"SELECT DISTINCT transaction_id, {sql.FIELDS}, exported_at FROM {CHANGES}"
+STREAM_DROP_RESENDS_SQL = f"""
+SELECT DISTINCT transaction_id, {sql.FIELDS}, exported_at FROM txn_changes
+"""
 
 
 def stream_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

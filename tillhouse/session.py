@@ -14,24 +14,29 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site costs several JVM calls for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Splits the partitions of keys that are too small a share of the rows to be salted.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default type, this one lets filters on timestamps skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site costs several JVM calls for every column expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `DEFAULT_SETTINGS`, overridden by `settings`."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
+    """Start a session. `SQL_DEFAULTS` yield to `settings` and to those of the cluster."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import month_start, utc_date
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import join_on, prefilter
 from tillhouse.sales import DELIVERED_SCHEMA, ID, SALE_FIELDS
 from tillhouse.sources.exports import read_delivery
 from tillhouse.sources.table import Table
@@ -63,6 +63,7 @@ def drop_resends(changes: DataFrame, exports: Table, runner: Runner) -> Streamin
         if exports.exists():
             months = [month for (month,) in batch.rows.select(_MONTH).distinct().collect()]
             seen = exports.read().filter(F.col(_MONTH).isin(months) | F.isnull(_MONTH))
+            seen = prefilter(seen, batch.rows, [ID], null_safe=True)
             unseen = join_on(unseen, seen, EXPORT_COLUMNS, "left_anti", null_safe=True)
         exports.append(unseen, batch.receipt)
 

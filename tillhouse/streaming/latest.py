@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.aggregates import totals
 from tillhouse.operators.dedupe import dedupe_by_key
-from tillhouse.operators.joins import join_on, with_match
+from tillhouse.operators.joins import join_on, prefilter, with_match
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.bronze import SLOT, latest_first, with_slot, without_unkeyed
 from tillhouse.plans.silver import valid_sales
@@ -48,11 +48,13 @@ def _follow_winners(
     def apply(batch: MicroBatch) -> None:
         if not batch.is_due(winners):
             return
-        holders = winners.read() if winners.exists() else batch.rows.limit(0)
+        holders = batch.rows.limit(0)
+        if winners.exists():
+            holders = prefilter(winners.read(), batch.rows, [ID], null_safe=True)
         incoming = materialize(_taking_over(holders, batch.rows))
 
         def ousted(rows: DataFrame) -> DataFrame:
-            return join_on(rows, incoming, SLOT, "left_semi", null_safe=True)
+            return with_match(rows, incoming, SLOT, null_safe=True)
 
         def succeeded(rows: DataFrame) -> DataFrame:
             return join_on(rows, incoming, SLOT, "left_anti", null_safe=True).unionByName(incoming)
@@ -67,9 +69,8 @@ def _follow_winners(
 
 def _taking_over(holders: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The best arrival for each slot, where it beats the row that holds the slot."""
-    challenged = join_on(holders, arrivals.select(ID).distinct(), [ID], "left_semi", null_safe=True)
     rivals = arrivals.withColumn("arrived", F.lit(True)).unionByName(
-        challenged.withColumn("arrived", F.lit(False))
+        holders.withColumn("arrived", F.lit(False))
     )
     best = dedupe_by_key(rivals, SLOT, [*latest_first(), "arrived"])
     return best.filter("arrived").drop("arrived")
