@@ -11,6 +11,7 @@ from tests.helpers import AS_IF_LARGE, bag, frame, largest_task_share
 from tillhouse.operators import ordering
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.session import temporary_settings
+from tillhouse.sources.scratch import materialize
 
 SCHEMA = "shop string, place int, value int"
 
@@ -76,6 +77,15 @@ def test_running_values_within_groups(spark, entries, either_size, large_group):
     assert bag(result) == running_one_by_one(entries, lambda row: row[0])
 
 
+def test_a_large_group_of_copies_is_spread_however_well_it_compresses(spark):
+    copies = spark.range(0, 8000, numPartitions=8).selectExpr("'big' AS shop", "1 AS value")
+    result = ordering.with_running(
+        materialize(copies), ["value"], running_columns(), within=["shop"], large_group=1000
+    )
+    assert bag(result, "sum_before") == Counter((count,) for count in range(8000))
+    assert largest_task_share(result) < 1 / 3
+
+
 def test_an_empty_table_stays_empty(spark, either_size):
     nothing = frame(spark, [], SCHEMA)
     assert ordering.number_rows(nothing, ["place"], "no").isEmpty()

@@ -14,6 +14,7 @@ from pyspark.sql.window import WindowSpec
 
 from tillhouse.operators.joins import lookup, with_match, without_match
 from tillhouse.operators.skew import large_groups
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # Groups of up to about this many rows are left to a plain window.
@@ -49,15 +50,17 @@ def group_total(value: Column) -> Running:
     return Running(value, _group_total, F.sum, lambda inside, outside: outside)
 
 
-def sort_into_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Sort the rows into partitions of about equal size that follow one another in the order.
+def sort_into_ranges(
+    rows: DataFrame, order_by: Sequence[Column | str], count: int | None = None
+) -> DataFrame:
+    """Sort the rows into `count` consecutive ranges, or as many as Spark sees fit for their size.
 
     The partition that a row came from breaks ties, so a run of equal rows is spread as well, and
     in the same way when a task is retried.
     """
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
+        .repartitionByRange(*([count] if count else []), *order_by, "_origin")
         .sortWithinPartitions(*order_by)
         .drop("_origin")
     )
@@ -119,7 +122,9 @@ def _by_slices(
     columns: dict[str, Running],
     within: Sequence[str],
 ) -> DataFrame:
-    slices = _sorted_slices(rows, [*within, *order_by])
+    # Left to Spark, a large group of copies would compress into what looks like one small slice.
+    wanted = shuffle_partitions(rows.sparkSession) if within else None
+    slices = _sorted_slices(rows, [*within, *order_by], wanted)
     piece, count = [*within, "_slice"], _slice_count(slices)
     if count == 1:
         whole = _by_window(slices.coalesce(1), ["_position"], columns, piece)
@@ -139,14 +144,16 @@ def _by_slices(
     return joined.repartitionById(count, "_slice").select(*rows.columns, *values)
 
 
-def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def _sorted_slices(
+    rows: DataFrame, order_by: Sequence[Column | str], count: int | None = None
+) -> DataFrame:
     """Add `_slice` and `_position`, which both rise with the order.
 
     Spark samples the range bounds anew for each action, so the result is stored before anything
     reads it twice.
     """
     return materialize(
-        sort_into_ranges(rows, order_by).select(
+        sort_into_ranges(rows, order_by, count).select(
             *rows.columns,
             F.spark_partition_id().alias("_slice"),
             F.monotonically_increasing_id().alias("_position"),

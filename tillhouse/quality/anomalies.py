@@ -54,9 +54,9 @@ def double_entries(sales: DataFrame, reach: int = 5) -> DataFrame:
     """Dated sales that are equal in every field and chained by ids at most `reach` apart."""
     entries = sales.filter(all_present([ID, "sale_date"])).select(ID, *SALE_FIELDS).distinct()
     linked = materialize(_linked_entries(entries, reach))
-    chained = with_running(
-        linked, [ID], {"earlier_head": last_before(F.col("head"))}, within=SALE_FIELDS
-    ).withColumn("first_id", F.coalesce("head", "earlier_head"))
+    headed = with_running(linked, [ID], {"earlier": last_before(F.col("head"))}, within=SALE_FIELDS)
+    first_id = F.coalesce("head", "earlier").alias("first_id")
+    chained = materialize(headed.select(ID, first_id, *SALE_FIELDS))
     chain = ["first_id", *SALE_FIELDS]
     sizes = chained.groupBy(*chain).agg(F.count("*").alias("group_size"))
     return lookup(chained, sizes, chain, null_safe=True).select(

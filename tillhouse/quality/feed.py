@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MICROS_PER_HOUR, micros_between
@@ -80,16 +80,18 @@ def id_gaps(rows: DataFrame) -> DataFrame:
         .groupBy("base")
         .agg(F.bit_or("bit").alias("bitmap"))
     )
-    base = F.col("base")
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("bitmap", bit) == 1)
-    ids = F.transform(set_bits, lambda bit: base + bit)
-    highest_id = base + (F.length(F.bin("bitmap")) - 1)
-    low, high = F.col("low"), F.col("high")
+
+    def highest_id(bitmap: Column) -> Column:
+        return F.when(bitmap != 0, F.col("base") + (F.length(F.bin(bitmap)) - 1))
+
+    lower_bits = F.expr("bitmap & ~shiftleft(-1L, place)")
+    low, high = F.col("low"), F.col("base") + F.col("place")
     return (
-        with_running(bitmaps, ["base"], {"id_before": last_before(highest_id)})
-        .withColumn("high", ids)
-        .withColumn("low", F.concat(F.array("id_before"), high))
-        .select(F.inline(F.arrays_zip(low, high)))
+        with_running(bitmaps, ["base"], {"id_before": last_before(highest_id(F.col("bitmap")))})
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        # Only an id that does not directly follow another can end a gap.
+        .filter("bit_get(bitmap & ~shiftleft(bitmap, 1), place) = 1")
+        .withColumn("low", F.coalesce(highest_id(lower_bits), "id_before"))
         .filter(high - low > 1)
         .select(
             (low + 1).alias("first_missing"),
