@@ -7,13 +7,13 @@ from datetime import timedelta
 
 import pytest
 
-from tests.helpers import at, bag, frame
-from tillhouse.analytics.sketches import amount_quantiles, distinct_transactions, frequent_values
+from tests.helpers import at, bag, raw_sale, sale
+from tillhouse.queries import estimates
+from tillhouse.queries.dataset import CHANGES, SNAPSHOT
+from tillhouse.sales import ID
 
-ARRIVALS = "transaction_id bigint, ingestion_timestamp timestamp"
 
-
-def test_distinct_ids_per_day_month_and_overall(spark):
+def test_distinct_ids_per_day_month_and_overall(spark, dataset_of):
     rng = random.Random(1)
     times = [at(1), at(1, hour=23), at(31, hour=23), at(31) + timedelta(days=1)]
     rows = [(rng.choice([None, 0, *rng.sample(range(40_000), 4)]), t) for t in times * 20_000]
@@ -23,7 +23,8 @@ def test_distinct_ids_per_day_month_and_overall(spark):
         for period in [("day", time.date()), ("month", time.date().replace(day=1)), ("all", None)]:
             periods[period].append(key)
 
-    found = distinct_transactions(frame(spark, rows, ARRIVALS)).collect()
+    data_dir = dataset_of({CHANGES: [raw_sale(key, ingestion_timestamp=t) for key, t in rows]})
+    found = estimates.approx_distinct_transactions(spark, data_dir).collect()
     assert Counter((row.level, row.period_start) for row in found) == Counter(periods.keys())
     for level, start, row_count, estimate in found:
         ids = periods[level, start]
@@ -31,11 +32,7 @@ def test_distinct_ids_per_day_month_and_overall(spark):
         assert estimate == pytest.approx(len(set(ids) - {None}), rel=0.03)
 
 
-def test_an_empty_feed_still_has_its_overall_row(spark):
-    assert bag(distinct_transactions(frame(spark, [], ARRIVALS))) == {("all", None, 0, 0): 1}
-
-
-def test_quantiles_are_amounts_near_their_true_rank(spark):
+def test_quantiles_are_amounts_near_their_true_rank(spark, dataset_of):
     rng = random.Random(2)
     amounts = {
         "SKEWED": [int(rng.lognormvariate(5, 2)) - 50 for _ in range(30_000)],
@@ -43,28 +40,37 @@ def test_quantiles_are_amounts_near_their_true_rank(spark):
         "SINGLE": [-1],
         None: [3, 1, 2],
     }
-    rows = [(category, amount) for category, values in amounts.items() for amount in values]
-    sales = frame(spark, rows, "product_category string, total_amount int").repartition(8)
-    fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    found = amount_quantiles(sales, fractions).collect()
+    sales = [
+        sale(None, product_category=category, total_amount=amount)
+        for category, values in amounts.items()
+        for amount in values
+    ]
+    found = estimates.approx_amount_quantiles(spark, dataset_of({SNAPSHOT: sales})).collect()
     assert len(found) == len(amounts)
-    for category, size, *estimates in found:
+    for category, size, *quantiles in found:
         values = sorted(amounts[category])
-        assert size == len(values) and set(estimates) <= set(values)
-        for fraction, estimate in zip(fractions.values(), estimates, strict=True):
-            assert bisect_left(values, estimate) <= (fraction + 0.002) * size + 1
-            assert bisect_right(values, estimate) >= (fraction - 0.002) * size - 1
+        assert size == len(values) and set(quantiles) <= set(values)
+        for fraction, quantile in zip([0.5, 0.9, 0.99], quantiles, strict=True):
+            assert bisect_left(values, quantile) <= (fraction + 0.002) * size + 1
+            assert bisect_right(values, quantile) >= (fraction - 0.002) * size - 1
 
 
-def test_values_that_flood_a_column_are_found_among_many_rare_ones(spark):
+def test_values_that_flood_a_column_are_found_among_many_rare_ones(spark, dataset_of):
     size = 40_000
-    floods = {0: 13_000, -1: 400, -2: 199, None: 5000}
-    ids = [key for key, count in floods.items() for _ in range(count)]
+    ids = list(Counter({0: 13_000, -1: 400, -2: 199, None: 5000}).elements())
     ids += range(1, size - len(ids) + 1)
     random.Random(3).shuffle(ids)
-    rows = [(key, "" if place % 50 == 0 else f"label {place}") for place, key in enumerate(ids)]
-    feed = frame(spark, rows, "id bigint, label string").repartition(3)
-    found = {(c, v): n for c, v, n in frequent_values(feed, ["id", "label"], share=0.01).collect()}
-    exact = {("id", "0"): 13_000, ("id", "-1"): 400, ("label", ""): 800}
+    rows = [
+        raw_sale(key, sale_date=None, product_category=f"label {place}" if place % 50 else "")
+        for place, key in enumerate(ids)
+    ]
+    result = estimates.approx_frequent_keys(spark, dataset_of({CHANGES: rows}))
+    found = {(column, value): count for column, value, count in result.collect()}
+    exact = {(ID, "0"): 13_000, (ID, "-1"): 400, ("product_category", ""): 800}
     assert found == pytest.approx(exact, abs=size * 0.001)
-    assert frequent_values(feed.limit(0), ["id"], share=0.01).isEmpty()
+
+
+def test_an_empty_feed_has_only_its_overall_row(spark, dataset_of):
+    data_dir = dataset_of({})
+    assert bag(estimates.approx_distinct_transactions(spark, data_dir)) == {("all", None, 0, 0): 1}
+    assert estimates.approx_frequent_keys(spark, data_dir).isEmpty()

@@ -1,10 +1,12 @@
 """Fixtures: one Spark session, and the folders of the sample datasets."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import write_dataset
 from tests.helpers import AS_IF_LARGE
 from tillhouse.session import build_session, temporary_settings
 from tillhouse.sources.table import Table
@@ -48,6 +50,12 @@ def new_table(spark, tmp_path):
     return make
 
 
+@pytest.fixture
+def dataset_of(spark, tmp_path):
+    """Writes a dataset from the rows of some of its tables, and gives its folder."""
+    return partial(write_dataset, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -6,8 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_data import awkward_tables
 from tests.helpers import bag, frame
 from tillhouse.operators.sampling import stratified_sample
+from tillhouse.queries.audits import stratified_audit_sample
+from tillhouse.queries.dataset import SNAPSHOT, read_classified
+from tillhouse.sales import sale_classes
 
 SIZES = {"single": 1, "exact": 10, "just over": 11, "large": 6000, None: 25}
 
@@ -46,3 +50,12 @@ def test_seeds_give_different_samples_that_are_spread_evenly(rows):
     assert samples[0] != samples[1]
     for numbers in samples:
         assert max(abs(place / 600 - n / 6000) for place, n in enumerate(numbers)) < 0.07
+
+
+def test_the_audit_sample_covers_every_class_with_unchanged_sales(spark, dataset_of):
+    data_dir = dataset_of(awkward_tables(seed=4))
+    sales = read_classified(spark, data_dir, SNAPSHOT)
+    sample = stratified_audit_sample(spark, data_dir)
+    sizes = bag(sales, *sale_classes())
+    assert bag(sample, *sale_classes()) == {key: math.ceil(n / 50) for key, n in sizes.items()}
+    assert bag(sample, *sales.columns) <= bag(sales)

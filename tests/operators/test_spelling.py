@@ -4,9 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, sale
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.spelling import spelling_groups
+from tillhouse.queries.audits import category_spelling_groups
+from tillhouse.queries.dataset import SNAPSHOT
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -25,7 +26,7 @@ def connected(nodes, edges):
     return groups
 
 
-def assert_grouped_like_all_pairs(spark, labels):
+def assert_grouped_like_all_pairs(spark, dataset_of, labels):
     rng = random.Random(0)
     weights = {label: rng.randrange(1, 4) for label in labels}
     linkable = [label for label in weights if len(label) >= 4]
@@ -34,18 +35,18 @@ def assert_grouped_like_all_pairs(spark, labels):
         (label, weights[label], min(group, key=lambda x: (-weights[x], x)), len(group))
         for label, group in groups.items()
     )
-    counts = frame(spark, list(weights.items()), "label string, weight bigint")
-    assert bag(spelling_groups(counts, "label", "weight")) == expected
+    sales = [sale(None, product_category=label) for label in [None, *Counter(weights).elements()]]
+    assert bag(category_spelling_groups(spark, dataset_of({SNAPSHOT: sales}))) == expected
 
 
-def test_short_and_odd_labels(spark):
+def test_short_and_odd_labels(spark, dataset_of):
     rng = random.Random(1)
     random_words = ["".join(rng.choices("AB:😀1", k=rng.randrange(3, 7))) for _ in range(250)]
     odd = ["", " ", "TOY", "TOYS", "TOYS\t", "TOSY", "toys", "CAFÉ", "CAFE", "AAAA", "AAAAAA"]
-    assert_grouped_like_all_pairs(spark, random_words + odd)
+    assert_grouped_like_all_pairs(spark, dataset_of, random_words + odd)
 
 
-def test_long_labels_are_compared_over_their_whole_length(spark, as_if_large):
+def test_long_labels_are_compared_over_their_whole_length(spark, dataset_of, as_if_large):
     rng = random.Random(2)
     labels = []
     for length in (63, 64, 65, 128, 700):
@@ -54,7 +55,7 @@ def test_long_labels_are_compared_over_their_whole_length(spark, as_if_large):
             before, after = note[:at], note[at:]
             edits = before + "X" + after, before + after[1:], before + "Y" + after[1:]
             labels += [note, *edits, before + "QZ" + after + "W"]
-    assert_grouped_like_all_pairs(spark, labels)
+    assert_grouped_like_all_pairs(spark, dataset_of, labels)
 
 
 def test_long_chains_and_large_stars_get_their_least_node(spark):

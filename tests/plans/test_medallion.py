@@ -1,11 +1,12 @@
 """Whole runs, from Python and from the command line."""
 
 from collections import Counter
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 
-from tests.helpers import at, bag, export_line, write_export
+from tests.helpers import HEADER, at, bag, export_line, write_export
 from tillhouse.cli import main
 from tillhouse.plans.medallion import JobFailed, Run, Warehouse, run_jobs, run_medallion
 from tillhouse.queries.catalog import QUERIES
@@ -94,9 +95,25 @@ def test_the_command_line_resumes_a_run_and_queries_it(spark, tmp_path, initial,
     assert set(warehouse.read()) <= set(capsys.readouterr().out.splitlines())
 
 
-def test_the_command_line_reports_a_failed_run(spark, tmp_path, caplog):
-    assert main(["run", "--initial", str(tmp_path / "absent"), "--base", str(tmp_path)]) == 1
+def test_a_strict_run_fails_on_a_bad_header_and_stores_nothing(spark, tmp_path, caplog):
+    exports, base = tmp_path / "exports", str(tmp_path / "warehouse")
+    write_export(exports / "good.csv", export_line(1))
+    write_export(exports / "bad.csv", export_line(2), header=HEADER.replace(",Gender", ""))
+    assert main(["run", "--initial", str(exports), "--base", base, "--strict"]) == 1
+    assert "Refused bad.csv: missing columns ['gender']" in caplog.text
     assert "Job 'load' failed" in caplog.text
+    assert Warehouse.at(spark, base).read() == {}
+
+
+def test_iso_dates_are_kept_only_on_request(spark, tmp_path):
+    lines = export_line(1, sale_date="2023-03-04"), export_line(2, sale_date="04-03-2023")
+    exports, base = write_export(tmp_path / "a.csv", *lines), str(tmp_path / "warehouse")
+    silver = Warehouse.at(spark, base).silver
+    run = ["run", "--initial", exports, "--base", base, "--jobs", "load", "silver"]
+    assert main(run) == 0
+    assert bag(silver.read(), "sale_date") == {(date(2023, 3, 4),): 1, (None,): 1}
+    assert main([*run, "--iso-dates"]) == 0
+    assert bag(silver.read(), "sale_date") == {(date(2023, 3, 4),): 2}
 
 
 def test_the_command_line_lists_and_runs_named_queries(spark, tmp_path, small_data, capsys):

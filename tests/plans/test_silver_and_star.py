@@ -71,7 +71,7 @@ def test_the_dropped_rows_are_the_rejected_ones(raw):
 def test_a_refreshed_silver_equals_one_rebuilt_after_the_merge(spark, new_table, raw):
     bronze, silver = new_table("bronze"), new_table("silver")
     bronze.create(raw)
-    rebuild_silver(silver, bronze, NEW_YEAR)
+    rebuild_silver(silver, bronze.read(), NEW_YEAR)
     voided = [raw_sale(key, day=3, quantity="0") for key in (2, 7, 20)]
     valid = [raw_sale(key, day=2) for key in (1, 2, 6, 21)]
     changes = frame(spark, voided + valid, CHANGE_SCHEMA)

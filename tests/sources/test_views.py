@@ -1,6 +1,5 @@
 """SQL over named tables, and previews."""
 
-from tests.awkward_data import write_dataset
 from tests.helpers import bag, frame, raw_sale, sale
 from tillhouse.queries.dataset import BRONZE, SNAPSHOT
 from tillhouse.queries.storage import table_preview
@@ -22,9 +21,9 @@ def test_an_ordered_preview_shows_the_first_rows_and_the_schema(spark):
     assert (shown[0].column_names, shown[0].column_types) == (["id", "label"], ["int", "string"])
 
 
-def test_a_preview_shows_no_more_rows_than_a_table_has(spark, tmp_path):
+def test_a_preview_shows_no_more_rows_than_a_table_has(spark, dataset_of):
     tables = {BRONZE: [raw_sale(number) for number in range(9)], SNAPSHOT: [sale(None)]}
-    shown = table_preview(spark, write_dataset(tmp_path, tables))
+    shown = table_preview(spark, dataset_of(tables))
     places = [(BRONZE, 1), (BRONZE, 2), (BRONZE, 3), (SNAPSHOT, 1)]
     assert bag(shown, "table_name", "row_no") == dict.fromkeys(places, 1)
     assert len(bag(shown, "transaction_id")) == 4

@@ -12,6 +12,12 @@ from tillhouse.sources import views
 
 log = logging.getLogger("tillhouse")
 
+_RUN_SWITCHES = {
+    "incremental": "pass on only the merged transactions instead of rebuilding silver and the star",
+    "strict": "fail if a file has a bad header instead of leaving it out",
+    "iso_dates": "also accept sale dates written yyyy-MM-dd",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -28,8 +34,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(options: argparse.Namespace) -> None:
     warehouse = Warehouse.at(build_session(), options.base)
-    inputs = options.initial, options.increment
-    jobs = Run(warehouse, *inputs, options.run_time, incremental=options.incremental).jobs()
+    switches = {name: getattr(options, name) for name in _RUN_SWITCHES}
+    jobs = Run(warehouse, options.initial, options.increment, options.run_time, **switches).jobs()
     run_jobs({name: job for name, job in jobs.items() if name in options.jobs}, options.retries)
 
 
@@ -76,11 +82,8 @@ def _parser() -> argparse.ArgumentParser:
         type=datetime.fromisoformat,
         help="ISO time that stamps the run; give it again to resume; default: now",
     )
-    run.add_argument(
-        "--incremental",
-        action="store_true",
-        help="pass on only the merged transactions instead of rebuilding silver and the star",
-    )
+    for name, purpose in _RUN_SWITCHES.items():
+        run.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)
     run.add_argument("--jobs", nargs="+", choices=JOB_NAMES, default=JOB_NAMES, help="default: all")
     run.add_argument("--retries", type=int, default=1, help="further attempts per job; default: 1")
 

@@ -30,6 +30,10 @@ MERGED_BATCHES = "merged_batches"
 SLOT = (ID, "unkeyed_batch")
 
 
+class RefusedFiles(ValueError):
+    """A delivery that must be loaded whole has files with a bad header."""
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """Which input a job took, whether it wrote anything, and the files it refused and why."""
@@ -69,21 +73,28 @@ def without_unkeyed(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def load_initial(bronze: Table, path: str, run_time: datetime) -> LoadReport:
-    """Create the table from the first export. If it exists, the export is not even read."""
+def load_initial(
+    bronze: Table, path: str, run_time: datetime, *, strict: bool = False
+) -> LoadReport:
+    """Create the table from the first export. If it exists, the export is not even read.
+
+    Files with a bad header are left out. If `strict`, they fail the load instead.
+    """
     if bronze.exists():
         log.info("%s exists; skipping the initial load", bronze.path)
         return LoadReport(path, written=False)
-    batch, refused = _read_batch(bronze.spark, path, run_time)
+    batch, refused = _read_batch(bronze.spark, path, run_time, strict)
     return LoadReport(path, bronze.create(batch), refused)
 
 
 @scratch_scope()
-def merge_delivery(bronze: Table, paths: Sequence[str], run_time: datetime) -> LoadReport:
+def merge_delivery(
+    bronze: Table, paths: Sequence[str], run_time: datetime, *, strict: bool = False
+) -> LoadReport:
     """Upsert the first of `paths` that exists as the batch of `run_time`.
 
     The batch wins even if its data is older, so falling back to the initial export undoes the
-    corrections merged since. A missing table is created.
+    corrections merged since. A missing table is created. Files are read as by `load_initial`.
     """
     path = first_existing(bronze.spark, paths)
     merged, stamp = bronze.note(MERGED_BATCHES, []), to_micros(run_time)
@@ -91,7 +102,7 @@ def merge_delivery(bronze: Table, paths: Sequence[str], run_time: datetime) -> L
         log.info("The batch of %s is already merged", run_time)
         return LoadReport(path, written=False)
     log.info("Merging %s", path)
-    batch, refused = _read_batch(bronze.spark, path, run_time)
+    batch, refused = _read_batch(bronze.spark, path, run_time, strict)
     upsert_into(bronze, batch, [ID], {MERGED_BATCHES: [*merged, stamp]})
     return LoadReport(path, written=True, refused=refused)
 
@@ -152,9 +163,13 @@ def changed_between(bronze: Table, old_version: int, new_version: int) -> Column
     return F.col(BATCH).isin([from_micros(stamp) for stamp in merged[len(known) :]]) | F.isnull(ID)
 
 
-def _read_batch(spark: SparkSession, path: str, run_time: datetime) -> tuple[DataFrame, list[Row]]:
+def _read_batch(
+    spark: SparkSession, path: str, run_time: datetime, strict: bool
+) -> tuple[DataFrame, list[Row]]:
     delivery = read_delivery(spark, path)
     refused = sorted(delivery.refused.collect())
     for name, missing, repeated in refused:
         log.warning("Refused %s: missing columns %s, repeated columns %s", name, missing, repeated)
+    if strict and refused:
+        raise RefusedFiles(f"{len(refused)} of the files in {path} were refused")
     return as_batch(delivery.rows, run_time), refused

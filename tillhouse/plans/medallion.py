@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillhouse.clock import in_utc
 from tillhouse.plans.bronze import changed_between, load_initial, merge_delivery
 from tillhouse.plans.history import history_table, update_history
-from tillhouse.plans.silver import rebuild_silver, reclean_silver
+from tillhouse.plans.silver import rebuild_silver, reclean_silver, with_iso_dates
 from tillhouse.plans.star import Star
 from tillhouse.plans.tables import compact
 from tillhouse.sales import ID
@@ -74,31 +74,34 @@ class Warehouse:
                 compact(table, [ID])
 
 
+@dataclass
 class Run:
     """The five jobs of a run. Each reads what an earlier one stored.
 
-    Without an increment the initial export is merged again. A job that has already stored its
-    result for this `run_time` does nothing, so a run that stopped is resumed by making it again.
-
-    If `incremental`, rows that did not change keep their `processing_date`, and dimension members
-    keep their keys. A table that is missing, or whose changes are not known, is still built whole.
+    Attributes:
+        tables: Where the results go.
+        initial: The file or folder of the first export.
+        increment: That of the changes. If there is none, the first export is merged again.
+        time: The stamp on all that is written; by default now. A job that has already stored its
+            result for this time does nothing, so a stopped run is resumed by making it again.
+        incremental: Whether to pass on only the merged transactions. Other rows then keep their
+            `processing_date`, and dimension members their keys. A table that is missing, or whose
+            changes are not known, is still built whole.
+        strict: Whether a refused file fails its job. Otherwise it is reported and left out.
+        iso_dates: Whether cleaning also accepts dates written yyyy-MM-dd.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        initial: str,
-        increment: str | None = None,
-        run_time: datetime | None = None,
-        *,
-        incremental: bool = False,
-    ):
-        self._tables = warehouse
-        self._initial = initial
-        self._inputs = [increment, initial] if increment else [initial]
-        self._time = in_utc(run_time)
-        self._incremental = incremental
-        log.info("Run time: %s", self._time.isoformat())
+    tables: Warehouse
+    initial: str
+    increment: str | None = None
+    time: datetime | None = None
+    incremental: bool = False
+    strict: bool = False
+    iso_dates: bool = False
+
+    def __post_init__(self) -> None:
+        self.time = in_utc(self.time)
+        log.info("Run time: %s", self.time.isoformat())
 
     def jobs(self) -> dict[str, Job]:
         """The jobs by name, in order."""
@@ -106,56 +109,55 @@ class Run:
         return dict(zip(JOB_NAMES, steps, strict=True))
 
     def _load(self) -> None:
-        load_initial(self._tables.bronze, self._initial, self._time)
+        load_initial(self.tables.bronze, self.initial, self.time, strict=self.strict)
 
     def _merge(self) -> None:
-        merge_delivery(self._tables.bronze, self._inputs, self._time)
+        inputs = [self.increment, self.initial] if self.increment else [self.initial]
+        merge_delivery(self.tables.bronze, inputs, self.time, strict=self.strict)
 
     def _clean(self) -> None:
-        bronze, silver = self._tables.bronze, self._tables.silver
+        bronze, silver = self.tables.bronze, self.tables.silver
         if self._is_done(silver):
             return
-        version, day = bronze.version(), self._time.date()
-        changed = self._changed_for(silver, version)
+        raw = with_iso_dates(bronze.read()) if self.iso_dates else bronze.read()
+        changed, notes = self._catch_up(silver, bronze.version())
         if changed is None:
-            rebuild_silver(silver, bronze, day, self._notes(version))
+            rebuild_silver(silver, raw, self.time.date(), notes)
         else:
-            reclean_silver(silver, bronze.read().filter(changed), day, self._notes(version))
+            reclean_silver(silver, raw.filter(changed), self.time.date(), notes)
 
     @scratch_scope()
     def _track(self) -> None:
-        silver, history = self._tables.silver, self._tables.history
+        silver, history = self.tables.silver, self.tables.history
         if self._is_done(history):
             return
-        version, day = silver.note(_BRONZE_VERSION), self._time.date()
-        changed = self._changed_for(history, version)
+        changed, notes = self._catch_up(history, silver.note(_BRONZE_VERSION))
         snapshot = silver.read() if changed is None else materialize(silver.read().filter(changed))
-        update_history(history, snapshot, day, self._tables.set_aside, notes=self._notes(version))
+        update_history(history, snapshot, self.time.date(), self.tables.set_aside, notes=notes)
 
     def _model(self) -> None:
-        silver, star = self._tables.silver, self._tables.star
+        silver, star = self.tables.silver, self.tables.star
         if self._is_done(star.fact):
             return
-        version = silver.note(_BRONZE_VERSION)
-        changed = self._changed_for(star.fact, version)
+        bronze_version = silver.note(_BRONZE_VERSION)
+        changed, notes = self._catch_up(star.fact, bronze_version)
         if changed is None:
-            star.rebuild(silver.read(), notes=self._notes(version))
+            star.rebuild(silver.read(), notes=notes)
         else:
-            outdated = self._tables.bronze.read(version).filter(changed)
-            star.refresh(outdated, silver.read().filter(changed), self._notes(version))
-
-    def _notes(self, bronze_version: int) -> Notes:
-        return {_LAST_RUN: self._time.isoformat(), _BRONZE_VERSION: bronze_version}
+            # Silver no longer has the sales that became invalid, and their facts must go too.
+            outdated = self.tables.bronze.read(bronze_version).filter(changed)
+            star.refresh(outdated, silver.read().filter(changed), notes)
 
     def _is_done(self, table: Table) -> bool:
-        return table.note(_LAST_RUN) == self._time.isoformat()
+        return table.note(_LAST_RUN) == self.time.isoformat()
 
-    def _changed_for(self, table: Table, bronze_version: int) -> Column | None:
-        """The condition on the sales that `table` must take in, or None if it needs all."""
+    def _catch_up(self, table: Table, bronze_version: int) -> tuple[Column | None, Notes]:
+        """Which sales `table` must take in, None meaning all, and the notes to store with them."""
+        notes = {_LAST_RUN: self.time.isoformat(), _BRONZE_VERSION: bronze_version}
         reflected = table.note(_BRONZE_VERSION)
-        if not self._incremental or reflected is None:
-            return None
-        return changed_between(self._tables.bronze, reflected, bronze_version)
+        if not self.incremental or reflected is None:
+            return None, notes
+        return changed_between(self.tables.bronze, reflected, bronze_version), notes
 
 
 def run_medallion(
@@ -165,12 +167,12 @@ def run_medallion(
     base: str,
     run_time: datetime | None = None,
     *,
-    incremental: bool = False,
     retries: int = 1,
+    **options: bool,
 ) -> Warehouse:
-    """Load, merge, clean, track history and build the star under `base`, as `Run` describes."""
+    """Load, merge, clean, track history and build the star under `base`. See `Run` for options."""
     warehouse = Warehouse.at(spark, base)
-    run_jobs(Run(warehouse, initial, increment, run_time, incremental=incremental).jobs(), retries)
+    run_jobs(Run(warehouse, initial, increment, run_time, **options).jobs(), retries)
     return warehouse
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import first_label
 from tillhouse.functions.dates import days_since
-from tillhouse.functions.parsing import parse_mixed_date, standardize_text, to_int
+from tillhouse.functions.parsing import iso_date, parse_mixed_date, standardize_text, to_int
 from tillhouse.operators.dedupe import dedupe_by_key, distinct_after
 from tillhouse.operators.joins import prefilter
 from tillhouse.plans.bronze import latest_first
@@ -35,10 +35,16 @@ def converted(name: str, text: Column | None = None) -> Column:
     return convert(F.col(name) if text is None else text)
 
 
+def with_iso_dates(raw: DataFrame) -> DataFrame:
+    """Type the sale date ahead of cleaning, accepting yyyy-MM-dd beside the two usual formats."""
+    text = F.col("sale_date")
+    return raw.withColumn("sale_date", F.coalesce(parse_mixed_date(text), iso_date(text)))
+
+
 def convert_fields(raw: DataFrame) -> DataFrame:
     """Type the sale fields and put 0 for a missing measure. No row is dropped.
 
-    A field that is not text, because its type was inferred on reading, is only cast.
+    A field that is no longer text, as when its type was inferred on reading, is only cast.
     """
     types = dict(raw.dtypes)
     fields = {
@@ -67,9 +73,9 @@ def build_silver(bronze: DataFrame, as_of: date) -> DataFrame:
 
 
 @scratch_scope()
-def rebuild_silver(silver: Table, bronze: Table, as_of: date, notes: Notes | None = None) -> None:
-    """Replace the rows and schema of the silver table from the stored bronze table."""
-    silver.overwrite(build_silver(bronze.read(), as_of), replace_schema=True, notes=notes)
+def rebuild_silver(silver: Table, raw: DataFrame, as_of: date, notes: Notes | None = None) -> None:
+    """Replace the rows and schema of the silver table from all rows of bronze."""
+    silver.overwrite(build_silver(raw, as_of), replace_schema=True, notes=notes)
 
 
 @scratch_scope()

@@ -1,4 +1,13 @@
-"""The tables of a dataset folder, and scratch tables to run jobs on."""
+"""The tables of a dataset folder, and scratch tables to run jobs on.
+
+A dataset holds the input of each job as `<name>.parquet`:
+
+- `txn_initial_csv` and `txn_increment_csv`: the first export and a later one, one row per line.
+- `txn_bronze`: the stored raw table.
+- `txn_changes`: raw batches that wait to be merged, with the time at which each row was written.
+- `txn_snapshot`: typed sales, as the history and star jobs get them.
+- `txn_history`: the versions of those sales before the snapshot is applied.
+"""
 
 from datetime import UTC, datetime
 from functools import partial
