@@ -1,25 +1,32 @@
-"""Estimates from mergeable sketches: one pass, and only the sketches are shuffled."""
+"""Estimates from mergeable sketches: one pass, and only the sketches are shuffled.
+
+Every task makes a sketch per group, and a large table has far too many tasks for one to merge them
+all. So those of each thousand tasks are merged first, and the results of that afterwards.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import totals
 from tillhouse.functions.conditions import first_label
 from tillhouse.functions.dates import month_start, utc_date
 from tillhouse.sales import BATCH, ID
 
+_TASKS_PER_MERGE = 1000
+
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
 _REGISTER_BITS = 14
 
-# A quantile estimate is off by at most one part in this many of the rows.
-_RANK_ACCURACY = 1000
+# A KLL sketch of this size misplaces a quantile by about a thousandth of the rows at most.
+_KLL_SIZE = 4096
 
 
 def distinct_transactions(changes: DataFrame) -> DataFrame:
     """Rows and estimated distinct ids per UTC day of arrival, per month and overall."""
-    daily = changes.groupBy(utc_date(BATCH).alias("day")).agg(
+    daily = _first_merge(changes, utc_date(BATCH).alias("day")).agg(
         F.count("*").alias("rows"), F.hll_sketch_agg(ID, _REGISTER_BITS).alias("ids")
     )
     level = first_label({"day": F.isnotnull("day"), "month": F.isnotnull("month")}, "all")
@@ -41,11 +48,17 @@ def distinct_transactions(changes: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(sales: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
-    """Per category, its number of sales and the named estimated quantiles of their amounts."""
-    estimates = F.percentile_approx("total_amount", list(fractions.values()), _RANK_ACCURACY)
+    """Per category, its number of sales with an amount and the named quantiles of the amounts."""
+    merged = F.kll_merge_agg_bigint("amounts", _KLL_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(fractions.values())))
     return (
-        sales.groupBy("product_category")
-        .agg(F.count("*").alias("sale_count"), estimates.alias("estimates"))
+        _first_merge(sales.filter(F.isnotnull("total_amount")), "product_category")
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.kll_sketch_agg_bigint("total_amount", _KLL_SIZE).alias("amounts"),
+        )
+        .groupBy("product_category")
+        .agg(*totals("sale_count"), estimates.cast("array<int>").alias("estimates"))
         .withColumns({name: F.get("estimates", index) for index, name in enumerate(fractions)})
         .drop("estimates")
     )
@@ -59,14 +72,24 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """
     reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
     sketches = [
-        F.call_function("approx_top_k", F.col(name).cast("string"), reported, tracked).alias(name)
+        F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), tracked).alias(name)
         for name in columns
     ]
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    commonest = F.call_function("approx_top_k_estimate", merged, reported)
     frequent = F.col("estimated_rows") >= F.col("_rows") * (0.75 * share)
     return (
-        rows.agg(F.count("*").alias("_rows"), *sketches)
-        .unpivot("_rows", list(columns), "column_name", "top")
+        _first_merge(rows)
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .unpivot("_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(*totals("_rows"), commonest.alias("top"))
         .select("_rows", "column_name", F.inline("top").alias("key_value", "estimated_rows"))
         .filter(F.isnotnull("key_value") & frequent)
         .drop("_rows")
     )
+
+
+def _first_merge(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    lot = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    return rows.withColumn("_lot", lot).groupBy("_lot", *keys)

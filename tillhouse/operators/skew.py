@@ -39,11 +39,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys, from a sketch of a sample. A wrong guess only costs time."""
+    """The hashes of the hot keys, from a sample. A wrong guess only costs time."""
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    commonest = F.call_function("approx_top_k", "hash", F.lit(math.ceil(1 / HOT_SHARE)))
-    sampled, counts = sample.agg(F.count("*"), commonest).first()
-    return [key for key, count in counts if count >= max(sampled * HOT_SHARE, _MIN_SAMPLE_HITS)]
+    total_then_commonest = sample.rollup("hash").count().orderBy(F.desc("count"))
+    hits = dict(total_then_commonest.take(1 + math.ceil(1 / HOT_SHARE)))
+    needed = max(hits.pop(None, 0) * HOT_SHARE, _MIN_SAMPLE_HITS)
+    return [key for key, count in hits.items() if count >= needed]
 
 
 def salt_hot_keys(

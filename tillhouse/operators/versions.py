@@ -60,14 +60,14 @@ def active_versions(history: DataFrame) -> DataFrame:
 def compare_with_active(
     history: DataFrame, snapshot: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """One row per non-null key on either side, however often it is repeated there.
+    """One row per key on either side, however often it is repeated there. Null keys never match.
 
     `snapshot_rows` and `active_rows` count its rows. The structs `snapshot` and `active` hold
     its `columns`, or are null if that side has no rows or rows that disagree.
     """
 
     def per_key(rows: DataFrame, side: str) -> DataFrame:
-        values = rows.filter(all_present(keys)).select(*keys, F.struct(*columns).alias(side))
+        values = rows.select(*keys, F.struct(*columns).alias(side))
         count = F.count("*").alias(f"{side}_rows")
         return values.groupBy(*keys).agg(count, agreed_value(side).alias(side))
 
@@ -81,25 +81,26 @@ def compare_with_active(
 class SnapshotChanges:
     """What a snapshot changes in a history.
 
-    Keys and tracked columns are compared once, and only the keys that need attention are kept.
-    Whole rows are then joined with that list alone, which is short after an ordinary day.
+    Keys and tracked columns are compared once, and only the keys that need attention are kept,
+    with their snapshot rows. All further work is on these, which are few after an ordinary day.
     """
 
     def __init__(self, history: DataFrame, snapshot: DataFrame, tracking: Tracking):
-        self._snapshot = snapshot
-        self._tracking = tracking
+        keys = tracking.keys
         if not tracking.close_missing:
-            history = prefilter(history, snapshot, tracking.keys)
-        compared = compare_with_active(history, snapshot, tracking.keys, tracking.columns)
+            history = prefilter(history, snapshot, keys)
+        compared = compare_with_active(history, snapshot, keys, tracking.columns)
         pending = compared.filter("NOT (snapshot_rows = 1 AND snapshot <=> active)")
         if not tracking.close_missing:
             pending = pending.filter("snapshot_rows > 0")
-        self._pending = materialize(pending.select(*tracking.keys, "snapshot_rows", "snapshot"))
+        self._tracking = tracking
+        self._pending = materialize(pending.select(*keys, "snapshot_rows", "snapshot"))
+        self._offered = materialize(with_match(snapshot, self._pending, keys, null_safe=True))
 
     def set_aside(self) -> DataFrame:
         """The snapshot rows that are not applied, above all those whose key is repeated."""
         keys = self._tracking.keys
-        repeated = with_match(self._snapshot, self._pending.filter("snapshot_rows > 1"), keys)
+        repeated = with_match(self._offered, self._pending.filter("snapshot_rows > 1"), keys)
         return repeated if self._tracking.open_unkeyed else repeated.unionByName(self._unkeyed())
 
     def affected(self, history: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ class SnapshotChanges:
 
         standing = expired.filter("is_active AND snapshot_rows = 1").select(*rules.keys).distinct()
         opening = usable.join(standing, list(rules.keys), "left_anti")
-        fresh = with_match(self._snapshot, opening, rules.keys)
+        fresh = with_match(self._offered, opening, rules.keys)
         if rules.open_unkeyed:
             fresh = fresh.unionByName(self._unkeyed())
         return (
@@ -128,7 +129,7 @@ class SnapshotChanges:
         )
 
     def _unkeyed(self) -> DataFrame:
-        return self._snapshot.filter(~all_present(self._tracking.keys))
+        return self._offered.filter(~all_present(self._tracking.keys))
 
 
 def apply_snapshot(

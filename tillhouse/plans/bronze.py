@@ -66,10 +66,9 @@ def with_slot(changes: DataFrame) -> DataFrame:
 
 def without_unkeyed(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Remove the null-id rows of `withdrawn`, which only their whole content identifies."""
-    unkeyed = withdrawn.filter(F.isnull(ID))
-    if unkeyed.isEmpty():
-        return stored
-    return without_match(stored, materialize(unkeyed), SALE_COLUMNS, null_safe=True)
+    content = F.when(F.isnull(ID), F.struct(*SALE_COLUMNS)).alias("_content")
+    unwanted = materialize(withdrawn.filter(F.isnull(ID)).select(content))
+    return without_match(stored.select("*", content), unwanted, ["_content"]).drop("_content")
 
 
 @scratch_scope()

@@ -76,7 +76,7 @@ def snapshot_drift(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     columns = F.when(one_each, changed_fields(old, new, SALE_FIELDS)).otherwise(F.array())
     return (
         compare_with_active(history, snapshot, [ID], SALE_FIELDS)
-        .filter(~one_each | (old != new))
+        .filter(F.isnotnull(ID) & (~one_each | (old != new)))
         .select(ID, status.alias("status"), columns.alias("differing_columns"))
     )
 

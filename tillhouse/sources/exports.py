@@ -3,7 +3,8 @@
 Spark's CSV reader applies one header to all files, but exports differ in the order and spelling
 of their columns. So a first pass finds the header of every file, and a second reads all files by
 position and picks each field from where its own file has it. Both passes split large files over
-tasks, and the plan stays the same however many layouts there are.
+tasks, and the plan stays the same however many layouts there are. Spark's warning that a header
+does not conform to the schema comes from reading by position, and is harmless.
 """
 
 from collections.abc import Sequence
