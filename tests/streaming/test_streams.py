@@ -146,13 +146,13 @@ def test_the_watermark_spares_a_row_at_the_limit_of_lateness(feed, new_table, tm
     assert bag(counts.read(), "row_count", "offline_rows") == Counter([(2, 0), (1, 1)])
 
 
-def test_arriving_sales_get_the_stored_keys(spark, feed, tmp_path):
+def test_arriving_sales_get_the_stored_keys(spark, feed, new_table, tmp_path):
     known = frame(spark, [sale(1)], TYPED_SCHEMA).withColumns(sale_classes())
     dimensions = Star(spark, str(tmp_path / "gold")).rebuild_dimensions(known)
     invalid, unknown = raw_sale(2, age="0"), raw_sale(3, product_category="Art")
     waves = [[raw_sale(1), invalid], [raw_sale(1), unknown]]
-    feed.play(waves, append_facts, dimensions, str(tmp_path / "facts"))
-    facts = spark.read.parquet(str(tmp_path / "facts"))
+    feed.play(waves, append_facts, dimensions, new_table("facts"))
+    facts = new_table("facts").read()
     assert bag(facts, ID, "customer_key", "product_key") == {(1, 1, 1): 2, (3, 1, None): 1}
 
 

@@ -64,7 +64,7 @@ def lookup(
     """
     if fits_broadcast(other):
         other = F.broadcast(other)
-    elif not rows.isStreaming and (hot := hot_key_hashes(rows, keys)):
+    elif hot := hot_key_hashes(rows, keys):
         rows, other = salt_hot_keys(rows, other, keys, hot)
         keys = [*keys, SALT]
     return join_on(rows, other, keys, how, null_safe=null_safe, where=where).drop(SALT)

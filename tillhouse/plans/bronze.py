@@ -67,7 +67,9 @@ def with_slot(changes: DataFrame) -> DataFrame:
 def without_unkeyed(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Remove the null-id rows of `withdrawn`, which only their whole content identifies."""
     content = F.when(F.isnull(ID), F.struct(*SALE_COLUMNS)).alias("_content")
-    unwanted = materialize(withdrawn.filter(F.isnull(ID)).select(content))
+    unwanted = materialize(withdrawn.filter(F.isnull(ID)).select(content).distinct())
+    if unwanted.isEmpty():
+        return stored
     return without_match(stored.select("*", content), unwanted, ["_content"]).drop("_content")
 
 

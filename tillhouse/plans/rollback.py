@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import from_micros, in_utc
 from tillhouse.operators.dedupe import dedupe_by_key
-from tillhouse.operators.joins import with_match, without_match
+from tillhouse.operators.joins import with_match
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.bronze import reduce_batches, without_unkeyed
 from tillhouse.sales import BATCH, ID, SALE_COLUMNS, TIE_BREAK
@@ -43,9 +43,8 @@ def roll_back(bronze: Table, original: DataFrame, changes: DataFrame, batch: dat
     )
 
     def undo(stored: DataFrame) -> DataFrame:
-        kept = without_match(stored, steps.filter("action = 'delete'"), [ID])
-        restored = steps.filter("action = 'restore'").drop("action")
-        return upsert(without_unkeyed(kept, standing), restored, [ID])
+        kept = upsert(stored, steps, [ID]).filter("action IS DISTINCT FROM 'delete'")
+        return without_unkeyed(kept.drop("action"), standing)
 
     bronze.rewrite(undo, lambda stored: with_match(stored, steps, [ID], null_safe=True))
     return steps

@@ -127,10 +127,10 @@ WHERE epoch_us(ingestion_timestamp) - epoch_us(exported_at) BETWEEN 0 AND 336 *
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving sales and give them the keys of the stored dimensions."""
-    star, facts = Star(spark, scratch_folder(spark, "star")), scratch_folder(spark, "facts")
+    star, facts = Star(spark, scratch_folder(spark, "star")), new_table(spark, "facts")
     dimensions = star.rebuild_dimensions(read_classified(spark, data_dir, SNAPSHOT))
     _feed_changes(spark, data_dir, append_facts, dimensions, facts)
-    return spark.read.parquet(facts)
+    return facts.read()
 
 
 STREAM_FACT_LOOKUP_SQL = sql.facts(

@@ -9,7 +9,7 @@ from tillhouse.operators.dimensions import Dimension
 from tillhouse.plans.history import replay_batches
 from tillhouse.plans.silver import valid_sales
 from tillhouse.plans.star import FACT_COLUMNS, with_dimension_keys
-from tillhouse.sales import BATCH, sale_classes
+from tillhouse.sales import BATCH, ID, SALE_FIELDS, sale_classes
 from tillhouse.sources.table import Table
 from tillhouse.streaming.runner import MicroBatch, Runner
 
@@ -29,8 +29,17 @@ def track_history(changes: DataFrame, history: Table, runner: Runner) -> Streami
 
 
 def append_facts(
-    changes: DataFrame, dimensions: Mapping[Dimension, DataFrame], path: str, runner: Runner
+    changes: DataFrame, dimensions: Mapping[Dimension, DataFrame], facts: Table, runner: Runner
 ) -> StreamingQuery:
-    """Append every valid arriving sale to `path`, keyed by dimensions that stay as they are."""
-    facts = with_dimension_keys(valid_sales(changes).withColumns(sale_classes()), dimensions)
-    return runner.append_to(facts.select(*FACT_COLUMNS, BATCH), path)
+    """Append every valid arriving sale to `facts`, keyed by dimensions that stay as they are.
+
+    The keys are looked up per micro-batch, because a join on the stream could not salt hot members.
+    """
+
+    def append(batch: MicroBatch) -> None:
+        if batch.is_due(facts):
+            keyed = with_dimension_keys(batch.rows, dimensions)
+            facts.append(keyed.select(*FACT_COLUMNS, BATCH), batch.receipt)
+
+    sales = valid_sales(changes.select(ID, *SALE_FIELDS, BATCH)).withColumns(sale_classes())
+    return runner.for_each_batch(sales, append)
