@@ -169,3 +169,18 @@ def test_each_export_is_logged_once_however_old_its_file(feed, new_table):
     logged = bag(raw_log.read(), ID, "source_file")
     assert logged == {(1, "shop [1] é.csv"): 2, (3, "old/late.csv"): 1}
     assert bag(refused.read(), "source_file") == {("broken.csv",): 1}
+
+
+def test_a_stream_with_an_interval_keeps_watching(spark, feed, new_table, tmp_path):
+    raw_log, watching = new_table("raw_log"), Runner(str(feed.checkpoint), interval="1 second")
+    stream = ingest_exports(str(feed.landing), raw_log, new_table("refused"), watching)
+    try:
+        stream.processAllAvailable()
+        assert raw_log.read().isEmpty()
+        os.rename(write_export(tmp_path / "a.csv", export_line(1)), feed.landing / "a.csv")
+        # The first wait may end with a trigger that listed the folder before the file came.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+        assert bag(raw_log.read(), ID) == {(1,): 1}
+    finally:
+        stream.stop()

@@ -70,6 +70,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     """Add a column that numbers the rows from 1, without gaps, in the given order."""
     slices = _sorted_slices(rows, order_by)
     if _slice_count(slices) == 1:
+        # The table has proved small enough for one task, so it needs no second shuffle.
         number = F.row_number().over(Window.partitionBy("_slice").orderBy("_position"))
         return slices.coalesce(1).select(number.cast("bigint").alias(name), *rows.columns)
     sizes = slices.groupBy("_slice").agg(

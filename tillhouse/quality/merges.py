@@ -44,6 +44,8 @@ def batch_metrics(bronze: DataFrame, changes: DataFrame) -> DataFrame:
     earlier = F.lag("sale").over(Window.partitionBy(ID).orderBy(BATCH))
     new = F.isnull(ID) | (earlier.isNull() & F.isnull("held_rows"))
     alters = differs(F.coalesce(earlier, "held"), F.col("sale"))
+    # This window comes after the last grouping, and so holds one row per batch.
+    inserted_so_far = F.sum("inserted").over(Window.orderBy(BATCH))
     return (
         offered.join(held, ID, "left")
         .select(BATCH, "sent", new.alias("new"), alters.alias("alters"))
@@ -55,7 +57,7 @@ def batch_metrics(bronze: DataFrame, changes: DataFrame) -> DataFrame:
             F.count_if(~F.col("new") & F.col("alters")).alias("updated"),
             F.count_if(~F.col("new") & ~F.col("alters")).alias("unchanged"),
         )
-        .withColumn("table_rows", F.sum("inserted").over(Window.orderBy(BATCH)) + bronze.count())
+        .withColumn("table_rows", inserted_so_far + bronze.count())
     )
 
 

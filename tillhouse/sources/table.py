@@ -13,6 +13,7 @@ A write that stops before that file exists is never seen. A table has one writer
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.files import Location, literal_path, path_of_uri
 from tillhouse.sources.schemas import check_same_columns, widened
 
+log = logging.getLogger(__name__)
+
 Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, Any]
 
@@ -161,6 +164,7 @@ class Table:
         if not draft.rename(self._version_file(version.number)):
             raise FileExistsError(f"Version {version.number} of {self.path} is already written")
         self._newest_seen = version
+        log.info("Wrote version %d of %s", version.number, self.path)
 
     def _as_of(self, number: int | None) -> _Version:
         return self._latest() if number is None else self._load(number)
