@@ -13,10 +13,15 @@ from tests.helpers import HEADER, arrow_table
 from tillhouse.queries import dataset
 
 IDS = [None, None, 0, 0, -3, 63, 64, 65_534, 65_537, 2**63 - 1, -(2**63), *range(1, 30)]
-ODD_DATES = [None, "", "31-02-2023", "2023-04-09", "9-4-2021", "4/9/21", " 4/9/2021", "2/29/2024",
-             "2/29/2023", "13/1/2023", "01-01-0000", "1/1/1500", "4/9/2021\n", "٠٤/9/2021", "x"]
-ODD_NUMBERS = [None, "", " ", "0", "-3.9", ".5", "-.5", "3.", " 7 ", "+8", "\t7", "1e3", "NaN", ".",
-               "2147483647.9", "2147483648", "0.99999999999999999999", "1,000", "٣", "007", "7\n"]
+ODD_DATES = [
+    *(None, "", "x", "31-02-2023", "2023-04-09", "9-4-2021", "4/9/21", " 4/9/2021", "2/29/2024"),
+    *("2/29/2023", "13/1/2023", "01-01-0000", "1/1/1500", "4/9/2021\n", "٠٤/9/2021"),
+]
+ODD_NUMBERS = [
+    *(None, "", " ", "0", "-3.9", ".5", "-.5", "3.", " 7 ", "+8", "\t7", "1e3", "NaN", "."),
+    *("2147483647.9", "2147483648", "0.99999999999999999999", "1,000", "٣", "007", "7\n"),
+]
+WRONG_CLOCKS = [datetime(year, 1, 2, 23, tzinfo=UTC) for year in (1, 1969, 9999)]
 ODD_LABELS = [None, "", " ", " toys ", "Toys\t", "\xa0toys", "straße", "Éclair", "😀", "￮", "a,b"]
 HEADERS = {
     "plain.csv": HEADER,
@@ -86,7 +91,8 @@ def _change(rng: random.Random) -> tuple:
     arrival, source = _audit(rng, month=rng.choice([7, 8]))
     limit, tick = timedelta(hours=336), timedelta(microseconds=1)
     delay = rng.choice([None, -tick, 0 * tick, limit / 7, limit, limit + tick, limit * 4])
-    return *_raw_sale(rng), arrival, source, None if delay is None else arrival - delay
+    written = _mostly(rng, [None if delay is None else arrival - delay], WRONG_CLOCKS)
+    return *_raw_sale(rng), arrival, source, written
 
 
 def _typed_sale(rng: random.Random, transaction_id: int | None) -> tuple:

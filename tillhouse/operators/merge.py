@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on, prefilter, without_match
-from tillhouse.operators.skew import repeat_rows
+from tillhouse.operators.skew import measured, repeat_rows
 
 
 def upsert(
@@ -21,7 +21,7 @@ def upsert(
     are not shuffled, and they keep the order in which they are stored.
     """
     kept = without_match(target, source, keys, null_safe=null_safe)
-    repeated = (
+    repeated = measured(
         prefilter(target, source, keys, null_safe=null_safe)
         .groupBy(*keys)
         .agg((F.count("*") - 1).alias("_repeats"))

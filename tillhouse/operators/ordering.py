@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tillhouse.operators.joins import lookup, with_match, without_match
-from tillhouse.operators.skew import large_groups
+from tillhouse.operators.skew import large_groups, measured
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
@@ -141,7 +141,7 @@ def _by_slices(
         run.combine(run.over(run.value, inside), F.col(name)).alias(name)
         for name, run in columns.items()
     ]
-    joined = lookup(slices, materialize(outside), piece, null_safe=True)
+    joined = lookup(slices, measured(outside), piece, null_safe=True)
     return joined.repartitionById(count, "_slice").select(*rows.columns, *values)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import sum_before, with_running
+from tillhouse.operators.skew import measured
 from tillhouse.sources.scratch import materialize
 
 # The leading bits of a row's hash put it into one of 2**10 lots of its stratum.
@@ -25,7 +26,7 @@ def stratified_sample(
     tickets = rows.withColumns({"_ticket": ticket, "_lot": F.shiftright(ticket, 64 - _LOT_BITS)})
     lot, stratum = [*strata, "_lot"], Window.partitionBy(*strata)
     in_lower_lots = F.sum("count").over(stratum.orderBy("_lot")) - F.col("count")
-    needed_lots = materialize(
+    needed_lots = measured(
         tickets.groupBy(*lot)
         .count()
         .withColumn("stratum_rows", F.sum("count").over(stratum))

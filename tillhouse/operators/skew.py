@@ -26,8 +26,7 @@ _COPIES_PER_CHUNK = 100_000
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of `rows`.
 
-    It comes from file sizes, so nothing is run. It does not shrink for filters or groupings:
-    `materialize` a result that is much smaller than its input.
+    It comes from file sizes, so nothing is run. It does not shrink for filters or groupings.
     """
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -38,6 +37,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """A join side that is probably small, stored first if its estimate does not show that."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys, from a sample. A wrong guess only costs time."""
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)

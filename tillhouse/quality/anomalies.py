@@ -10,6 +10,7 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import last_before, with_running
 from tillhouse.operators.quantiles import exact_quantiles
+from tillhouse.operators.skew import measured
 from tillhouse.sales import BATCH, ID, MEASURES, SALE_FIELDS
 from tillhouse.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def outlying_prices(sales: DataFrame, spreads: int = 3) -> DataFrame:
     category = ["product_category"]
     priced = sales.filter(all_present(category)).select(ID, *category, "price_per_unit")
     percents = {"lower_quartile": 25, "upper_quartile": 75}
-    quartiles = materialize(exact_quantiles(priced, category, "price_per_unit", percents))
+    quartiles = measured(exact_quantiles(priced, category, "price_per_unit", percents))
     price, lower, upper = F.col("price_per_unit"), F.col("lower_quartile"), F.col("upper_quartile")
     reach = (upper.cast("bigint") - lower) * spreads
     side = first_label({"low": price < lower - reach, "high": price > upper + reach})
@@ -82,7 +83,7 @@ def propose_dates(sales: DataFrame, earliest: date = EARLIEST_PLAUSIBLE_DATE) ->
     nearest_offer = last_before(F.when(F.isnotnull("repaired_date"), offer))
     donors = with_running(per_id, [ID], {"donor": nearest_offer}).filter("in_need")
     in_need = sales.filter(~plausible).select(ID, "sale_date")
-    return lookup(in_need, donors.select(ID, "donor.*"), [ID])
+    return lookup(in_need, measured(donors.select(ID, "donor.*")), [ID])
 
 
 def _linked_entries(entries: DataFrame, reach: int) -> DataFrame:

@@ -13,8 +13,8 @@ from tillhouse.functions.conditions import first_label
 from tillhouse.functions.csv_text import field_count, header_names, is_blank, split_fields
 from tillhouse.functions.parsing import fits, iso_date
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import measured
 from tillhouse.sources.exports import header_findings
-from tillhouse.sources.scratch import materialize
 
 # Each numeric type also holds the values of those before it.
 _INT, _BIGINT, _DOUBLE, _DATE, _STRING = range(5)
@@ -44,7 +44,7 @@ def malformed_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     )
     counted = lines.filter(_is_data_line()).withColumn("field_count", field_count(text))
     return (
-        lookup(counted, materialize(headers), file, "inner")
+        lookup(counted, measured(headers), file, "inner")
         .filter((found != expected) | (text == F.col("header")))
         .select(*file, "line_no", problem.alias("problem"), found, expected, text)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import MICROS_PER_HOUR, micros_between
 from tillhouse.operators.joins import lookup, with_match
 from tillhouse.operators.ordering import last_before, with_running
+from tillhouse.operators.skew import measured
 from tillhouse.plans.silver import converted
 from tillhouse.sales import BATCH, ID, MAX_DELAY_HOURS, OFFLINE_ID, SOURCE, is_valid
 from tillhouse.session import side_by_side
@@ -55,7 +56,7 @@ def arrival_delays(changes: DataFrame, max_delay_hours: int = MAX_DELAY_HOURS) -
     )
     delay = micros_between("exported_at", BATCH)
     return (
-        lookup(changes, materialize(overtaken), [ID, BATCH])
+        lookup(changes, measured(overtaken), [ID, BATCH])
         .groupBy(BATCH)
         .agg(
             F.count("*").alias("row_count"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import month_start, utc_date
+from tillhouse.functions.dates import utc_date
 from tillhouse.operators.joins import join_on, prefilter
 from tillhouse.sales import DELIVERED_SCHEMA, ID, SALE_FIELDS
 from tillhouse.sources.exports import read_delivery
@@ -67,5 +67,7 @@ def drop_resends(changes: DataFrame, exports: Table, runner: Runner) -> Streamin
             unseen = join_on(unseen, seen, EXPORT_COLUMNS, "left_anti", null_safe=True)
         exports.append(unseen, batch.receipt)
 
-    month = month_start(utc_date("exported_at")).alias(_MONTH)
+    # A number like 202307, since a wrong clock can give dates that Python cannot pass on.
+    day = utc_date("exported_at")
+    month = (F.year(day) * 100 + F.month(day)).alias(_MONTH)
     return runner.for_each_batch(changes.select(*EXPORT_COLUMNS, month), append_unseen)
