@@ -141,10 +141,10 @@ class Table:
 
     def _scan(self, stored: _Version, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(stored.schema)
-        reader = self.spark.read.schema(schema)
+        reader, paths = self.spark.read.schema(schema), list(map(literal_path, paths))
         if stored.partition_by:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(literal_path, paths)).select(*schema.names)
+            return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths)
 
     def _write(self, base: _Version, rows: DataFrame, kept: list[str], notes: Notes | None) -> None:
         schema = widened(StructType.fromJson(base.schema), rows.schema)
