@@ -12,7 +12,10 @@ from tillhouse.sales import ID
 
 
 def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold back the delivered files in which more than a tenth of the rows are invalid."""
+    """Hold back the delivered files in which more than a tenth of the rows are invalid.
+
+    A merge would let their junk replace good rows. Returns the verdict and counts of each file.
+    """
     ready, quarantine = new_table(spark, "ready"), new_table(spark, "quarantine")
     return feed.gate_files(read(spark, data_dir, CHANGES), ready, quarantine)
 
@@ -27,7 +30,10 @@ FROM {sql.converted(CHANGES)} GROUP BY 1, 2
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per batch how late rows arrive, and how many would overwrite a newer correction."""
+    """Measure per batch how late rows arrive, and how many would overwrite a newer correction.
+
+    One row per batch. Many stale rows are a reason to merge by the time of writing instead.
+    """
     return feed.arrival_delays(read(spark, data_dir, CHANGES))
 
 
@@ -47,7 +53,10 @@ FROM timed GROUP BY 1
 
 
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of transaction numbers that never arrived."""
+    """Find the ranges of transaction numbers that never arrived.
+
+    Tills number their sales in order, so a long range suggests a lost file. One row per range.
+    """
     bronze, changes = read(spark, data_dir, BRONZE), read(spark, data_dir, CHANGES)
     return feed.id_gaps(bronze.select(ID).union(changes.select(ID)))
 
@@ -63,7 +72,11 @@ FROM (
 
 
 def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sales whose total is not quantity times price."""
+    """List the sales whose total is not quantity times price.
+
+    Cleaning accepts any total. Each sale comes with its difference and the likeliest explanation,
+    which tells cut cents from real mistakes.
+    """
     return anomalies.wrong_totals(read(spark, data_dir, SNAPSHOT))
 
 
@@ -79,7 +92,11 @@ FROM txn_snapshot WHERE difference <> 0
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag unit prices far outside the usual range of their category."""
+    """Flag unit prices far outside the usual range of their category.
+
+    A price keyed in cents is valid and still distorts revenue. One row per such sale, with the
+    exact quartiles that it was judged by.
+    """
     return anomalies.outlying_prices(read(spark, data_dir, SNAPSHOT))
 
 
@@ -99,7 +116,11 @@ WHERE price_per_unit NOT BETWEEN lower_quartile - reach AND upper_quartile + rea
 
 
 def double_entry_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sales that were probably rung up twice under nearby ids."""
+    """Find sales that were probably rung up twice under nearby ids.
+
+    The merge cannot see them, since their ids differ. One row per member of a group of equal sales,
+    with the group's first id and size.
+    """
     return anomalies.double_entries(read(spark, data_dir, SNAPSHOT))
 
 
@@ -120,7 +141,11 @@ FROM chains QUALIFY group_size > 1
 
 
 def sale_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a date for sales without a plausible one, from the id just before them."""
+    """Propose a date for sales without a plausible one, from the id just before them.
+
+    Ids rise with time, so a neighbour's date is a good guess. One row per sale in need, with the id
+    that the date came from.
+    """
     return anomalies.propose_dates(read(spark, data_dir, SNAPSHOT))
 
 
@@ -138,7 +163,11 @@ FROM (FROM sales WHERE sound IS NOT TRUE) ASOF LEFT JOIN donors ON transaction_i
 
 
 def category_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map misspelled categories, through chains of small edits, to their commonest spelling."""
+    """Map misspelled categories, through chains of small edits, to their commonest spelling.
+
+    Each misspelling is a member of the product dimension and splits its revenue. One row per
+    distinct label.
+    """
     sales = read(spark, data_dir, SNAPSHOT).filter("product_category IS NOT NULL")
     counts = sales.groupBy("product_category").agg(F.count("*").alias("sale_count"))
     groups = spelling_groups(counts, "product_category", "sale_count")
@@ -146,6 +175,10 @@ def category_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw one sale in fifty from each price band and purchase type, the same on every run."""
+    """Draw one sale in fifty from each price band and purchase type, the same on every run.
+
+    Rare, expensive kinds of sale are thus sure to be checked. `weight` scales what the auditors
+    find back up to all sales.
+    """
     sales = read_classified(spark, data_dir, SNAPSHOT)
     return stratified_sample(sales, ["price_category", "purchase_type"], one_in=50)

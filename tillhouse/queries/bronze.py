@@ -24,7 +24,11 @@ from tillhouse.sources.scratch import scratch_scope
 
 
 def bronze_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the raw table from the first export; loading a second time leaves it alone."""
+    """Create the raw table from the first export; loading a second time leaves it alone.
+
+    Returns the table: one row per id, its fields still as text, so that cleaning rules can change
+    without asking the shops for their files again.
+    """
     bronze = new_table(spark, "bronze")
     with scratch_scope():
         exports = export_folder(spark, data_dir, INITIAL_LINES)
@@ -37,7 +41,11 @@ BRONZE_INITIAL_LOAD_SQL = f"SELECT * FROM {sql.csv_batch(INITIAL_LINES, '2024-01
 
 
 def bronze_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert a delivery of CSV files into the raw table by transaction id."""
+    """Upsert a delivery of CSV files into the raw table by transaction id.
+
+    Shops send whole sales with no flag for new or changed, so the id decides. Returns the whole
+    table afterwards.
+    """
     bronze = table_from(spark, data_dir, BRONZE)
     with scratch_scope():
         merge_delivery(bronze, [export_folder(spark, data_dir, INCREMENT_LINES)], NEXT_RUN_TIME)
@@ -51,7 +59,11 @@ SELECT * FROM {sql.upserted(BRONZE, "batch")}
 
 
 def bronze_merge_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge once without a table, and once without an increment, which replays the first export."""
+    """Merge once without a table, and once without an increment, which replays the first export.
+
+    The merge job must cope with a first day and with a day on which nothing arrives. Returns the
+    table, in which the replay has undone the corrections.
+    """
     bronze = new_table(spark, "bronze")
     with scratch_scope():
         initial, increment = both_export_folders(spark, data_dir)
@@ -68,7 +80,11 @@ SELECT * FROM {sql.upserted("created", "replayed")}
 
 
 def bronze_backlog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on all waiting batches with a single upsert."""
+    """Catch up on all waiting batches with a single upsert.
+
+    After an outage this rewrites the table once instead of once per batch, with the same outcome.
+    Returns the whole table.
+    """
     bronze = table_from(spark, data_dir, BRONZE)
     merge_backlog(bronze, read(spark, data_dir, CHANGES))
     return bronze.read()
@@ -82,7 +98,10 @@ UNION ALL SELECT * FROM {sql.REDUCED_CHANGES} WHERE transaction_id IS NULL
 
 
 def bronze_merge_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert by the time of writing, so that a late delivery never undoes a newer correction."""
+    """Upsert by the time of writing, so that a late delivery never undoes a newer correction.
+
+    It suits feeds that arrive out of order or twice. Returns one row per id, with `written_at`.
+    """
     bronze = table_from(spark, data_dir, BRONZE)
     merge_newest(bronze, read(spark, data_dir, CHANGES))
     return bronze.read()
@@ -100,7 +119,11 @@ SELECT * FROM (
 
 
 def bronze_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the backlog, withdraw its largest batch, and list the rows restored and deleted."""
+    """Merge the backlog, withdraw its largest batch, and list the rows restored and deleted.
+
+    A faulty delivery is often noticed only after later ones were merged. Their rows must survive,
+    so going back to an earlier table will not do.
+    """
     bronze, changes = table_from(spark, data_dir, BRONZE), read(spark, data_dir, CHANGES)
     original = bronze.read()
     merge_backlog(bronze, changes)
@@ -131,7 +154,10 @@ FROM standing LEFT JOIN previous USING (transaction_id)
 
 
 def batch_key_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each batch to one row per transaction, counting the copies and their variants."""
+    """Reduce each batch to one row per transaction, counting the copies and their variants.
+
+    A merge can apply only one row per id. More than one variant means that the choice mattered.
+    """
     return merges.batch_conflicts(read(spark, data_dir, CHANGES))
 
 
@@ -146,7 +172,11 @@ SELECT r.*, copies, variants FROM {sql.REDUCED_CHANGES} r JOIN (
 
 
 def merge_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per batch the rows that a merge drops, inserts, changes or merely repeats."""
+    """Count per batch the rows that a merge drops, inserts, changes or merely repeats.
+
+    One row per batch, with the size of the table after it. A batch that is mostly repeats points to
+    a shop that sends too much.
+    """
     return merges.batch_metrics(read(spark, data_dir, BRONZE), read(spark, data_dir, CHANGES))
 
 
@@ -182,7 +212,11 @@ USING (ingestion_timestamp)
 
 
 def merge_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an audit trail of the raw values that merges overwrite."""
+    """Store an audit trail of the raw values that merges overwrite.
+
+    Bronze keeps only the last text. This has one row per batch, id and field, with the old and the
+    new text, for settling disputes.
+    """
     bronze, changes = read(spark, data_dir, BRONZE), read(spark, data_dir, CHANGES)
     return stored(merges.overwritten_values(bronze, changes), "audit_trail")
 

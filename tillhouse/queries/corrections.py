@@ -15,7 +15,11 @@ MONTH_ENDS = [date(2023, month, monthrange(2023, month)[1]) for month in range(1
 
 
 def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce the sales table as it stood on the audit day."""
+    """Reproduce the sales table as it stood on the audit day.
+
+    A figure reported then can be traced although its sales were corrected since. One row per
+    version that was on record.
+    """
     return corrections.as_of(read(spark, data_dir, HISTORY), AUDIT_DAY)
 
 
@@ -23,7 +27,10 @@ HISTORY_AS_OF_SQL = f"""SELECT * FROM txn_history WHERE {sql.covers("DATE '2023-
 
 
 def history_point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each sale beside the version on record 30 days after it, to show later corrections."""
+    """Set each sale beside the version on record 30 days after it, to show later corrections.
+
+    Books are closed by then, so a later change needs explaining. One row per sale of the snapshot.
+    """
     sales, history = read(spark, data_dir, SNAPSHOT), read(spark, data_dir, HISTORY)
     return corrections.changes_after_deadline(sales, history, CORRECTION_DEADLINE_DAYS)
 
@@ -44,7 +51,11 @@ FROM due LEFT JOIN recorded USING (transaction_id, check_date)
 
 
 def history_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn history versions into a log of corrections."""
+    """Turn history versions into a log of corrections.
+
+    One row per version after the first: which fields changed, by how much and after how many days.
+    It shows what shops get wrong at first.
+    """
     return corrections.change_log(read(spark, data_dir, HISTORY))
 
 
@@ -64,7 +75,10 @@ FROM (
 
 
 def history_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track day by day the versions opened, closed and valid, and the revenue on record."""
+    """Track day by day the versions opened, closed and valid, and the revenue on record.
+
+    One row per calendar day, so that a run which changed nothing, or far too much, stands out.
+    """
     return corrections.daily_totals(read(spark, data_dir, HISTORY))
 
 
@@ -82,7 +96,10 @@ FROM days LEFT JOIN txn_history ON {sql.covers("run_date")} GROUP BY run_date
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each sale month's revenue was restated from one month end to the next."""
+    """Show how each sale month's revenue was restated from one month end to the next.
+
+    One row per sale month and month end. It tells how long a month's figure takes to settle.
+    """
     return corrections.restatements(read(spark, data_dir, HISTORY), MONTH_ENDS)
 
 

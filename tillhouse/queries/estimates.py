@@ -20,29 +20,45 @@ FORECAST_START = date(2023, 12, 4)
 
 
 def approx_distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many transactions the feed touched per day, per month and overall."""
+    """Estimate how many transactions the feed touched per day, per month and overall.
+
+    Beside the exact row count, it shows how much of the feed is repetition, without shuffling ids.
+    """
     return sketches.distinct_transactions(read(spark, data_dir, CHANGES))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of sale amounts per category."""
+    """Estimate the median and upper percentiles of sale amounts per category.
+
+    They show whether one threshold for bulk purchases suits all categories, without sorting sales.
+    """
     fractions = {"amount_p50": 0.5, "amount_p90": 0.9, "amount_p99": 0.99}
     return sketches.amount_quantiles(read(spark, data_dir, SNAPSHOT), fractions)
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot ids, dates and categories that each fill a hundredth of the feed."""
+    """Spot ids, dates and categories that each fill a hundredth of the feed.
+
+    Such a value is usually a placeholder or a stuck clock. One row per column and value.
+    """
     columns = [ID, "sale_date", "product_category"]
     return sketches.frequent_values(read(spark, data_dir, CHANGES), columns, share=0.01)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the buyer profiles into five segments by how they buy."""
+    """Split the buyer profiles into five segments by how they buy.
+
+    One row per profile, with its shares of medium priced, high priced and bulk sales and its
+    cluster.
+    """
     return cluster_buyers(read(spark, data_dir, SNAPSHOT), clusters=5)
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the category of the sales that lack one, and of later ones to check against."""
+    """Predict the category of the sales that lack one, and of later ones to check against.
+
+    Without a category a fact gets no product key. Price and buyer suggest which one it was.
+    """
     sales = read(spark, data_dir, SNAPSHOT)
     training = (F.col("sale_date") < TRAINING_END) & F.isnotnull("product_category")
     shown = [ID, "sale_date", *BUYER, "quantity", "price_per_unit", "product_category"]
@@ -51,7 +67,10 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from buyer and category how likely each later sale is to be a bulk purchase."""
+    """Estimate from buyer and category how likely each later sale is to be a bulk purchase.
+
+    Both are known before the sale is rung up, in time for an offer. `is_bulk` is what happened.
+    """
     sales = read(spark, data_dir, SNAPSHOT)
     training = F.col("sale_date") < TRAINING_END
     shown = [ID, "sale_date", *BUYER, "product_category", is_bulk().alias("is_bulk")]
@@ -60,12 +79,19 @@ def bulk_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast four weeks of daily sales per category, beside what happened."""
+    """Forecast four weeks of daily sales per category, beside what happened.
+
+    Stock and staff are planned from it. One row per category and day.
+    """
     return forecast_sales(read(spark, data_dir, SNAPSHOT), FORECAST_START, days=28)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit for each category how the quantity bought responds to the unit price."""
+    """Fit for each category how the quantity bought responds to the unit price.
+
+    One row per category with enough sales. An elasticity of -0.5 means that a price 10% higher goes
+    with about 5% fewer units.
+    """
     return fit_elasticity(read(spark, data_dir, SNAPSHOT))
 
 

@@ -19,7 +19,10 @@ def _both_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the missing and extra columns of every delivered file, and whether it would load."""
+    """Name the missing and extra columns of every delivered file, and whether it would load.
+
+    One row per file, so that a shop can be asked for a new export before the load leaves it out.
+    """
     return check_headers(_both_deliveries(spark, data_dir), _FILE)
 
 
@@ -38,7 +41,11 @@ FROM (SELECT *, if({sql.FILLED_LINE}, {sql.HEADER_NAMES}, []) AS names FROM file
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the broken lines that a lenient load would take in silently."""
+    """Quarantine the broken lines that a lenient load would take in silently.
+
+    One row per line that repeats the header or has too few or too many fields, with its place and
+    text, so that the sender can find it.
+    """
     return stored(malformed_lines(_both_deliveries(spark, data_dir), _FILE), "malformed_lines")
 
 
@@ -55,7 +62,11 @@ WHERE problem IS NOT NULL
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the column types of each file of the first export, to show where files disagree."""
+    """Infer the column types of each file of the first export, to show where files disagree.
+
+    One row per file and column, from all its values. A single stray word turns a column into text,
+    which is why the load reads text and leaves types to cleaning.
+    """
     return infer_column_types(read(spark, data_dir, INITIAL_LINES), ["file_name"])
 
 

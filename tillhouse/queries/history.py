@@ -30,7 +30,10 @@ from tillhouse.sources.scratch import scratch_folder
 
 
 def history_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start history from the first snapshot; starting it again the next day changes nothing."""
+    """Start history from the first snapshot; starting it again the next day changes nothing.
+
+    Every row becomes an active version, the baseline that later snapshots are compared with.
+    """
     history = history_table(spark, scratch_folder(spark, "history"))
     snapshot = read(spark, data_dir, SNAPSHOT)
     start_history(history, snapshot, RUN_DATE)
@@ -48,7 +51,11 @@ def _updated_history(spark: SparkSession, data_dir: str, tracking: Tracking) ->
 
 
 def history_scd2_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close the versions whose goods or money changed, and open those of changed and new sales."""
+    """Close the versions whose goods or money changed, and open those of changed and new sales.
+
+    Earlier figures thus stay on record. Returns the whole history; snapshot rows that share an id
+    are set aside, since it is unknown which of them holds.
+    """
     return _updated_history(spark, data_dir, GOODS_AND_MONEY)
 
 
@@ -56,7 +63,11 @@ HISTORY_SCD2_UPDATE_SQL = f"SELECT * FROM {sql.tracked(HISTORY, SNAPSHOT, '2024-
 
 
 def history_scd2_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let history follow the snapshot in every field, to and from null, and close what vanished."""
+    """Let history follow the snapshot in every field, to and from null, and close what vanished.
+
+    This is for uses in which the active versions must mirror the snapshot. Rows with a null or
+    repeated id are set aside. Returns the whole history.
+    """
     return _updated_history(spark, data_dir, FULL_SYNC)
 
 
@@ -74,7 +85,11 @@ WITH usable AS (
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build history from a backlog of raw batches, as if the jobs had run after each."""
+    """Build history from a backlog of raw batches, as if the jobs had run after each.
+
+    It recovers the versions of a time when no history was kept, in one pass rather than one run per
+    batch. Each version starts on the day of its batch.
+    """
     history = history_table(spark, scratch_folder(spark, "history"))
     replay_batches(history, read(spark, data_dir, CHANGES))
     return history.read()
@@ -99,7 +114,11 @@ SELECT *, end_date IS NULL AS is_active FROM versions
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store history without versions that were never valid, and with equal neighbours joined."""
+    """Store history without versions that were never valid, and with equal neighbours joined.
+
+    Reruns leave versions that say nothing new. The result is smaller and gives the same answer for
+    every day.
+    """
     return stored(compact_history(read(spark, data_dir, HISTORY)), "compacted_history")
 
 
@@ -121,7 +140,10 @@ FROM chains GROUP BY transaction_id, {sql.FIELDS}, first_day
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the transactions whose versions overlap, leave gaps or contradict their flags."""
+    """Find the transactions whose versions overlap, leave gaps or contradict their flags.
+
+    Such versions make reports count a sale twice or not at all. One row per id and problem.
+    """
     return history_problems(read(spark, data_dir, HISTORY))
 
 
@@ -148,7 +170,10 @@ UNION ALL SELECT transaction_id, 'null_id', versions FROM ids WHERE transaction_
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store history with overlaps cut back, repeats removed and flags that match the dates."""
+    """Store history with overlaps cut back, repeats removed and flags that match the dates.
+
+    Afterwards no transaction has two versions on one day, so reports on the past count it once.
+    """
     return stored(repair_history(read(spark, data_dir, HISTORY)), "repaired_history")
 
 
@@ -170,7 +195,11 @@ UNION ALL FROM txn_history WHERE transaction_id IS NULL
 
 
 def history_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the next history run, and expose the changes that it would miss."""
+    """Preview the next history run, and expose the changes that it would miss.
+
+    One row per id on which snapshot and history disagree, with the kind of disagreement and the
+    fields concerned.
+    """
     return snapshot_drift(read(spark, data_dir, HISTORY), read(spark, data_dir, SNAPSHOT))
 
 

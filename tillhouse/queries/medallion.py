@@ -20,7 +20,11 @@ from tillhouse.sources.table import Table
 
 
 def medallion_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all five jobs on empty storage, and return the facts with their dimension attributes."""
+    """Run all five jobs on empty storage, and return the facts with their dimension attributes.
+
+    This is how a warehouse comes into being. The increment is merged before history starts, so the
+    values that it replaces are recorded nowhere.
+    """
     base = scratch_folder(spark, "warehouse")
     with scratch_scope():
         initial, increment = both_export_folders(spark, data_dir)
@@ -39,7 +43,11 @@ WITH loaded AS {sql.csv_batch(INITIAL_LINES, "2024-01-01")},
 
 
 def medallion_rerun_with_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run on two days in a row, the second with an increment, and return the history."""
+    """Run on two days in a row, the second with an increment, and return the history.
+
+    This is the daily routine: corrections become new versions, and the star is built again. Each
+    version keeps the silver columns as they were when it opened.
+    """
     base = scratch_folder(spark, "warehouse")
     with scratch_scope():
         initial, increment = both_export_folders(spark, data_dir)
@@ -62,7 +70,11 @@ MEDALLION_RERUN_WITH_INCREMENT_SQL = f"{_TWO_RUNS} SELECT * FROM history"
 
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow a full run by one that passes on only the increment, and return the facts."""
+    """Follow a full run by one that passes on only the increment, and return the facts.
+
+    A large warehouse cannot be rebuilt every day. The facts say the same as after a rebuild, but
+    members keep their keys and new ones are numbered after them.
+    """
     base = scratch_folder(spark, "warehouse")
     with scratch_scope():
         initial, increment = both_export_folders(spark, data_dir)
@@ -84,7 +96,11 @@ class _InterruptedTable(Table):
 
 
 def medallion_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: stop the second run inside its history write, resume it, and take stock."""
+    """A restart drill: stop the second run inside its history write, resume it, and take stock.
+
+    It shows that an outage needs no repair by hand. There is one row per table, with the figures
+    that two undisturbed runs would give.
+    """
     base = scratch_folder(spark, "warehouse")
     with scratch_scope():
         initial, increment = both_export_folders(spark, data_dir)

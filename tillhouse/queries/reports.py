@@ -10,7 +10,10 @@ _REVENUE = sql.total("total_amount")
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the sales for every combination of gender, age group, category and year."""
+    """Total the sales for every combination of gender, age group, category and year.
+
+    A dashboard can then answer any such selection by picking a row instead of scanning sales.
+    """
     return revenue.sales_cube(read(spark, data_dir, SNAPSHOT))
 
 
@@ -24,7 +27,10 @@ GROUP BY CUBE (gender, age_group, product_category, year) HAVING count(*) > 0
 
 
 def daily_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give daily revenue on a calendar without gaps, with a trailing week and the year to date."""
+    """Give daily revenue on a calendar without gaps, with a trailing week and the year to date.
+
+    Days without sales count as 0, so that charts and moving sums do not skip them.
+    """
     return revenue.daily_revenue(read(spark, data_dir, SNAPSHOT))
 
 
@@ -45,7 +51,10 @@ FROM daily
 
 
 def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each category's monthly revenue with the month and the year before."""
+    """Compare each category's monthly revenue with the month and the year before.
+
+    One row per category and month with a sale. The yearly comparison is free of the seasons.
+    """
     return revenue.monthly_growth(read(spark, data_dir, SNAPSHOT))
 
 
@@ -67,7 +76,10 @@ LEFT JOIN months y ON y.product_category IS NOT DISTINCT FROM t.product_category
 
 
 def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each category's revenue over the price bands, and show the part bought in bulk."""
+    """Split each category's revenue over the price bands, and show the part bought in bulk.
+
+    One row per category. It tells those that live on a few large sales from those with many small.
+    """
     return revenue.band_mix(read(spark, data_dir, SNAPSHOT))
 
 
@@ -83,7 +95,10 @@ FROM txn_snapshot GROUP BY 1
 
 
 def top_categories_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the three best-selling categories of each gender and age group."""
+    """Name the three best-selling categories of each gender and age group.
+
+    `lift` tells a real preference of the segment from a category that everyone buys.
+    """
     return rankings.top_categories(read(spark, data_dir, SNAPSHOT), count=3)
 
 
@@ -101,7 +116,11 @@ FROM (
 
 
 def largest_sales_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten largest bulk purchases of each day."""
+    """List the ten largest bulk purchases of each day.
+
+    A mistake in these costs most, so they are checked first. Each row also says how many bulk
+    purchases its day had.
+    """
     return rankings.largest_bulk_sales(read(spark, data_dir, SNAPSHOT), count=10)
 
 
@@ -115,7 +134,11 @@ FROM txn_snapshot WHERE sale_date IS NOT NULL AND total_amount >= 1000 QUALIFY p
 
 
 def category_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class the products as A, B or C by their cumulative share of revenue."""
+    """Class the products as A, B or C by their cumulative share of revenue.
+
+    Class A earns the first 80% and deserves the closest stock control. One row per category and
+    price band that earns anything.
+    """
     return rankings.abc_classes(read(spark, data_dir, SNAPSHOT))
 
 
@@ -134,7 +157,10 @@ WINDOW w AS (ORDER BY revenue DESC, product_category NULLS FIRST, price_category
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each buyer profile by how recently, how often and for how much it buys."""
+    """Score each buyer profile by how recently, how often and for how much it buys.
+
+    Scores from 1 to 5 rank the profiles against each other, for choosing whom a campaign addresses.
+    """
     return rankings.rfm_scores(read(spark, data_dir, SNAPSHOT), RUN_DATE)
 
 

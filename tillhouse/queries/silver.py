@@ -16,7 +16,11 @@ def _rebuilt_silver(spark: SparkSession, data_dir: str) -> Table:
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the clean table from the raw one."""
+    """Rebuild the clean table from the raw one.
+
+    All later jobs rely on its types and on every sale being valid. Returns one row per distinct
+    valid sale, with its derived columns.
+    """
     return _rebuilt_silver(spark, data_dir).read()
 
 
@@ -24,7 +28,11 @@ SILVER_REBUILD_SQL = f"SELECT * FROM {sql.silver(BRONZE)}"
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the clean table from the changed transactions alone, and list what was done."""
+    """Update the clean table from the changed transactions alone, and list what was done.
+
+    It spares cleaning the unchanged sales again. One row per id that was inserted, updated or,
+    because a correction made it invalid, deleted.
+    """
     silver = _rebuilt_silver(spark, data_dir)
     return refresh_silver(silver, read(spark, data_dir, CHANGES), RUN_DATE)
 
@@ -44,7 +52,10 @@ WHERE known OR c.transaction_id IS NOT NULL
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw rows that cleaning rejects, with every reason."""
+    """Quarantine the raw rows that cleaning rejects, with every reason.
+
+    Cleaning drops them without a trace; here they stay unchanged, to be corrected at the source.
+    """
     return stored(raw.rejected_rows(read(spark, data_dir, BRONZE)), "rejected_rows")
 
 
@@ -62,7 +73,11 @@ WHERE reasons <> []
 
 
 def dedupe_cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse delivered rows that are the same sale once cleaned."""
+    """Collapse delivered rows that are the same sale once cleaned.
+
+    Shops resend a sale in other case, padding or date format. One row per id and cleaned sale, with
+    its copies, raw spellings and first arrival.
+    """
     return raw.collapse_spellings(read(spark, data_dir, CHANGES))
 
 
@@ -75,7 +90,10 @@ FROM {sql.converted("spelled")} GROUP BY ALL
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each raw sale field: missing and unreadable values, and distinct ones."""
+    """Profile each raw sale field: missing and unreadable values, and distinct ones.
+
+    One row per field. It tells how much cleaning loses, and how many spellings it unites.
+    """
     return raw.profile_fields(read(spark, data_dir, BRONZE))
 
 
@@ -92,7 +110,11 @@ BRONZE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the date formats of each source file, and the dates that are lost or doubtful."""
+    """Show the date formats of each source file, and the dates that are lost or doubtful.
+
+    One row per file. A till set to another format either loses its dates or has day and month
+    exchanged, and neither raises an error.
+    """
     return raw.date_formats(read(spark, data_dir, BRONZE))
 
 
@@ -111,7 +133,10 @@ FROM (
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row of each load on its way to silver and the star."""
+    """Account for every raw row of each load on its way to silver and the star.
+
+    One row per load. It explains why a report shows fewer sales or less revenue than were sent.
+    """
     return raw.reconcile_layers(read(spark, data_dir, BRONZE))
 
 

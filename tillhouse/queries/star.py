@@ -26,7 +26,10 @@ def _built_star(spark: SparkSession, data_dir: str, null_safe: bool = False) ->
 
 
 def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the customer dimension from the distinct buyer profiles."""
+    """Build the customer dimension from the distinct buyer profiles.
+
+    Tills record no customer id, so gender, age and age group stand for the buyer.
+    """
     return _built_dimension(spark, data_dir, CUSTOMER)
 
 
@@ -37,7 +40,10 @@ FROM {sql.dimension("customer_key", "gender, age_group, age")}
 
 
 def dim_product_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the product dimension from the distinct pairs of category and price band."""
+    """Build the product dimension from the distinct pairs of category and price band.
+
+    Tills record no product id, so these pairs are the finest goods that a report can name.
+    """
     return _built_dimension(spark, data_dir, PRODUCT)
 
 
@@ -47,7 +53,10 @@ DIM_PRODUCT_BUILD_SQL = f"SELECT * FROM {sql.dimension('product_key', _PRODUCT)}
 
 
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the date dimension from the days that have a sale."""
+    """Build the date dimension from the days that have a sale.
+
+    It gives reports the year, quarter, month and day without any date arithmetic.
+    """
     return _built_dimension(spark, data_dir, DATE)
 
 
@@ -59,7 +68,11 @@ FROM {sql.dimension("date_key", "sale_date")}
 
 
 def dim_product_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the product dimension of history by the snapshot's members, renumbering none."""
+    """Extend the product dimension of history by the snapshot's members, renumbering none.
+
+    A rebuild shifts keys, which breaks facts stored earlier. One row per member, telling whether it
+    is new and whether it is still on sale.
+    """
     table, sales = new_table(spark, PRODUCT.table_name), read_classified(spark, data_dir, SNAPSHOT)
     known = extend_dimension(table, PRODUCT, read_classified(spark, data_dir, HISTORY)).count()
     members = extend_dimension(table, PRODUCT, sales)
@@ -81,7 +94,10 @@ FROM (
 
 
 def surrogate_keys_large_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give dense, ordered keys to a dimension as large as the fact: the transaction versions."""
+    """Give dense, ordered keys to a dimension as large as the fact: the transaction versions.
+
+    One row per id and start date. A plain `row_number` would sort them all in a single task.
+    """
     history = read(spark, data_dir, HISTORY)
     versions = history.groupBy(ID, "start_date").agg(F.count("*").alias("version_rows"))
     return number_rows(versions, ["start_date", ID], "version_key")
@@ -95,7 +111,11 @@ FROM txn_history GROUP BY transaction_id, start_date
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the three dimensions and the fact, and return the stored fact."""
+    """Rebuild the three dimensions and the fact, and return the stored fact.
+
+    Reporting tools expect this shape. There is one fact per sale, with three keys and three
+    measures; a missing attribute leaves its key null.
+    """
     return _built_star(spark, data_dir).fact.read()
 
 
@@ -103,7 +123,10 @@ STAR_SCHEMA_BUILD_SQL = sql.facts(sql.CLASSIFIED_SALES, sql.CLASSIFIED_SALES)
 
 
 def star_null_safe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact so that sales with missing attributes still point to a member."""
+    """Build the fact so that sales with missing attributes still point to a member.
+
+    No key is null then, so an inner join to a dimension loses no revenue.
+    """
     return _built_star(spark, data_dir, null_safe=True).fact.read()
 
 
@@ -113,7 +136,10 @@ STAR_NULL_SAFE_LOOKUP_SQL = sql.facts(
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored star for broken links, and measure the sales lost through null keys."""
+    """Check the stored star for broken links, and measure the sales lost through null keys.
+
+    One row per dimension. Any orphan means that fact and dimension come from different builds.
+    """
     return star_links(_built_star(spark, data_dir).read())
 
 
@@ -134,7 +160,11 @@ STAR_INTEGRITY_CHECK_SQL = " UNION ALL ".join(
 
 
 def sql_revenue_by_category_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star and answer revenue by category and quarter from it in SQL."""
+    """Build the star and answer revenue by category and quarter from it in SQL.
+
+    This is how analysts use the star. Facts without a key are totalled under null, so the rows add
+    up to all revenue.
+    """
     return quarterly_revenue(_built_star(spark, data_dir))
 
 

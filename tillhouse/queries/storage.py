@@ -36,7 +36,10 @@ def _current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append versions with two more columns than stored history; old rows read as null there."""
+    """Append versions with two more columns than stored history; old rows read as null there.
+
+    New derived columns can thus be introduced without rewriting the table, which is returned.
+    """
     history = new_table(spark, "history")
     history.create(read(spark, data_dir, HISTORY))
     append_new_sales(history, read_classified(spark, data_dir, SNAPSHOT), RUN_DATE)
@@ -88,7 +91,10 @@ OVERWRITE_SCHEMA_GUARD_SQL = " UNION ALL ".join(
 
 
 def month_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sales in one folder per month, and reload a quarter without touching other months."""
+    """Store sales in one folder per month, and reload a quarter without touching other months.
+
+    Recent months are restated often and old ones hardly ever. Returns the whole table.
+    """
     month = {"sale_month": month_start("sale_date")}
     table = Table(spark, scratch_folder(spark, "monthly_sales"), partition_by=["sale_month"])
     table.create(_current_sales(spark, data_dir).withColumns(month).hint("rebalance", "sale_month"))
@@ -106,7 +112,10 @@ SELECT * EXCLUDE (offered), date_trunc('month', sale_date)::DATE AS sale_month F
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw table in ranges of ids, so that later merges rewrite few of its files."""
+    """Store the raw table in ranges of ids, so that later merges rewrite few of its files.
+
+    Loads scatter neighbouring ids over all files. Returns the table, whose rows are unchanged.
+    """
     bronze = table_from(spark, data_dir, BRONZE)
     compact(bronze, [ID])
     return bronze.read()
@@ -116,7 +125,10 @@ BRONZE_COMPACTION_SQL = "SELECT * FROM txn_bronze"
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the schema and any three rows of each stored layer."""
+    """Show the schema and any three rows of each stored layer.
+
+    It is a quick look after a write, and reads next to nothing of a large table.
+    """
     shown = ["row_no", "column_names", "column_types", ID, "product_category", SOURCE]
     previews = (
         preview(spark.read.parquet(path_of(data_dir, name))).select(

@@ -48,7 +48,11 @@ def _feed_changes(spark: SparkSession, data_dir: str, job: Callable, *targets: o
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each arriving CSV file to a raw log exactly once."""
+    """Append each arriving CSV file to a raw log exactly once.
+
+    Shops can then deliver whenever they like. Returns the log: one row per data line of an accepted
+    file, repeats included.
+    """
     lines, comes_first = read(spark, data_dir, INCREMENT_LINES), F.hash("file_name") < 0
     raw_log, refused = new_table(spark, "raw_log"), new_table(spark, "refused_files")
     with scratch_scope():
@@ -64,7 +68,11 @@ STREAM_CSV_INGEST_SQL = f"SELECT * FROM {sql.delivered(INCREMENT_LINES)}"
 
 
 def stream_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the raw table current from changes that may arrive in any order."""
+    """Keep the raw table current from changes that may arrive in any order.
+
+    No one has to wait for the next batch run. Returns the table, which ends as a merge of the whole
+    backlog would leave it.
+    """
     bronze, winners = table_from(spark, data_dir, BRONZE), new_table(spark, "winners")
     _feed_changes(spark, data_dir, upsert_bronze, bronze, winners)
     return bronze.read()
@@ -74,7 +82,11 @@ STREAM_BRONZE_UPSERT_SQL = BRONZE_BACKLOG_MERGE_SQL
 
 
 def stream_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean arriving batches and keep their type 2 history current."""
+    """Clean arriving batches and keep their type 2 history current.
+
+    It also records the states that come and go between two daily runs. Returns the history, which
+    ends as a backfill would build it.
+    """
     history = history_table(spark, scratch_folder(spark, "history"))
     _feed_changes(spark, data_dir, track_history, history)
     return history.read()
@@ -84,7 +96,11 @@ STREAM_HISTORY_SCD2_SQL = HISTORY_BACKFILL_SQL
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each exported row on once, however often and however late it is resent."""
+    """Pass each exported row on once, however often and however late it is resent.
+
+    Shops resend whenever they doubt a delivery, and consumers must not count that twice. A
+    correction differs in some column and so gets through.
+    """
     exports = export_table(spark, scratch_folder(spark, "exports"))
     _feed_changes(spark, data_dir, drop_resends, exports)
     return exports.read().select(*EXPORT_COLUMNS)
@@ -96,7 +112,11 @@ SELECT DISTINCT transaction_id, {sql.FIELDS}, exported_at FROM txn_changes
 
 
 def stream_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live revenue per day and category, net of corrections and voids."""
+    """Keep live revenue per day and category, net of corrections and voids.
+
+    Adding up arrivals would count a corrected sale twice, so only the last row of each id counts.
+    One row per sale date and category that still has a sale.
+    """
     revenue, winners = new_table(spark, "net_revenue"), new_table(spark, "winners")
     _feed_changes(spark, data_dir, keep_net_revenue, revenue, winners)
     return revenue.read()
@@ -110,7 +130,10 @@ FROM {sql.converted(sql.LATEST_CHANGES)} WHERE {sql.VALID} GROUP BY 1, 2
 
 
 def stream_export_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the feed's rows by the hour they were written in, setting late ones aside."""
+    """Count the feed's rows by the hour they were written in, setting late ones aside.
+
+    One row per hour. A rise in the rows with the offline id shows that tills lost their connection.
+    """
     counts, set_aside = new_table(spark, "hourly_counts"), scratch_folder(spark, "set_aside")
     _feed_changes(spark, data_dir, count_hourly_exports, counts, set_aside)
     return counts.read()
@@ -126,7 +149,11 @@ WHERE epoch_us(ingestion_timestamp) - epoch_us(exported_at) BETWEEN 0 AND 336 *
 
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean arriving sales and give them the keys of the stored dimensions."""
+    """Clean arriving sales and give them the keys of the stored dimensions.
+
+    Reports can thus include sales newer than the star. One row per valid arrival; a member that the
+    dimension lacks gives a null key.
+    """
     star, facts = Star(spark, scratch_folder(spark, "star")), new_table(spark, "facts")
     dimensions = star.rebuild_dimensions(read_classified(spark, data_dir, SNAPSHOT))
     _feed_changes(spark, data_dir, append_facts, dimensions, facts)
