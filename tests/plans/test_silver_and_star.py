@@ -14,6 +14,7 @@ from tillhouse.plans.star import FACT, PRODUCT, Star, extend_dimension
 from tillhouse.quality.integrity import star_links
 from tillhouse.quality.raw import rejected_rows
 from tillhouse.sales import CHANGE_SCHEMA, ID, RAW_SCHEMA, TYPED_SCHEMA, sale_classes
+from tillhouse.sources.schemas import SchemaMismatch
 
 NEW_YEAR = date(2024, 1, 1)
 KEYS = (ID, "customer_key", "product_key", "date_key")
@@ -124,3 +125,10 @@ def test_facts_whose_member_is_gone_count_as_orphans(spark, star):
     tables = star.rebuild(sales_of(spark, {1: "TOYS", 2: "TOYS", 3: "BOOKS", 4: None})).read()
     tables["dim_product"] = tables["dim_product"].filter("NOT product_category <=> 'TOYS'")
     assert ("product", 2, 1, 1, 2, 1, 25) in bag(star_links(tables))
+
+
+def test_a_rebuild_replaces_all_tables_unless_it_would_change_their_schema(spark, star):
+    star.rebuild(sales_of(spark, {1: "TOYS"})).rebuild(sales_of(spark, {2: "RUGS"}))
+    with pytest.raises(SchemaMismatch, match="age is string, not int"):
+        star.rebuild(sales_of(spark, {3: "PENS"}).withColumn("age", F.lit("young")))
+    assert bag(star.described_facts(), ID, "product_key", "product_category") == {(2, 1, "RUGS"): 1}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_present
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import measured
 
 # The day number that stands for an open end; it is later than any date.
 _FOR_EVER = 2**31 - 1
@@ -97,7 +98,7 @@ def _disjoint_periods(versions: DataFrame, keys: Sequence[str], value: Column) -
     """Per key, stretches of days `_from` and `_until`, with the `start` and `value` that win."""
     in_order = Window.partitionBy(*keys).orderBy("start", F.desc("end"))
     overlaps_next = (F.lead("start").over(in_order) < F.col("end")).eqNullSafe(True)
-    periods = (
+    periods = measured(
         versions.filter(all_present(keys) & ever_valid())
         .groupBy(*keys, F.unix_date("start_date").alias("start"), _end_day().alias("end"))
         .agg(F.max(value).alias("value"))

@@ -38,7 +38,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """A join side that is probably small, stored first if its estimate does not show that."""
+    """`rows`, stored first unless their estimate is small, so that their true size is known."""
     return rows if fits_broadcast(rows) else materialize(rows)
 
 

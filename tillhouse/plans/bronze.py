@@ -168,9 +168,7 @@ def _read_batch(
     spark: SparkSession, path: str, run_time: datetime, strict: bool
 ) -> tuple[DataFrame, list[Row]]:
     delivery = read_delivery(spark, path)
-    refused = sorted(delivery.refused.collect())
-    for name, missing, repeated in refused:
-        log.warning("Refused %s: missing columns %s, repeated columns %s", name, missing, repeated)
+    refused = delivery.report_refused()
     if strict and refused:
         raise RefusedFiles(f"{len(refused)} of the files in {path} were refused")
     return as_batch(delivery.rows, run_time), refused

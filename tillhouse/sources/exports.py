@@ -7,10 +7,11 @@ tasks, and the plan stays the same however many layouts there are. Spark's warni
 does not conform to the schema comes from reading by position, and is harmless.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import header_names
@@ -21,6 +22,8 @@ from tillhouse.sources.files import Location, literal_path
 from tillhouse.sources.schemas import normalize_names, require_columns
 from tillhouse.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # What a header must name, once each: the id and the sale fields, with `date` for the sale date.
 REQUIRED_HEADERS = (ID, "date", *SALE_FIELDS[1:])
 
@@ -36,6 +39,13 @@ class Delivery:
     rows: DataFrame
     refused: DataFrame
 
+    def report_refused(self) -> list[Row]:
+        """Log the refused files with their faults, and return them by name."""
+        files = sorted(self.refused.collect())
+        for file in files:
+            log.warning("Refused %s: missing columns %s, repeated columns %s", *file)
+        return files
+
 
 def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
     """The first of `paths` that exists."""

@@ -22,8 +22,9 @@ def ingest_exports(
 ) -> StreamingQuery:
     """Append the lines of each CSV file that arrives under `landing` to `raw_log`, once.
 
-    Files with a bad header are listed in `refused`. The stream carries only the names of new
-    files, because a CSV stream would apply one header to all of them.
+    Files with a bad header are logged and listed in `refused`, which the first of them creates.
+    The stream carries only the names of new files, at most `files_per_trigger` at a time, because
+    a CSV stream would apply one header to all of them.
     """
     spark = raw_log.spark
     raw_log.declare(DELIVERED_SCHEMA)
@@ -33,12 +34,12 @@ def ingest_exports(
 
     def append(batch: MicroBatch) -> None:
         files = [path for (path,) in batch.rows.collect()]
-        if not files:
+        if not files or not batch.is_due(raw_log):
             return
         delivery = read_delivery(spark, landing, files)
-        for table, rows in ((refused, delivery.refused), (raw_log, delivery.rows)):
-            if batch.is_due(table):
-                table.append(rows, batch.receipt)
+        if batch.is_due(refused) and delivery.report_refused():
+            refused.append(delivery.refused, batch.receipt)
+        raw_log.append(delivery.rows, batch.receipt)
 
     return runner.for_each_batch(arrivals.select("path"), append)
 
