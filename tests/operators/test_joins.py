@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, final_plan, frame, largest_task_share
 from tillhouse.operators.joins import join_on, lookup, prefilter, with_match
-from tillhouse.operators.skew import fits_broadcast, hot_key_hashes, large_groups, repeat_rows
+from tillhouse.operators.skew import (
+    fits_broadcast,
+    hot_key_hashes,
+    large_groups,
+    looks_small,
+    repeat_rows,
+)
 from tillhouse.session import temporary_settings
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -31,6 +38,16 @@ def test_only_a_side_within_the_threshold_is_broadcast(spark, skewed, names):
     assert "Broadcast" not in final_plan(lookup(skewed, large, ["key"]))
 
 
+def test_a_side_that_only_looks_small_is_not_broadcast(spark, skewed):
+    padding = {f"empty_{number}": F.lit("") for number in range(10)}
+    keys = materialize(spark.range(50_000).toDF("key").withColumns(padding)).select("key")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert looks_small(keys) and not fits_broadcast(keys)
+        matched = lookup(skewed, keys, ["key"], "inner")
+        assert "Broadcast" not in final_plan(matched) and "_salt" in final_plan(matched)
+        assert matched.count() == 12_000
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(skewed, names, as_if_large, how, null_safe):

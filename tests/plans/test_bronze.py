@@ -70,8 +70,12 @@ def test_a_backlog_merged_at_once_equals_one_merged_batch_by_batch(new_table, st
     assert bag(at_once.read()) == bag(in_turn.read())
 
 
-def test_the_newest_row_wins_in_any_order_and_however_often(new_table, changes):
+@pytest.mark.parametrize("loaded", [False, True])
+def test_the_newest_row_wins_in_any_order_and_however_often(new_table, stored, changes, loaded):
     at_once, jumbled = new_table("at_once"), new_table("jumbled", partition_by=(SOURCE,))
+    if loaded:
+        at_once.create(stored)
+        jumbled.create(stored)
     jobs.merge_newest(at_once, changes)
     for day in (4, 2, 3, 2):
         jobs.merge_newest(jumbled, changes.filter(F.col(BATCH) == at(day)))

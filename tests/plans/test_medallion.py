@@ -89,6 +89,7 @@ def test_the_command_line_resumes_a_run_and_queries_it(spark, tmp_path, initial,
     written = warehouse.bronze, warehouse.silver, warehouse.history, warehouse.star.fact
     assert [table.version() for table in written] == [2, 1, 1, 1]
 
+    assert main(["compact", "--base", base]) == 0
     assert main(["sql", "SELECT sum(total_amount) FROM fact_sales", "--base", base]) == 0
     assert "|150 " in capsys.readouterr().out
     assert main(["show", "--base", base]) == 0
@@ -119,6 +120,8 @@ def test_iso_dates_are_kept_only_on_request(spark, tmp_path):
 def test_the_command_line_lists_and_runs_named_queries(spark, tmp_path, small_data, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
+    assert main(["query", "price_band_mix", "--data", small_data]) == 0
+    assert "bulk_share" in capsys.readouterr().out
     output = str(tmp_path / "mix")
     assert main(["query", "price_band_mix", "--data", small_data, "--output", output]) == 0
     assert bag(spark.read.parquet(output)) == bag(QUERIES["price_band_mix"](spark, small_data))

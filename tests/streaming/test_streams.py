@@ -98,6 +98,13 @@ def test_bronze_follows_changes_in_any_order(feed, new_table, data_dir):
     assert_equals_sql(bronze.read(), statements.STREAM_BRONZE_UPSERT_SQL, data_dir)
 
 
+def test_the_stream_starts_bronze_and_an_older_batch_changes_nothing(feed, new_table):
+    bronze = new_table("bronze")
+    waves = [[raw_sale(1, day=5, quantity="5")], [raw_sale(1, day=4, quantity="4")]]
+    feed.play(waves, upsert_bronze, bronze, new_table("winners"))
+    assert bag(bronze.read(), ID, "quantity") == {(1, "5"): 1}
+
+
 def test_net_revenue_follows_changes_in_any_order(feed, new_table, data_dir):
     revenue = new_table("revenue")
     feed.play(in_any_order(), keep_net_revenue, revenue, new_table("winners"))

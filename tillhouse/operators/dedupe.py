@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import with_match, without_match
-from tillhouse.operators.skew import fits_broadcast
+from tillhouse.operators.skew import fits_broadcast, looks_small
 from tillhouse.sources.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def distinct_after(
     Only rows that share their key can end up equal. If such keys are few, as in a table kept by
     upserts, all other rows pass without a shuffle and keep the order in which they are stored.
     """
-    if not fits_broadcast(rows):
+    if not looks_small(rows):
         counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         repeated = materialize(counts.filter("_rows > 1").drop("_rows"))
         if fits_broadcast(repeated):

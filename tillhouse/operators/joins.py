@@ -17,6 +17,7 @@ from tillhouse.operators.skew import (
     estimated_bytes,
     fits_broadcast,
     hot_key_hashes,
+    looks_small,
     salt_hot_keys,
 )
 from tillhouse.sources.scratch import materialize
@@ -63,8 +64,11 @@ def lookup(
     a job, and the hot ones are salted.
     """
     if fits_broadcast(other):
-        other = F.broadcast(other)
-    elif hot := hot_key_hashes(rows, keys):
+        return join_on(rows, F.broadcast(other), keys, how, null_safe=null_safe, where=where)
+    if looks_small(other):
+        # Left to its estimate, Spark would broadcast it all the same.
+        other = other.hint("shuffle_hash")
+    if hot := hot_key_hashes(rows, keys):
         rows, other = salt_hot_keys(rows, other, keys, hot)
         keys = [*keys, SALT]
     return join_on(rows, other, keys, how, null_safe=null_safe, where=where).drop(SALT)

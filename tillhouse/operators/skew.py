@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import broadcast_threshold, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 SALT = "_salt"
@@ -14,6 +14,9 @@ SALT = "_salt"
 # A key is hot from this share of the rows, so there are never more than a hundred.
 HOT_SHARE = 0.01
 
+# Up to this share of the broadcast threshold, even a poor estimate cannot hide too many rows.
+_TINY = 1 / 16
+
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLE_HITS = 20
 
@@ -31,15 +34,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def looks_small(rows: DataFrame) -> bool:
     """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` look small and, unless they look tiny, also prove to be few.
+
+    The estimate is of compressed bytes, which can hide tens of millions of keys. So the rows are
+    counted, and may be no more than a quarter as many as the threshold has bytes.
+    """
+    size, threshold = estimated_bytes(rows), broadcast_threshold(rows.sparkSession)
+    return size <= threshold and (size <= threshold * _TINY or rows.count() <= threshold // 4)
 
 
 def measured(rows: DataFrame) -> DataFrame:
     """`rows`, stored first unless their estimate is small, so that their true size is known."""
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if looks_small(rows) else materialize(rows)
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
