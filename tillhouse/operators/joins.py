@@ -65,6 +65,8 @@ def lookup(
     """
     if fits_broadcast(other):
         return join_on(rows, F.broadcast(other), keys, how, null_safe=null_safe, where=where)
+    if how == "left_semi":
+        rows = _in_ranges_of(rows, other, keys[0])
     if looks_small(other):
         # Left to its estimate, Spark would broadcast it all the same.
         other = other.hint("shuffle_hash")
@@ -78,10 +80,7 @@ def with_match(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
     """The rows whose key is in `other`."""
-    wanted = other.select(*keys)
-    if not fits_broadcast(wanted):
-        rows = prefilter(rows, other, keys, null_safe=null_safe)
-    return lookup(rows, wanted, keys, "left_semi", null_safe=null_safe)
+    return lookup(rows, other.select(*keys), keys, "left_semi", null_safe=null_safe)
 
 
 def without_match(
@@ -104,10 +103,15 @@ def prefilter(
     wanted = other.select(*keys)
     if fits_broadcast(wanted):
         return join_on(rows, F.broadcast(wanted), keys, "left_semi", null_safe=null_safe)
-    if all(isinstance(side.schema[keys[0]].dataType, IntegralType) for side in (rows, other)):
-        key_range = F.shiftright(keys[0], _RANGE_BITS)
-        ranges = materialize(other.select(key_range.alias("_range")).distinct())
-        if fits_broadcast(ranges):
-            in_range = key_range.eqNullSafe(F.col("_range"))
-            return rows.join(F.broadcast(ranges), in_range, "left_semi")
-    return rows
+    return _in_ranges_of(rows, other, keys[0])
+
+
+def _in_ranges_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose `key` is in `other`, found without shuffling them."""
+    if not all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, other)):
+        return rows
+    key_range = F.shiftright(key, _RANGE_BITS)
+    ranges = materialize(other.select(key_range.alias("_range")).distinct())
+    if not fits_broadcast(ranges):
+        return rows
+    return rows.join(F.broadcast(ranges), key_range.eqNullSafe(F.col("_range")), "left_semi")

@@ -11,6 +11,7 @@ from tillhouse.functions.aggregates import agreed_value
 from tillhouse.functions.conditions import all_present, changed, differs
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.joins import lookup, prefilter, with_match
+from tillhouse.operators.skew import measured
 from tillhouse.sources.scratch import materialize
 
 
@@ -81,55 +82,66 @@ def compare_with_active(
 class SnapshotChanges:
     """What a snapshot changes in a history.
 
-    Keys and tracked columns are compared once, and only the keys that need attention are kept,
-    with their snapshot rows. All further work is on these, which are few after an ordinary day.
+    Keys and tracked columns are compared once, and only the keys that need attention are kept.
+    The whole rows of each side are then joined once with the part of that list that concerns
+    them, which is short after an ordinary day.
     """
 
     def __init__(self, history: DataFrame, snapshot: DataFrame, tracking: Tracking):
+        self._tracking = tracking
         keys = tracking.keys
         if not tracking.close_missing:
             history = prefilter(history, snapshot, keys)
         compared = compare_with_active(history, snapshot, keys, tracking.columns)
-        pending = compared.filter("NOT (snapshot_rows = 1 AND snapshot <=> active)")
         if not tracking.close_missing:
-            pending = pending.filter("snapshot_rows > 0")
-        self._tracking = tracking
-        self._pending = materialize(pending.select(*keys, "snapshot_rows", "snapshot"))
-        self._offered = materialize(with_match(snapshot, self._pending, keys, null_safe=True))
+            compared = compared.filter("snapshot_rows > 0")
+        pending = materialize(compared.filter("NOT (snapshot_rows = 1 AND snapshot <=> active)"))
+
+        challenged = pending.filter("snapshot_rows <= 1 AND active_rows > 0")
+        self._challenged = measured(challenged.select(*keys, "snapshot_rows", "snapshot"))
+        # Where the active versions of a key disagree, any one of them may still stand.
+        self._divided = measured(challenged.filter("active IS NULL").select(*keys, "snapshot"))
+
+        may_open = F.isnull("active") | self._differs_from_snapshot(F.col("active"))
+        verdicts = pending.filter("snapshot_rows > 0").select(
+            *keys, (F.col("snapshot_rows") > 1).alias("_repeated"), may_open.alias("_may_open")
+        )
+        offered = materialize(lookup(snapshot, verdicts, keys, "inner", null_safe=True))
+        keyed = offered.filter(all_present(keys))
+        self._unkeyed = offered.filter(~all_present(keys)).select(*snapshot.columns)
+        self._repeated = keyed.filter("_repeated").select(*snapshot.columns)
+        self._candidates = keyed.filter("_may_open AND NOT _repeated").select(*snapshot.columns)
 
     def set_aside(self) -> DataFrame:
         """The snapshot rows that are not applied, above all those whose key is repeated."""
-        keys = self._tracking.keys
-        repeated = with_match(self._offered, self._pending.filter("snapshot_rows > 1"), keys)
-        return repeated if self._tracking.open_unkeyed else repeated.unionByName(self._unkeyed())
+        if self._tracking.open_unkeyed:
+            return self._repeated
+        return self._repeated.unionByName(self._unkeyed)
 
     def affected(self, history: DataFrame) -> DataFrame:
         """The versions that `apply` needs to see."""
-        return with_match(active_versions(history), self._pending, self._tracking.keys)
+        return with_match(active_versions(history), self._challenged, self._tracking.keys)
 
     def apply(self, history: DataFrame, as_of: date) -> DataFrame:
         """Close outdated versions and open one for each key that is left without any."""
-        rules = self._tracking
-        usable = self._pending.filter("snapshot_rows <= 1")
-        outdated = (F.col("snapshot_rows") == 0) | changed(
-            F.struct(*rules.columns), F.col("snapshot"), rules.columns, null_safe=rules.null_safe
-        )
-        checked = lookup(active_versions(history), usable, rules.keys)
-        expired = close_versions(checked, F.isnotnull("snapshot_rows") & outdated, as_of)
-
-        standing = expired.filter("is_active AND snapshot_rows = 1").select(*rules.keys).distinct()
-        opening = usable.join(standing, list(rules.keys), "left_anti")
-        fresh = with_match(self._offered, opening, rules.keys)
-        if rules.open_unkeyed:
-            fresh = fresh.unionByName(self._unkeyed())
+        keys, active = list(self._tracking.keys), active_versions(history)
+        differing = self._differs_from_snapshot(F.struct(*self._tracking.columns))
+        outdated = F.expr("snapshot_rows = 0") | (F.expr("snapshot_rows = 1") & differing)
+        expired = close_versions(lookup(active, self._challenged, keys), outdated, as_of)
+
+        standing = lookup(active, self._divided, keys, "left_semi", where=~differing)
+        fresh = self._candidates.join(standing.select(*keys).distinct(), keys, "left_anti")
+        if self._tracking.open_unkeyed:
+            fresh = fresh.unionByName(self._unkeyed)
         return (
             history.filter("is_active IS NOT TRUE")
             .unionByName(expired.select(*history.columns))
             .unionByName(open_versions(fresh, as_of), allowMissingColumns=True)
         )
 
-    def _unkeyed(self) -> DataFrame:
-        return self._offered.filter(~all_present(self._tracking.keys))
+    def _differs_from_snapshot(self, version: Column) -> Column:
+        rules = self._tracking
+        return changed(version, F.col("snapshot"), rules.columns, null_safe=rules.null_safe)
 
 
 def apply_snapshot(
