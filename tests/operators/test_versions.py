@@ -3,7 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import pytest
 
@@ -91,6 +91,34 @@ def test_repeated_keys_are_set_aside_and_null_keys_never_match(spark, open_unkey
     assert bag(changes.set_aside()) == Counter(repeated if open_unkeyed else [*repeated, unkeyed])
 
 
+@pytest.mark.parametrize("follow_fully", [False, True])
+def test_all_small_cases_equal_closing_first_and_opening_afterwards(spark, follow_fully):
+    """Tries up to two active versions against up to two snapshot rows, with and without nulls."""
+    values = list(product([None, "TOYS", "RUGS"], [1, 2]))
+    sides = [rows for size in range(3) for rows in combinations_with_replacement(values, size)]
+
+    def outdated(version, offered):
+        if len(offered) != 1:
+            return follow_fully and not offered
+        pairs = zip(version, offered[0], strict=True)
+        return any(old != new and (follow_fully or None not in (old, new)) for old, new in pairs)
+
+    stored, arriving, expected = [], [], Counter()
+    for key, (active, offered) in enumerate(product(sides, repeat=2)):
+        stored += [(key, *version, 30) for version in active]
+        arriving += [(key, *row, 31) for row in offered]
+        ends = [TUESDAY if outdated(version, offered) else None for version in active]
+        for version, end in zip(active, ends, strict=True):
+            expected[key, *version, 30, MONDAY, end, not end] += 1
+        if len(offered) == 1 and all(ends):
+            expected[key, *offered[0], 31, TUESDAY, None, True] += 1
+
+    history = open_versions(frame(spark, stored, SCHEMA), MONDAY)
+    tracking = replace(TRACKING, null_safe=follow_fully, close_missing=follow_fully)
+    result = apply_snapshot(history, frame(spark, arriving, SCHEMA), tracking, TUESDAY)
+    assert bag(result) == expected
+
+
 def test_replaying_in_one_pass_equals_applying_states_in_turn(spark):
     """Tries every sequence of four states from two quantities and three labels, one being null."""
     sequences = product(product([1, 2], [None, "A", "B"]), repeat=4)

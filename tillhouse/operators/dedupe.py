@@ -45,7 +45,8 @@ def distinct_after(
         counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         repeated = materialize(counts.filter("_rows > 1").drop("_rows"))
         if fits_broadcast(repeated):
-            alone = transform(without_match(rows, repeated, keys, null_safe=True))
-            sharing = transform(with_match(rows, repeated, keys, null_safe=True))
-            return alone.unionByName(sharing.distinct())
+            alone = without_match(rows, repeated, keys, null_safe=True)
+            # Stored, or Spark would run the filters of `transform` on all rows ahead of the join.
+            sharing = materialize(with_match(rows, repeated, keys, null_safe=True))
+            return transform(alone).unionByName(transform(sharing).distinct())
     return transform(rows).distinct()

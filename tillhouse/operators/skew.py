@@ -34,9 +34,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def looks_small(rows: DataFrame) -> bool:
-    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+def looks_small(rows: DataFrame, share: float = 1) -> bool:
+    """Whether the estimated size is within a share of `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession) * share
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -45,13 +45,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     The estimate is of compressed bytes, which can hide tens of millions of keys. So the rows are
     counted, and may be no more than a quarter as many as the threshold has bytes.
     """
-    size, threshold = estimated_bytes(rows), broadcast_threshold(rows.sparkSession)
-    return size <= threshold and (size <= threshold * _TINY or rows.count() <= threshold // 4)
+    if looks_small(rows, _TINY):
+        return True
+    return looks_small(rows) and rows.count() <= broadcast_threshold(rows.sparkSession) // 4
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """`rows`, stored first unless their estimate is small, so that their true size is known."""
-    return rows if looks_small(rows) else materialize(rows)
+    """`rows`, stored first unless they look tiny, so that their true size is known."""
+    return rows if looks_small(rows, _TINY) else materialize(rows)
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
