@@ -45,6 +45,11 @@ def last_before(value: Column) -> Running:
     return Running(value, _last_before, _last_of_slice, F.coalesce)
 
 
+def next_value(value: Column) -> Running:
+    """The `value` of the next row, for a value that is never null; null for the last row."""
+    return Running(value, _next_value, _first_of_slice, F.coalesce)
+
+
 def group_total(value: Column) -> Running:
     """The sum of `value` over the whole group."""
     return Running(value, _group_total, F.sum, lambda inside, outside: outside)
@@ -183,6 +188,14 @@ def _last_of_slice(value: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), F.col("_position")))
 
 
+def _next_value(value: Column, window: WindowSpec) -> Column:
+    return F.lead(value).over(window)
+
+
+def _first_of_slice(value: Column) -> Column:
+    return F.min_by(value, "_position")
+
+
 def _group_total(value: Column, window: WindowSpec) -> Column:
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return F.sum(value).over(whole)

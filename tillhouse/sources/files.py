@@ -26,22 +26,30 @@ class Location:
         """Create the folder and its parents."""
         self._fs.mkdirs(self._path)
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file; fails if one is already there."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fails if one is already there."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file; fails if one is already there."""
+        self.write_bytes(text.encode())
+
     def rename(self, target: "Location") -> bool:
         """Move to `target` in one step. Returns False, changing nothing, if that name is taken."""
         return not target.exists() and self._fs.rename(self._path, target._path)
