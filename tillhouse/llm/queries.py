@@ -9,15 +9,22 @@ state results for DuckDB by brute force.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bpe import round_trip
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.expressions import WORD
+from tillhouse.llm.language import fit_languages, identify_languages
 from tillhouse.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.main_text import extract_main_text
+from tillhouse.llm.near_duplicates import similarity_classes
 from tillhouse.llm.sharding import read_shards, record_size, write_shards
+from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from tillhouse.llm.vector_search import quantize, top_k
 from tillhouse.queries.dataset import path_of
 from tillhouse.sources.scratch import scratch_folder
 
+END_ID = 2
 SHARDS = 8
 
 URL_RULES = (
@@ -83,6 +90,14 @@ FROM docs LEFT JOIN totals ON docs.row = totals.row
 """
 
 
+def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids, and list what reading the files gives back."""
+    path = scratch_folder(spark, "tokens")
+    write_token_files(read(spark, data_dir, "documents"), path, END_ID)
+    stored = read_token_files(spark, path, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes; the base ones are the family names."""
     families = [TEMPLATES.index(name) for name in FAMILY_NAMES]
@@ -99,6 +114,32 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of documents that are linked by 85% similarity of their 4-word shingles."""
+    classes = similarity_classes(read(spark, data_dir, "documents"), shingle_words=4, percent=85)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+NEAR_DUPLICATE_CLASSES_SQL = rf"""
+WITH RECURSIVE docs AS MATERIALIZED (
+  SELECT row_number() OVER () AS row, doc_id,
+         list_distinct([array_to_string(words[i:i + 3], ' ')
+                        FOR i IN range(1, greatest(len(words) - 3, sign(len(words))) + 1)]) AS set
+  FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
+        FROM documents)),
+held AS (SELECT row, len(set) AS size, unnest(set) AS shingle FROM docs),
+links AS MATERIALIZED (
+  SELECT a.row AS source, b.row AS target FROM held a JOIN held b USING (shingle)
+  GROUP BY a.row, b.row, a.size, b.size
+  HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached (row, id) AS (
+  SELECT row, doc_id FROM docs
+  UNION SELECT target, id FROM reached JOIN links ON source = reached.row)
+SELECT doc_id, len(set) AS n_shingles, min(id) AS component_id
+FROM docs JOIN reached USING (row) GROUP BY row, doc_id, len(set)
+"""
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as eight shards of nearly equal bytes, and list what the files hold."""
     path = scratch_folder(spark, "shards")
@@ -116,3 +157,48 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by `URL_RULES` or else by the links of its host."""
     return filter_urls(read(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, without the site's furniture."""
+    extracted = extract_main_text(read(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared", "n_deleted")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five embeddings with the highest inner product in 1/256 steps."""
+    vectors = quantize(read(spark, data_dir, "embeddings"), scale=256)
+    return top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS MATERIALIZED (
+  SELECT row_number() OVER () AS row, vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
+  FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+  SELECT q.row, q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+  FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY row ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each document, and give digests by which two runs can be compared."""
+    return round_trip(read(spark, data_dir, "documents"), packed=True).select(
+        *("doc_id", "n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document. A third is held out of training, to measure accuracy on."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", fold.eqNullSafe(1).alias("held_out"), "text", "lang"
+    )
+    model = fit_languages(docs.filter("NOT held_out"))
+    return identify_languages(docs.drop("lang"), model).drop("text")
