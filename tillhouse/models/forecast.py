@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import total
@@ -13,32 +13,40 @@ from tillhouse.sources.scratch import materialize
 
 
 def forecast_sales(
-    sales: DataFrame, first_day: date, days: int, weeks_back: int = 8, min_sales: int = 30
+    sales: DataFrame, first_day: date, days: int, half_life_days: float = 21, min_sales: int = 30
 ) -> DataFrame:
-    """Forecast `days` days from the sales before `first_day`, beside the actual sales.
+    """Forecast `days` days from all sales before `first_day`, beside the actual sales.
 
     Single categories are too noisy to show a weekly pattern, so the forecast goes top down: the
-    median of all sales on that weekday in the last `weeks_back` weeks, times the category's mean
-    daily share. A single sale day moves neither. Categories need `min_sales` earlier sales.
+    median of all their sales on that weekday, times the category's mean daily share. A single sale
+    day moves neither. In both, a day's weight halves with every `half_life_days` of its age.
+    Categories need `min_sales` earlier sales.
     """
     category, day = "product_category", F.col("sale_date")
     known = sales.filter(all_present([category, "sale_date"]))
     counts = materialize(known.groupBy(category, day).count())
-    past = counts.filter(day < first_day)
-    recent = past.filter(day >= first_day - timedelta(weeks=weeks_back))
-    day_totals = recent.groupBy(day).agg(total("count").alias("day_total"))
+    # Both windows hold one row per day of the calendar at most.
+    seen = F.sum("count").over(Window.partitionBy(category))
+    age = F.datediff(F.max(day).over(Window.partitionBy()), day)
+    earlier = counts.filter(day < first_day).withColumn("seen", seen)
+    past = earlier.filter(F.col("seen") >= min_sales)
+    day_totals = fill_calendar(past.groupBy(day).agg(total("count").alias("total")), "sale_date")
+    calendar = materialize(day_totals.withColumn("weight", F.pow(0.5, age / half_life_days)))
 
+    weekday = Window.partitionBy("weekday")
+    share_below = F.sum("weight").over(weekday.orderBy("total")) / F.sum("weight").over(weekday)
     usual_totals = (
-        fill_calendar(day_totals, "sale_date")
-        .groupBy(F.weekday(day).alias("weekday"))
-        .agg(F.median("day_total").alias("usual_total"))
+        calendar.withColumn("weekday", F.weekday(day))
+        .withColumn("share_below", share_below)
+        .filter("share_below >= 0.5")
+        .groupBy("weekday")
+        .agg(F.min("total").alias("usual_total"))
     )
+    trading_weight = calendar.filter("total > 0").agg(F.sum("weight")).first()[0] or 1.0
     shares = (
-        lookup(past, day_totals, ["sale_date"])
+        lookup(past, calendar, ["sale_date"])
         .groupBy(category)
-        .agg(total("count").alias("seen"), total(F.expr("count / day_total")).alias("shares"))
-        .filter(F.col("seen") >= min_sales)
-        .select(category, (F.col("shares") / max(day_totals.count(), 1)).alias("share"))
+        .agg((F.sum(F.expr("weight * count / total")) / trading_weight).alias("share"))
     )
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     grid = shares.withColumn("sale_date", F.explode(horizon)).withColumn("weekday", F.weekday(day))

@@ -12,10 +12,12 @@ from tillhouse.sources.scratch import materialize
 
 SHARES = ("medium_share", "high_share", "bulk_share")
 
-# K-means can settle badly. It starts afresh, at most this often, until all clusters are in use
-# and they explain this share of the variance.
-_MAX_STARTS = 5
-_GOOD_ENOUGH = 0.5
+MAX_STARTS = 20
+MIN_EXPLAINED = 0.5
+
+
+class PoorClusters(RuntimeError):
+    """No start of k-means filled all clusters and explained enough of the variance."""
 
 
 def buying_habits(sales: DataFrame) -> DataFrame:
@@ -26,8 +28,14 @@ def buying_habits(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*BUYER).agg(F.count("*").alias("sale_count"), *shares)
 
 
-def cluster_buyers(sales: DataFrame, clusters: int) -> DataFrame:
-    """The buying habits with a `cluster_no` from 1, found by k-means. Profiles weigh the same."""
+def cluster_buyers(
+    sales: DataFrame, clusters: int, min_explained: float = MIN_EXPLAINED, starts: int = MAX_STARTS
+) -> DataFrame:
+    """The buying habits with a `cluster_no` from 1, found by k-means. Profiles weigh the same.
+
+    K-means can settle badly, so it starts afresh until all clusters are in use and explain
+    `min_explained` of the variance. If none of `starts` does, `PoorClusters` is raised.
+    """
     habits = materialize(buying_habits(sales))
     points = habits.groupBy(*SHARES).count()
     if points.count() <= clusters:
@@ -36,7 +44,7 @@ def cluster_buyers(sales: DataFrame, clusters: int) -> DataFrame:
         return alone.withColumn("cluster_no", F.col("cluster_no").cast("int"))
 
     scatter = habits.agg(sum(map(F.var_pop, SHARES)) * F.count("*")).first()[0]
-    model = _fit(_with_vector(points), clusters, scatter)
+    model = _fit(_with_vector(points), clusters, scatter * (1 - min_explained), starts)
     cluster_no = (F.col("prediction") + 1).alias("cluster_no")
     return model.transform(_with_vector(habits)).select(*habits.columns, cluster_no)
 
@@ -45,15 +53,15 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*SHARES)))
 
 
-def _fit(points: DataFrame, clusters: int, scatter: float) -> KMeansModel:
-    def flaws(model: KMeansModel) -> tuple[int, float]:
-        in_use = sum(size > 0 for size in model.summary.clusterSizes)
-        return clusters - in_use, model.summary.trainingCost
-
-    tried = {}
-    for seed in range(_MAX_STARTS):
+def _fit(points: DataFrame, clusters: int, allowed_cost: float, starts: int) -> KMeansModel:
+    costs = []
+    for seed in range(starts):
         model = KMeans(k=clusters, weightCol="count", maxIter=200, tol=1e-5, seed=seed).fit(points)
-        tried[flaws(model)] = model
-        if min(tried) <= (0, scatter * (1 - _GOOD_ENOUGH)):
-            break
-    return tried[min(tried)]
+        costs.append(model.summary.trainingCost)
+        in_use = sum(size > 0 for size in model.summary.clusterSizes)
+        if in_use == clusters and costs[-1] <= allowed_cost:
+            return model
+    raise PoorClusters(
+        f"None of {starts} starts gave {clusters} clusters with a squared distance of at most "
+        f"{allowed_cost:.4g}; the least was {min(costs):.4g}"
+    )
