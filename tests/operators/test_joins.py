@@ -48,6 +48,14 @@ def test_a_side_that_only_looks_small_is_not_broadcast(spark, skewed):
         assert matched.count() == 12_000
 
 
+def test_millions_of_equal_keys_in_a_tiny_file_are_not_broadcast_as_rows(spark):
+    equal = materialize(spark.range(3_000_000).select(F.lit(0).cast("bigint").alias("id")))
+    assert looks_small(equal, share=1 / 100) and not fits_broadcast(equal)
+    filtered = prefilter(spark.range(1_000_000), equal, ["id"])
+    assert "HashAggregate" in final_plan(filtered).partition("BroadcastExchange")[2]
+    assert bag(filtered) == {(0,): 1}
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(skewed, names, as_if_large, how, null_safe):

@@ -95,12 +95,12 @@ def prefilter(
 ) -> DataFrame:
     """Ahead of a shuffle, cheaply drop rows whose key is not in a much smaller `other`.
 
-    The keys of `other` are broadcast if they fit, or else the ranges that its first key falls
-    into. If neither fits all rows stay, so what follows must not depend on the filter.
+    The distinct keys of `other` are broadcast if they fit, or else the ranges that its first key
+    falls into. If neither fits all rows stay, so what follows must not depend on the filter.
     """
     if estimated_bytes(rows) < estimated_bytes(other) * _PREFILTER_RATIO:
         return rows
-    wanted = other.select(*keys)
+    wanted = other.select(*keys).distinct()
     if fits_broadcast(wanted):
         return join_on(rows, F.broadcast(wanted), keys, "left_semi", null_safe=null_safe)
     return _in_ranges_of(rows, other, keys[0])

@@ -14,7 +14,7 @@ SALT = "_salt"
 # A key is hot from this share of the rows, so there are never more than a hundred.
 HOT_SHARE = 0.01
 
-# Up to this share of the broadcast threshold, even a poor estimate cannot hide too many rows.
+# Up to this share of the broadcast threshold, computing rows twice is cheaper than storing them.
 _TINY = 1 / 16
 
 _SAMPLE_FRACTION = 0.01
@@ -40,13 +40,11 @@ def looks_small(rows: DataFrame, share: float = 1) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` look small and, unless they look tiny, also prove to be few.
+    """Whether `rows` look small and also prove to be few.
 
     The estimate is of compressed bytes, which can hide tens of millions of keys. So the rows are
     counted, and may be no more than a quarter as many as the threshold has bytes.
     """
-    if looks_small(rows, _TINY):
-        return True
     return looks_small(rows) and rows.count() <= broadcast_threshold(rows.sparkSession) // 4
 
 
