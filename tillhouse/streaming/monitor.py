@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import MICROS_PER_HOUR, micros_between
 from tillhouse.plans.tables import upsert_into
 from tillhouse.sales import BATCH, ID, MAX_DELAY_HOURS, OFFLINE_ID
-from tillhouse.session import temporary_settings
+from tillhouse.session import in_own_session
 from tillhouse.sources.table import Table
 from tillhouse.streaming.runner import MicroBatch, Runner
 
@@ -51,7 +51,7 @@ def count_hourly_exports(
         # The counts are running totals, so storing them twice does no harm.
         upsert_into(counts, batch.rows, ["window_start"])
 
-    with temporary_settings(changes.sparkSession, _STATE_SETTINGS):
-        counting = runner.branch("counts").for_each_batch(hourly, store, mode="update")
+    hourly = in_own_session(hourly, _STATE_SETTINGS)
+    counting = runner.branch("counts").for_each_batch(hourly, store, mode="update")
     setting_aside = runner.branch("set_aside").append_to(changes.filter(~on_time), set_aside_path)
     return [counting, setting_aside]
