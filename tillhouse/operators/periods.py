@@ -1,8 +1,8 @@
 """Operators on validity periods and calendars.
 
 A version covers the days from `start_date` up to but excluding `end_date`, and for ever if that is
-null. Rows are first grouped by their dates, so what reaches a window or an array afterwards is
-bounded by the calendar, not by the number of rows that a key has.
+null. Rows are first grouped by their dates, so what reaches a window afterwards is bounded by the
+calendar, not by the number of rows that a key has.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import all_present
+from tillhouse.functions.conditions import all_present, differs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.skew import measured
 
@@ -77,6 +77,18 @@ def join_as_of(
     return lookup(rows, stretches, keys, where=inside).drop("_from", "_until")
 
 
+def resolve_overlaps(versions: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Disjoint periods that cover the same days, each with the `value` of the version that wins.
+
+    As in `join_as_of`, that is the one with the latest start, then the largest `value`. A version
+    that another interrupts resumes afterwards. Null keys are left out.
+    """
+    end = F.when(F.col("_until") < _FOR_EVER, F.date_from_unix_date("_until"))
+    return _disjoint_periods(versions, keys, value).select(
+        *keys, "value", F.date_from_unix_date("_from").alias("start_date"), end.alias("end_date")
+    )
+
+
 def fill_calendar(daily: DataFrame, day: str) -> DataFrame:
     """Add a row of zeros for each day missing between the first and last of a per-day table."""
     next_day = F.lead(day).over(Window.orderBy(day))
@@ -114,26 +126,36 @@ def _disjoint_periods(versions: DataFrame, keys: Sequence[str], value: Column) -
 def _untangle(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each key's time at every start and end, and name the winner of each covered stretch.
 
-    Periods that a longer one of the same start always beats are left out beforehand.
+    The cuts are numbered and grouped into blocks of 1, 2, 4 and so on, as in a segment tree. A
+    period claims the first and last whole block of each size, and a cut looks up the blocks that
+    hold it. So the work is n log n, where comparing cuts with periods would be quadratic.
     """
-
-    def stretch(first_day: Column, index: Column) -> Column:
-        covering = F.filter("periods", lambda p: (p["start"] <= first_day) & (first_day < p["end"]))
-        return F.struct(
-            first_day.alias("_from"),
-            F.get("cuts", index + 1).alias("_until"),
-            F.array_max(covering).alias("winner"),
-        )
-
-    longest_first = Window.partitionBy(*keys, "start").orderBy(F.desc("end"))
-    best_longer = F.max("value").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    by_day, key = Window.partitionBy(*keys).orderBy("_from"), Window.partitionBy(*keys)
+    period = F.struct("start", "value", "end").alias("period")
+    ends = measured(
+        periods.select(*keys, period, F.explode(F.array("start", "end")).alias("_from"))
+        .withColumn("cut", F.dense_rank().over(by_day) - 1)
+        .withColumn("levels", F.sequence(F.lit(0), F.log2(F.max("cut").over(key) + 1).cast("int")))
+    )
+    first, last = F.expr("shiftright(low - 1, level) + 1"), F.expr("shiftright(high, level) - 1")
+    claims = (
+        ends.groupBy(*keys, "period", "levels")
+        .agg(F.min("cut").alias("low"), F.max("cut").alias("high"))
+        .withColumn("level", F.explode("levels"))
+        .filter(first <= last)
+        .withColumn("block", F.explode(F.array(first, last)))
+        .groupBy(*keys, "level", "block")
+        .agg(F.max("period").alias("period"))
+    )
+    cuts = ends.select(*keys, "_from", "cut", F.explode("levels").alias("level")).distinct()
     return (
-        periods.withColumn("beaten", F.col("value") <= best_longer)
-        .filter("beaten IS NOT TRUE")
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("start", "value", "end")).alias("periods"))
-        .withColumn("cuts", F.sort_array(F.array_union("periods.start", "periods.end")))
-        .select(*keys, F.inline(F.transform("cuts", stretch)))
+        cuts.withColumn("block", F.expr("shiftright(cut, level)"))
+        .join(claims, [*keys, "level", "block"], "left")
+        .groupBy(*keys, "_from")
+        .agg(F.max("period").alias("winner"))
+        .withColumn("takes_over", differs(F.lag("winner").over(by_day), F.col("winner")))
+        .filter("takes_over")
+        .withColumn("_until", F.lead("_from").over(by_day))
         .filter("winner IS NOT NULL")
         .select(*keys, "_from", "_until", "winner.start", "winner.value")
     )
