@@ -5,7 +5,7 @@ the loss of an executor, and Spark knows their true size when it decides on a br
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -54,10 +54,20 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into scratch space, and return a DataFrame that reads them back."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    return _store(rows, scratch_folder(rows.sparkSession, "step"), compression)
+
+
+def materialize_scoped(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize(compute())`, removing the scratch folders that `compute` makes on the way."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope():
+        return _store(compute(), folder)
+
+
+def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def _shared_root(spark: SparkSession) -> str:
