@@ -11,7 +11,7 @@ from tillhouse.plans import bronze as jobs
 from tillhouse.plans.rollback import largest_batch, roll_back
 from tillhouse.plans.tables import compact
 from tillhouse.quality.feed import gate_files
-from tillhouse.sales import BATCH, CHANGE_SCHEMA, ID, RAW_SCHEMA, SOURCE
+from tillhouse.sales import BATCH, CHANGE_SCHEMA, ID, ID_RANGE, RAW_SCHEMA, SOURCE
 
 DAYS = (2, 3, 4)
 
@@ -47,6 +47,26 @@ def test_the_initial_load_reports_refused_files_and_happens_once(new_table, tmp_
     assert bag(bronze.read(), ID, "quantity", SOURCE) == {(1, "1", "a.csv"): 1}
 
 
+def test_a_wholly_refused_delivery_does_not_block_the_mended_one(new_table, tmp_path):
+    bronze, export = new_table(), tmp_path / "a.csv"
+    path = write_export(export, export_line(1), header="Transaction ID")
+    assert not jobs.load_initial(bronze, path, at(1)).written
+    assert not jobs.merge_delivery(bronze, [path], at(2)).written and not bronze.exists()
+    write_export(export, export_line(1))
+    assert jobs.load_initial(bronze, path, at(1)).written
+    assert jobs.merge_delivery(bronze, [path], at(2)).written and bronze.read().count() == 1
+
+
+def test_a_late_file_of_a_merged_batch_is_reported(spark, new_table, caplog):
+    bronze = new_table()
+    sales = [raw_sale(1, source_file="a.csv"), raw_sale(2, source_file="b.csv")]
+    jobs.merge_backlog(bronze, frame(spark, sales[:1], CHANGE_SCHEMA), strict=True)
+    assert jobs.merge_backlog(bronze, frame(spark, sales, CHANGE_SCHEMA)) == 0
+    assert "grown since they were merged: 2024-01-01 00:00:00+00:00 by 1 rows" in caplog.text
+    with pytest.raises(jobs.GrownBatches):
+        jobs.merge_backlog(bronze, frame(spark, sales, CHANGE_SCHEMA), strict=True)
+
+
 def test_a_delivery_is_merged_once_and_a_fallback_undoes_it(new_table, tmp_path):
     initial = write_export(tmp_path / "initial.csv", export_line(1))
     increment = write_export(tmp_path / "more.csv", export_line(1, quantity="5"), export_line(""))
@@ -94,6 +114,18 @@ def test_a_rollback_equals_never_having_merged_the_batch(new_table, stored, chan
     assert bag(withdrawn.read()) == bag(spared.read())
 
 
+@pytest.mark.parametrize("days", [(2, 3), (3, 4, 3), (4, 2, 3)])
+def test_rollbacks_in_any_order_equal_never_having_merged(new_table, stored, changes, days):
+    withdrawn, spared = new_table("withdrawn", partition_by=(ID_RANGE,)), new_table("spared")
+    others = changes.filter(~F.col(BATCH).isin([at(day) for day in days]))
+    for table, rows in ((withdrawn, changes), (spared, others)):
+        table.create(stored)
+        jobs.merge_backlog(table, rows)
+    for day in days:
+        roll_back(withdrawn, stored, changes, at(day))
+    assert bag(withdrawn.read()) == bag(spared.read())
+
+
 def test_of_equally_large_batches_the_earliest_is_the_largest(spark):
     rows = frame(spark, [raw_sale(1, day) for day in (5, 5, 3, 3, 1)], CHANGE_SCHEMA)
     assert largest_batch(rows) == at(3)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
 from tests.helpers import at, bag, frame, raw_sale, sale
+from tillhouse.operators.periods import coalesce_periods
+from tillhouse.operators.versions import open_versions
 from tillhouse.plans import history as jobs
 from tillhouse.plans.bronze import merge_backlog
 from tillhouse.plans.silver import valid_sales
 from tillhouse.quality.integrity import history_problems
 from tillhouse.queries.dataset import HISTORY
 from tillhouse.sales import BATCH, CHANGE_SCHEMA, HISTORY_SCHEMA, ID, TYPED_SCHEMA
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -79,13 +82,45 @@ def test_a_batch_out_of_turn_is_refused(spark, history):
     assert history.version() == 1
 
 
-def test_a_repair_leaves_only_what_cannot_be_mended(spark):
-    broken = frame(spark, awkward_tables(seed=2)[HISTORY], HISTORY_SCHEMA)
-    repaired = jobs.repair_history(broken)
+@pytest.mark.parametrize("files", [32, 33])
+def test_a_replay_changes_only_the_versions_that_it_closes(spark, new_table, tmp_path, files):
+    since = date(2023, 6, 1)
+    earlier = open_versions(snapshot(spark, *((key, 1) for key in range(400))), since)
+    earlier = earlier.withColumn("shop", F.lit("north"))
+    earlier.repartition(files).write.parquet(source := str(tmp_path / "source"))
+    history = new_table().adopt(source)
+    batch = [raw_sale(7, day=5, quantity="2"), raw_sale(8, day=5)]
+    jobs.replay_batches(history, frame(spark, batch, CHANGE_SCHEMA))
+
+    assert bag(history.read().filter(f"{ID} <> 7")) == bag(earlier.filter(f"{ID} <> 7"))
+    changed = bag(history.read().filter(f"{ID} = 7"), "quantity", "shop", "start_date", "end_date")
+    assert set(changed) == {(1, "north", since, at(5).date()), (2, None, at(5).date(), None)}
+
+
+def versions(spark, *rows):
+    named = [
+        sale(key, quantity=quantity, start_date=start, end_date=end, is_active=active)
+        for key, quantity, start, end, active in rows
+    ]
+    return frame(spark, named, HISTORY_SCHEMA)
 
-    def problems(rows):
-        return {problem for (problem,) in bag(history_problems(rows), "problem")}
+
+def test_a_repair_resumes_an_interrupted_version_and_retires_no_sale(spark):
+    january, february, later = date(2023, 1, 1), date(2023, 2, 1), date(2023, 2, 5)
+    stray, unclear = (1, 2, february, later, False), (2, 1, january, later, True)
+    repaired = jobs.repair_history(versions(spark, (1, 1, january, None, True), stray, unclear))
+    around = (1, 1, january, february, False), (1, 1, later, None, True)
+    assert bag(repaired) == bag(versions(spark, *around, stray, unclear))
+
+
+def test_a_repair_keeps_the_days_covered_and_makes_no_new_problem(spark):
+    broken = frame(spark, awkward_tables(seed=2)[HISTORY], HISTORY_SCHEMA)
+    repaired = materialize(jobs.repair_history(broken))
+    before, after = (set(bag(history_problems(rows), ID, "problem")) for rows in (broken, repaired))
+    ids = [set(bag(broken.filter(kind), ID)) for kind in ("is_active", "end_date IS NULL")]
 
     mendable = {"overlap", "many_active", "wrong_flag", "negative_length"}
-    assert mendable <= problems(broken) and not mendable & problems(repaired)
+    assert mendable <= {problem for _, problem in before} and after <= before
+    assert {(key,) for key, problem in after if problem in mendable} <= ids[0] - ids[1]
+    assert bag(coalesce_periods(repaired, [ID])) == bag(coalesce_periods(broken, [ID]))
     assert bag(jobs.repair_history(repaired)) == bag(repaired)

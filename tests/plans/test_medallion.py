@@ -117,6 +117,25 @@ def test_iso_dates_are_kept_only_on_request(spark, tmp_path):
     assert bag(silver.read(), "sale_date") == {(date(2023, 3, 4),): 2}
 
 
+def test_inferred_types_keep_the_dates_of_iso_files_only(spark, tmp_path):
+    exports, base, iso = tmp_path / "exports", str(tmp_path / "warehouse"), "2023-05-06"
+    write_export(exports / "iso.csv", export_line(1, sale_date=iso))
+    write_export(exports / "mixed.csv", export_line(2, sale_date=iso), export_line(3))
+    run = ["run", "--initial", str(exports), "--base", base, "--jobs", "load", "silver"]
+    assert main([*run, "--infer-types"]) == 0
+    warehouse = Warehouse.at(spark, base)
+    dates = dict(warehouse.silver.read().select(ID, "sale_date").collect())
+    assert dates == {1: date(2023, 5, 6), 2: None, 3: date(2023, 3, 4)}
+    assert bag(warehouse.file_types.read(), "types.sale_date") == {("date",): 1, ("string",): 1}
+
+
+def test_a_run_stops_if_its_whole_first_export_is_refused(spark, tmp_path, increment):
+    initial = write_export(tmp_path / "a.csv", export_line(1), header="Transaction ID")
+    with pytest.raises(JobFailed, match="load"):
+        run_medallion(spark, initial, increment, str(tmp_path / "warehouse"), at(1), retries=0)
+    assert Warehouse.at(spark, str(tmp_path / "warehouse")).read() == {}
+
+
 def test_the_command_line_lists_and_runs_named_queries(spark, tmp_path, small_data, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

@@ -10,9 +10,9 @@ from tests.helpers import HEADER, bag, export_line, frame, write_export
 from tillhouse.plans.silver import build_silver
 from tillhouse.sales import ID, SOURCE
 from tillhouse.session import temporary_settings
-from tillhouse.sources.exports import first_existing, read_delivery, read_typed_export
+from tillhouse.sources.exports import first_existing, read_delivery
+from tillhouse.sources.inferred_types import apply_file_types, file_types
 from tillhouse.sources.line_archive import LINE_SCHEMA, unpack
-from tillhouse.sources.schemas import SchemaMismatch
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -34,6 +34,9 @@ def test_lines_are_read_leniently(spark, tmp_path):
         export_line(8, product_category='""') + ",surplus": (8, None, "25"),
         export_line("n/a", total_amount=""): (None, "Beauty", None),
         "9,3/4/2023": (9, None, None),
+        "\t": (None, None, None),
+        export_line(10) + "," * 21_000: (10, "Beauty", "25"),
+        export_line(11, gender='"F"') + "," * 21_000: (11, "Beauty", "25"),
         HEADER: (None, "Product Category", "Total Amount"),
     }
     path = write_export(tmp_path / "a.csv", "", "   ", *lines)
@@ -49,11 +52,38 @@ def test_a_refused_file_is_named_with_all_its_faults(spark, tmp_path):
     delivery = read_delivery(spark, str(tmp_path))
     assert bag(delivery.rows, ID) == {(1,): 1}
     assert sorted(map(tuple, delivery.refused.collect())) == [
-        ("short.csv", ["date", "gender"], []),
-        ("twice.csv", [], ["age"]),
+        ("short.csv", ["date", "gender"], [], "bad header"),
+        ("twice.csv", [], ["age"], "bad header"),
     ]
 
 
+def test_files_that_spark_would_pass_over_are_refused_by_name(spark, tmp_path):
+    for name in ("good.csv", "_shop.csv", ".staging/a.csv"):
+        write_export(tmp_path / name, export_line(1))
+    for name in ("empty.csv", "_SUCCESS"):
+        (tmp_path / name).touch()
+    delivery = read_delivery(spark, str(tmp_path))
+    assert bag(delivery.rows, SOURCE) == {("good.csv",): 1}
+    assert {row[0]: (len(row[1]), row.reason) for row in delivery.refused.collect()} == {
+        "_shop.csv": (9, "hidden name"),
+        ".staging/a.csv": (9, "hidden name"),
+        "empty.csv": (9, "empty file"),
+    }
+
+
+def test_judging_a_file_reads_no_further_than_its_header(spark, tmp_path):
+    whole = gzip.compress("\n".join([HEADER, *map(export_line, range(200_000))]).encode())
+    (tmp_path / "cut off.csv.gz").write_bytes(whole[: len(whole) // 2])
+    assert bag(read_delivery(spark, str(tmp_path)).files, "accepted") == {(True,): 1}
+
+
+def test_only_the_first_line_of_each_of_many_small_files_is_a_header(spark, tmp_path):
+    for number in range(30):
+        write_export(tmp_path / f"{number}.csv", export_line(number), HEADER)
+    found = bag(read_delivery(spark, str(tmp_path)).rows, ID)
+    assert found == {(None,): 30, **{(number,): 1 for number in range(30)}}
+
+
 def test_byte_order_marks_windows_line_ends_and_compression(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f"\ufeff{HEADER}\r\n{export_line(1)}\r\n".encode())
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{export_line(2)}".encode()))
@@ -91,15 +121,25 @@ def test_the_first_input_that_exists_is_taken(spark, tmp_path):
         first_existing(spark, [absent])
 
 
-def test_inferred_types_let_iso_dates_through_cleaning(spark, tmp_path):
-    line = export_line(1, sale_date="2023-04-09", price_per_unit="499.99")
-    typed = read_typed_export(spark, write_export(tmp_path / "tidy.csv", line))
-    silver = build_silver(typed, date(2023, 4, 10))
-    found = bag(silver, "sale_date", "price_per_unit", "days_since_purchase", SOURCE)
-    assert found == {(date(2023, 4, 9), 499, 1, "tidy.csv"): 1}
-
-
-def test_a_typed_export_must_have_all_columns(spark, tmp_path):
-    path = write_export(tmp_path / "a.csv", "1,26", header=HEADER.replace("Date,Gender,", ""))
-    with pytest.raises(SchemaMismatch, match="date is missing; gender is missing"):
-        read_typed_export(spark, path)
+def test_each_file_is_cleaned_by_its_own_inferred_types(spark, tmp_path):
+    tidy = {"sale_date": "2023-04-09", "price_per_unit": "499.99", "total_amount": "1e3"}
+    beyond = export_line(2, sale_date="", total_amount="3e9"), export_line(3, **tidy, age="NaN")
+    write_export(tmp_path / "tidy.csv", export_line(1, **tidy), *beyond)
+    write_export(tmp_path / "mixed.csv", export_line(4, **tidy), export_line(5, total_amount="x"))
+    write_export(tmp_path / "bare.csv")
+    write_export(tmp_path / "short.csv", "1,26", header=HEADER.replace("Date,Gender,", ""))
+    delivery = read_delivery(spark, str(tmp_path))
+    types = file_types(delivery)
+    assert set(bag(types, SOURCE, "reason", "types.sale_date", "types.total_amount")) == {
+        ("tidy.csv", None, "date", "double"),
+        ("mixed.csv", None, "string", "string"),
+        ("bare.csv", None, "string", "string"),
+        ("short.csv", "bad header", None, None),
+    }
+    silver = build_silver(apply_file_types(delivery.rows, types), date(2023, 4, 10))
+    assert set(bag(silver, ID, "sale_date", "price_per_unit", "total_amount")) == {
+        (1, date(2023, 4, 9), 499, 1000),
+        (2, None, 25, 0),
+        (4, None, 499, 0),
+        (5, date(2023, 3, 4), 25, 0),
+    }

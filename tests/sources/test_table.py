@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, doomed, frame
 from tillhouse.plans.tables import compact, reload_partitions, replace_keys, upsert_into
-from tillhouse.session import temporary_settings
+from tillhouse.sales import ID, ID_RANGE, ID_RANGE_BITS, id_range
 from tillhouse.sources.schemas import SchemaMismatch
-from tillhouse.sources.table import FEW_FILES, MissingTable, Table
+from tillhouse.sources.table import MissingTable, Table
 
 SCHEMA = "id bigint, label string"
-FILES = FEW_FILES + 8
+RANGES = 5
 
 
 @pytest.fixture
@@ -23,8 +23,13 @@ def rows(spark):
 
 
 def numbered(spark):
-    """Ten ids for each of `FILES` partitions."""
-    return spark.range(0, FILES * 10, numPartitions=FILES).withColumn("label", F.lit("old"))
+    """Ten ids in each of `RANGES` ranges, with the offline id 0 among them."""
+    ids = [(number << ID_RANGE_BITS) + offset for offset in range(10) for number in range(RANGES)]
+    return labelled(spark, ids, "old")
+
+
+def labelled(spark, ids, label):
+    return frame(spark, [(key, label) for key in ids], f"{ID} bigint, label string")
 
 
 def files_of(table):
@@ -121,31 +126,48 @@ def test_of_two_writers_the_slower_one_fails(new_table, rows):
     assert new_table().read().count() == 6
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, new_table, tmp_path):
+def test_an_upsert_reads_and_rewrites_only_the_ranges_of_its_keys(spark, new_table, tmp_path):
     name = "sales [é] 100% + more"
-    table = new_table(name)
+    table = new_table(name, partition_by=(ID_RANGE,))
     table.create(numbered(spark))
     before = files_of(table)
-    upsert_into(table, frame(spark, [(15, "new"), (-1, "new")], SCHEMA), ["id"])
-    assert len(before - files_of(table)) == 1
-    upsert_into(table, frame(spark, [(-2, "new")], SCHEMA), ["id"])
+    assert len(before) == RANGES + 1
+
+    # While this file is not Parquet, any job that opened it would fail.
+    (bystander,) = (tmp_path / name).glob(f"*/{ID_RANGE}=3/part-*")
+    content = bystander.read_bytes()
+    bystander.write_bytes(content[::-1])
+    upsert_into(table, labelled(spark, [(1 << ID_RANGE_BITS) + 5, -1, None], "new"), [ID])
     assert len(before - files_of(table)) == 1
+    upsert_into(table, labelled(spark, [-2, 0], "new"), [ID])
+    assert len(before - files_of(table)) == 2
+    bystander.write_bytes(content)
 
     moved = Table(spark, str((tmp_path / name).rename(tmp_path / "moved")))
-    assert bag(moved.read(), "label") == {("old",): FILES * 10 - 1, ("new",): 3}
+    assert bag(moved.read(), "label") == {("old",): RANGES * 10 - 2, ("new",): 5}
+    assert all(".parquet" not in saved.read_text() for saved in tmp_path.rglob("*.json"))
 
 
-def test_after_compaction_neighbouring_ids_share_a_file(spark, new_table, as_if_large):
-    table = new_table()
-    table.create(numbered(spark).repartition(FILES, "id"))
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(FILES)}):
-        compact(table, ["id"])
-    assert bag(table.read()) == bag(numbered(spark))
+def test_stray_ids_open_a_bounded_number_of_folders(spark):
+    strays = spark.range(100_000).select(F.xxhash64("id").alias(ID))
+    assert strays.select(id_range()).distinct().count() <= 4096
 
-    before = files_of(table)
-    replace_keys(table, spark.range(100, 110), frame(spark, [], SCHEMA), ["id"])
-    assert len(before - files_of(table)) <= 2
-    assert table.read().count() == FILES * 10 - 10
+
+def test_adopted_data_is_partitioned_by_its_first_update(spark, new_table, tmp_path):
+    numbered(spark).write.parquet(source := str(tmp_path / "source"))
+    table = new_table(partition_by=(ID_RANGE,)).adopt(source)
+    replace_keys(table, labelled(spark, [1, 2], "gone"), labelled(spark, [], "new"), [ID])
+    assert table.read().count() == RANGES * 10 - 2
+    assert table.read_partitions(labelled(spark, [3], "any")).count() == 7
+
+
+def test_compaction_leaves_one_folder_per_range(spark, new_table):
+    table = new_table(partition_by=(ID_RANGE,))
+    for _ in range(3):
+        table.append(numbered(spark))
+    compact(table, [ID])
+    assert bag(table.read()) == {row: 3 for row in bag(numbered(spark))}
+    assert len({name.rpartition("/")[0] for name in files_of(table)}) == RANGES + 1
 
 
 def test_reloading_partitions_leaves_the_files_of_all_others(spark, new_table):

@@ -131,6 +131,19 @@ def test_resends_are_passed_on_once(spark, feed, tmp_path, data_dir):
     assert_equals_sql(passed_on, statements.STREAM_DROP_RESENDS_SQL, data_dir)
 
 
+def test_a_trigger_reads_back_only_the_export_days_that_it_names(spark, feed, tmp_path):
+    exports = export_table(spark, str(tmp_path / "exports"))
+    feed.play([[raw_sale(1, day=1), raw_sale(2, day=2)]], drop_resends, exports)
+    # While this file is not Parquet, any job that opened it would fail.
+    first_day = min((tmp_path / "exports").glob("*/export_day=*/part-*"))
+    content = first_day.read_bytes()
+    first_day.write_bytes(content[::-1])
+    resend = raw_sale(2, day=9, exported_at=at(2))
+    feed.play([[resend, raw_sale(3, day=2)]], drop_resends, exports)
+    first_day.write_bytes(content)
+    assert bag(exports.read(), ID) == {(1,): 1, (2,): 1, (3,): 1}
+
+
 def test_history_follows_the_batches(spark, feed, tmp_path, data_dir):
     history = history_table(spark, str(tmp_path / "history"))
     feed.play(in_batches(), track_history, history)
@@ -167,6 +180,7 @@ def test_each_export_is_logged_once_however_old_its_file(feed, new_table):
     raw_log, refused = new_table("raw_log"), new_table("refused")
     write_export(feed.landing / "shop [1] é.csv", export_line(1), export_line(1))
     write_export(feed.landing / "broken.csv", export_line(2), header="Transaction ID")
+    (feed.landing / "empty.csv").touch()
     finish(ingest_exports(str(feed.landing), raw_log, refused, feed.runner))
 
     feed.lose_last_commit()
@@ -175,7 +189,7 @@ def test_each_export_is_logged_once_however_old_its_file(feed, new_table):
     finish(ingest_exports(str(feed.landing), raw_log, refused, feed.runner))
     logged = bag(raw_log.read(), ID, "source_file")
     assert logged == {(1, "shop [1] é.csv"): 2, (3, "old/late.csv"): 1}
-    assert bag(refused.read(), "source_file") == {("broken.csv",): 1}
+    assert bag(refused.read(), "source_file") == {("broken.csv",): 1, ("empty.csv",): 1}
 
 
 def test_a_stream_with_an_interval_keeps_watching(spark, feed, new_table, tmp_path):

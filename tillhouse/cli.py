@@ -16,6 +16,7 @@ _RUN_SWITCHES = {
     "incremental": "pass on only the merged transactions instead of rebuilding silver and the star",
     "strict": "fail if a file has a bad header instead of leaving it out",
     "iso_dates": "also accept sale dates written yyyy-MM-dd",
+    "infer_types": "read each column of each file by the type that all its values have",
 }
 
 

@@ -7,11 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import agreed_value
-from tillhouse.functions.conditions import all_present, changed, differs
+from tillhouse.functions.conditions import all_of, all_present, changed, differs
 from tillhouse.functions.dates import utc_date
-from tillhouse.operators.joins import lookup, prefilter, with_match
-from tillhouse.operators.skew import measured
+from tillhouse.operators.joins import lookup, prefilter
 from tillhouse.sources.scratch import materialize
 
 
@@ -42,7 +40,7 @@ def open_versions(rows: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def close_versions(history: DataFrame, condition: Column, as_of: date) -> DataFrame:
+def close_versions(history: DataFrame, condition: Column, as_of: date | Column) -> DataFrame:
     """End on `as_of` the active versions that meet `condition`."""
     closing = (F.col("is_active") & condition).eqNullSafe(True)
     return history.withColumns(
@@ -63,28 +61,30 @@ def compare_with_active(
 ) -> DataFrame:
     """One row per key on either side, however often it is repeated there. Null keys never match.
 
-    `snapshot_rows` and `active_rows` count its rows. The structs `snapshot` and `active` hold
-    its `columns`, or are null if that side has no rows or rows that disagree.
+    `snapshot_rows` and `active_rows` count its rows, and `alike` tells whether they all agree in
+    `columns`. Values are compared by a 128-bit digest, so this is one narrow hash aggregation.
     """
-
-    def per_key(rows: DataFrame, side: str) -> DataFrame:
-        values = rows.select(*keys, F.struct(*columns).alias(side))
-        count = F.count("*").alias(f"{side}_rows")
-        return values.groupBy(*keys).agg(count, agreed_value(side).alias(side))
-
-    return (
-        per_key(snapshot, "snapshot")
-        .join(per_key(active_versions(history), "active"), list(keys), "full")
-        .fillna(0, ["snapshot_rows", "active_rows"])
+    # A hash passes over nulls, so it is told where they are.
+    values = [*columns, *map(F.isnull, columns)]
+    digest = {f"_half_{seed}": F.xxhash64(F.lit(seed), *values) for seed in range(2)}
+
+    def digests(rows: DataFrame, offered: bool) -> DataFrame:
+        return rows.withColumns(digest).select(*keys, *digest, F.lit(offered).alias("_offered"))
+
+    active = active_versions(history).filter(all_present(keys))
+    both = digests(snapshot, offered=True).unionByName(digests(active, offered=False))
+    return both.groupBy(*keys).agg(
+        F.count_if("_offered").alias("snapshot_rows"),
+        F.count_if(~F.col("_offered")).alias("active_rows"),
+        all_of(F.min(half) == F.max(half) for half in digest).alias("alike"),
     )
 
 
 class SnapshotChanges:
     """What a snapshot changes in a history.
 
-    Keys and tracked columns are compared once, and only the keys that need attention are kept.
-    The whole rows of each side are then joined once with the part of that list that concerns
-    them, which is short after an ordinary day.
+    Keys and digests are compared once. Values are fetched only for the keys that need attention,
+    which are few after an ordinary day.
     """
 
     def __init__(self, history: DataFrame, snapshot: DataFrame, tracking: Tracking):
@@ -95,22 +95,19 @@ class SnapshotChanges:
         compared = compare_with_active(history, snapshot, keys, tracking.columns)
         if not tracking.close_missing:
             compared = compared.filter("snapshot_rows > 0")
-        pending = materialize(compared.filter("NOT (snapshot_rows = 1 AND snapshot <=> active)"))
-
-        challenged = pending.filter("snapshot_rows <= 1 AND active_rows > 0")
-        self._challenged = measured(challenged.select(*keys, "snapshot_rows", "snapshot"))
-        # Where the active versions of a key disagree, any one of them may still stand.
-        self._divided = measured(challenged.filter("active IS NULL").select(*keys, "snapshot"))
-
-        may_open = F.isnull("active") | self._differs_from_snapshot(F.col("active"))
-        verdicts = pending.filter("snapshot_rows > 0").select(
-            *keys, (F.col("snapshot_rows") > 1).alias("_repeated"), may_open.alias("_may_open")
-        )
-        offered = materialize(lookup(snapshot, verdicts, keys, "inner", null_safe=True))
+        unsettled = compared.filter("NOT (snapshot_rows = 1 AND active_rows > 0 AND alike)")
+        pending = materialize(unsettled.select(*keys, "snapshot_rows"))
+        offered = materialize(lookup(snapshot, pending, keys, "inner", null_safe=True))
+
         keyed = offered.filter(all_present(keys))
         self._unkeyed = offered.filter(~all_present(keys)).select(*snapshot.columns)
-        self._repeated = keyed.filter("_repeated").select(*snapshot.columns)
-        self._candidates = keyed.filter("_may_open AND NOT _repeated").select(*snapshot.columns)
+        self._repeated = keyed.filter("snapshot_rows > 1").select(*snapshot.columns)
+        self._candidates = keyed.filter("snapshot_rows = 1").select(*snapshot.columns)
+        values = F.struct(*tracking.columns).alias("_offer")
+        self._challenges = self._candidates.select(*keys, values, F.lit(False).alias("_missing"))
+        if tracking.close_missing:
+            missing = pending.filter("snapshot_rows = 0").select(*keys, F.lit(None), F.lit(True))
+            self._challenges = self._challenges.union(missing)
 
     def set_aside(self) -> DataFrame:
         """The snapshot rows that are not applied, above all those whose key is repeated."""
@@ -118,30 +115,24 @@ class SnapshotChanges:
             return self._repeated
         return self._repeated.unionByName(self._unkeyed)
 
-    def affected(self, history: DataFrame) -> DataFrame:
-        """The versions that `apply` needs to see."""
-        return with_match(active_versions(history), self._challenged, self._tracking.keys)
+    def keys(self) -> DataFrame:
+        """The keys whose active versions `apply` needs to see."""
+        return self._challenges.select(*self._tracking.keys)
 
     def apply(self, history: DataFrame, as_of: date) -> DataFrame:
         """Close outdated versions and open one for each key that is left without any."""
-        keys, active = list(self._tracking.keys), active_versions(history)
-        differing = self._differs_from_snapshot(F.struct(*self._tracking.columns))
-        outdated = F.expr("snapshot_rows = 0") | (F.expr("snapshot_rows = 1") & differing)
-        expired = close_versions(lookup(active, self._challenged, keys), outdated, as_of)
+        rules, keys = self._tracking, list(self._tracking.keys)
+        version = F.struct(*rules.columns)
+        differing = changed(version, F.col("_offer"), rules.columns, null_safe=rules.null_safe)
+        outdated = F.col("_missing") | (F.isnotnull("_offer") & differing)
+        challenged = lookup(history, self._challenges, keys)
 
-        standing = lookup(active, self._divided, keys, "left_semi", where=~differing)
+        standing = active_versions(challenged).filter(F.isnotnull("_offer") & ~differing)
         fresh = self._candidates.join(standing.select(*keys).distinct(), keys, "left_anti")
-        if self._tracking.open_unkeyed:
+        if rules.open_unkeyed:
             fresh = fresh.unionByName(self._unkeyed)
-        return (
-            history.filter("is_active IS NOT TRUE")
-            .unionByName(expired.select(*history.columns))
-            .unionByName(open_versions(fresh, as_of), allowMissingColumns=True)
-        )
-
-    def _differs_from_snapshot(self, version: Column) -> Column:
-        rules = self._tracking
-        return changed(version, F.col("snapshot"), rules.columns, null_safe=rules.null_safe)
+        expired = close_versions(challenged, outdated, as_of).select(*history.columns)
+        return expired.unionByName(open_versions(fresh, as_of), allowMissingColumns=True)
 
 
 def apply_snapshot(

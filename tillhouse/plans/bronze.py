@@ -15,28 +15,34 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import from_micros, in_utc, to_micros
 from tillhouse.operators.dedupe import dedupe_by_key
-from tillhouse.operators.joins import with_match, without_match
+from tillhouse.operators.joins import without_match
 from tillhouse.plans.tables import COMPACTIONS, upsert_into
-from tillhouse.sales import BATCH, ID, SALE_COLUMNS, TIE_BREAK
-from tillhouse.sources.exports import first_existing, read_delivery
+from tillhouse.sales import BATCH, ID, SALE_COLUMNS, SOURCE, TIE_BREAK
+from tillhouse.sources.exports import first_existing, read_delivery, report_refused
+from tillhouse.sources.inferred_types import apply_file_types, file_types
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 MERGED_BATCHES = "merged_batches"
+BATCH_SIZES = "batch_sizes"
 
 # What delivered rows compete for: their id, or without one the single such row that a batch adds.
 SLOT = (ID, "unkeyed_batch")
 
 
 class RefusedFiles(ValueError):
-    """A delivery that must be loaded whole has files with a bad header."""
+    """A delivery that must be loaded whole has files that cannot be loaded."""
+
+
+class GrownBatches(ValueError):
+    """Rows have arrived for batches that are already merged."""
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Which input a job took, whether it wrote anything, and the files it refused and why."""
+    """Which input a job took, whether it wrote anything, and the first files it refused and why."""
 
     input_path: str
     written: bool
@@ -59,6 +65,11 @@ def latest_first() -> list[Column | str]:
     return [F.desc(BATCH), *TIE_BREAK]
 
 
+def written_at() -> Column:
+    """`exported_at`, unless it is missing or a wrong clock puts it after the arrival."""
+    return F.least("exported_at", BATCH)
+
+
 def with_slot(changes: DataFrame) -> DataFrame:
     """The raw columns of `changes`, and those of `SLOT`."""
     return changes.select(*SALE_COLUMNS, F.when(F.isnull(ID), F.col(BATCH)).alias("unkeyed_batch"))
@@ -75,22 +86,36 @@ def without_unkeyed(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
 
 @scratch_scope()
 def load_initial(
-    bronze: Table, path: str, run_time: datetime, *, strict: bool = False
+    bronze: Table,
+    path: str,
+    run_time: datetime,
+    *,
+    strict: bool = False,
+    type_log: Table | None = None,
 ) -> LoadReport:
     """Create the table from the first export. If it exists, the export is not even read.
 
-    Files with a bad header are left out. If `strict`, they fail the load instead.
+    Refused files are left out; if `strict`, they fail the load instead. If all files are refused
+    nothing is written, so the load can be made again once they are mended.
+
+    With a `type_log`, each column of each file is read by the type that all its values have, and
+    that table gets a row per file with its types or why it was refused.
     """
     if bronze.exists():
         log.info("%s exists; skipping the initial load", bronze.path)
         return LoadReport(path, written=False)
-    batch, refused = _read_batch(bronze.spark, path, run_time, strict)
-    return LoadReport(path, bronze.create(batch), refused)
+    batch, refused = _read_batch(bronze.spark, path, run_time, strict, type_log)
+    return LoadReport(path, batch is not None and bronze.create(batch), refused)
 
 
 @scratch_scope()
 def merge_delivery(
-    bronze: Table, paths: Sequence[str], run_time: datetime, *, strict: bool = False
+    bronze: Table,
+    paths: Sequence[str],
+    run_time: datetime,
+    *,
+    strict: bool = False,
+    type_log: Table | None = None,
 ) -> LoadReport:
     """Upsert the first of `paths` that exists as the batch of `run_time`.
 
@@ -103,49 +128,62 @@ def merge_delivery(
         log.info("The batch of %s is already merged", run_time)
         return LoadReport(path, written=False)
     log.info("Merging %s", path)
-    batch, refused = _read_batch(bronze.spark, path, run_time, strict)
-    upsert_into(bronze, batch, [ID], {MERGED_BATCHES: [*merged, stamp]})
-    return LoadReport(path, written=True, refused=refused)
+    batch, refused = _read_batch(bronze.spark, path, run_time, strict, type_log)
+    if batch is not None:
+        upsert_into(bronze, batch, [ID], {MERGED_BATCHES: [*merged, stamp]})
+    return LoadReport(path, batch is not None, refused)
 
 
-def merge_backlog(bronze: Table, changes: DataFrame) -> int:
+def merge_backlog(bronze: Table, changes: DataFrame, *, strict: bool = False) -> int:
     """Merge all batches not merged yet, as if oldest first, and return their number.
 
     Only the last row of each transaction would survive that, so one upsert does for all batches.
+
+    The table notes the size of each batch. One that has grown since it was merged has a late file,
+    whose rows must be delivered again as a new batch. That is logged as a warning; if `strict`, it
+    fails the job before anything is written.
     """
-    merged = bronze.note(MERGED_BATCHES, [])
-    waiting = changes.filter(~F.unix_micros(BATCH).isin(merged))
-    stamps = [stamp for (stamp,) in waiting.select(F.unix_micros(BATCH)).distinct().collect()]
-    if stamps:
+    merged, noted = bronze.note(MERGED_BATCHES, []), bronze.note(BATCH_SIZES, {})
+    sizes = dict(changes.groupBy(F.unix_micros(BATCH)).count().collect())
+    grown = [
+        f"{from_micros(stamp)} by {size - noted[str(stamp)]} rows"
+        for stamp, size in sorted(sizes.items())
+        if size > noted.get(str(stamp), size)
+    ]
+    if grown:
+        message = f"Batches have grown since they were merged: {'; '.join(grown)}"
+        if strict:
+            raise GrownBatches(message)
+        log.warning("%s", message)
+    if stamps := sorted(sizes.keys() - set(merged)):
+        waiting = changes.filter(F.col(BATCH).isin([from_micros(stamp) for stamp in stamps]))
         survivors = dedupe_by_key(with_slot(waiting), SLOT, latest_first()).select(*SALE_COLUMNS)
-        upsert_into(bronze, survivors, [ID], {MERGED_BATCHES: merged + sorted(stamps)})
+        noted = noted | {str(stamp): sizes[stamp] for stamp in stamps}
+        upsert_into(bronze, survivors, [ID], {MERGED_BATCHES: merged + stamps, BATCH_SIZES: noted})
     return len(stamps)
 
 
+@scratch_scope()
 def merge_newest(bronze: Table, changes: DataFrame) -> None:
     """Upsert by the time a row was written, which the table keeps in `written_at`.
 
-    That is `exported_at`, unless it is missing or a wrong clock puts it after the arrival. The
-    result depends neither on the order of deliveries nor on how often one is merged. Null counts
-    as one id, and ids that other merges stored twice are collapsed.
+    The result depends neither on the order of deliveries nor on how often one is merged. Null
+    counts as one id, and ids that other merges stored twice are collapsed.
     """
-    timed = changes.select(*SALE_COLUMNS, F.least("exported_at", BATCH).alias("written_at"))
+    timed = changes.select(*SALE_COLUMNS, written_at().alias("written_at"))
 
     def keep_newest(stored: DataFrame) -> DataFrame:
         rivals = stored.unionByName(timed, allowMissingColumns=True)
         rivals = rivals.withColumn("written_at", F.coalesce("written_at", BATCH))
         return dedupe_by_key(rivals, [ID], [F.desc("written_at"), BATCH, *TIE_BREAK])
 
-    def contested(stored: DataFrame) -> DataFrame:
-        if "written_at" not in stored.columns:
-            return stored
-        untimed = stored.filter("written_at IS NULL").select(ID)
-        return with_match(stored, timed.select(ID).union(untimed).distinct(), [ID], null_safe=True)
-
-    if bronze.exists():
-        bronze.rewrite(keep_newest, contested)
-    else:
+    if not bronze.exists():
         bronze.create(keep_newest(timed.limit(0)))
+    elif "written_at" not in (stored := bronze.read()).columns:
+        bronze.rewrite(keep_newest)
+    else:
+        untimed = stored.filter("written_at IS NULL")
+        bronze.rewrite(keep_newest, timed.select(ID).union(untimed.select(ID)))
 
 
 def changed_between(bronze: Table, old_version: int, new_version: int) -> Column | None:
@@ -165,10 +203,19 @@ def changed_between(bronze: Table, old_version: int, new_version: int) -> Column
 
 
 def _read_batch(
-    spark: SparkSession, path: str, run_time: datetime, strict: bool
-) -> tuple[DataFrame, list[Row]]:
+    spark: SparkSession, path: str, run_time: datetime, strict: bool, type_log: Table | None
+) -> tuple[DataFrame | None, list[Row]]:
+    """The batch, or None if every file was refused, and the first of the refused files."""
     delivery = read_delivery(spark, path)
-    refused = delivery.report_refused()
+    batch, refused = as_batch(delivery.rows, run_time), report_refused(delivery.refused)
+    if type_log is not None:
+        types = materialize(file_types(delivery))
+        entries = types.withColumns({"input_path": F.lit(path), BATCH: F.lit(in_utc(run_time))})
+        upsert_into(type_log, entries, [BATCH, "input_path", SOURCE, "accepted"])
+        batch = apply_file_types(batch, types)
     if strict and refused:
-        raise RefusedFiles(f"{len(refused)} of the files in {path} were refused")
-    return as_batch(delivery.rows, run_time), refused
+        raise RefusedFiles(f"Files in {path} were refused, first of all {refused[0][SOURCE]}")
+    if refused and delivery.files.filter("accepted").isEmpty():
+        log.warning("No file in %s was accepted, so nothing is written", path)
+        return None, refused
+    return batch, refused

@@ -3,23 +3,35 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import from_micros
+from tillhouse.operators.bitemporal import known_periods
 from tillhouse.operators.dedupe import dedupe_by_key
-from tillhouse.operators.joins import prefilter, with_match, without_match
-from tillhouse.operators.periods import coalesce_periods, ever_valid
+from tillhouse.operators.joins import lookup, prefilter, with_match, without_match
+from tillhouse.operators.periods import coalesce_periods, resolve_overlaps
+from tillhouse.operators.skew import measured
 from tillhouse.operators.versions import (
     SnapshotChanges,
     Tracking,
     active_versions,
+    close_versions,
     open_versions,
     replay_versions,
 )
-from tillhouse.plans.bronze import reduce_batches
+from tillhouse.plans.bronze import reduce_batches, written_at
 from tillhouse.plans.silver import valid_sales
-from tillhouse.sales import BATCH, ID, MEASURES, SALE_COLUMNS, SALE_FIELDS, TIE_BREAK, TRACKED
+from tillhouse.sales import (
+    BATCH,
+    ID,
+    ID_RANGE,
+    MEASURES,
+    SALE_COLUMNS,
+    SALE_FIELDS,
+    TIE_BREAK,
+    TRACKED,
+)
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Notes, Table
 
@@ -33,7 +45,7 @@ LAST_REPLAYED = "last_replayed_batch"
 
 def history_table(spark: SparkSession, path: str) -> Table:
     """A table that keeps closed versions apart, so that updates neither read nor rewrite them."""
-    return Table(spark, path, partition_by=["is_active"])
+    return Table(spark, path, partition_by=["is_active", ID_RANGE])
 
 
 def start_history(
@@ -66,7 +78,7 @@ def update_history(
         set_aside.overwrite(skipped, replace_schema=True)
     if count:
         log.warning("%d snapshot rows were set aside in %s", count, set_aside.path)
-    history.rewrite(lambda stored: changes.apply(stored, as_of), changes.affected, notes)
+    history.rewrite(lambda stored: changes.apply(stored, as_of), _active(changes.keys()), notes)
     return count
 
 
@@ -80,8 +92,9 @@ def append_new_sales(history: Table, snapshot: DataFrame, as_of: date) -> None:
 def replay_batches(history: Table, changes: DataFrame, notes: Notes | None = None) -> None:
     """Extend history as if merge, cleaning and history had run after each raw batch.
 
-    The table must be empty or written only by this job, and batches must come whole and later
-    than all that it has seen. Null ids are left out.
+    Batches must come whole and later than all that the job has seen. Null ids are left out. A
+    stored version, whichever job wrote it, changes only by being closed. Of several active ones
+    the latest is compared, and all are closed together.
     """
     first, last = changes.agg(F.unix_micros(F.min(BATCH)), F.unix_micros(F.max(BATCH))).first()
     reached = history.note(LAST_REPLAYED)
@@ -97,13 +110,34 @@ def replay_batches(history: Table, changes: DataFrame, notes: Notes | None = Non
         return
 
     states = materialize(states)
-    ids = states.select(ID).distinct()
+    ids = measured(states.select(ID).distinct())
 
     def continued(stored: DataFrame) -> DataFrame:
-        current = active_versions(stored).select(*SALE_COLUMNS)
-        return stored.filter("NOT is_active").unionByName(_versions_of(current.unionByName(states)))
+        active = with_match(active_versions(stored), ids, [ID])
+        current = dedupe_by_key(active, [ID], [F.desc("start_date"), *TIE_BREAK])
+        # Without a time, the stored state comes first and is told from the new ones afterwards.
+        untimed = current.select(*SALE_COLUMNS).withColumn(BATCH, F.lit(None))
+        replayed = materialize(_versions_of(states.unionByName(untimed)))
+        ends = replayed.filter(F.isnull(BATCH)).select(ID, F.col("end_date").alias("_ends"))
+        closed = close_versions(lookup(stored, ends, [ID]), F.isnotnull("_ends"), F.col("_ends"))
+        opened = replayed.filter(F.isnotnull(BATCH))
+        return closed.drop("_ends").unionByName(opened, allowMissingColumns=True)
+
+    history.rewrite(continued, _active(ids), notes)
+
 
-    history.rewrite(continued, lambda stored: with_match(active_versions(stored), ids, [ID]), notes)
+def bitemporal_history(changes: DataFrame) -> DataFrame:
+    """Each valid state of a sale, with when it held and between which batches that was believed.
+
+    A state holds from the time it was written, so a late correction takes its true place. Of rows
+    written at the same time the first to arrive counts. An invalid row ends the state before it
+    but is not listed, and null ids are left out.
+    """
+    timed = changes.filter(F.isnotnull(ID)).withColumn("valid_from", written_at())
+    states = materialize(dedupe_by_key(timed, [ID, "valid_from"], [BATCH, *SALE_FIELDS]))
+    periods = known_periods(states.select(ID, "valid_from", F.col(BATCH).alias("known_from")), [ID])
+    sales = valid_sales(states.select(ID, *SALE_FIELDS, "valid_from"))
+    return sales.join(periods, [ID, "valid_from"]).select(ID, *SALE_FIELDS, *periods.columns[1:])
 
 
 def compact_history(history: DataFrame) -> DataFrame:
@@ -115,20 +149,29 @@ def compact_history(history: DataFrame) -> DataFrame:
 def repair_history(history: DataFrame) -> DataFrame:
     """Make the versions of each transaction follow one another, with flags that match the dates.
 
-    Versions that were never valid are dropped. Of those that start on one day, the last loaded
-    stays, and it ends no later than the next begins. Gaps are not filled and null ids are left as
-    they are. The window holds one row per day, however many versions an id had.
+    Every id keeps the days that it covers. Where versions overlap, the latest start wins, then the
+    last loaded, and an interrupted version resumes afterwards. Versions that were never valid go.
+
+    Two cases are left as they are for a person to decide: null ids, and ids that are flagged as
+    active although all their versions have ended, since mending the flag would retire the sale.
     """
-    candidates = history.filter(F.isnotnull(ID) & ever_valid())
-    precedence = [F.desc(BATCH), F.desc_nulls_first("end_date"), *TIE_BREAK]
-    next_start = F.lead("start_date").over(Window.partitionBy(ID).orderBy("start_date"))
+    flags = history.groupBy(ID).agg(
+        F.bool_or("is_active").alias("active"), F.bool_or(F.isnull("end_date")).alias("open")
+    )
+    unclear = materialize(flags.filter(F.isnull(ID) | F.expr("active AND NOT open")).select(ID))
+    clear = without_match(history, unclear, [ID], null_safe=True)
+    others = history.drop(*SALE_COLUMNS, "start_date", "end_date", "is_active").columns
     return (
-        dedupe_by_key(candidates, [ID, "start_date"], precedence)
-        .withColumn("end_date", F.least("end_date", next_start))
-        .withColumn("is_active", F.isnull("end_date"))
-        .unionByName(history.filter(F.isnull(ID)))
+        resolve_overlaps(clear, [ID], F.struct(BATCH, *TIE_BREAK, *others))
+        .select(ID, "value.*", "start_date", "end_date", F.isnull("end_date").alias("is_active"))
+        .select(*history.columns)
+        .unionByName(with_match(history, unclear, [ID], null_safe=True))
     )
 
 
+def _active(ids: DataFrame) -> DataFrame:
+    return ids.withColumn("is_active", F.lit(True))
+
+
 def _versions_of(states: DataFrame) -> DataFrame:
     return replay_versions(states, [ID], BATCH, MEASURES, "product_category")

@@ -13,11 +13,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.clock import in_utc
-from tillhouse.plans.bronze import changed_between, load_initial, merge_delivery
+from tillhouse.plans.bronze import RefusedFiles, changed_between, load_initial, merge_delivery
 from tillhouse.plans.history import history_table, update_history
 from tillhouse.plans.silver import rebuild_silver, reclean_silver, with_iso_dates
 from tillhouse.plans.star import Star
-from tillhouse.plans.tables import compact
+from tillhouse.plans.tables import compact, ranged_table
 from tillhouse.sales import ID
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Notes, Table
@@ -48,16 +48,18 @@ class Warehouse:
     silver: Table
     history: Table
     set_aside: Table
+    file_types: Table
     star: Star
 
     @classmethod
     def at(cls, spark: SparkSession, base: str) -> "Warehouse":
         """The warehouse under a base path."""
         return cls(
-            bronze=Table(spark, f"{base}/bronze/sales"),
-            silver=Table(spark, f"{base}/silver/sales"),
+            bronze=ranged_table(spark, f"{base}/bronze/sales"),
+            silver=ranged_table(spark, f"{base}/silver/sales"),
             history=history_table(spark, f"{base}/gold/sales_history"),
             set_aside=Table(spark, f"{base}/quarantine/ambiguous_sales"),
+            file_types=Table(spark, f"{base}/bronze/file_types"),
             star=Star(spark, f"{base}/gold"),
         )
 
@@ -68,7 +70,7 @@ class Warehouse:
         return tables | (self.star.read() if self.star.fact.exists() else {})
 
     def compact(self) -> None:
-        """Store the large tables in order of id, so that later deliveries touch few files."""
+        """Store the large tables in order of id, with one folder per partition."""
         for table in (self.bronze, self.silver, self.history, self.star.fact):
             if table.exists():
                 compact(table, [ID])
@@ -89,6 +91,8 @@ class Run:
             changes are not known, is still built whole.
         strict: Whether a refused file fails its job. Otherwise it is reported and left out.
         iso_dates: Whether cleaning also accepts dates written yyyy-MM-dd.
+        infer_types: Whether each column of each file is read by the type that all its values have.
+            The table `file_types` then accounts for every file.
     """
 
     tables: Warehouse
@@ -98,6 +102,7 @@ class Run:
     incremental: bool = False
     strict: bool = False
     iso_dates: bool = False
+    infer_types: bool = False
 
     def __post_init__(self) -> None:
         self.time = in_utc(self.time)
@@ -109,11 +114,18 @@ class Run:
         return dict(zip(JOB_NAMES, steps, strict=True))
 
     def _load(self) -> None:
-        load_initial(self.tables.bronze, self.initial, self.time, strict=self.strict)
+        load_initial(self.tables.bronze, self.initial, self.time, **self._reading())
+        if not self.tables.bronze.exists():
+            # The merge would start the table from the increment, and so shut the export out.
+            raise RefusedFiles(f"All files in {self.initial} were refused")
 
     def _merge(self) -> None:
         inputs = [self.increment, self.initial] if self.increment else [self.initial]
-        merge_delivery(self.tables.bronze, inputs, self.time, strict=self.strict)
+        merge_delivery(self.tables.bronze, inputs, self.time, **self._reading())
+
+    def _reading(self) -> dict:
+        type_log = self.tables.file_types if self.infer_types else None
+        return {"strict": self.strict, "type_log": type_log}
 
     def _clean(self) -> None:
         bronze, silver = self.tables.bronze, self.tables.silver

@@ -5,15 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.clock import from_micros, in_utc
+from tillhouse.clock import from_micros, in_utc, to_micros
 from tillhouse.operators.dedupe import dedupe_by_key
 from tillhouse.operators.joins import with_match
 from tillhouse.operators.merge import upsert
-from tillhouse.plans.bronze import reduce_batches, without_unkeyed
+from tillhouse.plans.bronze import MERGED_BATCHES, reduce_batches, without_unkeyed
 from tillhouse.sales import BATCH, ID, SALE_COLUMNS, TIE_BREAK
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_scoped, scratch_scope
 from tillhouse.sources.table import Table
 
+WITHDRAWN_BATCHES = "withdrawn_batches"
+
 
 def largest_batch(changes: DataFrame) -> datetime | None:
     """The batch with the most rows; the earliest of equals, and None if there is none."""
@@ -27,24 +29,34 @@ def roll_back(bronze: Table, original: DataFrame, changes: DataFrame, batch: dat
 
     Returns one row for each row of the batch that no later batch had replaced. Its `action` is
     'restore', with the row that was there before, or 'delete' if there was none. The batch stays
-    noted as merged, so a later catch-up does not bring it back.
+    noted as merged, so a later catch-up does not bring it back. It is also noted as withdrawn, so
+    that further rollbacks, in any order, neither restore its rows nor yield to them.
     """
+    stamp, gone = to_micros(batch), bronze.note(WITHDRAWN_BATCHES, [])
+    in_force = sorted(set(bronze.note(MERGED_BATCHES, [])) - set(gone))
+    changes = changes.filter(F.unix_micros(BATCH).isin(in_force))
+    withdrawn = reduce_batches(changes.filter(F.col(BATCH) == in_utc(batch)))
+    steps = materialize_scoped(bronze.spark, lambda: _steps(withdrawn, original, changes, batch))
+
+    def undo(stored: DataFrame) -> DataFrame:
+        kept = upsert(stored, steps, [ID]).filter("action IS DISTINCT FROM 'delete'")
+        return without_unkeyed(kept.drop("action"), withdrawn)
+
+    if stamp in in_force:
+        with scratch_scope():
+            bronze.rewrite(undo, steps.select(ID), {WITHDRAWN_BATCHES: [*gone, stamp]})
+    return steps
+
+
+def _steps(
+    withdrawn: DataFrame, original: DataFrame, changes: DataFrame, batch: datetime
+) -> DataFrame:
     stamp, arrival = F.lit(in_utc(batch)), F.col(BATCH)
     replaced_since = changes.filter(arrival > stamp).select(ID).distinct()
-    withdrawn = reduce_batches(changes.filter(arrival == stamp))
-    standing = materialize(withdrawn.join(replaced_since, ID, "left_anti"))
+    standing = materialize(withdrawn.select(ID).join(replaced_since, ID, "left_anti"))
 
     earlier = changes.filter(arrival < stamp).select(*SALE_COLUMNS, arrival.alias("merged_at"))
     candidates = with_match(earlier.unionByName(original, allowMissingColumns=True), standing, [ID])
     previous = dedupe_by_key(candidates, [ID], [F.desc_nulls_last("merged_at"), *TIE_BREAK, BATCH])
     action = F.when(arrival.isNull(), "delete").otherwise("restore").alias("action")
-    steps = materialize(
-        standing.select(ID).join(previous, ID, "left").select(ID, action, *SALE_COLUMNS[1:])
-    )
-
-    def undo(stored: DataFrame) -> DataFrame:
-        kept = upsert(stored, steps, [ID]).filter("action IS DISTINCT FROM 'delete'")
-        return without_unkeyed(kept.drop("action"), standing)
-
-    bronze.rewrite(undo, lambda stored: with_match(stored, steps, [ID], null_safe=True))
-    return steps
+    return standing.join(previous, ID, "left").select(ID, action, *SALE_COLUMNS[1:])

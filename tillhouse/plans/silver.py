@@ -13,7 +13,7 @@ from tillhouse.operators.joins import prefilter
 from tillhouse.plans.bronze import latest_first
 from tillhouse.plans.tables import replace_keys
 from tillhouse.sales import ID, MEASURES, SALE_COLUMNS, is_valid, sale_classes
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import materialize, materialize_scoped, scratch_scope
 from tillhouse.sources.table import Notes, Table
 
 # How each sale field is read from its raw text, and the type that results.
@@ -92,16 +92,21 @@ def refresh_silver(silver: Table, changes: DataFrame, as_of: date) -> DataFrame:
     The last delivered row of an id is inserted or replaces the stored ones. If it is invalid, it
     deletes them, and all its columns but `action` and the id are null. Null ids are left alone.
     """
+    steps = materialize_scoped(silver.spark, lambda: _refresh_steps(silver, changes, as_of))
+    replace_keys(silver, steps, steps.filter("action <> 'delete'").drop("action"), [ID])
+    return steps
+
+
+def _refresh_steps(silver: Table, changes: DataFrame, as_of: date) -> DataFrame:
     keyed = changes.select(*SALE_COLUMNS).filter(F.isnotnull(ID))
     latest = with_derived_columns(convert_fields(dedupe_by_key(keyed, [ID], latest_first())), as_of)
-    known = prefilter(silver.read(), keyed, [ID]).select(ID, F.lit(True).alias("known")).distinct()
+    nearby = prefilter(silver.read_partitions(keyed.select(ID)), keyed, [ID])
+    known = nearby.select(ID, F.lit(True).alias("known")).distinct()
     valid, stored = F.isnotnull("sale"), F.col("known")
     action = first_label({"update": valid & stored, "insert": valid, "delete": stored})
-    steps = materialize(
+    return (
         latest.select(ID, F.when(is_valid(), F.struct(*latest.columns[1:])).alias("sale"))
         .join(known, ID, "left")
         .select(ID, action.alias("action"), "sale.*")
         .filter("action IS NOT NULL")
     )
-    replace_keys(silver, steps, steps.filter("action <> 'delete'").drop("action"), [ID])
-    return steps

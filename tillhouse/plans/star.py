@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import calendar_parts
 from tillhouse.operators.dimensions import Dimension
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.tables import replace_keys
+from tillhouse.plans.tables import ranged_table, replace_keys
 from tillhouse.sales import BUYER, ID, MEASURES
 from tillhouse.session import side_by_side
 from tillhouse.sources import views
@@ -59,7 +59,7 @@ class Star:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.dimensions = {each: Table(spark, f"{folder}/{each.table_name}") for each in DIMENSIONS}
-        self.fact = Table(spark, f"{folder}/{FACT}")
+        self.fact = ranged_table(spark, f"{folder}/{FACT}")
 
     def rebuild_dimensions(self, sales: DataFrame) -> dict[Dimension, DataFrame]:
         """Replace the three dimensions and return them as stored."""

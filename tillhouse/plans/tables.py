@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import with_match, without_match
+from tillhouse.operators.joins import without_match
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.ordering import sort_into_ranges
+from tillhouse.sales import ID_RANGE
 from tillhouse.sources.schemas import SchemaMismatch
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Notes, Table
@@ -18,6 +19,14 @@ log = logging.getLogger(__name__)
 COMPACTIONS = "compactions"
 
 
+def ranged_table(spark: SparkSession, path: str) -> Table:
+    """A table of sales in folders of id ranges.
+
+    Ids rise with time and corrections mostly concern recent sales, so an update touches few.
+    """
+    return Table(spark, path, partition_by=[ID_RANGE])
+
+
 def try_overwrite(table: Table, rows: DataFrame, replace_schema: bool = False) -> bool:
     """Overwrite a table if the rows fit it, and otherwise log why not. Returns whether they did."""
     try:
@@ -36,13 +45,10 @@ def upsert_into(
     if table.create(source, notes):
         return
     source = materialize(source)
-    table.rewrite(
-        lambda stored: upsert(stored, source, keys),
-        affected=lambda stored: with_match(stored, source, keys),
-        notes=notes,
-    )
+    table.rewrite(lambda stored: upsert(stored, source, keys), source.select(*keys), notes)
 
 
+@scratch_scope()
 def replace_keys(
     table: Table,
     outdated: DataFrame,
@@ -56,19 +62,18 @@ def replace_keys(
     """
     table.rewrite(
         lambda stored: without_match(stored, outdated, keys, null_safe=True).unionByName(fresh),
-        affected=lambda stored: with_match(stored, outdated, keys, null_safe=True),
+        touching=outdated.select(*keys),
         notes=notes,
     )
 
 
 def compact(table: Table, order_by: Sequence[str]) -> None:
-    """Store the same rows in files that each hold one range of `order_by`.
+    """Store the same rows sorted, with one folder per partition however many writes added to it.
 
-    An update rewrites the files that hold its keys. Ids rise with time and corrections mostly
-    concern recent sales, so in order of id those are few, and otherwise nearly all.
+    Parquet's statistics then let a filter on `order_by` skip most of the files.
     """
     notes = {COMPACTIONS: table.note(COMPACTIONS, 0) + 1}
-    table.rewrite(lambda stored: sort_into_ranges(stored, order_by), notes=notes)
+    table.overwrite(sort_into_ranges(table.read(), order_by), notes=notes)
 
 
 def reload_partitions(table: Table, rows: DataFrame, column: str, values: Sequence) -> None:
@@ -78,8 +83,8 @@ def reload_partitions(table: Table, rows: DataFrame, column: str, values: Sequen
     partitions change at once.
     """
     reloaded = F.col(column).isin(*values)
-    incoming = rows.filter(reloaded).hint("rebalance", column)
+    incoming = rows.filter(reloaded)
     table.rewrite(
         lambda stored: stored.filter(~reloaded | F.isnull(column)).unionByName(incoming),
-        affected=lambda stored: stored.filter(reloaded),
+        touching=table.spark.range(1).select(F.explode(F.lit(list(values))).alias(column)),
     )

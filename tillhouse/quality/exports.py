@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import first_label
 from tillhouse.functions.csv_text import field_count, header_names, is_blank, split_fields
-from tillhouse.functions.parsing import fits, iso_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.skew import measured
 from tillhouse.sources.exports import header_findings
-
-# Each numeric type also holds the values of those before it.
-_INT, _BIGINT, _DOUBLE, _DATE, _STRING = range(5)
+from tillhouse.sources.inferred_types import common_type, value_kind
 
 
 def check_headers(lines: DataFrame, file: Sequence[str]) -> DataFrame:
@@ -52,20 +49,14 @@ def malformed_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
 
 def infer_column_types(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     """Per file and header field, the narrowest type that holds all its values, in one pass."""
-    text, least, most = F.col("line_text"), F.min("kind"), F.max("kind")
-    fitting = {
-        "int": most == _INT,
-        "bigint": most == _BIGINT,
-        "double": most == _DOUBLE,
-        "date": (least == _DATE) & (most == _DATE),
-    }
+    text = F.col("line_text")
     found = (
         lines.filter(_is_data_line())
         .select(*file, F.posexplode(split_fields(text)).alias("index", "value"))
         .filter("value <> ''")
-        .withColumn("kind", _narrowest_type(F.col("value")))
+        .withColumn("kind", value_kind(F.col("value")))
         .groupBy(*file, "index")
-        .agg(first_label(fitting).alias("inferred_type"), F.count("*").alias("filled_values"))
+        .agg(common_type("kind").alias("inferred_type"), F.count("*").alias("filled_values"))
     )
     column_no = (F.col("index") + 1).alias("column_no")
     return (
@@ -79,14 +70,3 @@ def infer_column_types(lines: DataFrame, file: Sequence[str]) -> DataFrame:
 
 def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & ~is_blank(F.col("line_text"))
-
-
-def _narrowest_type(value: Column) -> Column:
-    number = value.try_cast("bigint")
-    whole = F.when(number.between(-(2**31), 2**31 - 1), _INT).when(number.isNotNull(), _BIGINT)
-    return (
-        F.when(fits(value, r"[+-]?\d+"), whole.otherwise(_DOUBLE))
-        .when(fits(value, r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN"), _DOUBLE)
-        .when(iso_date(value).isNotNull(), _DATE)
-        .otherwise(_STRING)
-    )

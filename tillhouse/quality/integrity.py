@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import total, total_if, totals
 from tillhouse.functions.conditions import changed, changed_fields, first_label, labels_where
 from tillhouse.operators.dimensions import Dimension
+from tillhouse.operators.joins import with_match
 from tillhouse.operators.periods import version_events
-from tillhouse.operators.versions import compare_with_active
+from tillhouse.operators.versions import active_versions, compare_with_active
 from tillhouse.plans.star import DIMENSIONS, FACT
 from tillhouse.sales import ID, SALE_FIELDS, TRACKED
+from tillhouse.sources.scratch import materialize
 
 
 def history_problems(history: DataFrame) -> DataFrame:
@@ -74,9 +76,16 @@ def snapshot_drift(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
     one_each = F.expr("snapshot_rows = 1 AND active_rows = 1")
     columns = F.when(one_each, changed_fields(old, new, SALE_FIELDS)).otherwise(F.array())
+    compared = compare_with_active(history, snapshot, [ID], SALE_FIELDS)
+    drifting = materialize(compared.filter(F.isnotnull(ID) & ~(one_each & F.col("alike"))))
+
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        fields = rows.select(ID, F.struct(*SALE_FIELDS).alias(side))
+        return with_match(fields, drifting.filter(one_each), [ID])
+
     return (
-        compare_with_active(history, snapshot, [ID], SALE_FIELDS)
-        .filter(F.isnotnull(ID) & (~one_each | (old != new)))
+        drifting.join(values(snapshot, "snapshot"), ID, "left")
+        .join(values(active_versions(history), "active"), ID, "left")
         .select(ID, status.alias("status"), columns.alias("differing_columns"))
     )
 

@@ -15,7 +15,7 @@ from tillhouse.queries.dataset import (
     RUN_TIME,
     both_export_folders,
     export_folder,
-    new_table,
+    new_sales_table,
     read,
     stored,
     table_from,
@@ -29,7 +29,7 @@ def bronze_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the table: one row per id, its fields still as text, so that cleaning rules can change
     without asking the shops for their files again.
     """
-    bronze = new_table(spark, "bronze")
+    bronze = new_sales_table(spark, "bronze")
     with scratch_scope():
         exports = export_folder(spark, data_dir, INITIAL_LINES)
         load_initial(bronze, exports, RUN_TIME)
@@ -64,7 +64,7 @@ def bronze_merge_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     The merge job must cope with a first day and with a day on which nothing arrives. Returns the
     table, in which the replay has undone the corrections.
     """
-    bronze = new_table(spark, "bronze")
+    bronze = new_sales_table(spark, "bronze")
     with scratch_scope():
         initial, increment = both_export_folders(spark, data_dir)
         merge_delivery(bronze, [increment, initial], RUN_TIME)

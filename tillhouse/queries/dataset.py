@@ -15,6 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import sales
+from tillhouse.plans.history import history_table
+from tillhouse.plans.tables import ranged_table
 from tillhouse.session import side_by_side
 from tillhouse.sources.line_archive import LINE_SCHEMA, unpack
 from tillhouse.sources.scratch import scratch_folder
@@ -73,9 +75,15 @@ def new_table(spark: SparkSession, label: str) -> Table:
     return Table(spark, scratch_folder(spark, label))
 
 
+def new_sales_table(spark: SparkSession, label: str) -> Table:
+    """A scratch table that does not exist yet, for sales that will be updated."""
+    return ranged_table(spark, scratch_folder(spark, label))
+
+
 def table_from(spark: SparkSession, data_dir: str, name: str) -> Table:
-    """A scratch table that starts as a table of the dataset."""
-    return new_table(spark, name).adopt(path_of(data_dir, name))
+    """A scratch table that starts as a table of the dataset; its first update partitions it."""
+    layout = history_table if name == HISTORY else ranged_table
+    return layout(spark, scratch_folder(spark, name)).adopt(path_of(data_dir, name))
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

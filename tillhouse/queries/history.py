@@ -6,6 +6,7 @@ from tillhouse.operators.versions import Tracking
 from tillhouse.plans.history import (
     FULL_SYNC,
     GOODS_AND_MONEY,
+    bitemporal_history,
     compact_history,
     history_table,
     repair_history,
@@ -113,6 +114,36 @@ SELECT *, end_date IS NULL AS is_active FROM versions
 """
 
 
+def history_bitemporal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record both when each state of a sale held and when that was known.
+
+    Late corrections then take their true place, and past reports can still be reproduced. Returns
+    the stored table, with a row for each end that a state has ever had.
+    """
+    return stored(bitemporal_history(read(spark, data_dir, CHANGES)), "bitemporal_history")
+
+
+HISTORY_BITEMPORAL_SQL = f"""
+WITH states AS (
+    SELECT *, least(exported_at, ingestion_timestamp) AS valid_from
+    FROM txn_changes WHERE transaction_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY transaction_id, valid_from
+        ORDER BY ingestion_timestamp, {sql.SMALLEST_FIRST}) = 1
+), after_each_batch AS (
+    SELECT transaction_id, valid_from, batch,
+        lead(valid_from) OVER (PARTITION BY transaction_id, batch ORDER BY valid_from) AS valid_to
+    FROM states JOIN (SELECT DISTINCT transaction_id, ingestion_timestamp AS batch FROM states)
+    USING (transaction_id) WHERE ingestion_timestamp <= batch
+), periods AS (
+    SELECT transaction_id, valid_from, valid_to, min(batch) AS known_from, lead(min(batch))
+        OVER (PARTITION BY transaction_id, valid_from ORDER BY min(batch)) AS known_to
+    FROM after_each_batch GROUP BY 1, 2, 3
+)
+SELECT transaction_id, {sql.FIELDS}, valid_from, valid_to, known_from, known_to
+FROM {sql.converted("states")} JOIN periods USING (transaction_id, valid_from) WHERE {sql.VALID}
+"""
+
+
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store history without versions that were never valid, and with equal neighbours joined.
 
@@ -170,27 +201,41 @@ UNION ALL SELECT transaction_id, 'null_id', versions FROM ids WHERE transaction_
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store history with overlaps cut back, repeats removed and flags that match the dates.
+    """Store history with overlaps resolved, repeats removed and flags that match the dates.
 
-    Afterwards no transaction has two versions on one day, so reports on the past count it once.
+    Each transaction covers the same days as before, but with one version on each, so reports on
+    the past count it once.
     """
     return stored(repair_history(read(spark, data_dir, HISTORY)), "repaired_history")
 
 
+_LARGEST_FIRST = sql.SMALLEST_FIRST.replace("NULLS FIRST", "DESC NULLS LAST")
+
 HISTORY_REPAIR_SQL = f"""
-WITH chosen AS (
-    FROM txn_history WHERE transaction_id IS NOT NULL AND coalesce(end_date > start_date, true)
-    QUALIFY row_number() OVER (PARTITION BY transaction_id, start_date
-        ORDER BY ingestion_timestamp DESC, end_date DESC NULLS FIRST, {sql.SMALLEST_FIRST}) = 1
-), cut AS (
-    SELECT {sql.COLUMNS}, start_date, least(end_date, (
-        SELECT min(later.start_date) FROM chosen later
-        WHERE later.transaction_id = v.transaction_id AND later.start_date > v.start_date
-    )) AS end_date
-    FROM chosen v
+WITH marked AS (
+    SELECT *, transaction_id IS NULL OR (bool_or(is_active) OVER id
+        AND NOT bool_or(end_date IS NULL) OVER id) AS unclear
+    FROM txn_history WINDOW id AS (PARTITION BY transaction_id)
+), cuts AS (
+    SELECT *, lead(day) OVER (PARTITION BY transaction_id ORDER BY day) AS next_day
+    FROM (SELECT DISTINCT transaction_id, unnest([start_date, end_date]) AS day FROM marked)
+    WHERE day IS NOT NULL
+), won AS (
+    FROM marked JOIN cuts USING (transaction_id) WHERE NOT unclear AND {sql.covers("day")}
+    QUALIFY row_number() OVER (PARTITION BY transaction_id, day ORDER BY start_date DESC,
+        ingestion_timestamp DESC, {_LARGEST_FIRST}, end_date DESC NULLS FIRST) = 1
+), resumed AS (
+    SELECT *, if(lag(next_day) OVER (PARTITION BY {sql.COLUMNS}, start_date, end_date ORDER BY day)
+        = day, NULL, day) AS begins
+    FROM won
+), runs AS (
+    SELECT {sql.COLUMNS}, since AS start_date, last(next_day ORDER BY day) AS end_date
+    FROM (SELECT *, max(begins) OVER (PARTITION BY transaction_id ORDER BY day) AS since
+        FROM resumed)
+    GROUP BY {sql.COLUMNS}, since
 )
-SELECT *, end_date IS NULL AS is_active FROM cut
-UNION ALL FROM txn_history WHERE transaction_id IS NULL
+SELECT *, end_date IS NULL AS is_active FROM runs
+UNION ALL SELECT * EXCLUDE (unclear) FROM marked WHERE unclear
 """
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.silver import rebuild_silver, refresh_silver
 from tillhouse.quality import raw
 from tillhouse.queries import sql_parts as sql
-from tillhouse.queries.dataset import BRONZE, CHANGES, RUN_DATE, new_table, read, stored
+from tillhouse.queries.dataset import BRONZE, CHANGES, RUN_DATE, new_sales_table, read, stored
 from tillhouse.sources.table import Table
 
 
 def _rebuilt_silver(spark: SparkSession, data_dir: str) -> Table:
-    silver = new_table(spark, "silver")
+    silver = new_sales_table(spark, "silver")
     rebuild_silver(silver, read(spark, data_dir, BRONZE), RUN_DATE)
     return silver
 

@@ -19,6 +19,7 @@ from tillhouse.queries.dataset import (
     CHANGES,
     INCREMENT_LINES,
     SNAPSHOT,
+    new_sales_table,
     new_table,
     read,
     read_classified,
@@ -73,7 +74,7 @@ def stream_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     No one has to wait for the next batch run. Returns the table, which ends as a merge of the whole
     backlog would leave it.
     """
-    bronze, winners = table_from(spark, data_dir, BRONZE), new_table(spark, "winners")
+    bronze, winners = table_from(spark, data_dir, BRONZE), new_sales_table(spark, "winners")
     _feed_changes(spark, data_dir, upsert_bronze, bronze, winners)
     return bronze.read()
 
@@ -117,7 +118,7 @@ def stream_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Adding up arrivals would count a corrected sale twice, so only the last row of each id counts.
     One row per sale date and category that still has a sale.
     """
-    revenue, winners = new_table(spark, "net_revenue"), new_table(spark, "winners")
+    revenue, winners = new_table(spark, "net_revenue"), new_sales_table(spark, "winners")
     _feed_changes(spark, data_dir, keep_net_revenue, revenue, winners)
     return revenue.read()
 

@@ -52,10 +52,22 @@ BULK_AMOUNT = 1000
 # The id that a till writes while it is offline. Merges treat it like any other.
 OFFLINE_ID = 0
 
+# Large tables are stored in folders of 2**28 consecutive ids, several gigabytes each. The numbers
+# of the folders wrap around, so that stray ids cannot open more than so many.
+ID_RANGE = "id_range"
+ID_RANGE_BITS = 28
+_ID_RANGES = 4096
+
 # A row that arrives more than two weeks after it was written is late.
 MAX_DELAY_HOURS = 336
 
 
+def id_range() -> Column:
+    """The folder of a transaction. Offline sales, which every delivery has, get their own."""
+    ordinary = F.pmod(F.shiftright(ID, ID_RANGE_BITS), _ID_RANGES)
+    return F.when(F.col(ID) == OFFLINE_ID, -1).otherwise(ordinary).cast("int")
+
+
 def price_category() -> Column:
     """The price band of a typed sale."""
     return band(F.col("price_per_unit"), {"HIGH": HIGH_PRICE, "MEDIUM": MEDIUM_PRICE}, "LOW")

@@ -1,50 +1,64 @@
 """Read the CSV exports of the shops, each file by its own header.
 
 Spark's CSV reader applies one header to all files, but exports differ in the order and spelling
-of their columns. So a first pass finds the header of every file, and a second reads all files by
-position and picks each field from where its own file has it. Both passes split large files over
-tasks, and the plan stays the same however many layouts there are. Spark's warning that a header
-does not conform to the schema comes from reading by position, and is harmless.
+of their columns. So the first line of every file is fetched with the listing, and all further lines
+are split as text, each field being picked from where its own file has it. The text is read once,
+large files are split over tasks, and the plan stays the same however many layouts there are.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import header_names
+from tillhouse.functions.csv_text import header_names, is_blank, split_fields
 from tillhouse.functions.parsing import to_id
 from tillhouse.operators.joins import lookup
 from tillhouse.sales import ID, SALE_FIELDS, SOURCE
-from tillhouse.sources.files import Location, literal_path
-from tillhouse.sources.schemas import normalize_names, require_columns
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.files import Location
+from tillhouse.sources.text_files import first_lines, later_lines
 
 log = logging.getLogger(__name__)
 
 # What a header must name, once each: the id and the sale fields, with `date` for the sale date.
 REQUIRED_HEADERS = (ID, "date", *SALE_FIELDS[1:])
 
+REPORTED_FILES = 100
+
 
 @dataclass(frozen=True)
 class Delivery:
     """CSV files that arrived together.
 
-    `rows` has the id, the sale fields as text and the source file for each data line of the
-    accepted files. `refused` has one row per other file, with its missing and repeated columns.
+    `files` accounts for every file: whether it is `accepted`, or else its missing and repeated
+    columns and the `reason`. `texts` has the id, the sale fields and the source file, all as text,
+    for each data line of the accepted files.
     """
 
-    rows: DataFrame
-    refused: DataFrame
+    files: DataFrame
+    texts: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """`texts` with the id as a number."""
+        return self.texts.withColumn(ID, to_id(F.col(ID)))
+
+    @property
+    def refused(self) -> DataFrame:
+        """One row for each file that is not accepted."""
+        return _refused(self.files)
 
-    def report_refused(self) -> list[Row]:
-        """Log the refused files with their faults, and return them by name."""
-        files = sorted(self.refused.collect())
-        for file in files:
-            log.warning("Refused %s: missing columns %s, repeated columns %s", *file)
-        return files
+
+def report_refused(refused: DataFrame) -> list[Row]:
+    """Log and return the first `REPORTED_FILES` refused files by name, and log how many follow."""
+    files = refused.orderBy(SOURCE).take(REPORTED_FILES)
+    for file in files:
+        log.warning("Refused %s: missing columns %s, repeated columns %s (%s)", *file)
+    if len(files) == REPORTED_FILES:
+        log.warning("In all, %d files were refused", refused.count())
+    return files
 
 
 def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -75,61 +89,42 @@ def read_delivery(spark: SparkSession, path: str, files: Sequence[str] = ()) ->
     `source_file` is the path below the folder. An export too large for one file may come as a
     folder `source_file=<name>` of parts that each begin with the header.
     """
-    paths = [literal_path(each) for each in files or [path]]
-    headers, widest = _headers(spark, Location(spark, path).absolute(), paths), Observation()
-    headers = materialize(headers.observe(widest, F.max(F.array_max("positions")).alias("width")))
-    refused = headers.filter(~F.col("accepted"))
-    layouts = headers.filter("accepted").select("uri", SOURCE, "positions")
-
-    cells = [f"cell_{index}" for index in range(widest.get["width"] or 1)]
-    lines = _reader(spark).csv(paths, ", ".join(f"{cell} string" for cell in cells))
-    placed = lookup(lines.selectExpr("*", "_metadata.file_path AS uri"), layouts, ["uri"], "inner")
+    paths = files or [path]
+    judged = _judged(first_lines(spark, paths), path)
+    layouts = judged.filter("accepted").select("uri", SOURCE, "positions")
+    line = F.col("line")
+    cells = later_lines(spark, paths).filter(~is_blank(line)).withColumn("line", split_fields(line))
     fields = [
-        f"elt(positions[{index}], {', '.join(cells)}) AS {name}"
+        f"nullif(try_element_at(line, positions[{index}]), '') AS {name}"
         for index, name in enumerate((ID, *SALE_FIELDS))
     ]
-    return Delivery(
-        rows=placed.selectExpr(*fields, SOURCE).withColumn(ID, to_id(F.col(ID))),
-        refused=refused.select(SOURCE, "missing_columns", "repeated_columns").distinct(),
-    )
-
+    texts = lookup(cells, layouts, ["uri"], "inner").selectExpr(*fields, SOURCE)
+    return Delivery(judged.drop("uri", "positions"), texts)
 
-def read_typed_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a tidy export with the types that Spark infers from it, ISO dates included.
 
-    All files under `path` must share one header. The result can go straight to `build_silver`.
-    """
-    rows = _reader(spark).csv(literal_path(path), inferSchema=True, enforceSchema=False)
-    source = _source_name(F.col("_metadata.file_path"), Location(spark, path).absolute())
-    named = normalize_names(rows.withColumn(SOURCE, source))
-    return require_columns(named, [*REQUIRED_HEADERS, SOURCE]).toDF(ID, *SALE_FIELDS, SOURCE)
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, header=True, escape='"')
+def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
+    """Those refused files under `path` that Spark's readers pass over: empty and hidden ones."""
+    return _refused(_judged(first_lines(spark, [path], only_unreadable=True), path))
 
 
-def _headers(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+def _judged(headers: DataFrame, path: str) -> DataFrame:
     """One row per file: its name, the findings on its header and where the required fields are."""
-    first_lines = (
-        _reader(spark)
-        .text(paths)
-        .filter("_metadata.file_block_start = 0")
-        .selectExpr("value", "_metadata.file_path AS uri", "monotonically_increasing_id() AS place")
-        .groupBy("uri")
-        .agg(F.min_by("value", "place").alias("line"))
-    )
-    names = F.col("names")
+    names, root = F.col("names"), Location(headers.sparkSession, path).absolute()
     positions = F.array(*(F.array_position(names, name) for name in REQUIRED_HEADERS))
-    return first_lines.select("uri", header_names(F.col("line")).alias("names")).withColumns(
-        {
-            SOURCE: _source_name(F.col("uri"), root),
-            "positions": positions.cast("array<int>"),
-            **header_findings(names),
-        }
+    named = headers.withColumn("names", header_names(F.col("line")))
+    return named.withColumns(header_findings(names)).select(
+        _source_name(F.col("uri"), root).alias(SOURCE),
+        *("uri", "accepted", "missing_columns", "repeated_columns"),
+        F.coalesce("obstacle", F.when(~F.col("accepted"), "bad header")).alias("reason"),
+        positions.cast("array<int>").alias("positions"),
     )
 
 
+def _refused(files: DataFrame) -> DataFrame:
+    faults = ["missing_columns", "repeated_columns", "reason"]
+    return files.filter("NOT accepted").select(SOURCE, *faults).distinct()
+
+
 def _source_name(uri: Column, root: str) -> Column:
     path = _percent_decoded(uri)
     below_root = path.substr(F.lit(len(root) + 2), F.length(path))

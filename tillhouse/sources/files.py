@@ -1,7 +1,6 @@
 """Small file operations on any storage that Spark can reach."""
 
 import re
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +10,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
@@ -22,6 +22,11 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
+    def find(self, pattern: str) -> list[str]:
+        """The full paths that match this one followed by a glob pattern."""
+        found = self._fs.globStatus(self._new_path(literal_path(self.absolute()) + pattern))
+        return [status.getPath().toString() for status in found]
+
     def make_folder(self) -> None:
         """Create the folder and its parents."""
         self._fs.mkdirs(self._path)
@@ -58,10 +63,3 @@ class Location:
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def path_of_uri(uri: str) -> str:
-    """Turn a file URI as Spark reports it into the form that `Location.absolute` gives."""
-    parts = urlsplit(uri)
-    host = f"//{parts.netloc}" if parts.netloc else ""
-    return f"{parts.scheme}:{host}{unquote(parts.path)}"

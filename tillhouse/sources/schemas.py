@@ -1,9 +1,5 @@
-"""Checks of offered columns against required or stored ones. Nullability is not compared."""
+"""Checks of offered columns against stored ones. Nullability is not compared."""
 
-import re
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
@@ -16,17 +12,6 @@ class SchemaMismatch(ValueError):
         self.problems = problems
 
 
-def normalize_names(rows: DataFrame) -> DataFrame:
-    """Strip and lowercase the column names, and turn each space or slash into an underscore."""
-    return rows.toDF(*(re.sub("[ /]", "_", name.strip().lower()) for name in rows.columns))
-
-
-def require_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep exactly the named columns, in that order, or fail naming all that are missing."""
-    _refuse({name: "is missing" for name in names if name not in rows.columns})
-    return rows.select(*names)
-
-
 def check_same_columns(stored: StructType, offered: StructType) -> None:
     """Fail unless both have the same names and types, in any order."""
     missing = {name: "is missing" for name in stored.names if name not in offered.names}

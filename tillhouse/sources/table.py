@@ -1,11 +1,12 @@
 """Parquet tables that are safe to update.
 
 Spark cannot overwrite Parquet files that it is reading, and an overwrite that fails loses them.
-So every write goes to a new folder, and then a small JSON file names the folders and files that
+So every write goes to a new folder, and then a small JSON file names the partition folders that
 make up the table from now on::
 
-    <table>/write=00000001-3f9c01aa/part-....parquet
-    <table>/write=00000002-b41e77d0/part-....parquet
+    <table>/write=00000001-3f9c01aa/id_range=17/part-....parquet
+    <table>/write=00000001-3f9c01aa/id_range=18/part-....parquet
+    <table>/write=00000002-b41e77d0/id_range=18/part-....parquet
     <table>/_versions/00000001.json
     <table>/_versions/00000002.json
 
@@ -15,15 +16,17 @@ A write that stops before that file exists is never seen. A table has one writer
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import Location, literal_path, path_of_uri
+from tillhouse.sales import ID, ID_RANGE, id_range
+from tillhouse.sources.files import Location, literal_path
 from tillhouse.sources.schemas import check_same_columns, widened
 
 log = logging.getLogger(__name__)
@@ -31,9 +34,8 @@ log = logging.getLogger(__name__)
 Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, Any]
 
-# An unpartitioned table of at most this many files is rewritten whole. Searching it first would
-# save little, and it stays compact.
-FEW_FILES = 32
+# How Spark names the folder of a partition value that is null or empty.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTable(LookupError):
@@ -52,7 +54,8 @@ class _Version:
 class Table:
     """A stored table.
 
-    `partition_by` takes effect when the table is created or overwritten. Every write accepts
+    `partition_by` takes effect when the table is next written whole. Beside columns it may name
+    `ID_RANGE`, which is derived from the transaction id and never shown. Every write accepts
     `notes`: JSON values that become visible together with its rows and stay until replaced. Jobs
     use them to record what they have applied, so that a restart does not apply it again.
     """
@@ -78,10 +81,13 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of the latest or the given write. Later writes do not change the result."""
         stored = self._as_of(version)
-        if not stored.number:
-            raise MissingTable(f"No table at {self.path}")
         return self._scan(stored, stored.paths)
 
+    def read_partitions(self, touching: DataFrame) -> DataFrame:
+        """The partitions that the rows of `touching` belong in. No other folder is even listed."""
+        stored = self._latest()
+        return self._scan(stored, _touched_folders(stored, touching))
+
     def adopt(self, parquet_path: str) -> "Table":
         """Start the table from existing unpartitioned Parquet data, which stays where it is."""
         source = Location(self.spark, parquet_path).absolute()
@@ -99,62 +105,67 @@ class Table:
         """Write the table unless it exists. Returns whether it was written."""
         if self.exists():
             return False
-        self.overwrite(rows, notes=notes)
+        self.append(rows, notes)
         return True
 
     def overwrite(
         self, rows: DataFrame, *, replace_schema: bool = False, notes: Notes | None = None
     ) -> None:
-        """Replace all rows. Unless `replace_schema`, they must have the stored names and types."""
+        """Replace all rows. Unless `replace_schema`, they must have the stored names and types.
+
+        Unlike the other writes this one does not shuffle, since rows that are rebuilt from a
+        partitioned table arrive grouped already.
+        """
         stored = self._latest()
         if stored.number and not replace_schema:
             schema = StructType.fromJson(stored.schema)
             check_same_columns(schema, rows.schema)
             rows = rows.select(*schema.names)
         emptied = _Version(stored.number, partition_by=self.partition_by, notes=stored.notes)
-        self._write(emptied, rows, [], notes)
+        self._write(emptied, rows, [], notes, gather=False)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows, creating the table if need be. Columns that either side lacks read as null."""
         stored = self._latest()
-        self._write(stored, rows, stored.paths, notes)
+        self._write(stored, rows, stored.paths, notes, gather=True)
 
     def rewrite(
-        self, change: Transform, affected: Transform | None = None, notes: Notes | None = None
+        self, change: Transform, touching: DataFrame | None = None, notes: Notes | None = None
     ) -> None:
-        """Update the table at the cost of the files concerned; all others stay as they are.
+        """Update the table at the cost of the partitions concerned; all others stay as they are.
 
-        `affected` picks the stored rows that matter to the update; without it all do. `change`
-        is then given at least those, along with the rows that share their files, and returns what
-        replaces all that it was given.
+        Those are the partitions that the rows of `touching` belong in, as far as its columns tell;
+        without it, all. `change` is given their rows and returns what replaces them.
         """
         stored = self._latest()
-        rows = self.read()
-        files = set(map(path_of_uri, rows.inputFiles()))
-        untouched: set[str] = set()
-        if affected and (stored.partition_by or len(files) > FEW_FILES):
-            hits = affected(rows.withColumn("_file", F.col("_metadata.file_path")))
-            touched = {path_of_uri(hit[0]) for hit in hits.select("_file").distinct().collect()}
-            untouched = files - touched
-            rows = self._scan(stored, sorted(touched))
-        self._write(stored, change(rows), sorted(untouched), notes)
+        touched = stored.paths if touching is None else _touched_folders(stored, touching)
+        rows = change(self._scan(stored, touched))
+        base = replace(stored, partition_by=stored.partition_by or self.partition_by)
+        self._write(base, rows, sorted(set(stored.paths) - set(touched)), notes, gather=True)
 
     def _scan(self, stored: _Version, paths: list[str]) -> DataFrame:
+        if not stored.number:
+            raise MissingTable(f"No table at {self.path}")
         schema = StructType.fromJson(stored.schema)
         reader, paths = self.spark.read.schema(schema), list(map(literal_path, paths))
         if stored.partition_by:
             return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
         return reader.parquet(*paths)
 
-    def _write(self, base: _Version, rows: DataFrame, kept: list[str], notes: Notes | None) -> None:
+    def _write(
+        self, base: _Version, rows: DataFrame, kept: list[str], notes: Notes | None, gather: bool
+    ) -> None:
+        """With `gather`, each partition's rows first meet in as few tasks as their size allows."""
         schema = widened(StructType.fromJson(base.schema), rows.schema)
-        number = base.number + 1
+        number, layout = base.number + 1, base.partition_by
         folder = f"{self.path}/write={number:08d}-{uuid4().hex[:8]}"
-        rows.write.parquet(folder, partitionBy=base.partition_by or None)
+        rows = _with_id_range(rows, layout)
+        if gather and layout:
+            rows = rows.hint("rebalance", *layout)
+        rows.write.parquet(folder, partitionBy=layout or None)
+        paths = kept + Location(self.spark, folder).find("/*=*" * len(layout))
         all_notes = {**base.notes, **(notes or {})}
-        self._publish(
-            _Version(number, [*kept, folder], schema.jsonValue(), base.partition_by, all_notes)
-        )
+        self._publish(_Version(number, paths, schema.jsonValue(), layout, all_notes))
 
     def _publish(self, version: _Version) -> None:
         """Make a version visible. Paths are stored relative to the table, so it can be moved."""
@@ -188,3 +199,23 @@ class Table:
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:08d}.json")
+
+
+def _with_id_range(rows: DataFrame, layout: list[str]) -> DataFrame:
+    derivable = ID_RANGE in layout and ID in rows.columns
+    return rows.withColumn(ID_RANGE, id_range()) if derivable else rows
+
+
+def _touched_folders(stored: _Version, touching: DataFrame) -> list[str]:
+    layout = stored.partition_by
+    touching = _with_id_range(touching, layout)
+    if not (known := [name for name in layout if name in touching.columns]):
+        return stored.paths
+    values = touching.select(*(F.col(name).cast("string") for name in known)).distinct().collect()
+    wanted = {tuple(value or _NO_VALUE for value in row) for row in values}
+
+    def partition_of(folder: str) -> tuple[str, ...]:
+        named = dict(part.split("=") for part in folder.split("/")[-len(layout) :])
+        return tuple(unquote(named[name]) for name in known)
+
+    return [folder for folder in stored.paths if partition_of(folder) in wanted]

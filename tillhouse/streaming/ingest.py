@@ -6,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.joins import join_on, prefilter
-from tillhouse.sales import DELIVERED_SCHEMA, ID, SALE_FIELDS
-from tillhouse.sources.exports import read_delivery
+from tillhouse.sales import DELIVERED_SCHEMA, ID, SALE_FIELDS, SOURCE
+from tillhouse.sources.exports import read_delivery, report_refused, unreadable_files
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.table import Table
 from tillhouse.streaming.runner import MicroBatch, Runner, watch_folder
 
 EXPORT_COLUMNS = (ID, *SALE_FIELDS, "exported_at")
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_MONTH = "export_month"
+_DAY = "export_day"
 
 
 def ingest_exports(
@@ -24,10 +25,12 @@ def ingest_exports(
 
     Files with a bad header are logged and listed in `refused`, which the first of them creates.
     The stream carries only the names of new files, at most `files_per_trigger` at a time, because
-    a CSV stream would apply one header to all of them.
+    a CSV stream would apply one header to all of them. It never sees files that are empty or have
+    a hidden name, so these are looked for and listed whenever it is started.
     """
     spark = raw_log.spark
     raw_log.declare(DELIVERED_SCHEMA)
+    _list_unreadable(landing, refused)
     arrivals = watch_folder(
         spark, landing, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=files_per_trigger
     )
@@ -37,24 +40,33 @@ def ingest_exports(
         if not files or not batch.is_due(raw_log):
             return
         delivery = read_delivery(spark, landing, files)
-        if batch.is_due(refused) and delivery.report_refused():
+        if batch.is_due(refused) and report_refused(delivery.refused):
             refused.append(delivery.refused, batch.receipt)
         raw_log.append(delivery.rows, batch.receipt)
 
     return runner.for_each_batch(arrivals.select("path"), append)
 
 
+@scratch_scope()
+def _list_unreadable(landing: str, refused: Table) -> None:
+    files = unreadable_files(refused.spark, landing)
+    if refused.exists():
+        files = files.join(refused.read(), [SOURCE, "reason"], "left_anti").select(*files.columns)
+    if report_refused(files):
+        refused.append(files)
+
+
 def export_table(spark: SparkSession, path: str) -> Table:
-    """The table for `drop_resends`, with one folder per month of export."""
-    return Table(spark, path, partition_by=[_MONTH])
+    """The table for `drop_resends`, with one folder per day of export."""
+    return Table(spark, path, partition_by=[_DAY])
 
 
 def drop_resends(changes: DataFrame, exports: Table, runner: Runner) -> StreamingQuery:
     """Append each exported row to `exports` the first time it is seen.
 
     A resend may come at any time, so no watermark could ever clear streaming state. The table is
-    the memory instead. A resend keeps its `exported_at`, so only the months that a micro-batch
-    names are read back.
+    the memory instead. A resend keeps its `exported_at`, so only the days that a micro-batch names
+    are read back, and of those only rows with one of its hashes are compared.
     """
 
     def append_unseen(batch: MicroBatch) -> None:
@@ -62,13 +74,12 @@ def drop_resends(changes: DataFrame, exports: Table, runner: Runner) -> Streamin
             return
         unseen = batch.rows.distinct()
         if exports.exists():
-            months = [month for (month,) in batch.rows.select(_MONTH).distinct().collect()]
-            seen = exports.read().filter(F.col(_MONTH).isin(months) | F.isnull(_MONTH))
-            seen = prefilter(seen, batch.rows, [ID], null_safe=True)
+            hashed = {"_hash": F.xxhash64(*EXPORT_COLUMNS)}
+            stored = exports.read_partitions(batch.rows).withColumns(hashed)
+            seen = prefilter(stored, batch.rows.withColumns(hashed).select("_hash"), ["_hash"])
             unseen = join_on(unseen, seen, EXPORT_COLUMNS, "left_anti", null_safe=True)
         exports.append(unseen, batch.receipt)
 
-    # A number like 202307, since a wrong clock can give dates that Python cannot pass on.
-    day = utc_date("exported_at")
-    month = (F.year(day) * 100 + F.month(day)).alias(_MONTH)
-    return runner.for_each_batch(changes.select(*EXPORT_COLUMNS, month), append_unseen)
+    # Days since 1970, as a wrong clock can give years that no folder name reads back as a date.
+    day = F.unix_date(utc_date("exported_at")).alias(_DAY)
+    return runner.for_each_batch(changes.select(*EXPORT_COLUMNS, day), append_unseen)

@@ -50,19 +50,18 @@ def _follow_winners(
             return
         holders = batch.rows.limit(0)
         if winners.exists():
-            holders = prefilter(winners.read(), batch.rows, [ID], null_safe=True)
+            nearby = winners.read_partitions(batch.rows.select(ID))
+            holders = prefilter(nearby, batch.rows, [ID], null_safe=True)
         incoming = materialize(_taking_over(holders, batch.rows))
 
-        def ousted(rows: DataFrame) -> DataFrame:
-            return with_match(rows, incoming, SLOT, null_safe=True)
-
         def succeeded(rows: DataFrame) -> DataFrame:
             return join_on(rows, incoming, SLOT, "left_anti", null_safe=True).unionByName(incoming)
 
         if batch.is_due(output):
-            update(output, incoming, ousted(holders), batch.receipt)
+            ousted = with_match(holders, incoming, SLOT, null_safe=True)
+            update(output, incoming, ousted, batch.receipt)
         if not winners.create(incoming, batch.receipt):
-            winners.rewrite(succeeded, ousted, batch.receipt)
+            winners.rewrite(succeeded, incoming.select(ID), batch.receipt)
 
     return runner.for_each_batch(with_slot(changes), apply)
 
@@ -80,11 +79,9 @@ def _update_bronze(bronze: Table, incoming: DataFrame, ousted: DataFrame, receip
     incoming = incoming.select(*SALE_COLUMNS)
     if bronze.create(incoming, receipt):
         return
-    keyed, unkeyed = incoming.filter(F.isnotnull(ID)), ousted.filter(F.isnull(ID))
-    ids = keyed.select(ID).union(unkeyed.select(ID).distinct())
     bronze.rewrite(
         lambda stored: upsert(without_unkeyed(stored, ousted), incoming, [ID]),
-        affected=lambda stored: with_match(stored, ids, [ID], null_safe=True),
+        touching=incoming.select(ID),
         notes=receipt,
     )
 
