@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.operators.spelling import spelling_groups
-from tillhouse.quality import anomalies, feed
+from tillhouse.quality import anomalies, drift, feed
 from tillhouse.queries import sql_parts as sql
 from tillhouse.queries.dataset import BRONZE, CHANGES, SNAPSHOT, new_table, read, read_classified
 from tillhouse.sales import ID
@@ -29,6 +29,38 @@ FROM {sql.converted(CHANGES)} GROUP BY 1, 2
 """
 
 
+def batch_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the values of each delivery are distributed unlike the stored sales.
+
+    A till that starts to send prices in cents passes every row check, but not this one.
+    """
+    return drift.distribution_drift(read(spark, data_dir, BRONZE), read(spark, data_dir, CHANGES))
+
+
+def _drift_of(name: str) -> str:
+    is_label = name in ("gender", "age_group", "product_category")
+    return f"""SELECT batch AS ingestion_timestamp, '{name}' AS field_name,
+        {sql.total("own")} AS batch_rows, {sql.total("usual")} AS baseline_rows,
+        {"sum(abs(gap)) / 2" if is_label else "max(abs(gap_so_far))"} AS distance
+    FROM (
+        SELECT *, sum(gap) OVER (PARTITION BY batch ORDER BY {name}) AS gap_so_far FROM (
+            SELECT batch, {name}, count(side) AS own, count(age) - own AS usual,
+                own / nullif(sum(own) OVER whole, 0)
+                    - usual / nullif(sum(usual) OVER whole, 0) AS gap
+            FROM batches LEFT JOIN sales ON coalesce(side, batch) = batch GROUP BY 1, 2
+            WINDOW whole AS (PARTITION BY batch)))
+    GROUP BY batch"""
+
+
+BATCH_DISTRIBUTION_DRIFT_SQL = f"""
+WITH batches AS (SELECT DISTINCT ingestion_timestamp AS batch FROM txn_changes),
+sales AS MATERIALIZED (
+    SELECT ingestion_timestamp AS side, {sql.FIELDS} FROM {sql.converted(CHANGES)} WHERE {sql.VALID}
+    UNION ALL SELECT NULL, {sql.FIELDS} FROM {sql.converted(BRONZE)} WHERE {sql.VALID})
+{" UNION ALL ".join(map(_drift_of, sql.FIELD_NAMES[1:]))}
+"""
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per batch how late rows arrive, and how many would overwrite a newer correction.
 

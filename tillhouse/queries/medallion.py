@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.medallion import JobFailed, Run, run_jobs, run_medallion
+from tillhouse.plans.medallion import JobFailed, Run, Warehouse, run_jobs, run_medallion
 from tillhouse.quality.integrity import table_figures
 from tillhouse.queries import sql_parts as sql
 from tillhouse.queries.dataset import (
@@ -32,13 +32,11 @@ def medallion_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.star.described_facts()
 
 
-_ATTRIBUTES = "c.gender, c.age, c.age_group, p.product_category, p.price_category, d.sale_date"
-
 MEDALLION_FIRST_RUN_SQL = f"""
 WITH loaded AS {sql.csv_batch(INITIAL_LINES, "2024-01-01")},
      batch AS {sql.csv_batch(INCREMENT_LINES, "2024-01-01")},
      silver AS {sql.silver(sql.upserted("loaded", "batch"))}
-{sql.facts("silver", "silver", also=_ATTRIBUTES)}
+{sql.facts("silver", "silver", also=sql.ATTRIBUTES)}
 """
 
 
@@ -84,7 +82,7 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEDALLION_INCREMENTAL_RUN_SQL = (
-    f"{_TWO_RUNS} {sql.facts('silver', 'first_silver', 'silver', also=_ATTRIBUTES)}"
+    f"{_TWO_RUNS} {sql.facts('silver', 'first_silver', 'silver', also=sql.ATTRIBUTES)}"
 )
 
 
@@ -125,3 +123,39 @@ UNION ALL SELECT unnest(['dim_customer', 'dim_product', 'dim_date']), unnest([
         count(DISTINCT row(product_category, price_category)), count(DISTINCT row(sale_date))
     ]), NULL, NULL, NULL FROM silver
 """
+
+
+def export_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, merge and clean the exports with column types inferred per file.
+
+    A file that writes all its dates yyyy-MM-dd keeps them, and exponents count in a column of
+    decimals. The warehouse's `file_types` accounts for every file. Returns the stored silver table.
+    """
+    warehouse = Warehouse.at(spark, scratch_folder(spark, "warehouse"))
+    with scratch_scope():
+        initial, increment = both_export_folders(spark, data_dir)
+        jobs = Run(warehouse, initial, increment, RUN_TIME, infer_types=True).jobs()
+        run_jobs({name: jobs[name] for name in ("load", "merge", "silver")})
+    return warehouse.silver.read()
+
+
+def _typed_batch(lines: str) -> str:
+    decimal = r"regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN')"
+    numbers = ("age", "quantity", "price_per_unit", "total_amount")
+    is_numeric = ", ".join(f"bool_and({decimal.format(n)}) AS numeric_{n}" for n in numbers)
+    wholes = ", ".join(
+        f"if(numeric_{n}, try_cast(trunc(try_cast({n} AS DOUBLE)) AS INT)::VARCHAR, {n}) AS {n}"
+        for n in numbers
+    )
+    return f"""(SELECT batch.* REPLACE ({wholes}, if(all_iso,
+            strftime({sql.iso_date_in("sale_date")}, '%d-%m-%Y'), sale_date) AS sale_date)
+        FROM {sql.csv_batch(lines, "2024-01-01")} batch JOIN (
+            SELECT source_file, {is_numeric},
+                count(sale_date) = count({sql.iso_date_in("sale_date")}) AS all_iso
+            FROM {sql.delivered(lines)} GROUP BY source_file) USING (source_file))"""
+
+
+EXPORT_TYPED_LOAD_SQL = f"""
+WITH loaded AS {_typed_batch(INITIAL_LINES)}, merged AS {_typed_batch(INCREMENT_LINES)}
+SELECT * FROM {sql.silver(sql.upserted("loaded", "merged"))}
+"""

@@ -173,6 +173,9 @@ def dimension(key: str, order: str, loads: Sequence[str] = (CLASSIFIED_SALES,))
         FROM ({sales}) GROUP BY {order})"""
 
 
+ATTRIBUTES = "c.gender, c.age, c.age_group, p.product_category, p.price_category, d.sale_date"
+
+
 def facts(sales: str, *members_of: str, equals: str = "=", also: str = "") -> str:
     """Sales `s` with the keys of dimensions `c`, `p` and `d`, which are built from `members_of`."""
     return f"""SELECT transaction_id, customer_key, product_key, date_key,

@@ -7,12 +7,13 @@ from tillhouse.analytics.revenue import quarterly_revenue
 from tillhouse.operators.dimensions import Dimension
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.ordering import number_rows
+from tillhouse.plans.extract import read_extract, write_extract
 from tillhouse.plans.star import CUSTOMER, DATE, PRODUCT, Star, extend_dimension, rebuild_dimension
 from tillhouse.quality.integrity import star_links
 from tillhouse.queries import sql_parts as sql
 from tillhouse.queries.dataset import HISTORY, SNAPSHOT, new_table, read, read_classified
 from tillhouse.sales import ID
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
 
 
 def _built_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
@@ -173,3 +174,21 @@ SELECT product_category, year(sale_date)::INT AS year, quarter(sale_date)::INT A
     count(*) AS sale_count, {sql.total("quantity")} AS units, {sql.total("total_amount")} AS revenue
 FROM txn_snapshot GROUP BY 1, 2, 3
 """
+
+
+def star_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star as flat monthly CSV files with control totals, for outside reporting tools.
+
+    Returns the records as read back from the files, which lose no row and no character.
+    """
+    folder = scratch_folder(spark, "extract")
+    with scratch_scope():
+        write_extract(_built_star(spark, data_dir), folder)
+    return read_extract(spark, folder)
+
+
+STAR_CSV_EXTRACT_SQL = f"""
+SELECT transaction_id, {sql.FIELDS}, price_category,
+    coalesce(strftime(sale_date, '%Y-%m'), 'undated') AS sale_month
+FROM ({sql.facts(sql.CLASSIFIED_SALES, sql.CLASSIFIED_SALES, also=sql.ATTRIBUTES)})
+"""

@@ -1,7 +1,7 @@
 """Writing to and looking at stored tables."""
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import total
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.versions import active_versions
+from tillhouse.plans import retention
 from tillhouse.plans.history import append_new_sales
+from tillhouse.plans.star import DATE, Star
 from tillhouse.plans.tables import compact, reload_partitions, try_overwrite
 from tillhouse.queries import sql_parts as sql
 from tillhouse.queries.dataset import (
@@ -17,6 +19,7 @@ from tillhouse.queries.dataset import (
     HISTORY,
     RUN_DATE,
     SNAPSHOT,
+    new_sales_table,
     new_table,
     path_of,
     read,
@@ -29,6 +32,7 @@ from tillhouse.sources.table import Table
 from tillhouse.sources.views import preview
 
 RELOADED_MONTHS = [date(2023, month, 1) for month in (10, 11, 12)]
+RETAINED_FROM = date(2023, 1, 1)
 
 
 def _current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +101,7 @@ def month_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month = {"sale_month": month_start("sale_date")}
     table = Table(spark, scratch_folder(spark, "monthly_sales"), partition_by=["sale_month"])
-    table.create(_current_sales(spark, data_dir).withColumns(month).hint("rebalance", "sale_month"))
+    table.create(_current_sales(spark, data_dir).withColumns(month))
     snapshot = read(spark, data_dir, SNAPSHOT).withColumns(month)
     reload_partitions(table, snapshot, "sale_month", RELOADED_MONTHS)
     return table.read()
@@ -124,6 +128,48 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_COMPACTION_SQL = "SELECT * FROM txn_bronze"
 
 
+def retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the transactions that ended before 2023 out of bronze, silver, history and the fact.
+
+    The tables that jobs scan then stay bounded, and no transaction is split between a table and
+    its archive. Returns the rows and revenue kept and archived per table and sale month.
+    """
+    star = Star(spark, scratch_folder(spark, "star"))
+    dim_date = star.rebuild(read_classified(spark, data_dir, SNAPSHOT)).read()[DATE.table_name]
+    tables = {
+        "bronze": (table_from(spark, data_dir, BRONZE), retention.dated_raw),
+        "silver": (table_from(spark, data_dir, SNAPSHOT), retention.dated_typed),
+        "history": (table_from(spark, data_dir, HISTORY), retention.dated_typed),
+        "fact_sales": (star.fact, partial(retention.dated_facts, dim_date)),
+    }
+    layers = {
+        name: retention.Layer(table, new_sales_table(spark, f"{name}_archive"), dated)
+        for name, (table, dated) in tables.items()
+    }
+    retention.archive_expired(layers, new_table(spark, "expired_ids"), RETAINED_FROM)
+    return retention.retention_figures(layers)
+
+
+RETENTION_ARCHIVE_SQL = f"""
+WITH stored AS (
+    SELECT 'bronze' AS table_name, transaction_id, {sql.typed("sale_date")} AS day,
+        {sql.typed("total_amount")} AS amount FROM txn_bronze
+    UNION ALL SELECT 'history', transaction_id, sale_date, total_amount FROM txn_history
+    UNION ALL SELECT unnest(['silver', 'fact_sales']), transaction_id, sale_date, total_amount
+    FROM txn_snapshot
+), judged AS (
+    SELECT *, coalesce(if(transaction_id IS NULL, day, max(day) OVER (PARTITION BY transaction_id))
+        < DATE '2023-01-01', false) AS moves
+    FROM stored
+)
+SELECT table_name, date_trunc('month', day)::DATE AS sale_month,
+    count(*) FILTER (NOT moves) AS kept_rows, count(*) FILTER (moves) AS archived_rows,
+    {sql.total("amount", "NOT moves")} AS kept_revenue,
+    {sql.total("amount", "moves")} AS archived_revenue
+FROM judged GROUP BY ALL
+"""
+
+
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the schema and any three rows of each stored layer.
 
