@@ -5,9 +5,10 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import write_dataset
-from tests.helpers import AS_IF_LARGE
+from tests.helpers import AS_IF_LARGE, final_plan
 from tillhouse.session import build_session, temporary_settings
 from tillhouse.sources.table import Table
 
@@ -56,11 +57,31 @@ def dataset_of(spark, tmp_path):
     return partial(write_dataset, tmp_path)
 
 
+@pytest.fixture(scope="module")
+def written_plans():
+    """The physical plan behind each Parquet write, by the path that was written."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans[path] = final_plan(writer._df)
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
+def sample_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample datasets")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dataset("sf0.01")

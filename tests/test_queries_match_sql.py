@@ -16,18 +16,23 @@ UNWANTED_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython
 def compare(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert_equals_sql(result, equivalent_sql(name), data_dir)
-    plan = final_plan(result)
-    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+    assert unwanted_in(final_plan(result)) == []
+
+
+def unwanted_in(plan):
+    return [operator for operator in UNWANTED_OPERATORS if operator in plan]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def comparisons(request, spark, small_data, tmp_path_factory):
+def comparisons(request, spark, written_plans, tmp_path_factory):
     """The selected comparisons on one dataset, several at once since small jobs idle the cores."""
-    data_dir, awkward = small_data, request.param == "awkward"
-    if request.param != "sample":
+    awkward = request.param == "awkward"
+    if request.param == "sample":
+        data_dir = request.getfixturevalue("small_data")
+    else:
         tables = awkward_tables(seed=1) if awkward else {}
         data_dir = write_dataset(tmp_path_factory.mktemp(request.param), tables)
-    tests = [item for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if "its_statement" in item.name]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
     with temporary_settings(spark, AS_IF_LARGE if awkward else {}), ThreadPoolExecutor(5) as pool:
         return {name: pool.submit(compare, spark, name, data_dir) for name in names}
@@ -36,3 +41,7 @@ def comparisons(request, spark, small_data, tmp_path_factory):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_equals_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+def test_no_written_plan_has_an_unwanted_operator(comparisons, written_plans):
+    assert [plan for plan in written_plans.values() if unwanted_in(plan)] == []

@@ -67,3 +67,25 @@ def test_facts_get_their_keys_without_a_shuffle(spark, small_data, tmp_path):
     facts = with_dimension_keys(sales, Star(spark, str(tmp_path)).rebuild_dimensions(sales))
     assert final_plan(facts).count("BroadcastHashJoin") == len(DIMENSIONS)
     assert shuffles(facts) == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "most_shuffles", "broadcast_joins"),
+    [
+        ("bronze_initial_load", "bronze", 2, 1),
+        ("bronze_incremental_merge", "txn_bronze", 3, 2),
+        ("silver_rebuild", "silver", 1, 0),
+        ("history_scd2_update", "txn_history", 2, 3),
+        ("star_schema_build", "fact_sales", 0, 3),
+    ],
+)
+def test_the_plans_that_jobs_write(
+    spark, small_data, written_plans, name, table, most_shuffles, broadcast_joins
+):
+    written_plans.clear()
+    QUERIES[name](spark, small_data)
+    (path,) = filter(re.compile(f"{table}.*/write=").search, written_plans)
+    final = written_plans[path]
+    assert len(re.findall(r"\bExchange ", final)) <= most_shuffles
+    assert final.count("BroadcastHashJoin") >= broadcast_joins and "SortMergeJoin" not in final
+    assert not any("SortAggregate" in plan for plan in written_plans.values())
