@@ -18,7 +18,7 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labels, and drop texts that are null or resemble none of them."""
+    """Learn the languages from the labels, and drop texts that are null or resemble none."""
     return keep_identified(docs, fit_languages(docs), MIN_LANGUAGE_SCORE)
 
 
