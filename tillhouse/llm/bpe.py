@@ -74,7 +74,7 @@ def _shared_codec(spark: SparkSession, path: str | None) -> "Broadcast[TrieCodec
 
 
 class TrieCodec(WordwiseEncoder):
-    """Encodes and decodes Arrow arrays. Raises `ValueError` for a tokenizer that it cannot match."""
+    """Encodes and decodes Arrow arrays. A tokenizer that it cannot match raises `ValueError`."""
 
     def __init__(self, tokenizer_json: str, **options):
         super().__init__(tokenizer_json, **options)
@@ -111,7 +111,8 @@ class TrieCodec(WordwiseEncoder):
         def spell(token: str) -> bytes:
             if not self._decodes_bytes:
                 return f" {token}".encode()
-            return bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()
+            in_symbols = set(token) <= byte_of.keys()
+            return bytes(map(byte_of.get, token)) if in_symbols else token.encode()
 
         return pa.array([spell(tokens[n]) if n in tokens else b"" for n in range(max(tokens) + 2)])
 

@@ -80,7 +80,7 @@ def drop_contaminated(
 
 
 def winnow(words: Column, guarantee: int, gram: int) -> Column:
-    """The marks of the least k-gram in every run of `guarantee` words; the leftmost among equals."""
+    """The marks of the least k-gram in every run of `guarantee` words; the leftmost of equals."""
     k = min(gram, guarantee)
     marks = sliding(
         words, k, lambda run, place: F.shiftleft(F.xxhash64(*run), _PLACE_BITS).bitwiseOR(place)

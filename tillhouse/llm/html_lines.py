@@ -154,7 +154,8 @@ class _Reader:
         zone = _zone_within(parent, tag, _declared_zone(tag, attributes))
         outer_zone = parent.outer_zone if zone == Zone.HEADER else zone
         in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
-        self._open.append(_Element(tag, tag if is_block else parent.block, zone, outer_zone, in_link))
+        block = tag if is_block else parent.block
+        self._open.append(_Element(tag, block, zone, outer_zone, in_link))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -170,7 +171,8 @@ class _Reader:
             return
         text, holder = " ".join("".join(self._pieces).split()), self._holder
         if text and (holder.zone == Zone.ARTICLE or not self._only_links):
-            vouched = holder.zone > Zone.UNMARKED and holder.block in _PROSE and not self._only_links
+            is_prose = holder.block in _PROSE and not self._only_links
+            vouched = is_prose and holder.zone > Zone.UNMARKED
             self.lines.setdefault(holder.zone, []).append(Line(text, holder.block, vouched))
         self._pieces, self._only_links = [], True
 

@@ -67,7 +67,8 @@ class Search:
         """Build the tree of the given points and search it."""
         by_id = np.argsort(ids)
         number = _exact_number_type(points, self._queries)
-        ids, points, queries = ids[by_id], points[by_id].astype(number), self._queries.astype(number)
+        ids, points = ids[by_id], points[by_id].astype(number)
+        queries = self._queries.astype(number)
         root, arrival = build(points, leaf_rows), count()
         for group in build(queries, GROUP_ROWS).leaves():
             pending = [(0, next(arrival), root, group.rows, root.bounds(queries[group.rows]))]

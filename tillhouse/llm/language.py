@@ -44,7 +44,7 @@ _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`languages`, commonest first, and their filters: bit `i % 8` of plane `i // 8` is the i-th's."""
+    """`languages`, commonest first. The filter of the i-th is bit `i % 8` of plane `i // 8`."""
 
     languages: tuple[str, ...]
     planes: np.ndarray
@@ -65,7 +65,7 @@ class LanguageModel:
         return np.array([bits.mean() for bits in slices]) ** _HASHES
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The language of each text, and the corrected share of its n-grams that are typical of it."""
+        """Each text's language, and the corrected share of its n-grams in that filter."""
         codes, bounds, has_letters = _letters(texts)
         if not self.languages:
             return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -209,7 +209,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _grams(codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hash every n-gram within a text. Yields a text's number, owners counted from it, and hashes."""
+    """Hash every n-gram in a text. Yields a text's number, owners counted from it, and hashes."""
     for start in range(0, len(codes), _STRETCH):
         stretch = codes[start : start + _STRETCH + max(GRAM_LENGTHS) - 1].astype(np.uint64)
         first = int(np.searchsorted(bounds, start, "right")) - 1
@@ -221,8 +221,8 @@ def _grams(codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndar
                 hashes = mixed(hashes[:-1] + stretch[length - 1 :])
             if length in GRAM_LENGTHS:
                 in_one_text = owners[: len(hashes)] == owners[length - 1 :]
-                counted = np.flatnonzero((in_one_text if length > 1 else stretch != _BLANK)[:_STRETCH])
-                if len(counted):
+                is_gram = in_one_text if length > 1 else stretch != _BLANK
+                if len(counted := np.flatnonzero(is_gram[:_STRETCH])):
                     yield first, owners[counted], hashes[counted].view(np.int64)
 
 

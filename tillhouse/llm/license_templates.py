@@ -41,7 +41,7 @@ SPECIFIC_NAMES = (
 # Machine-readable tags, by the label that they stand for.
 SPDX_TAGS = tuple(
     Template(label, f"SPDX-License-Identifier: {label}")
-    for label in ("agpl", "apache-2.0", "bsd", "gpl-2.0", "gpl-3.0", "isc", "lgpl", "mit", "mpl-2.0")
+    for label in "agpl apache-2.0 bsd gpl-2.0 gpl-3.0 isc lgpl mit mpl-2.0".split()
 )
 
 # The opening sentences of standard notices, which often do not name their licence.

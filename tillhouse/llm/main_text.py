@@ -61,7 +61,7 @@ def extract_main_text(pages: DataFrame, min_own_share: float = MIN_OWN_SHARE) ->
     )
     deleted = F.coalesce("deleted", F.array())
     kept = F.array_except(F.transform("lines", lambda _, place: place), deleted)
-    return lookup(parsed.select("row", "page_id", "url", "lines"), materialize(shared), ["row"]).select(
+    return lookup(parsed, materialize(shared), ["row"]).select(
         *("page_id", "url"),
         F.array_join(F.transform(kept, lambda place: F.col("lines")[place]), "\n").alias("text"),
         F.coalesce("n_shared", F.lit(0)).alias("n_shared"),
@@ -88,9 +88,8 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
     page = F.struct("host", "address", "hashes")
     around = {"previous": last_before(page), "next": next_value(page)}
     same_host = F.filter(F.array(*around), lambda other: other["host"] == F.col("host"))
-    return with_running(distinct, ["host", "address"], around).select(
-        "host", "address", F.transform(same_host, lambda o: o.dropFields("host")).alias("neighbours")
-    )
+    neighbours = F.transform(same_host, lambda other: other.dropFields("host")).alias("neighbours")
+    return with_running(distinct, ["host", "address"], around).select("host", "address", neighbours)
 
 
 def _differences(

@@ -83,8 +83,9 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     These two take the place of any columns of the same names. A filter on `shard` prunes folders.
     """
     root = literal_path(path)
-    records = spark.read.schema(spark.read.parquet(f"{root}/schema").schema)
-    placed = lookup(records.parquet(f"{root}/records"), spark.read.parquet(f"{root}/parts"), ["part"])
+    schema = spark.read.parquet(f"{root}/schema").schema
+    records = spark.read.schema(schema).parquet(f"{root}/records")
+    placed = lookup(records, spark.read.parquet(f"{root}/parts"), ["part"])
     slot = F.col("first_slot") + F.col("row")
     record = F.col("record").withField("shard", F.col("shard")).withField("slot", slot)
     return placed.select(record.alias("record")).select("record.*")
@@ -117,7 +118,7 @@ def _telling_depth(low: Key, high: Key) -> int:
 
 
 def _sampled_splitters(ranged: DataFrame, depths: list[int], target: float, seed: int) -> list[Key]:
-    """Cut the ranges that have a depth into pieces of about `target`, between keys of that depth."""
+    """Cut each range that has a depth into pieces of about `target`, at keys of that depth."""
     depth = constant(depths, "array<int>")[F.col("range")]
     units = (
         ranged.filter(depth > 0)

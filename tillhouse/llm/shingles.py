@@ -77,7 +77,8 @@ def count_private(sets: DataFrame, total: int, bucket_shingles: int = BUCKET_SHI
     def add_up(parcels: pa.Table) -> pa.Table:
         owners, counts = _contents(parcels)
         distinct, places = np.unique(owners, return_inverse=True)
-        return pa.table({"owner": distinct, "private": np.bincount(places, counts).astype(np.int64)})
+        totals = np.bincount(places, counts).astype(np.int64)
+        return pa.table({"owner": distinct, "private": totals})
 
     ship_library(sets.sparkSession)
     return (

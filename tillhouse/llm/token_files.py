@@ -81,7 +81,7 @@ def write_token_files(
 ) -> None:
     """Tokenize every whole text, append `end_id`, and store the ids at `path`, which must be new.
 
-    Documents are in ascending order of `doc_id`, null ids last, and equal ids by a hash of the text.
+    Documents are in ascending order of `doc_id`, null ids last, equal ids by a hash of the text.
     Repeated rows are all stored. A null or empty text is stored as its end id alone. A corpus that
     is too small to train on, or empty, gets an empty dictionary.
     """

@@ -121,7 +121,9 @@ class WordwiseEncoder(ABC):
         """The piece in the model's symbols, if it is known to be exactly one normalized word."""
         if not (self._by_words and _PLAIN_WORD.fullmatch(piece)):
             return None
-        return piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        if piece.isascii():
+            return piece
+        return piece.encode().decode("latin-1").translate(BYTE_SYMBOLS)
 
     def _encode_chunks(self, chunks: pa.StringArray) -> pa.BinaryArray:
         """Encode `Word,` as the pieces `word` and `,`, and any less plain chunk as it stands."""
@@ -136,15 +138,16 @@ class WordwiseEncoder(ABC):
         while self._memo.nbytes > self._memo_bytes and len(self._memo):
             # The pieces that came first are the common ones.
             self._memo = self._memo[: len(self._memo) // 2]
-        distinct = pieces.dictionary_encode()
-        known = self._memo.filter(pc.is_in(self._memo["piece"], distinct.dictionary))
-        unseen = distinct.dictionary.filter(pc.invert(pc.is_in(distinct.dictionary, known["piece"])))
+        numbered = pieces.dictionary_encode()
+        distinct = numbered.dictionary
+        known = self._memo.filter(pc.is_in(self._memo["piece"], distinct))
+        unseen = distinct.filter(pc.invert(pc.is_in(distinct, known["piece"])))
         encoded = self._encode_pieces(unseen.to_numpy(zero_copy_only=False).tolist())
         ids = pack(np.fromiter(chain.from_iterable(encoded), ID_TYPE), list(map(len, encoded)))
         new = pa.table({"piece": unseen, "ids": ids})
         self._memo = pa.concat_tables([self._memo, new]).combine_chunks()
         current = pa.concat_tables([known, new])
-        places = pc.index_in(distinct.dictionary, current["piece"]).take(distinct.indices)
+        places = pc.index_in(distinct, current["piece"]).take(numbered.indices)
         return current["ids"].combine_chunks().take(places)
 
 
@@ -162,7 +165,7 @@ class LibraryEncoder(WordwiseEncoder):
 
 
 def _splits_into_words(settings: dict) -> bool:
-    """Whether white space, case and trailing punctuation may be dealt with ahead of the tokenizer."""
+    """Whether white space, case and trailing punctuation may be dealt with beforehand."""
     return (
         (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS

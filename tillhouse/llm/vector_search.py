@@ -60,7 +60,7 @@ def top_k(
     n_rows, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
     shards, blocks = math.ceil(n_rows / shard_rows) or 1, math.ceil(n_queries / block_rows) or 1
     points = rows.select("vec_id", "vector", _dealt(shards).alias("shard"))
-    queries = rows.filter("is_query").select("row", "vec_id", "vector", _dealt(blocks).alias("block"))
+    queries = rows.filter("is_query").withColumn("block", _dealt(blocks))
     home = F.col("block") % shards
 
     visiting = F.sequence("shard", F.lit(blocks - 1), F.lit(shards))
@@ -71,7 +71,8 @@ def top_k(
     floors = first.filter(F.col("rank") == k).select("row", F.col("score").alias("floor"))
     travelling = queries.join(floors, "row", "left").withColumn("shard", _each(shards))
     away = F.col("shard") != home
-    rest = _search(points.withColumn("block", _each(blocks)).filter(away), travelling.filter(away), k)
+    other_shards = points.withColumn("block", _each(blocks)).filter(away)
+    rest = _search(other_shards, travelling.filter(away), k)
 
     best_first = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     ranked = first.unionByName(rest).withColumn("rank", F.row_number().over(best_first))
