@@ -116,9 +116,9 @@ SELECT * EXCLUDE (offered), date_trunc('month', sale_date)::DATE AS sale_month F
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw table in ranges of ids, so that later merges rewrite few of its files.
+    """Store the raw table sorted and in folders of id ranges, so that later merges touch little.
 
-    Loads scatter neighbouring ids over all files. Returns the table, whose rows are unchanged.
+    Adopted data has neighbouring ids in all files. Returns the table, whose rows are unchanged.
     """
     bronze = table_from(spark, data_dir, BRONZE)
     compact(bronze, [ID])
