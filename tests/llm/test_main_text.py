@@ -27,6 +27,10 @@ from tillhouse.llm.main_text import extract_main_text
         ('<ul><li><a href="/">home</a><li>see <a href="/">this</a></ul>', ["see this"]),
         ('<article><p><a href="/">a source</a></p></article>', ["a source"]),
         ("<article><b><p>x</b>y</p></div></article><p>z", ["xy"]),
+        ("<div>ad</div><div><h1>t</h1><p>the story</div><div><p>hi</div>", ["t", "the story"]),
+        ("<td><h1>t</h1>the story</td><td><article>hi</article>", ["t", "the story"]),
+        ("<div><h1>t</h1><p>by</p></div><div>the story</div>", ["t", "by", "the story"]),
+        ("<article><div><h1>t</h1><p>the story</div>ends</article>", ["t", "the story", "ends"]),
         ("x" + "<a " * 50_000, ["x"]),
         ("<div>" * 50_000 + "x" + "</i>" * 50_000, ["x"]),
     ],

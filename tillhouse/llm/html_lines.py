@@ -5,9 +5,11 @@ Tags need not be closed or well nested. The time taken is linear in the length o
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements whose content is not markup, and is never shown as text of the page.
@@ -92,6 +94,14 @@ class Line(NamedTuple):
     vouched: bool
 
 
+class _Block(NamedTuple):
+    number: int
+    text: str
+    tag: str
+    zone: Zone
+    is_prose: bool
+
+
 class _Element(NamedTuple):
     tag: str
     block: str
@@ -99,13 +109,15 @@ class _Element(NamedTuple):
     # The zone around the article's header, to which its headings belong.
     outer_zone: Zone
     in_link: bool
+    first_block: int
 
 
 def candidate_lines(page: str | None) -> list[Line]:
     """The blocks that may be the article, in page order, decoded and with single spaces.
 
-    If any text is marked as an article, or else as the main part, only that text is given. Blocks
-    that are nothing but links are menus, unless they stand in an article.
+    If any text is marked as an article, or else as the main part, only that text is given. An
+    element that sets the headline and most of the text apart from the rest counts as such a mark.
+    Blocks that are nothing but links are menus, unless they stand in an article.
     """
     reader = _Reader()
     parts = _MARKUP.split(page or "")
@@ -118,15 +130,34 @@ def candidate_lines(page: str | None) -> list[Line]:
         if text:
             reader.add_text(text)
     reader.end_line()
-    return reader.lines[max(reader.lines)] if reader.lines else []
+    best_zone = max((block.zone for block in reader.blocks), default=Zone.UNMARKED)
+    marked = [block for block in reader.blocks if block.zone == best_zone]
+    has_headline = any(block.tag == "h1" for block in marked)
+    story = _set_apart(marked if has_headline else reader.blocks, reader.around_headlines)
+    is_marked = bool(story) or best_zone > Zone.UNMARKED
+    return [Line(block.text, block.tag, is_marked and block.is_prose) for block in story or marked]
+
+
+def _set_apart(blocks: list[_Block], elements: list[range]) -> list[_Block]:
+    """The blocks of the innermost element that holds several, and most of the text but not all."""
+    numbers = [block.number for block in blocks]
+    before = [0, *accumulate(len(block.text) for block in blocks)]
+    for element in elements:
+        first, end = bisect_left(numbers, element.start), bisect_left(numbers, element.stop)
+        if 1 < end - first < len(blocks) and 2 * (before[end] - before[first]) > before[-1]:
+            return blocks[first:end]
+    return []
 
 
 class _Reader:
-    """Follows the open elements of one page, and gathers its lines by zone."""
+    """Follows the open elements of one page, and gathers its blocks of text."""
 
     def __init__(self) -> None:
-        self.lines: dict[Zone, list[Line]] = {}
-        self._open = [_Element("", "", Zone.UNMARKED, Zone.UNMARKED, False)]
+        self.blocks: list[_Block] = []
+        # The numbers of the blocks in each closed element that holds a headline, inner ones first.
+        self.around_headlines: list[range] = []
+        self._last_headline = -1
+        self._open = [_Element("", "", Zone.UNMARKED, Zone.UNMARKED, False, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._holder = self._open[0]
@@ -155,7 +186,7 @@ class _Reader:
         outer_zone = parent.outer_zone if zone == Zone.HEADER else zone
         in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
         block = tag if is_block else parent.block
-        self._open.append(_Element(tag, block, zone, outer_zone, in_link))
+        self._open.append(_Element(tag, block, zone, outer_zone, in_link, len(self.blocks)))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -172,15 +203,21 @@ class _Reader:
         text, holder = " ".join("".join(self._pieces).split()), self._holder
         if text and (holder.zone == Zone.ARTICLE or not self._only_links):
             is_prose = holder.block in _PROSE and not self._only_links
-            vouched = is_prose and holder.zone > Zone.UNMARKED
-            self.lines.setdefault(holder.zone, []).append(Line(text, holder.block, vouched))
+            if holder.block == "h1":
+                self._last_headline = len(self.blocks)
+            self.blocks.append(_Block(len(self.blocks), text, holder.block, holder.zone, is_prose))
         self._pieces, self._only_links = [], True
 
     def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+        while True:
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.first_block <= self._last_headline:
+                is_part = closed.tag == "section" or self._open[-1].outer_zone == Zone.ARTICLE
+                if closed.tag in _BLOCKS and not is_part:
+                    self.around_headlines.append(range(closed.first_block, len(self.blocks)))
+            if closed.tag == tag:
+                return
 
 
 def _zone_within(parent: _Element, tag: str, declared: Zone | None) -> Zone:
