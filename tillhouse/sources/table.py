@@ -18,15 +18,13 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sales import ID, ID_RANGE, id_range
 from tillhouse.sources.files import Location, literal_path
+from tillhouse.sources.partitions import touched_folders, with_id_range
 from tillhouse.sources.schemas import check_same_columns, widened
 
 log = logging.getLogger(__name__)
@@ -34,9 +32,6 @@ log = logging.getLogger(__name__)
 Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, Any]
 
-# How Spark names the folder of a partition value that is null or empty.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 
 class MissingTable(LookupError):
     """No completed write exists at a table's path."""
@@ -86,7 +81,7 @@ class Table:
     def read_partitions(self, touching: DataFrame) -> DataFrame:
         """The partitions that the rows of `touching` belong in. No other folder is even listed."""
         stored = self._latest()
-        return self._scan(stored, _touched_folders(stored, touching))
+        return self._scan(stored, touched_folders(stored.paths, stored.partition_by, touching))
 
     def adopt(self, parquet_path: str) -> "Table":
         """Start the table from existing unpartitioned Parquet data, which stays where it is."""
@@ -138,7 +133,7 @@ class Table:
         without it, all. `change` is given their rows and returns what replaces them.
         """
         stored = self._latest()
-        touched = stored.paths if touching is None else _touched_folders(stored, touching)
+        touched = touched_folders(stored.paths, stored.partition_by, touching)
         rows = change(self._scan(stored, touched))
         base = replace(stored, partition_by=stored.partition_by or self.partition_by)
         self._write(base, rows, sorted(set(stored.paths) - set(touched)), notes, gather=True)
@@ -159,7 +154,7 @@ class Table:
         schema = widened(StructType.fromJson(base.schema), rows.schema)
         number, layout = base.number + 1, base.partition_by
         folder = f"{self.path}/write={number:08d}-{uuid4().hex[:8]}"
-        rows = _with_id_range(rows, layout)
+        rows = with_id_range(rows, layout)
         if gather and layout:
             rows = rows.hint("rebalance", *layout)
         rows.write.parquet(folder, partitionBy=layout or None)
@@ -199,23 +194,3 @@ class Table:
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:08d}.json")
-
-
-def _with_id_range(rows: DataFrame, layout: list[str]) -> DataFrame:
-    derivable = ID_RANGE in layout and ID in rows.columns
-    return rows.withColumn(ID_RANGE, id_range()) if derivable else rows
-
-
-def _touched_folders(stored: _Version, touching: DataFrame) -> list[str]:
-    layout = stored.partition_by
-    touching = _with_id_range(touching, layout)
-    if not (known := [name for name in layout if name in touching.columns]):
-        return stored.paths
-    values = touching.select(*(F.col(name).cast("string") for name in known)).distinct().collect()
-    wanted = {tuple(value or _NO_VALUE for value in row) for row in values}
-
-    def partition_of(folder: str) -> tuple[str, ...]:
-        named = dict(part.split("=") for part in folder.split("/")[-len(layout) :])
-        return tuple(unquote(named[name]) for name in known)
-
-    return [folder for folder in stored.paths if partition_of(folder) in wanted]
