@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.selection import sieve
 from tillhouse.llm.workers import map_cells
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
@@ -43,7 +44,7 @@ def connected_sets(
     """
     pivots = component_roots(_pivot_links(sets, percent, crowd))
     places = materialize(_grouped(sets, pivots, percent, block_tokens))
-    members = materialize(_with_shared_tokens(sets, places, percent))
+    members = materialize(_with_probes(_shared_tokens(sets, pivots), places, percent))
     qualifying = materialize(_qualifying_groups(members))
     roots = component_roots(_open_groups(members, qualifying, percent, block_tokens))
     merged = lookup(places, roots.withColumnRenamed("node", "label"), ["label"])
@@ -56,18 +57,18 @@ def _is_link(overlap, size, other_size, percent: int):
 
 
 def _pivot_links(sets: DataFrame, percent: int, crowd: int) -> DataFrame:
-    slots = sets.withColumn("slot", F.explode("signature"))
-    crowded = (
-        slots.groupBy("slot")
-        .agg(F.count("*").alias("count"), F.min(F.struct("private", "node"))["node"].alias("node"))
-        .filter(F.col("count") > crowd)
-    )
-    pivot = F.struct("node", "size", "tokens").alias("pivot")
-    pivots = materialize(crowded.join(sets, "node").select("slot", pivot))
-    overlap = F.size(F.array_intersect("tokens", "pivot.tokens")).cast("long")
-    is_link = _is_link(overlap, F.col("size"), F.col("pivot.size"), percent)
-    linked = lookup(slots, pivots, ["slot"], "inner", where=is_link)
-    return linked.select("node", F.col("pivot.node").alias("pivot"))
+    """Each `node` of a crowd that links to the crowd's `pivot`. Other sets are not fetched."""
+    slots = sets.select("node", "private", F.explode("signature").alias("slot"))
+    most_typical = F.min(F.struct("private", "node"))["node"].alias("pivot")
+    sizes = slots.groupBy("slot").agg(F.count("*").alias("count"), most_typical)
+    crowded = lookup(slots, materialize(sizes.filter(F.col("count") > crowd)), ["slot"], "inner")
+    pairs = crowded.select("node", "pivot").distinct()
+    wanted = sieve(sets.select("node", "size", "tokens"), pairs, "node")
+    paired = materialize(wanted.join(pairs, "node"))
+    pivots = paired.filter("node = pivot").selectExpr("pivot", "struct(size, tokens) AS other")
+    overlap = F.size(F.array_intersect("tokens", "other.tokens")).cast("long")
+    is_link = _is_link(overlap, F.col("size"), F.col("other.size"), percent)
+    return lookup(paired, pivots, ["pivot"], "inner", where=is_link).select("node", "pivot")
 
 
 def _grouped(sets: DataFrame, pivots: DataFrame, percent: int, block_tokens: int) -> DataFrame:
@@ -96,21 +97,27 @@ def _grouped(sets: DataFrame, pivots: DataFrame, percent: int, block_tokens: int
     )
 
 
-def _with_shared_tokens(sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
-    """The sets that have enough `tokens` in common with other labels, and their `probes`.
-
-    A set looks only for partners at least as large, and `slack` is how many of its shared tokens
-    such a partner may lack. So one more probe than that suffices. Further ones tighten the bound,
-    and are added while they are about as rare.
-    """
+def _shared_tokens(sets: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Per `node`, the tokens that another label has too, `ranked` by their number of holders."""
     held = sets.select("node", F.explode("tokens").alias("token"))
-    labelled = sets.join(places, "node").select("label", F.explode("tokens").alias("token"))
+    labelled = lookup(sets, pivots, ["node"]).select(
+        F.coalesce("root", "node").alias("label"), F.explode("tokens").alias("token")
+    )
     spread = labelled.groupBy("token").agg(
         F.count("*").alias("holders"), (F.min("label") != F.max("label")).alias("is_shared")
     )
     shared = materialize(spread.filter("is_shared").drop("is_shared"))
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ranked")
-    ranked = lookup(held, shared, ["token"], "inner").groupBy("node").agg(rarest_first)
+    return lookup(held, shared, ["token"], "inner").groupBy("node").agg(rarest_first)
+
+
+def _with_probes(ranked: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """The sets that have enough shared `tokens` to link at all, and their `probes`.
+
+    A set looks only for partners at least as large, and `slack` is how many of its shared tokens
+    such a partner may lack. So one more probe than that suffices. Further ones tighten the bound,
+    and are added while they are about as rare.
+    """
     needed = F.expr(f"({2 * percent} * size + {99 + percent}) DIV {100 + percent}")
     slack = F.col("slack")
     rarest = F.slice("ranked", 1, 2 * (slack + 1))
@@ -119,7 +126,8 @@ def _with_shared_tokens(sets: DataFrame, places: DataFrame, percent: int) -> Dat
         ranked.join(places, "node")
         .filter(100 * F.size("ranked").cast("long") >= percent * F.col("size"))
         .withColumn("slack", (F.size("ranked") - needed).cast("int"))
-        .withColumns({"tokens": F.col("ranked.token"), "probes": F.when(slack >= 0, probes["token"])})
+        .withColumn("probes", F.when(slack >= 0, probes["token"]))
+        .withColumn("tokens", F.col("ranked.token"))
         .drop("ranked")
     )
 

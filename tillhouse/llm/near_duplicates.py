@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import text_key
 from tillhouse.llm.group_matrix import BLOCK_TOKENS, CROWD, SIGNATURE_HASHES, connected_sets
-from tillhouse.llm.selection import DOCUMENT_KEY, keyed, unpacked
+from tillhouse.llm.selection import DOCUMENT_KEY, keyed, sieve, unpacked
 from tillhouse.llm.shingles import count_private, hash_slice, least_hashes, shingle_sets
 from tillhouse.llm.workers import map_column
 from tillhouse.operators.joins import lookup, with_match, without_match
@@ -115,7 +115,7 @@ def _whole_sets(texts: DataFrame, suspects: DataFrame, shingle_words: int) -> Da
         sets = shingle_sets(batch, shingle_words)
         return [sets, least_hashes(sets, SIGNATURE_HASHES)]
 
-    fetched = with_match(texts.drop("doc_id"), suspects, ["text_key"]).distinct()
+    fetched = sieve(texts.drop("doc_id"), suspects, "text_key").dropDuplicates(["text_key"])
     outputs = "tokens array<long>, signature array<long>"
     sets = map_column(fetched.join(suspects, "text_key"), "text", whole, outputs)
     return sets.withColumn("node", F.monotonically_increasing_id())

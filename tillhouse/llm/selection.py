@@ -7,6 +7,9 @@ from tillhouse.llm.expressions import text_key
 
 DOCUMENT_KEY = ["doc_id", "text_key"]
 
+# The bitmap of `sieve` has at most this many words of 64 bits, whatever the size of the data.
+SIEVE_WORDS = 1 << 20
+
 
 def keyed(docs: DataFrame) -> DataFrame:
     """`DOCUMENT_KEY`, with the row itself packed into `document`, where no name can clash."""
@@ -18,3 +21,17 @@ def keyed(docs: DataFrame) -> DataFrame:
 def unpacked(keyed_docs: DataFrame) -> DataFrame:
     """The rows as they were before `keyed`."""
     return keyed_docs.select("document.*")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose `key` is in `wanted`, found by a bitmap of hashes without a shuffle.
+
+    It keeps bulky rows out of the exact join that must follow. With tens of millions of wanted
+    keys the bitmap fills up, and more and more other rows pass too.
+    """
+    digest = F.xxhash64(key)
+    word = F.pmod(F.shiftright(digest, 6), SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
