@@ -6,16 +6,17 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import bag, lowered, prose, table
-from tillhouse.llm.near_duplicates import drop_near_duplicates, similarity_classes
+from tillhouse.llm.near_duplicates import drop_near_duplicates, similar_texts, similarity_classes
 from tillhouse.llm.shingles import count_private
 
 
+def shingles(text, width):
+    own = re.findall("[^ \t-\r]+", lowered(text))
+    return {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
+
+
 def brute_force(docs, width, percent):
-    split = [re.findall("[^ \t-\r]+", lowered(text)) for _, text in docs]
-    sets = [
-        {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
-        for own in split
-    ]
+    sets = [shingles(text, width) for _, text in docs]
     classes = [{row} for row in range(len(docs))]
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and j not in classes[i] and 100 * len(a & b) >= percent * len(a | b):
@@ -66,11 +67,23 @@ def test_crowds_that_are_opened_in_blocks_equal_brute_force(spark, as_if_large):
     assert found == Counter(brute_force(docs, 4, 85))
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    docs = list(enumerate(text for _, text in mixed_corpus()))
+    sets = {n: shingles(text, 5) for text, n in {text: n for n, text in docs[::-1]}.items()}
+    expected = Counter(
+        (i, j, len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(sorted(sets.items()), 2)
+        if a and 100 * len(a & b) >= 80 * len(a | b)
+    )
+    links = similar_texts(table(spark, docs)).select("doc_id", "other_doc_id", "jaccard")
+    assert bag(links) == expected
+
+
 def test_private_shingles_are_counted_across_batches_and_buckets(spark):
     draw = random.Random(0)
     hashes = [draw.getrandbits(64) - 2**63 for _ in range(600)]
     sets = [(draw.getrandbits(64) - 2**63, draw.sample(hashes, n % 30)) for n in range(60)]
-    holders = Counter(shingle for _, shingles in sets for shingle in shingles)
+    holders = Counter(shingle for _, own in sets for shingle in own)
     expected = Counter(owner for owner, own in sets for shingle in own if holders[shingle] == 1)
     rows = table(spark, sets + sets[:20], "owner long, shingles array<long>")
     assert dict(count_private(rows, total=900, bucket_shingles=100).collect()) == expected

@@ -10,6 +10,8 @@ pivot; those that link to it share a `label` and a group, and are not compared w
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ BLOCK_TOKENS = 1 << 16
 _BLOCK_SETS = 256
 _QUERY_BLOCKS = 16
 
+_CELL = ["group", "block", "turn"]
+
 
 def connected_sets(
     sets: DataFrame, percent: int, crowd: int = CROWD, block_tokens: int = BLOCK_TOKENS
@@ -44,13 +48,21 @@ def connected_sets(
     """
     pivots = component_roots(_pivot_links(sets, percent, crowd))
     places = materialize(_grouped(sets, pivots, percent, block_tokens))
-    members = materialize(_with_probes(_shared_tokens(sets, pivots), places, percent))
-    qualifying = materialize(_qualifying_groups(members))
-    roots = component_roots(_open_groups(members, qualifying, percent, block_tokens))
-    merged = lookup(places, roots.withColumnRenamed("node", "label"), ["label"])
+    opened = _opened_groups(_shared_tokens(sets, pivots), places, percent, block_tokens)
+    links = map_cells(*opened, _CELL, partial(_spanning_links, percent), "a long, b long")
+    merged = lookup(places, component_roots(links).withColumnRenamed("node", "label"), ["label"])
     return merged.select("node", F.coalesce("root", "label").alias("component"))
 
 
+def linked_sets(sets: DataFrame, percent: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """Every linked pair of nodes `a` and `b` once, with its `jaccard`. Crowds are spelled out."""
+    no_pivots = sets.select("node", F.col("node").alias("root")).limit(0)
+    places = materialize(_grouped(sets, no_pivots, percent, block_tokens))
+    opened = _opened_groups(_shared_tokens(sets, no_pivots), places, percent, block_tokens)
+    columns = "a long, b long, jaccard double"
+    return map_cells(*opened, _CELL, partial(_all_links, percent), columns)
+
+
 def _is_link(overlap, size, other_size, percent: int):
     """The threshold in whole numbers, for Spark columns and NumPy arrays alike."""
     return 100 * overlap >= percent * (size + other_size - overlap)
@@ -163,13 +175,15 @@ def _qualifying_groups(members: DataFrame) -> DataFrame:
     )
 
 
-def _open_groups(
-    members: DataFrame, qualifying: DataFrame, percent: int, block_tokens: int
-) -> DataFrame:
-    """Compare queries with the members of their groups. A busy group is opened in several turns."""
+def _opened_groups(
+    ranked: DataFrame, places: DataFrame, percent: int, block_tokens: int
+) -> list[DataFrame]:
+    """The members of qualifying groups and their queries. A busy group is opened in turns."""
+    members = materialize(_with_probes(ranked, places, percent))
+    qualifying = materialize(_qualifying_groups(members))
     turns = F.ceil(F.sum("weight") / (block_tokens * _QUERY_BLOCKS)).alias("turns")
     opened = materialize(qualifying.groupBy("group").agg(turns))
-    cell, content = ["group", "block", "turn"], ["label", "size", "tokens"]
+    content = ["label", "size", "tokens"]
     blocks = lookup(members, opened, ["group"], "inner").withColumn("turn", _each_below("turns"))
     queries = (
         lookup(qualifying, opened, ["group"])
@@ -177,28 +191,45 @@ def _open_groups(
         .withColumn("turn", F.pmod(F.xxhash64("node"), "turns"))
         .withColumn("block", _each_below("blocks"))
     )
-    sides = (side.select(*cell, *content) for side in (blocks, queries))
-    return map_cells(*sides, cell, lambda block, own: _links(block, own, percent), "a long, b long")
+    return [side.select(*_CELL, *content) for side in (blocks, queries)]
 
 
 def _each_below(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _links(block: pa.Table, queries: pa.Table, percent: int) -> pa.Table:
+def _overlaps(block: pa.Table, queries: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each query's label and size, and the number of tokens that it shares with each member."""
+    if not len(block):
+        return
+    tokens = block["tokens"].combine_chunks()
+    union, rows = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
+    holds = np.zeros((len(union), len(block)), bool)
+    holds[rows, np.repeat(np.arange(len(block)), tokens.value_lengths().to_numpy())] = True
+    for label, size, own in zip(*(queries[c].to_numpy() for c in ("label", "size", "tokens"))):
+        at = np.minimum(np.searchsorted(union, own), len(union) - 1)
+        yield label, size, holds[at[union[at] == own]].sum(axis=0)
+
+
+def _spanning_links(percent: int, block: pa.Table, queries: pa.Table) -> pa.Table:
     """Pairs of labels that connect all that the links of queries to the block's members do."""
     pairs: list[tuple[int, int]] = []
-    if len(block):
-        tokens, sizes = block["tokens"].combine_chunks(), block["size"].to_numpy()
-        union, rows = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
-        holds = np.zeros((len(union), len(block)), bool)
-        holds[rows, np.repeat(np.arange(len(block)), tokens.value_lengths().to_numpy())] = True
-        labels = block["label"].to_numpy().copy()
-        for label, size, own in zip(*(queries[c].to_numpy() for c in ("label", "size", "tokens"))):
-            at = np.minimum(np.searchsorted(union, own), len(union) - 1)
-            overlaps = holds[at[union[at] == own]].sum(axis=0)
-            reached = set(labels[_is_link(overlaps, size, sizes, percent)].tolist()) - {label}
-            for other in reached:
-                pairs.append((label, other))
-                labels[labels == other] = label
+    labels, sizes = block["label"].to_numpy().copy(), block["size"].to_numpy()
+    for label, size, overlaps in _overlaps(block, queries):
+        for other in set(labels[_is_link(overlaps, size, sizes, percent)].tolist()) - {label}:
+            pairs.append((label, other))
+            labels[labels == other] = label
     return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _all_links(percent: int, block: pa.Table, queries: pa.Table) -> pa.Table:
+    """The links of each query to the members that follow it by size, then by label."""
+    links = []
+    labels, sizes = block["label"].to_numpy(), block["size"].to_numpy()
+    for label, size, overlaps in _overlaps(block, queries):
+        follows = np.where(sizes == size, labels > label, sizes > size)
+        similarity = overlaps / (size + sizes - overlaps)
+        linked = np.flatnonzero(follows & _is_link(overlaps, size, sizes, percent))
+        links += [{"a": label, "b": labels[at], "jaccard": similarity[at]} for at in linked]
+    columns = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
+    return pa.Table.from_pylist(links, columns)

@@ -10,11 +10,17 @@ their 64-bit hashes.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import text_key
-from tillhouse.llm.group_matrix import BLOCK_TOKENS, CROWD, SIGNATURE_HASHES, connected_sets
+from tillhouse.llm.group_matrix import (
+    BLOCK_TOKENS,
+    CROWD,
+    SIGNATURE_HASHES,
+    connected_sets,
+    linked_sets,
+)
 from tillhouse.llm.selection import DOCUMENT_KEY, keyed, sieve, unpacked
 from tillhouse.llm.shingles import count_private, hash_slice, least_hashes, shingle_sets
 from tillhouse.llm.workers import map_column
@@ -49,32 +55,38 @@ def similarity_classes(
     whole. Rows that share an id are linked only by their texts. A null id names a class only if
     no member has another. `crowd` and `block_tokens` shape the work, not the result.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingle_words must be positive, and percent from 1 to 100")
-    share = min(1.0, _SLICE_MARGIN * max(100 - percent, 2) / 100)
-
-    def sketch(texts: pa.Array) -> list[pa.Array]:
-        sets = shingle_sets(texts, shingle_words)
-        return [sets.value_lengths(), hash_slice(sets, share)]
-
-    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
     with temporary_settings(docs.sparkSession, _EAGER_CLEANUP):
-        sketches = materialize(map_column(texts, "text", sketch, "size long, shingles array<long>"))
-        distinct = materialize(_distinct_texts(sketches, share))
-        suspects = materialize(distinct.filter(f"100 * private <= {100 - percent} * size"))
-        sets = materialize(_whole_sets(texts, suspects, shingle_words))
+        sketches, distinct, sets = _screened(docs, shingle_words, percent)
         components = connected_sets(sets, percent, crowd, block_tokens)
         classes = materialize(_leaders(distinct, materialize(_members(sets, components))))
-    own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
-    leader = F.coalesce("leader", own)
+    leader = F.coalesce("leader", _precedence())
     return lookup(sketches, classes, ["text_key"]).select(
         *DOCUMENT_KEY,
         F.col("size").alias("n_shingles"),
         leader["doc_id"].alias("component_id"),
-        leader.eqNullSafe(own).alias("is_leader"),
+        leader.eqNullSafe(_precedence()).alias("is_leader"),
     )
 
 
+def similar_texts(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT
+) -> DataFrame:
+    """The join itself: every link between two different texts, once, with its `jaccard`.
+
+    Each text stands for its exact copies, as `doc_id` and `text_key` of the first of them, and
+    `other_doc_id` and `other_text_key`. Odd rows are treated as by `similarity_classes`, which
+    lists the copies by `text_key`, and is the better choice for large crowds of near copies.
+    """
+    with temporary_settings(docs.sparkSession, _EAGER_CLEANUP):
+        _, _, sets = _screened(docs, shingle_words, percent)
+        links = materialize(linked_sets(sets, percent))
+    for end in ("a", "b"):
+        links = lookup(links, sets.select("node", "first").toDF(end, f"first_{end}"), [end])
+    ends = {"": F.least("first_a", "first_b"), "other_": F.greatest("first_a", "first_b")}
+    named = [end[key].alias(prefix + key) for prefix, end in ends.items() for key in DOCUMENT_KEY]
+    return links.select(*named, "jaccard")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -96,6 +108,30 @@ def drop_near_duplicates(
     return unpacked(kept)
 
 
+def _precedence() -> Column:
+    """Orders documents by id, null last, and then by text."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)
+
+
+def _screened(
+    docs: DataFrame, shingle_words: int, percent: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of all rows, of the distinct texts, and of the sets of those that may link."""
+    if shingle_words < 1 or not 0 < percent <= 100:
+        raise ValueError("shingle_words must be positive, and percent from 1 to 100")
+    share = min(1.0, _SLICE_MARGIN * max(100 - percent, 2) / 100)
+
+    def sketch(texts: pa.Array) -> list[pa.Array]:
+        sets = shingle_sets(texts, shingle_words)
+        return [sets.value_lengths(), hash_slice(sets, share)]
+
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
+    sketches = materialize(map_column(texts, "text", sketch, "size long, shingles array<long>"))
+    distinct = materialize(_distinct_texts(sketches, share))
+    suspects = materialize(distinct.filter(f"100 * private <= {100 - percent} * size"))
+    return sketches, distinct, materialize(_whole_sets(texts, suspects, shingle_words))
+
+
 def _distinct_texts(sketches: DataFrame, share: float) -> DataFrame:
     """One row per text with words: its `first` document, `size` and proven `private` shingles."""
     worded = sketches.filter("size > 0").withColumn("owner", F.xxhash64("text_key"))
@@ -105,7 +141,7 @@ def _distinct_texts(sketches: DataFrame, share: float) -> DataFrame:
     is_alone = F.count("*").over(Window.partitionBy("owner")) == 1
     return texts.join(count_private(worded, int(total * share)), "owner", "left").select(
         *("text_key", "size"),
-        F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key").alias("first"),
+        _precedence().alias("first"),
         F.coalesce(F.when(is_alone, F.col("private")), F.lit(0)).alias("private"),
     )
 
