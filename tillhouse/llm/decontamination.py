@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import numbered_words, sliding, words_of
-from tillhouse.llm.selection import DOCUMENT_KEY, keyed, unpacked
-from tillhouse.operators.joins import lookup, without_match
+from tillhouse.llm.selection import DOCUMENT_KEY, keyed, unpacked, without_documents
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -76,7 +76,7 @@ def drop_contaminated(
     texts = rows.select(F.struct(*DOCUMENT_KEY).alias("doc_id"), "document.text")
     contaminated = find_contamination(texts, benchmark, window).filter("n_hit > 0")
     unwanted = materialize(contaminated.select("doc_id.*").distinct())
-    return unpacked(without_match(rows, unwanted, DOCUMENT_KEY, null_safe=True))
+    return unpacked(without_documents(rows, unwanted))
 
 
 def winnow(words: Column, guarantee: int, gram: int) -> Column:

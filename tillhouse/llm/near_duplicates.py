@@ -21,12 +21,12 @@ from tillhouse.llm.group_matrix import (
     connected_sets,
     linked_sets,
 )
-from tillhouse.llm.selection import DOCUMENT_KEY, keyed, sieve, unpacked
+from tillhouse.llm.selection import DOCUMENT_KEY, keyed, sieve, unpacked, without_documents
 from tillhouse.llm.shingles import count_private, hash_slice, least_hashes, shingle_sets
 from tillhouse.llm.workers import map_column
-from tillhouse.operators.joins import lookup, with_match, without_match
+from tillhouse.operators.joins import lookup, with_match
 from tillhouse.session import temporary_settings
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_scoped
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -95,11 +95,15 @@ def drop_near_duplicates(
     Among rows that agree in id and text, a hash of the other columns decides. Rows without words
     are classes of their own, so they all stay.
     """
-    classes = similarity_classes(docs, shingle_words, percent).filter("n_shingles > 0")
-    counted = classes.groupBy(*DOCUMENT_KEY, "is_leader").count()
-    surplus = materialize(counted.filter("NOT is_leader OR count > 1").drop("count"))
+
+    def followers_and_repeats() -> DataFrame:
+        classes = similarity_classes(docs, shingle_words, percent).filter("n_shingles > 0")
+        counted = classes.groupBy(*DOCUMENT_KEY, "is_leader").count()
+        return counted.filter("NOT is_leader OR count > 1").drop("count")
+
+    surplus = materialize_scoped(docs.sparkSession, followers_and_repeats)
     rows = keyed(docs)
-    kept = without_match(rows, surplus, DOCUMENT_KEY, null_safe=True)
+    kept = without_documents(rows, surplus)
     repeated_leaders = surplus.filter("is_leader")
     if not repeated_leaders.isEmpty():
         copies = with_match(rows, repeated_leaders, DOCUMENT_KEY, null_safe=True)

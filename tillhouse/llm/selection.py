@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import text_key
+from tillhouse.operators.joins import without_match
+from tillhouse.operators.skew import looks_small
 
 DOCUMENT_KEY = ["doc_id", "text_key"]
 
@@ -29,9 +31,22 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     It keeps bulky rows out of the exact join that must follow. With tens of millions of wanted
     keys the bitmap fills up, and more and more other rows pass too.
     """
+    return _join_bitmap(rows, wanted, key, "left_semi")
+
+
+def without_documents(keyed_docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `DOCUMENT_KEY` is not in `unwanted`. Few others are shuffled, if any."""
+    if looks_small(unwanted):
+        return without_match(keyed_docs, unwanted, DOCUMENT_KEY, null_safe=True)
+    doubtful = sieve(keyed_docs, unwanted, "text_key")
+    cleared = without_match(doubtful, unwanted, DOCUMENT_KEY, null_safe=True)
+    return _join_bitmap(keyed_docs, unwanted, "text_key", "left_anti").unionByName(cleared)
+
+
+def _join_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     digest = F.xxhash64(key)
     word = F.pmod(F.shiftright(digest, 6), SIEVE_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
