@@ -4,6 +4,8 @@ Each stage takes the documents that the stage before it kept. All but the last r
 `documents` unchanged, whatever their columns; an empty table passes through them all.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.language import fit_languages, keep_identified
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.queries import read
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_scoped
 
 MIN_LANGUAGE_SCORE = 0.3
 
@@ -50,5 +52,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the dataset's documents, storing each result as Parquet for the next."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_scoped(spark, partial(stage, spark, docs, sf_dir))
     return docs
