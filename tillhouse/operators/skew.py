@@ -43,9 +43,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` look small and also prove to be few.
 
     The estimate is of compressed bytes, which can hide tens of millions of keys. So the rows are
-    counted, and may be no more than a quarter as many as the threshold has bytes.
+    counted, and may be no more than a quarter as many as the threshold has bytes. One task does
+    that without a shuffle, and stops as soon as there are too many.
     """
-    return looks_small(rows) and rows.count() <= broadcast_threshold(rows.sparkSession) // 4
+    most = min(broadcast_threshold(rows.sparkSession) // 4, 2**30)
+    return looks_small(rows) and rows.coalesce(1).limit(most + 1).count() <= most
 
 
 def measured(rows: DataFrame) -> DataFrame:
