@@ -96,6 +96,12 @@ def test_byte_level_ids_decode_to_the_very_text(spark, docs):
     assert bag(decoded) == Counter((doc_id, text or "") for doc_id, text in docs)
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, cast(x'61FF62' AS string) AS text")
+    assert encode(docs).first().ids == library_ids("a\ufffdb")
+
+
 def test_null_and_unknown_ids_are_skipped(spark):
     rows = table(spark, [(1, None), (2, [None, -1, 0, 10**6])], "doc_id long, ids array<int>")
     assert bag(decode(rows)) == Counter([(1, ""), (2, "!")])

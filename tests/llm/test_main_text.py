@@ -31,6 +31,7 @@ from tillhouse.llm.main_text import extract_main_text
         ("<td><h1>t</h1>the story</td><td><article>hi</article>", ["t", "the story"]),
         ("<div><h1>t</h1><p>by</p></div><div>the story</div>", ["t", "by", "the story"]),
         ("<article><div><h1>t</h1><p>the story</div>ends</article>", ["t", "the story", "ends"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("x" + "<a " * 50_000, ["x"]),
         ("<div>" * 50_000 + "x" + "</i>" * 50_000, ["x"]),
     ],

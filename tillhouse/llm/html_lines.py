@@ -27,6 +27,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# Far beyond Unicode, and possibly beyond the digits that Python will convert.
+_ABSURD_REFERENCE = re.compile("&#[0-9]{100,};?")
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("article blockquote caption dd dt figcaption li main p pre td th".split())
@@ -167,7 +170,7 @@ class _Reader:
         element = self._open[-1]
         if element.zone < Zone.UNMARKED:
             return
-        self._pieces.append(html.unescape(text))
+        self._pieces.append(html.unescape(_ABSURD_REFERENCE.sub("\ufffd", text)))
         if text and not text.isspace():
             self._holder = element
             self._only_links &= element.in_link

@@ -112,7 +112,8 @@ def fit_languages(
         .filter(F.col("rank") <= sample_documents)
     )
     ship_library(spark)
-    counts = sample.mapInArrow(_count_grams, "lang string, gram long, count long")
+    readable = sample.withColumn("text", F.make_valid_utf8("text"))
+    counts = readable.mapInArrow(_count_grams, "lang string, gram long, count long")
     typical = _typical_grams(counts, grams_per_language).toArrow()
     found = dict(zip(typical["lang"].to_pylist(), typical["grams"].to_numpy()))
     nothing = np.zeros(0, np.int64)
@@ -135,7 +136,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays(list(map(np.concatenate, results)), ["lang", "score"])
 
     # Marked so that a later filter on the prediction does not compute it a second time.
-    predicted = docs.withColumn("lang_pred", predict.asNondeterministic()("text"))
+    predict_once = predict.asNondeterministic()
+    predicted = docs.withColumn("lang_pred", predict_once(F.make_valid_utf8("text")))
     return predicted.withColumns(
         {"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")}
     )

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextvars import Context
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -12,8 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 import tillhouse
 from tillhouse.session import shuffle_partitions
@@ -34,7 +36,7 @@ def ship_library(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             files.write(source, source.relative_to(package.parent))
     # In an empty context the folder belongs to no scratch scope, and lasts like the application.
-    path = f"{Context().run(scratch_folder, spark, 'library')}/tillhouse-workers.zip"
+    path = f"{Context().run(scratch_folder, spark, 'library')}/tillhouse-{uuid4().hex}.zip"
     Location(spark, path).write_bytes(archive.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
@@ -43,7 +45,12 @@ def ship_library(spark: SparkSession) -> None:
 def map_column(
     rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], outputs: str
 ) -> DataFrame:
-    """Replace `column` by the `outputs` (in DDL) that `compute` derives from batches of it."""
+    """Replace `column` by the `outputs` (in DDL) that `compute` derives from batches of it.
+
+    In a text column, bytes that are not UTF-8 arrive as the replacement character.
+    """
+    if isinstance(rows.schema[column].dataType, StringType):
+        rows = rows.withColumn(column, F.make_valid_utf8(column))
     kept = [name for name in rows.columns if name != column]
     added = StructType.fromDDL(outputs)
     schema = StructType([*(rows.schema[name] for name in kept), *added])
