@@ -148,6 +148,14 @@ def test_an_upsert_reads_and_rewrites_only_the_ranges_of_its_keys(spark, new_tab
     assert all(".parquet" not in saved.read_text() for saved in tmp_path.rglob("*.json"))
 
 
+def test_an_update_of_many_ranges_does_not_write_a_file_per_task_and_range(spark, new_table):
+    table = new_table(partition_by=(ID_RANGE,))
+    table.create(numbered(spark))
+    ids = spark.range(1, 401).select(F.expr(f"shiftleft(id % 20, {ID_RANGE_BITS}) + id").alias(ID))
+    upsert_into(table, ids.repartition(8).withColumn("label", F.lit("new")), [ID])
+    assert len(files_of(table)) == 20 + 1
+
+
 def test_stray_ids_open_a_bounded_number_of_folders(spark):
     strays = spark.range(100_000).select(F.xxhash64("id").alias(ID))
     assert strays.select(id_range()).distinct().count() <= 4096

@@ -75,7 +75,7 @@ def test_facts_get_their_keys_without_a_shuffle(spark, small_data, tmp_path):
         ("bronze_initial_load", "bronze", 2, 1),
         ("bronze_incremental_merge", "txn_bronze", 3, 2),
         ("silver_rebuild", "silver", 1, 0),
-        ("history_scd2_update", "txn_history", 2, 3),
+        ("history_scd2_update", "txn_history", 1, 3),
         ("star_schema_build", "fact_sales", 0, 3),
     ],
 )

@@ -18,6 +18,8 @@ T = TypeVar("T")
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A run has several hundred compiled stages, and its jobs repeat many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

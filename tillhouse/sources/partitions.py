@@ -1,4 +1,4 @@
-"""Tell from some rows which partition folders of a table they concern, without reading any."""
+"""Relate rows to the partition folders of a table, without reading any of them."""
 
 from urllib.parse import unquote
 
@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.sales import ID, ID_RANGE, id_range
 
+# Values of some partition columns, as (name, value) pairs.
+Partition = frozenset[tuple[str, str]]
+
 # How Spark names the folder of a partition value that is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_WRITERS_PER_PARTITION = 8
+
 
 def with_id_range(rows: DataFrame, layout: list[str]) -> DataFrame:
     """Add `ID_RANGE` if it is among the partition columns and the rows have an id."""
@@ -17,18 +22,32 @@ def with_id_range(rows: DataFrame, layout: list[str]) -> DataFrame:
     return rows.withColumn(ID_RANGE, id_range()) if derivable else rows
 
 
-def touched_folders(folders: list[str], layout: list[str], rows: DataFrame | None) -> list[str]:
-    """Those of `folders` that `rows` belong in, as far as their columns tell; without rows, all."""
-    if rows is None:
-        return folders
-    rows = with_id_range(rows, layout)
-    if not (known := [name for name in layout if name in rows.columns]):
-        return folders
+def partitions_of(rows: DataFrame | None, layout: list[str]) -> set[Partition] | None:
+    """The partitions that `rows` belong in, as far as their columns tell; None if they do not."""
+    rows = None if rows is None else with_id_range(rows, layout)
+    if rows is None or not (known := [name for name in layout if name in rows.columns]):
+        return None
     values = rows.select(*(F.col(name).cast("string") for name in known)).distinct().collect()
-    wanted = {tuple(value or _NO_VALUE for value in row) for row in values}
+    return {frozenset(zip(known, (value or _NO_VALUE for value in row))) for row in values}
+
+
+def folders_of(partitions: set[Partition] | None, folders: list[str], depth: int) -> list[str]:
+    """Those of `folders`, which end in `depth` partition values, that hold any of `partitions`."""
+    if partitions is None or not depth:
+        return folders
+    names = {name for partition in partitions for name, _ in partition}
+
+    def partition_in(folder: str) -> Partition:
+        pairs = (part.split("=") for part in folder.split("/")[-depth:])
+        return frozenset((name, unquote(value)) for name, value in pairs if name in names)
+
+    return [folder for folder in folders if partition_in(folder) in partitions]
+
 
-    def partition_of(folder: str) -> tuple[str, ...]:
-        named = dict(part.split("=") for part in folder.split("/")[-len(layout) :])
-        return tuple(unquote(named[name]) for name in known)
+def gathered(rows: DataFrame, layout: list[str]) -> DataFrame:
+    """Bring each partition's rows to a few tasks, so that not every task writes to every folder.
 
-    return [folder for folder in folders if partition_of(folder) in wanted]
+    Spark joins small ones and splits large ones further.
+    """
+    writer = F.pmod(F.spark_partition_id(), _WRITERS_PER_PARTITION)
+    return rows.withColumn("_writer", writer).hint("rebalance", *layout, "_writer").drop("_writer")

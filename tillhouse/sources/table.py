@@ -23,8 +23,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.skew import looks_small
 from tillhouse.sources.files import Location, literal_path
-from tillhouse.sources.partitions import touched_folders, with_id_range
+from tillhouse.sources.partitions import folders_of, gathered, partitions_of, with_id_range
 from tillhouse.sources.schemas import check_same_columns, widened
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,9 @@ log = logging.getLogger(__name__)
 Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, Any]
 
+# Each task may write a file to this many partitions. For more, a shuffle first is the lesser evil.
+_FEW_PARTITIONS = 8
+
 
 class MissingTable(LookupError):
     """No completed write exists at a table's path."""
@@ -81,7 +85,8 @@ class Table:
     def read_partitions(self, touching: DataFrame) -> DataFrame:
         """The partitions that the rows of `touching` belong in. No other folder is even listed."""
         stored = self._latest()
-        return self._scan(stored, touched_folders(stored.paths, stored.partition_by, touching))
+        wanted = partitions_of(touching, stored.partition_by)
+        return self._scan(stored, folders_of(wanted, stored.paths, len(stored.partition_by)))
 
     def adopt(self, parquet_path: str) -> "Table":
         """Start the table from existing unpartitioned Parquet data, which stays where it is."""
@@ -133,10 +138,13 @@ class Table:
         without it, all. `change` is given their rows and returns what replaces them.
         """
         stored = self._latest()
-        touched = touched_folders(stored.paths, stored.partition_by, touching)
-        rows = change(self._scan(stored, touched))
         base = replace(stored, partition_by=stored.partition_by or self.partition_by)
-        self._write(base, rows, sorted(set(stored.paths) - set(touched)), notes, gather=True)
+        wanted = partitions_of(touching, base.partition_by)
+        touched = folders_of(wanted, stored.paths, len(stored.partition_by))
+        rows, kept = self._scan(stored, touched), sorted(set(stored.paths) - set(touched))
+        is_narrow = wanted is not None and len(wanted) <= _FEW_PARTITIONS
+        gather = not (is_narrow and (stored.partition_by or looks_small(rows)))
+        self._write(base, change(rows), kept, notes, gather)
 
     def _scan(self, stored: _Version, paths: list[str]) -> DataFrame:
         if not stored.number:
@@ -150,13 +158,12 @@ class Table:
     def _write(
         self, base: _Version, rows: DataFrame, kept: list[str], notes: Notes | None, gather: bool
     ) -> None:
-        """With `gather`, each partition's rows first meet in as few tasks as their size allows."""
         schema = widened(StructType.fromJson(base.schema), rows.schema)
         number, layout = base.number + 1, base.partition_by
         folder = f"{self.path}/write={number:08d}-{uuid4().hex[:8]}"
         rows = with_id_range(rows, layout)
         if gather and layout:
-            rows = rows.hint("rebalance", *layout)
+            rows = gathered(rows, layout)
         rows.write.parquet(folder, partitionBy=layout or None)
         paths = kept + Location(self.spark, folder).find("/*=*" * len(layout))
         all_notes = {**base.notes, **(notes or {})}
