@@ -27,7 +27,8 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """`doc_id` and the `ids` of the whole text, without added special tokens, cuts or padding.
 
     There is one row per input row, repeated rows and null ids included. Null and empty texts have
-    no ids. Special tokens that are written out in a text become their ids.
+    no ids. Special tokens that are written out in a text become their ids. Other columns are
+    ignored, and an empty table gives no rows.
     """
     codec = _shared_codec(docs.sparkSession, tokenizer_path)
 

@@ -47,6 +47,7 @@ def find_contamination(
     Null and empty texts have no words and hit nothing. An item without an id hits words but is
     not listed, and items that share an id are listed once. Texts of any length are read whole.
     A benchmark of more than `broadcast_fingerprints` is joined by a shuffle, with the same result.
+    Other columns are ignored. An empty corpus gives no rows, and an empty benchmark no hits.
     """
     windows = materialize(_benchmark_windows(benchmark, window, gram))
     guarantees, n_fingerprints = windows.agg(

@@ -124,7 +124,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, from 0 to 1, in place of any columns of those names.
 
     Only `text` is read, and all of it. A text that is null or has no letter is `und` with score 0,
-    as is every text under a model without languages. A tie goes to the commoner language.
+    as is every text under a model without languages. A tie goes to the commoner language. Every
+    row is kept, repeated or not, and an empty table stays empty.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

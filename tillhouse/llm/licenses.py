@@ -42,6 +42,7 @@ def scan_licenses(
     where their words stand in a row, whatever the weights, and score 1.
 
     Null and empty texts have no words and no match. Texts of any length are read whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     wordings = _wordings(docs.sparkSession, templates)
     weighted = materialize(_weighted_words(docs, wordings))

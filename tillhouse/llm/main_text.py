@@ -39,7 +39,7 @@ def extract_main_text(pages: DataFrame, min_own_share: float = MIN_OWN_SHARE) ->
 
     Returns `page_id`, `url`, `text`, `n_shared` (lines aligned with the neighbour) and `n_deleted`,
     one row per input row, repeated rows and null ids included. Null or empty HTML gives the empty
-    text; HTML of any length is read whole.
+    text; HTML of any length is read whole. Other columns are ignored; no pages give no rows.
 
     The neighbour is the previous or next different URL of the host, whichever shares the longer
     start with the page's path; the previous on a tie, and the other if the first is a copy. Of

@@ -53,7 +53,9 @@ def similarity_classes(
 
     Null and blank texts have no shingles and link with nothing. Texts of any length are read
     whole. Rows that share an id are linked only by their texts. A null id names a class only if
-    no member has another. `crowd` and `block_tokens` shape the work, not the result.
+    no member has another. Other columns are ignored, and an empty table gives no rows.
+
+    `crowd` and `block_tokens` shape the work, not the result.
     """
     with temporary_settings(docs.sparkSession, _EAGER_CLEANUP):
         sketches, distinct, sets = _screened(docs, shingle_words, percent)

@@ -52,7 +52,8 @@ def write_shards(
 
     Equal texts share a shard unless together they exceed that tolerance or a file. Then they are
     cut by id, and if need be between repeated rows. Null ids and null, empty or very long texts
-    are records like any other. A shard without records has no folder.
+    are records like any other, and all columns are kept, whatever their names. A shard without
+    records has no folder, so an empty table gives none.
 
     `docs` is read twice. A retried task must see its rows in the same order, as with stored tables.
     """

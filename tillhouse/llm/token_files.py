@@ -83,7 +83,7 @@ def write_token_files(
 
     Documents are in ascending order of `doc_id`, null ids last, equal ids by a hash of the text.
     Repeated rows are all stored. A null or empty text is stored as its end id alone. A corpus that
-    is too small to train on, or empty, gets an empty dictionary.
+    is too small to train on, or empty, gets an empty dictionary. Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")

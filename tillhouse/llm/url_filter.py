@@ -52,7 +52,8 @@ def filter_urls(
     Returns `page_id`, `host`, `path`, `rule`, `verdict`, `trust` and `distrust`, one row per input
     row, repeated rows and null ids included. A URL that is null or lacks `://` has an empty host
     and path, takes no part in the graph and is allowed. Null or empty HTML has no links; HTML of
-    any length is read whole. Rules with a null are ignored.
+    any length is read whole. Rules with a null are ignored, as are other columns. An empty table
+    gives no rows.
     """
     url = F.col("url")
     located = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))

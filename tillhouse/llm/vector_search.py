@@ -47,7 +47,7 @@ def top_k(
     Returns `query_id`, `rank` from 1, `vec_id` and `score`; ties go to the smaller id, and a query
     with fewer candidates gets them all. Rows without an id or a vector take no part. Rows that
     share an id are searched and found one by one, but never find each other. A shorter vector
-    counts as padded with zeros.
+    counts as padded with zeros. Other columns are ignored, and an empty table gives no rows.
     """
     rows = materialize(
         vectors.dropna(subset=["vec_id", "vector"]).select(
