@@ -1,6 +1,6 @@
 """Dimensions of a star schema: distinct members, surrogate keys and key lookup."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on, lookup
 from tillhouse.operators.ordering import number_rows
+from tillhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -55,3 +56,15 @@ class Dimension:
         numbered = number_rows(members, self.order_by or self.attributes, self.key)
         key = (F.col(self.key) + after).cast("int")
         return numbered.withColumns({self.key: key, **self.derived()})
+
+
+def members_of_all(dimensions: Sequence[Dimension], rows: DataFrame) -> list[DataFrame]:
+    """The members of each dimension, found in one pass over `rows` and stored."""
+    sets = [each.attributes for each in dimensions]
+    columns = list(dict.fromkeys(name for attributes in sets for name in attributes))
+    found = materialize(rows.groupingSets(sets, *columns).agg(F.grouping_id().alias("_set")))
+
+    def grouping_id(attributes: Sequence[str]) -> int:
+        return sum(1 << bit for bit, name in enumerate(columns[::-1]) if name not in attributes)
+
+    return [found.filter(F.col("_set") == grouping_id(each)).select(*each) for each in sets]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tillhouse.operators.joins import lookup, with_match, without_match
-from tillhouse.operators.skew import large_groups, measured
+from tillhouse.operators.skew import large_groups, looks_tiny, measured
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
@@ -73,11 +73,11 @@ def sort_into_ranges(
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add a column that numbers the rows from 1, without gaps, in the given order."""
+    if looks_tiny(rows):
+        number = F.row_number().over(Window.partitionBy("_slice").orderBy(*order_by))
+        whole = rows.coalesce(1).withColumn("_slice", F.spark_partition_id())
+        return whole.select(number.cast("bigint").alias(name), *rows.columns)
     slices = _sorted_slices(rows, order_by)
-    if _slice_count(slices) == 1:
-        # The table has proved small enough for one task, so it needs no second shuffle.
-        number = F.row_number().over(Window.partitionBy("_slice").orderBy("_position"))
-        return slices.coalesce(1).select(number.cast("bigint").alias(name), *rows.columns)
     sizes = slices.groupBy("_slice").agg(
         F.count("*").alias("size"), F.min("_position").alias("first")
     )

@@ -39,6 +39,11 @@ def looks_small(rows: DataFrame, share: float = 1) -> bool:
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession) * share
 
 
+def looks_tiny(rows: DataFrame) -> bool:
+    """Whether `rows` look too small to be worth storing or spreading over tasks."""
+    return looks_small(rows, _TINY)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` look small and also prove to be few.
 
@@ -52,7 +57,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def measured(rows: DataFrame) -> DataFrame:
     """`rows`, stored first unless they look tiny, so that their true size is known."""
-    return rows if looks_small(rows, _TINY) else materialize(rows)
+    return rows if looks_tiny(rows) else materialize(rows)
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

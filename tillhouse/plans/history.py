@@ -52,7 +52,10 @@ def start_history(
     history: Table, snapshot: DataFrame, as_of: date, notes: Notes | None = None
 ) -> bool:
     """Open every row as a version, unless history exists. Returns whether it was written."""
-    return history.create(open_versions(snapshot, as_of), notes)
+    if history.exists():
+        return False
+    history.overwrite(open_versions(snapshot, as_of), notes=notes)
+    return True
 
 
 @scratch_scope()

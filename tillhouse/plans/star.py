@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import calendar_parts
-from tillhouse.operators.dimensions import Dimension
+from tillhouse.operators.dimensions import Dimension, members_of_all
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.tables import ranged_table, replace_keys
 from tillhouse.sales import BUYER, ID, MEASURES
@@ -119,8 +119,9 @@ class Star:
     def _update_dimensions(
         self, update: Callable[[Table, Dimension, DataFrame], DataFrame], sales: DataFrame
     ) -> dict[Dimension, DataFrame]:
-        updates = [partial(update, table, each, sales) for each, table in self.dimensions.items()]
-        return dict(zip(self.dimensions, side_by_side(self.spark, *updates), strict=True))
+        found = zip(DIMENSIONS, members_of_all(DIMENSIONS, sales), strict=True)
+        updates = [partial(update, self.dimensions[each], each, members) for each, members in found]
+        return dict(zip(DIMENSIONS, side_by_side(self.spark, *updates), strict=True))
 
     def _extend_dimension(self, table: Table, dimension: Dimension, sales: DataFrame) -> DataFrame:
         """Extend the members that the fact points to, not any left by a rebuild that failed."""
