@@ -6,14 +6,17 @@ that of a longer prefix follows from those above it. Words that share a prefix s
 """
 
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 # A node maps the next symbol to a node or, where only one word goes on, to that word. The key ""
 # holds the word that ends at the node.
 Trie = dict[str, "Trie | str"]
 
+# The token that each pair of tokens merges into.
+Merges = dict[tuple[int, int], int]
+
 _NONE = -1
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 16
 
 
 def build_trie(words: Iterable[str]) -> Trie:
@@ -36,7 +39,7 @@ class MergeTable:
     def __init__(self, vocab: dict[str, int], merges: Iterable[tuple[str, str]], word_end: str):
         size = max(vocab.values()) + 1
         self._vocab, self._word_end = vocab, word_end
-        self._merged: dict[tuple[int, int], int] = {}
+        self._merged: Merges = {}
         self._rank, self._right_part, self._length = [_NONE] * size, [_NONE] * size, [1] * size
         used: set[int] = set()
         for rank, (first, second) in enumerate(merges):
@@ -47,7 +50,8 @@ class MergeTable:
             self._merged[left, right] = token
             self._rank[token], self._right_part[token] = rank, right
             self._length[token] = self._length[left] + self._length[right]
-        self._grown = lru_cache(_REMEMBERED_PAIRS)(self._first_merge_across)
+        across = partial(_first_merge_across, self._merged, self._rank, self._right_part)
+        self._grown = lru_cache(_REMEMBERED_PAIRS)(across)
 
     def encode(self, trie: Trie) -> dict[str, list[int]]:
         """The ids of every word in the trie."""
@@ -87,16 +91,19 @@ class MergeTable:
             token, before = grown, end - self._length[grown]
         return token
 
-    def _first_merge_across(self, last: int, token: int) -> int:
-        """What `token` first merges into when it follows a text whose encoding ends in `last`.
-
-        That text ended in each right part of `last` in turn, until the next larger was made. A
-        merge with one of them happens only if its rank comes before that moment.
-        """
-        earliest, replaced_at = _NONE, len(self._rank)
-        while last != _NONE:
-            merged = self._merged.get((last, token))
-            if merged is not None and self._rank[merged] < replaced_at:
-                earliest = merged
-            replaced_at, last = self._rank[last], self._right_part[last]
-        return earliest
+
+def _first_merge_across(
+    merges: Merges, rank: list[int], right_part: list[int], last: int, token: int
+) -> int:
+    """What `token` first merges into when it follows a text whose encoding ends in `last`.
+
+    That text ended in each right part of `last` in turn, until the next larger was made. A merge
+    with one of them happens only if its rank comes before that moment.
+    """
+    earliest, replaced_at = _NONE, len(rank)
+    while last != _NONE:
+        merged = merges.get((last, token))
+        if merged is not None and rank[merged] < replaced_at:
+            earliest = merged
+        replaced_at, last = rank[last], right_part[last]
+    return earliest

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import constant_rows
-from tillhouse.llm.workers import bounded, mixed, offsets_of, runs, ship_library
+from tillhouse.llm.workers import bounded, mixed, offsets_of, prepare_workers, runs
 
 UNDETERMINED = "und"
 
@@ -111,7 +111,7 @@ def fit_languages(
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
         .filter(F.col("rank") <= sample_documents)
     )
-    ship_library(spark)
+    prepare_workers(spark)
     readable = sample.withColumn("text", F.make_valid_utf8("text"))
     counts = readable.mapInArrow(_count_grams, "lang string, gram long, count long")
     typical = _typical_grams(counts, grams_per_language).toArrow()
@@ -127,7 +127,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     as is every text under a model without languages. A tie goes to the commoner language. Every
     row is kept, repeated or not, and an empty table stays empty.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.workers import as_lists, bounded, mixed, offsets_of, opens_run, ship_library
+from tillhouse.llm.workers import as_lists, bounded, mixed, offsets_of, opens_run, prepare_workers
 
 # About this many shingles meet in one task when they are compared.
 BUCKET_SHINGLES = 1 << 20
@@ -80,7 +80,7 @@ def count_private(sets: DataFrame, total: int, bucket_shingles: int = BUCKET_SHI
         totals = np.bincount(places, counts).astype(np.int64)
         return pa.table({"owner": distinct, "private": totals})
 
-    ship_library(sets.sparkSession)
+    prepare_workers(sets.sparkSession)
     return (
         sets.select("owner", "shingles")
         .mapInArrow(by_shingle, _PARCEL)

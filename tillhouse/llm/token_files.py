@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tokenizing import ID_TYPE, LibraryEncoder, pack, read_tokenizer, unpack
-from tillhouse.llm.workers import bounded, offsets_of, runs, ship_library
+from tillhouse.llm.workers import bounded, offsets_of, prepare_workers, runs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import sort_into_ranges
 from tillhouse.sources.files import Location, literal_path
@@ -93,7 +93,7 @@ def write_token_files(
     samples = _serialized(encoder.encode(_sample(texts, sample_documents)), end_id, id_type)
     frames = _create_store(spark, path, _train(samples), id_type)
 
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(LibraryEncoder(tokenizer_json))
     in_order = sort_into_ranges(texts, [F.asc_nulls_last("doc_id"), F.xxhash64("text")])
     index = in_order.mapInArrow(
@@ -138,7 +138,7 @@ def read_token_files(
             found = {"n_tokens": pa.array(counts), "ids": ids if packed else unpack(ids)}
             yield pa.record_batch({"doc_id": rows["doc_id"], "start": rows["start"], **found})
 
-    ship_library(spark)
+    prepare_workers(spark)
     id_column = f"doc_id {dict(index.dtypes)['doc_id']}"
     ids_column = f"ids {'binary' if packed else 'array<int>'}"
     return index.mapInArrow(read, f"{id_column}, start long, n_tokens long, {ids_column}")

@@ -26,7 +26,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 
 # What one worker may remember of the words that it has encoded.
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 32 << 20
 
 # Byte-level vocabularies write printable bytes as themselves, and the others from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}

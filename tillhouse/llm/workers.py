@@ -24,11 +24,18 @@ from tillhouse.sources.scratch import scratch_folder
 
 BATCH_BYTES = 2 << 20
 
+# Spark's default lets a batch of texts reach 64 MB, and holds several copies outside the heap.
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed, present or future."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on executors that do not have it installed, present or future.
+
+    Unless the session says how large Arrow batches may be, this also makes them small.
+    """
+    spark.conf.set(_TRANSFER_BYTES, spark.conf.get(_TRANSFER_BYTES, str(BATCH_BYTES)))
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(tillhouse.__file__).parent, io.BytesIO()
@@ -61,8 +68,11 @@ def map_column(
             results = zip(compute(batch[column]), types, strict=True)
             computed = [pa.array(values, kind) for values, kind in results]
             yield pa.record_batch([*batch.select(kept).columns, *computed], schema.names)
+        # The worker outlives its task, and would otherwise keep its peak while it is idle.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -77,7 +87,7 @@ def map_cells(
 
     The work lies in comparing the rows and not in their bytes, so small partitions are not merged.
     """
-    ship_library(left.sparkSession)
+    prepare_workers(left.sparkSession)
     tasks = shuffle_partitions(left.sparkSession)
     # Naming the columns anew lets Spark tell apart two sides that stem from one table.
     first, second = (
