@@ -68,5 +68,14 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert found == pytest.approx(expected, abs=1e-3)
 
 
+def test_distrust_passes_through_a_link_farm_that_spreads_it_thinly(spark):
+    farm = [f"farm{number}" for number in range(2_000)]
+    edges = [(host, "blocked") for host in farm] + [("owner", host) for host in farm]
+    links = table(spark, edges, "source string, target string")
+    seeds = table(spark, [("blocked", 0, 1)], "host string, trust double, distrust double")
+    owner = propagate(links, seeds).filter("host = 'owner'").collect()
+    assert [row.distrust for row in owner] == pytest.approx([0.85**2])
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(table(spark, [], PAGES), rule_table(spark, [])).isEmpty()

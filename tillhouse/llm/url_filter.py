@@ -92,7 +92,9 @@ def propagate(
 
     A host's score is its seed plus `damping` times its shares of its neighbours' scores, which is
     personalised PageRank up to a constant factor. Each pass moves only what arrived in the pass
-    before, and is stored. The passes end when no host receives as much as `precision`.
+    before, and is stored. Every seed is followed until less than `precision` of it is still to
+    arrive, however thinly it is spread and however many other seeds there are. Beyond that, the
+    passes go on while any host receives as much as `precision`.
     """
     if not 0 <= damping < 1 or precision <= 0:
         raise ValueError("damping must be from 0 to below 1, and precision above 0")
@@ -102,7 +104,7 @@ def propagate(
     degrees = materialize(edges.groupBy(*sender).agg(F.count("*").alias("degree")))
     first = seeds.unpivot("host", ["trust", "distrust"], "kind", "mass").filter("mass > 0")
     waves = [materialize(first)]
-    while not waves[-1].filter(F.col("mass") >= precision).isEmpty():
+    while not _is_spent(waves[-1], len(waves) - 1, damping, precision):
         share = F.col("mass") * damping / F.col("degree")
         shares = waves[-1].join(degrees, sender).select(*sender, share.alias("mass"))
         arrived = lookup(edges, materialize(shares), sender, "inner")
@@ -112,6 +114,19 @@ def propagate(
     return totals.pivot("kind", ["trust", "distrust"]).sum("mass").fillna(0.0)
 
 
+def _is_spent(wave: DataFrame, passes: int, damping: float, precision: float) -> bool:
+    """Whether what is still to follow from a wave is too little to matter.
+
+    Small shares alone do not show that: the thousands of hosts of a link farm can each hand next to
+    nothing to the same one.
+    """
+    total, largest = wave.agg(F.sum("mass"), F.max("mass")).first()
+    if total is None:
+        return True
+    left_of_any_seed = min(total, damping**passes)
+    return left_of_any_seed * damping / (1 - damping) < precision and largest < precision
+
+
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """For each host under a rule, its `rules` in order of precedence."""
     domain = ascii_lower(F.substring_index("rule", "/", 1))
