@@ -56,6 +56,14 @@ def test_rows_that_a_small_source_leaves_alone_stay_in_their_partition(spark):
     assert bag(moved, "id") == {(7,): 1}
 
 
+def test_no_values_of_the_source_are_broadcast(spark):
+    target = spark.range(50_000).select((F.col("id") % 49_990).alias("id"), F.lit(1).alias("n"))
+    source = frame(spark, [(7, 2), (70, 3)], "id bigint, n int")
+    result = upsert(target, source, ["id"])
+    assert "BuildLeft" not in final_plan(result)
+    assert bag(result, "n") == {(1,): 49_997, (2,): 2, (3,): 1}
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_a_hot_target_key_is_spread(spark, as_if_large, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id"))

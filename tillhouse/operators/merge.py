@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_on, prefilter, without_match
-from tillhouse.operators.skew import measured, repeat_rows
+from tillhouse.operators.joins import lookup, prefilter, without_match
+from tillhouse.operators.skew import repeat_rows
+from tillhouse.sources.scratch import materialize
 
 
 def upsert(
@@ -21,11 +22,11 @@ def upsert(
     are not shuffled, and they keep the order in which they are stored.
     """
     kept = without_match(target, source, keys, null_safe=null_safe)
-    repeated = measured(
+    repeated = materialize(
         prefilter(target, source, keys, null_safe=null_safe)
         .groupBy(*keys)
         .agg((F.count("*") - 1).alias("_repeats"))
         .filter("_repeats > 0")
     )
-    repeats = repeat_rows(join_on(source, repeated, keys, "inner", null_safe=null_safe), "_repeats")
+    repeats = repeat_rows(lookup(source, repeated, keys, "inner", null_safe=null_safe), "_repeats")
     return kept.unionByName(source.unionByName(repeats), allowMissingColumns=True)
