@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, final_plan, frame, largest_task_share
+from tests.helpers import bag, doomed, final_plan, frame, largest_task_share
 from tillhouse.operators.joins import join_on, lookup, prefilter, with_match
 from tillhouse.operators.skew import (
     fits_broadcast,
@@ -69,6 +69,12 @@ def test_salting_spreads_the_hot_keys(skewed, names, as_if_large):
     assert largest_task_share(lookup(skewed, names, ["key"])) < 1 / 4
 
 
+def test_a_chain_of_lookups_is_salted_without_running_its_earlier_joins(skewed, names, as_if_large):
+    first = lookup(skewed, doomed(names), ["key"], "inner")
+    second = lookup(first, names.toDF("key", "alias"), ["key"], origin=skewed)
+    assert final_plan(second).count("_right__salt") > final_plan(first).count("_right__salt")
+
+
 def test_only_hot_keys_are_singled_out(skewed):
     assert len(hot_key_hashes(skewed, ["key"])) == 2
     assert hot_key_hashes(skewed, ["id"]) == []

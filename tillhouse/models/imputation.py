@@ -54,11 +54,11 @@ class CategoryImputer:
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add `predicted_category`, which is null only if there was nothing to learn from."""
         offers = {f"_offer_{index}": pattern for index, pattern in enumerate(PATTERNS)}
-        matched = _with_features(sales)
+        matched = described = _with_features(sales)
         for offer, pattern in offers.items():
             rules = self.rules.filter(F.col("pattern") == _grouping_id(pattern))
             rules = rules.select(*pattern, F.struct("reliability", "proposal").alias(offer))
-            matched = lookup(matched, rules, pattern, null_safe=True)
+            matched = lookup(matched, rules, pattern, null_safe=True, origin=described)
         choice = F.coalesce(F.greatest(*offers)["proposal"], F.lit(self.commonest))
         return matched.select(*sales.columns, choice.alias("predicted_category"))
 

@@ -47,10 +47,19 @@ class Dimension:
         unseen = join_on(self.members(rows), stored, self.attributes, "left_anti", null_safe=True)
         return self._keyed(unseen, after=stored.agg(F.max(self.key)).first()[0] or 0)
 
-    def lookup_key(self, rows: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:
-        """Add the key of each row's member. Unless `null_safe`, a null attribute finds none."""
+    def lookup_key(
+        self,
+        rows: DataFrame,
+        stored: DataFrame,
+        null_safe: bool = False,
+        origin: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add the key of each row's member. Unless `null_safe`, a null attribute finds none.
+
+        `origin` is as for `lookup`.
+        """
         keys = stored.select(self.key, *self.attributes)
-        return lookup(rows, keys, self.attributes, null_safe=null_safe)
+        return lookup(rows, keys, self.attributes, null_safe=null_safe, origin=origin)
 
     def _keyed(self, members: DataFrame, after: int) -> DataFrame:
         numbered = number_rows(members, self.order_by or self.attributes, self.key)

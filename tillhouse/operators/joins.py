@@ -57,11 +57,13 @@ def lookup(
     *,
     null_safe: bool = False,
     where: Column | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the further columns of its match in `other`.
 
     `other` is broadcast if its size allows. Otherwise the keys of `rows` are sampled, which runs
-    a job, and the hot ones are salted.
+    a job, and the hot ones are salted. A chain of lookups should name the rows that it started
+    from as `origin`: those are then sampled instead, so that no earlier join runs a second time.
     """
     if fits_broadcast(other):
         return join_on(rows, F.broadcast(other), keys, how, null_safe=null_safe, where=where)
@@ -70,7 +72,7 @@ def lookup(
     if looks_small(other):
         # Left to its estimate, Spark would broadcast it all the same.
         other = other.hint("shuffle_hash")
-    if hot := hot_key_hashes(rows, keys):
+    if hot := hot_key_hashes(rows if origin is None else origin, keys):
         rows, other = salt_hot_keys(rows, other, keys, hot)
         keys = [*keys, SALT]
     return join_on(rows, other, keys, how, null_safe=null_safe, where=where).drop(SALT)

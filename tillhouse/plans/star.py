@@ -32,9 +32,10 @@ def with_dimension_keys(
     sales: DataFrame, dimensions: Mapping[Dimension, DataFrame], null_safe: bool = False
 ) -> DataFrame:
     """Give each sale its key in each dimension."""
+    keyed = sales
     for dimension, members in dimensions.items():
-        sales = dimension.lookup_key(sales, members, null_safe)
-    return sales
+        keyed = dimension.lookup_key(keyed, members, null_safe, origin=sales)
+    return keyed
 
 
 @scratch_scope()
@@ -109,7 +110,7 @@ class Star:
         facts = tables[FACT]
         for each in DIMENSIONS:
             members = tables[each.table_name].select(each.key, *each.attributes)
-            facts = lookup(facts, members, [each.key])
+            facts = lookup(facts, members, [each.key], origin=tables[FACT])
         return facts
 
     def sql(self, query: str) -> DataFrame:
