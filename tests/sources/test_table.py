@@ -156,6 +156,16 @@ def test_an_update_of_many_ranges_does_not_write_a_file_per_task_and_range(spark
     assert len(files_of(table)) == 20 + 1
 
 
+def test_rows_keep_their_order_within_each_partition(spark, new_table):
+    for ranges in (3, 12):
+        table = new_table(f"ranges_{ranges}", [ID_RANGE])
+        interleaved = F.shiftleft(F.col("id") % ranges, ID_RANGE_BITS) + F.col("id")
+        table.overwrite(spark.range(1, 241, numPartitions=1).select(interleaved.alias(ID)))
+        stored = [row[ID] for row in table.read().collect()]
+        assert len(stored) == 240 and len(table.read().inputFiles()) == ranges
+        assert sorted(stored, key=lambda number: number >> ID_RANGE_BITS) == sorted(stored)
+
+
 def test_stray_ids_open_a_bounded_number_of_folders(spark):
     strays = spark.range(100_000).select(F.xxhash64("id").alias(ID))
     assert strays.select(id_range()).distinct().count() <= 4096
