@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, bag, export_line, frame, raw_sale, write_export
 from tillhouse.plans import bronze as jobs
+from tillhouse.plans.late_files import merge_late_rows
 from tillhouse.plans.rollback import largest_batch, roll_back
 from tillhouse.plans.tables import compact
 from tillhouse.quality.feed import gate_files
@@ -67,6 +68,41 @@ def test_a_late_file_of_a_merged_batch_is_reported(spark, new_table, caplog):
         jobs.merge_backlog(bronze, frame(spark, sales, CHANGE_SCHEMA), strict=True)
 
 
+@pytest.mark.parametrize("late_days", [(3,), (2, 4)])
+def test_late_rows_are_merged_as_if_they_had_come_on_time(new_table, stored, changes, late_days):
+    is_late = F.col(BATCH).isin([at(day) for day in late_days]) & ~F.col("quantity").eqNullSafe("3")
+    delayed, punctual = new_table("delayed", partition_by=(ID_RANGE,)), new_table("punctual")
+    for table, rows in ((delayed, changes.filter(~is_late)), (punctual, changes)):
+        table.create(stored)
+        jobs.merge_backlog(table, rows)
+    assert bag(delayed.read()) != bag(punctual.read())
+    assert [merge_late_rows(delayed, changes) for _ in range(2)] == [len(late_days), 0]
+    assert bag(delayed.read()) == bag(punctual.read())
+    assert jobs.merge_backlog(delayed, changes, strict=True) == 0
+    assert jobs.changed_between(delayed, 2, 3) is None
+
+
+def test_a_late_row_yields_to_an_older_batch_that_was_merged_after_its_own(spark, new_table):
+    bronze = new_table()
+    sales = [raw_sale(1, day=5), raw_sale(2, day=3), raw_sale(2, day=5), raw_sale(3, day=5)]
+    for arrived in (1, 2):
+        jobs.merge_backlog(bronze, frame(spark, sales[:arrived], CHANGE_SCHEMA))
+    assert merge_late_rows(bronze, frame(spark, sales, CHANGE_SCHEMA)) == 1
+    stamped = bronze.read().select(ID, F.col(BATCH) == at(5))
+    assert bag(stamped) == Counter([(1, True), (2, False), (3, True)])
+
+
+def test_a_late_file_does_not_bring_a_withdrawn_batch_back(spark, new_table, stored):
+    bronze, sales = new_table(), [raw_sale(1, day=2), raw_sale(7, day=2)]
+    punctual, whole = (frame(spark, rows, CHANGE_SCHEMA) for rows in (sales[:1], sales))
+    bronze.create(stored)
+    jobs.merge_backlog(bronze, punctual)
+    roll_back(bronze, stored, punctual, at(2))
+    merge_late_rows(bronze, whole)
+    assert jobs.merge_backlog(bronze, whole, strict=True) == 0
+    assert bag(bronze.read()) == bag(stored)
+
+
 def test_a_delivery_is_merged_once_and_a_fallback_undoes_it(new_table, tmp_path):
     initial = write_export(tmp_path / "initial.csv", export_line(1))
     increment = write_export(tmp_path / "more.csv", export_line(1, quantity="5"), export_line(""))

@@ -5,7 +5,7 @@ it, so a job that is started again does not merge one twice.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
@@ -84,6 +84,17 @@ def without_unkeyed(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
     return without_match(stored.select("*", content), unwanted, ["_content"]).drop("_content")
 
 
+def batch_sizes(changes: DataFrame) -> dict[int, int]:
+    """The number of rows of each batch, by its time in microseconds."""
+    return dict(changes.groupBy(F.unix_micros(BATCH)).count().collect())
+
+
+def growth(noted: Mapping[str, int], sizes: Mapping[int, int]) -> dict[int, int]:
+    """The batches that are larger than `noted` in `BATCH_SIZES`, oldest first, and by how much."""
+    added = {stamp: sizes[stamp] - noted.get(str(stamp), sizes[stamp]) for stamp in sorted(sizes)}
+    return {stamp: rows for stamp, rows in added.items() if rows > 0}
+
+
 @scratch_scope()
 def load_initial(
     bronze: Table,
@@ -140,18 +151,14 @@ def merge_backlog(bronze: Table, changes: DataFrame, *, strict: bool = False) ->
     Only the last row of each transaction would survive that, so one upsert does for all batches.
 
     The table notes the size of each batch. One that has grown since it was merged has a late file,
-    whose rows must be delivered again as a new batch. That is logged as a warning; if `strict`, it
-    fails the job before anything is written.
+    whose rows are left to `merge_late_rows`. That is logged as a warning; if `strict`, it fails the
+    job before anything is written.
     """
     merged, noted = bronze.note(MERGED_BATCHES, []), bronze.note(BATCH_SIZES, {})
-    sizes = dict(changes.groupBy(F.unix_micros(BATCH)).count().collect())
-    grown = [
-        f"{from_micros(stamp)} by {size - noted[str(stamp)]} rows"
-        for stamp, size in sorted(sizes.items())
-        if size > noted.get(str(stamp), size)
-    ]
-    if grown:
-        message = f"Batches have grown since they were merged: {'; '.join(grown)}"
+    sizes = batch_sizes(changes)
+    if grown := growth(noted, sizes):
+        listed = "; ".join(f"{from_micros(stamp)} by {rows} rows" for stamp, rows in grown.items())
+        message = f"Batches have grown since they were merged: {listed}"
         if strict:
             raise GrownBatches(message)
         log.warning("%s", message)
