@@ -57,6 +57,15 @@ def test_text_is_read_the_same_in_either_ansi_mode(spark, function, ansi):
         assert dict(texts.select("text", function(F.col("text"))).collect()) == cases
 
 
+@pytest.mark.parametrize("icu", ["true", "false"])
+def test_labels_are_the_same_with_either_case_table(spark, icu):
+    labels = ["électronique", "straße", "ǆep", "ὀδός", "ıi", "ﬁne", "игрушки", "玩具"]
+    texts = frame(spark, [(label,) for label in labels], "text string").repartition(2)
+    with temporary_settings(spark, {"spark.sql.icu.caseMappings.enabled": icu}):
+        found = texts.select("text", parsing.standardize_text(F.col("text"))).collect()
+    assert dict(found) == {label: label.upper() for label in labels}
+
+
 def test_bands_include_their_lower_bounds(spark):
     amounts = [(value, value) for value in (99, 100, 499, 500, 999, 1000, None)]
     rows = frame(spark, amounts, "price_per_unit int, total_amount int")

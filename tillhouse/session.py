@@ -33,6 +33,8 @@ SQL_DEFAULTS = {
     # A task that writes to a few partitions keeps a file open for each, and need not sort.
     "spark.sql.optimizer.plannedWrite.enabled": "false",
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # ICU's case tables take every new executor seconds to build, and Java has its own.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
