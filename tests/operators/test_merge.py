@@ -98,3 +98,11 @@ def test_distinct_rows_are_the_same_whichever_way_they_are_found(spark, threshol
     expected = [(1, "A"), (1, "B"), (None, "C"), (None, None), *((n, "X") for n in range(2, 3000))]
     assert found == Counter(expected)
     assert ("LeftAnti" in final_plan(result)) == (threshold == "20k")
+
+
+def test_keys_that_are_stored_twice_add_no_tasks_to_an_upsert(spark):
+    source = spark.range(0, 100, numPartitions=1).withColumn("value", F.lit("new"))
+    target = spark.range(0, 200, numPartitions=1).selectExpr("id % 100 AS id", "'old' AS value")
+    merged = upsert(target, source, ["id"])
+    assert bag(merged) == {(key, "new"): 2 for key in range(100)}
+    assert largest_task_share(merged) == 1

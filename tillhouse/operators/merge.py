@@ -25,8 +25,8 @@ def upsert(
     repeated = materialize(
         prefilter(target, source, keys, null_safe=null_safe)
         .groupBy(*keys)
-        .agg((F.count("*") - 1).alias("_repeats"))
-        .filter("_repeats > 0")
+        .agg(F.count("*").alias("_copies"))
+        .filter("_copies > 1")
     )
-    repeats = repeat_rows(lookup(source, repeated, keys, "inner", null_safe=null_safe), "_repeats")
-    return kept.unionByName(source.unionByName(repeats), allowMissingColumns=True)
+    counted = lookup(source, repeated, keys, null_safe=null_safe).fillna(1, "_copies")
+    return kept.unionByName(repeat_rows(counted, "_copies"), allowMissingColumns=True)

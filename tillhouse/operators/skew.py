@@ -23,6 +23,7 @@ _MIN_SAMPLE_HITS = 20
 # A group that is just large enough to be found has about this many rows in the sample.
 _HITS_OF_LARGE_GROUP = 100
 
+_COPIES_IN_PLACE = 8
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -96,14 +97,17 @@ def large_groups(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 def repeat_rows(rows: DataFrame, times: str, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
     """Give each row as often as its column `times` says, which is dropped.
 
-    The copies are made in chunks that are spread over the tasks, so one row may ask for billions.
+    A few copies are made where the row is. More are made in chunks that are spread over the tasks,
+    so one row may ask for billions. `rows` are read twice.
     """
-    wanted, done = F.col(times), F.col("_done")
-    chunks = rows.filter(wanted > 0).withColumn(
+    wanted, done, few = F.col(times), F.col("_done"), min(chunk, _COPIES_IN_PLACE)
+    in_place = rows.filter(wanted.between(1, few)).withColumn("_done", F.lit(0))
+    chunks = rows.filter(wanted > few).withColumn(
         "_done", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(chunk)))
     )
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     return (
-        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+        in_place.unionByName(spread)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(wanted - done, F.lit(chunk)))))
         .drop(times, "_done", "_copy")
     )
