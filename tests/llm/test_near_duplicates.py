@@ -1,13 +1,15 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from tests.llm.corpus import bag, lowered, prose, table
+from tillhouse.llm import group_matrix
 from tillhouse.llm.near_duplicates import drop_near_duplicates, similar_texts, similarity_classes
 from tillhouse.llm.shingles import count_private
+from tillhouse.operators.joins import lookup
 
 
 def shingles(text, width):
@@ -67,6 +69,44 @@ def test_crowds_that_are_opened_in_blocks_equal_brute_force(spark, as_if_large):
     assert found == Counter(brute_force(docs, 4, 85))
 
 
+def components_of(spark, signed_sets):
+    """The components of pairs of a MinHash value and a set, as sorted lists of their positions."""
+    rows = [(n, sorted(own), len(own), [value], 0) for n, (value, own) in enumerate(signed_sets)]
+    columns = "node long, tokens array<long>, size long, signature array<long>, private long"
+    members = {}
+    for node, component in group_matrix.connected_sets(table(spark, rows, columns), 80).collect():
+        members.setdefault(component, []).append(node)
+    return sorted(map(sorted, members.values()))
+
+
+def test_the_sets_around_a_crowd_are_not_looked_up_by_each_member(spark, monkeypatch):
+    hits = []
+
+    def counting(rows, other, keys, *how, **options):
+        joined = lookup(rows, other, keys, *how, **options)
+        if "size_class" in keys:
+            hits.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(group_matrix, "lookup", counting)
+    crowd = [(-1, {*range(40), 1000 + n}) for n in range(400)]
+    around = [(-2 - n, {*range(40), *range(2000 + 10 * n, 2010 + 10 * n)}) for n in range(100)]
+    expected = [list(range(400)), *([n] for n in range(400, 500))]
+    assert components_of(spark, crowd + around) == expected
+    assert hits and sum(hits) <= 10 * len(crowd + around)
+
+
+def test_a_crowd_links_to_smaller_and_larger_sets_and_crowds(spark):
+    sets, expected = [], []
+    for family, (size, copies) in enumerate(product((79, 80, 125, 126), (1, 35, 40, 45))):
+        first, start = len(sets), 1000 * family
+        sets += [(-1 - start, range(start, start + 100))] * 40
+        sets += [(-2 - start, range(start, start + size))] * copies
+        nodes = list(range(first, len(sets)))
+        expected += [nodes] if size in (80, 125) else [nodes[:40], nodes[40:]]
+    assert components_of(spark, sets) == expected
+
+
 def test_every_link_between_different_texts_is_listed_once(spark):
     docs = list(enumerate(text for _, text in mixed_corpus()))
     sets = {n: shingles(text, 5) for text, n in {text: n for n, text in docs[::-1]}.items()}

@@ -7,6 +7,7 @@ grouping decides how much is pruned, never what is found.
 
 A crowd of near copies would have a link for every pair. Its members are first compared with one
 pivot; those that link to it share a `label` and a group, and are not compared with each other.
+Nor do they each look for the sets around the crowd. Those look for the crowd, which is one column.
 """
 
 import math
@@ -36,6 +37,7 @@ _BLOCK_SETS = 256
 _QUERY_BLOCKS = 16
 
 _CELL = ["group", "block", "turn"]
+_SEEKER = ["node", "label", "size", "size_class", "peers", "weight"]
 
 
 def connected_sets(
@@ -87,7 +89,8 @@ def _grouped(sets: DataFrame, pivots: DataFrame, percent: int, block_tokens: int
     """Each node's `label`, its `group`, and its `block` among the group's `blocks`.
 
     A linked set is at most one `size_class` larger. A family too large for a block is cut into
-    several groups; but a crowd stays one column of the matrix and is cut only to be opened.
+    several groups; but a crowd stays one column of the matrix and is cut only to be opened. `peers`
+    is the number of sets in such a column, and 0 outside crowds.
     """
     in_crowds = pivots.union(pivots.select("root", "root").distinct())
     in_crowd = F.isnotnull("root")
@@ -97,11 +100,15 @@ def _grouped(sets: DataFrame, pivots: DataFrame, percent: int, block_tokens: int
         F.greatest("size", F.lit(block_tokens // _BLOCK_SETS)).alias("weight"),
         F.xxhash64(size_class, F.coalesce("root", F.col("signature")[0])).alias("family"),
     )
-    loads = families.groupBy("family").agg(F.ceil(F.sum("weight") / block_tokens).alias("pieces"))
+    loads = families.groupBy("family").agg(
+        F.ceil(F.sum("weight") / block_tokens).alias("pieces"), F.count("root").alias("peers")
+    )
+    notable = materialize(loads.filter("pieces > 1 OR peers > 0"))
     pieces = F.coalesce("pieces", F.lit(1))
     piece = F.pmod(F.xxhash64("node"), pieces)
-    return lookup(families, materialize(loads.filter("pieces > 1")), ["family"]).select(
+    return lookup(families, notable, ["family"]).select(
         *("node", "size", "size_class", "weight"),
+        F.coalesce("peers", F.lit(0)).alias("peers"),
         F.coalesce("root", "node").alias("label"),
         F.xxhash64("family", F.when(~in_crowd, piece)).alias("group"),
         F.when(in_crowd, piece).otherwise(0).alias("block"),
@@ -123,52 +130,80 @@ def _shared_tokens(sets: DataFrame, pivots: DataFrame) -> DataFrame:
     return lookup(held, shared, ["token"], "inner").groupBy("node").agg(rarest_first)
 
 
-def _with_probes(ranked: DataFrame, places: DataFrame, percent: int) -> DataFrame:
-    """The sets that have enough shared `tokens` to link at all, and their `probes`.
-
-    A set looks only for partners at least as large, and `slack` is how many of its shared tokens
-    such a partner may lack. So one more probe than that suffices. Further ones tighten the bound,
-    and are added while they are about as rare.
-    """
-    needed = F.expr(f"({2 * percent} * size + {99 + percent}) DIV {100 + percent}")
-    slack = F.col("slack")
-    rarest = F.slice("ranked", 1, 2 * (slack + 1))
-    probes = F.filter(rarest, lambda one: one["holders"] <= 2 * F.col("ranked")[slack]["holders"])
+def _able_to_link(ranked: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """The sets with enough shared `tokens` to link at all, and the numbers of their `holders`."""
     return (
         ranked.join(places, "node")
         .filter(100 * F.size("ranked").cast("long") >= percent * F.col("size"))
-        .withColumn("slack", (F.size("ranked") - needed).cast("int"))
-        .withColumn("probes", F.when(slack >= 0, probes["token"]))
-        .withColumn("tokens", F.col("ranked.token"))
+        .withColumns({"tokens": F.col("ranked.token"), "holders": F.col("ranked.holders")})
         .drop("ranked")
     )
 
 
+def _probes(members: DataFrame, needed: Column) -> DataFrame:
+    """A row for each `token` by which a set looks for partners that share `needed` tokens with it.
+
+    `slack` is how many of its shared tokens such a partner may lack. So one more probe than that
+    suffices. Further ones tighten the bound, and are added while they are about as rare.
+    """
+    slack = F.col("slack")
+    rarest = F.slice("holders", 1, 2 * (slack + 1))
+    n_probes = F.size(F.filter(rarest, lambda count: count <= 2 * F.get("holders", slack)))
+    token = F.explode(F.slice("tokens", 1, F.col("n_probes"))).alias("token")
+    return (
+        members.withColumn("n_shared", F.size("tokens").cast("long"))
+        .withColumn("slack", (F.col("n_shared") - needed).cast("int"))
+        .filter(slack >= 0)
+        .withColumn("n_probes", n_probes)
+        .select(*_SEEKER, "n_shared", "slack", "n_probes", token)
+    )
+
+
 def _token_group_matrix(members: DataFrame) -> DataFrame:
     """A row for each token in the union of each group, with the labels and sizes that hold it."""
     return (
         members.withColumn("token", F.explode("tokens"))
-        .groupBy("token", "size_class", "group", "blocks")
+        .groupBy("token", "size_class", "peers", "group", "blocks")
         .agg(
             F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
+            F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
         )
     )
 
 
-def _qualifying_groups(members: DataFrame) -> DataFrame:
-    """The pairs of `node` and `group` in which the union lacks no more probes than it may."""
-    probes = (
-        members.withColumn("n_probes", F.size("probes"))
-        .withColumn("token", F.explode("probes"))
-        .withColumn("size_class", F.explode(F.array("size_class", F.col("size_class") + 1)))
-        .select("token", "size_class", "node", "label", "size", "weight", "slack", "n_probes")
-    )
+def _hits_among_equals(members: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+    """In groups with as many `peers` as its own, a set looks for partners at least as large."""
+    needed = F.expr(f"({2 * percent} * size + {99 + percent}) DIV {100 + percent}")
+    probes = _in_size_classes(_probes(members, needed), 0, 1)
     held_by_partner = ~F.equal_null("only_label", "label") & (F.col("largest") >= F.col("size"))
+    return lookup(probes, matrix, ["token", "size_class", "peers"], "inner", where=held_by_partner)
+
+
+def _hits_in_crowds(members: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
+    """In groups with more `peers` than its own, a set looks for smaller partners as well."""
+    needed = F.expr(f"({percent} * size + 99) DIV 100")
+    probes = _in_size_classes(sieve(_probes(members, needed), crowds, "token"), -1, 0, 1)
+    within_reach = _is_link(F.col("n_shared"), F.col("size"), F.col("smallest"), percent)
+    held_by_partner = (F.col("other_peers") > F.col("peers")) & within_reach
+    others = crowds.withColumnRenamed("peers", "other_peers")
+    return lookup(probes, others, ["token", "size_class"], "inner", where=held_by_partner)
+
+
+def _in_size_classes(probes: DataFrame, *steps: int) -> DataFrame:
+    classes = F.array(*(F.col("size_class") + step for step in steps))
+    return probes.withColumn("size_class", F.explode(classes))
+
+
+def _qualifying_groups(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs of `node` and `group` in which the union lacks no more probes than it may."""
     matrix = materialize(_token_group_matrix(members))
+    hits, crowds = _hits_among_equals(members, matrix, percent), matrix.filter("peers > 0")
+    if not crowds.isEmpty():
+        in_crowds = _hits_in_crowds(members, materialize(crowds), percent)
+        hits = hits.unionByName(in_crowds.drop("other_peers"))
     return (
-        lookup(probes, matrix, ["token", "size_class"], "inner", where=held_by_partner)
-        .groupBy("node", "weight", "slack", "n_probes", "group", "blocks")
+        hits.groupBy("node", "weight", "slack", "n_probes", "group", "blocks")
         .count()
         .filter("n_probes - count <= slack")
         .select("node", "weight", "group", "blocks")
@@ -179,8 +214,8 @@ def _opened_groups(
     ranked: DataFrame, places: DataFrame, percent: int, block_tokens: int
 ) -> list[DataFrame]:
     """The members of qualifying groups and their queries. A busy group is opened in turns."""
-    members = materialize(_with_probes(ranked, places, percent))
-    qualifying = materialize(_qualifying_groups(members))
+    members = materialize(_able_to_link(ranked, places, percent))
+    qualifying = materialize(_qualifying_groups(members, percent))
     turns = F.ceil(F.sum("weight") / (block_tokens * _QUERY_BLOCKS)).alias("turns")
     opened = materialize(qualifying.groupBy("group").agg(turns))
     content = ["label", "size", "tokens"]
