@@ -10,6 +10,7 @@ from tillhouse.plans.extract import control_totals, read_control_totals, read_ex
 from tillhouse.plans.retention import Layer, archive_expired, dated_typed
 from tillhouse.plans.star import Star
 from tillhouse.sales import ID, ID_RANGE, TYPED_SCHEMA, sale_classes
+from tillhouse.session import temporary_settings
 
 OLD, CUTOFF = date(2022, 12, 31), date(2023, 1, 1)
 
@@ -41,6 +42,21 @@ def test_a_stopped_archiving_is_finished_without_loss_or_repeats(
         assert bag(layer.archive.read(), ID, "sale_date") == Counter(leaving[name])
 
 
+def test_rows_are_not_shuffled_to_meet_a_long_list_of_expired_ids(spark, new_table, written_plans):
+    staying = [(1, OLD), (1, CUTOFF), (1, None), (2, None), (3, CUTOFF), (3, None), (None, None)]
+    leaving = [(0, OLD), (0, None), (None, OLD), *((key, OLD) for key in range(10, 10_000))]
+    layer = Layer(new_table("sales", (ID_RANGE,)), new_table("old_sales"), dated_typed)
+    layer.table.create(dated_sales(spark, staying + leaving))
+    written_plans.clear()
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        archive_expired({"sales": layer}, new_table("expired"), CUTOFF)
+
+    assert bag(layer.table.read(), ID, "sale_date") == Counter(staying)
+    assert bag(layer.archive.read(), ID, "sale_date") == Counter(leaving)
+    moves = [plan for path, plan in written_plans.items() if "sales/write=" in path]
+    assert len(moves) == 2 and not any("Exchange hashpartitioning" in plan for plan in moves)
+
+
 def test_an_extract_gives_back_every_character(spark, tmp_path):
     labels = [None, "", " ", '""', '"', 'a"b', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "a\r"]
     labels += ["\tx ", "#x", "é😀", "null", "\x00", "\ufeffx", "\n", "long " * 2000]
