@@ -88,6 +88,15 @@ def test_groups_are_cut_down_before_the_shuffle(spark):
     assert bag(top, "id", "place") == Counter([(99, 1), (98, 1), (97, 2), (96, 2)])
 
 
+@pytest.mark.parametrize("hot_rows", [0, 10_000])
+def test_stored_rows_are_reduced_alike_with_and_without_hot_keys(spark, as_if_large, hot_rows):
+    rows = [(n % 1000 or None, n) for n in range(3000)]
+    rows += [(n % 2 or None, n % 100) for n in range(hot_rows)]
+    kept = dedupe_by_key(frame(spark, rows, "id int, n int"), ["id"], stored=True)
+    assert bag(kept) == Counter((n or None, n) for n in range(1000))
+    assert ("Union" in final_plan(kept)) == bool(hot_rows)
+
+
 @pytest.mark.parametrize("threshold", ["-1", "20k", "10m"])
 def test_distinct_rows_are_the_same_whichever_way_they_are_found(spark, threshold):
     sharing = [(1, "a"), (1, "A"), (1, "b"), (None, "c"), (None, "C"), (None, None)]

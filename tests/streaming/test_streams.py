@@ -2,9 +2,10 @@
 
 import os
 import random
+import re
 from collections import Counter
 from datetime import timedelta
-from itertools import count, groupby
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow.parquet as pq
@@ -105,6 +106,19 @@ def test_the_stream_starts_bronze_and_an_older_batch_changes_nothing(feed, new_t
     assert bag(bronze.read(), ID, "quantity") == {(1, "5"): 1}
 
 
+@pytest.mark.parametrize("job", [upsert_bronze, keep_net_revenue])
+def test_no_task_sorts_the_files_that_it_reads(feed, new_table, as_if_large, written_plans, job):
+    feed.land([raw_sale(n % 2 * n, quantity=str(n + 1)) for n in range(10_000)])
+    written_plans.clear()
+    feed.run(job, new_table("output"), winners := new_table("winners"))
+    expected = Counter((n, str(n + 1)) for n in (0, *range(1, 10_000, 2)))
+    assert bag(winners.read(), ID, "quantity") == expected
+
+    (plan,) = (plan for plan in written_plans.values() if "Window" in plan)
+    steps = re.findall(r"\b(Sort|Exchange|FileScan|Scan) ", plan)
+    assert {above for above, step in pairwise(steps) if "Scan" in step} == {"Exchange"}
+
+
 def test_net_revenue_follows_changes_in_any_order(feed, new_table, data_dir):
     revenue = new_table("revenue")
     feed.play(in_any_order(), keep_net_revenue, revenue, new_table("winners"))

@@ -1,7 +1,8 @@
 """Remove repeated rows, or keep the first rows of each group.
 
 Spark turns a limit on `row_number` into a limit per group on both sides of the shuffle, so even a
-group that holds most of the table sends only a few rows from each task.
+group that holds most of the table sends only a few rows from each task. For that, each task sorts
+all that it reads, and a split of a Parquet table is some fifteen times as large in memory.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import with_match, without_match
-from tillhouse.operators.skew import fits_broadcast, looks_small
+from tillhouse.operators.skew import SALT, fits_broadcast, hot_key_hashes, looks_small
 from tillhouse.sources.scratch import materialize
 
 
@@ -27,10 +28,30 @@ def top_per_key(
 
 
 def dedupe_by_key(
-    rows: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column | str] = ()
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    order_by: Sequence[Column | str] = (),
+    *,
+    stored: bool = False,
 ) -> DataFrame:
-    """One whole row per key, null counting as a key: the first by `order_by` or by all columns."""
-    return top_per_key(rows, keys, order_by or rows.columns, 1, "_place").drop("_place")
+    """One whole row per key, null counting as a key: the first by `order_by` or by all columns.
+
+    `stored` says that the rows come straight from Parquet files and are cheap to read again. Unless
+    they are few, they are then sorted only after a shuffle, so the size of the files does not
+    decide how much a task holds. A sample finds the hot keys, whose rows are spread out first.
+    """
+
+    def firsts(part: DataFrame) -> DataFrame:
+        return top_per_key(part, keys, order_by or rows.columns, 1, "_place").drop("_place")
+
+    if not stored or looks_small(rows):
+        return firsts(rows)
+    if not (hot_hashes := hot_key_hashes(rows, keys)):
+        return firsts(rows.repartition(*keys))
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    hot = rows.filter(is_hot).withColumn(SALT, F.spark_partition_id())
+    spread = hot.repartition(*hot.columns).drop(SALT)
+    return firsts(rows.filter(~is_hot).repartition(*keys)).unionByName(firsts(spread))
 
 
 def distinct_after(

@@ -57,7 +57,7 @@ def as_batch(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 def reduce_batches(changes: DataFrame) -> DataFrame:
     """One row per batch and transaction, as a merge of that batch would apply it."""
-    return dedupe_by_key(changes.select(*SALE_COLUMNS), [ID, BATCH], TIE_BREAK)
+    return dedupe_by_key(changes.select(*SALE_COLUMNS), [ID, BATCH], TIE_BREAK, stored=True)
 
 
 def latest_first() -> list[Column | str]:
@@ -164,7 +164,8 @@ def merge_backlog(bronze: Table, changes: DataFrame, *, strict: bool = False) ->
         log.warning("%s", message)
     if stamps := sorted(sizes.keys() - set(merged)):
         waiting = changes.filter(F.col(BATCH).isin([from_micros(stamp) for stamp in stamps]))
-        survivors = dedupe_by_key(with_slot(waiting), SLOT, latest_first()).select(*SALE_COLUMNS)
+        latest = dedupe_by_key(with_slot(waiting), SLOT, latest_first(), stored=True)
+        survivors = latest.select(*SALE_COLUMNS)
         noted = noted | {str(stamp): sizes[stamp] for stamp in stamps}
         upsert_into(bronze, survivors, [ID], {MERGED_BATCHES: merged + stamps, BATCH_SIZES: noted})
     return len(stamps)
@@ -182,7 +183,7 @@ def merge_newest(bronze: Table, changes: DataFrame) -> None:
     def keep_newest(stored: DataFrame) -> DataFrame:
         rivals = stored.unionByName(timed, allowMissingColumns=True)
         rivals = rivals.withColumn("written_at", F.coalesce("written_at", BATCH))
-        return dedupe_by_key(rivals, [ID], [F.desc("written_at"), BATCH, *TIE_BREAK])
+        return dedupe_by_key(rivals, [ID], [F.desc("written_at"), BATCH, *TIE_BREAK], stored=True)
 
     if not bronze.exists():
         bronze.create(keep_newest(timed.limit(0)))

@@ -137,7 +137,8 @@ def bitemporal_history(changes: DataFrame) -> DataFrame:
     but is not listed, and null ids are left out.
     """
     timed = changes.filter(F.isnotnull(ID)).withColumn("valid_from", written_at())
-    states = materialize(dedupe_by_key(timed, [ID, "valid_from"], [BATCH, *SALE_FIELDS]))
+    first_arrivals = dedupe_by_key(timed, [ID, "valid_from"], [BATCH, *SALE_FIELDS], stored=True)
+    states = materialize(first_arrivals)
     periods = known_periods(states.select(ID, "valid_from", F.col(BATCH).alias("known_from")), [ID])
     sales = valid_sales(states.select(ID, *SALE_FIELDS, "valid_from"))
     return sales.join(periods, [ID, "valid_from"]).select(ID, *SALE_FIELDS, *periods.columns[1:])

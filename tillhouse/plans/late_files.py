@@ -28,7 +28,8 @@ def merge_late_rows(bronze: Table, changes: DataFrame) -> int:
     in_force = sorted(grown.keys() - set(bronze.note(WITHDRAWN_BATCHES, [])))
     is_redone = F.col(BATCH).isin([from_micros(stamp) for stamp in in_force])
     turn = F.array_position(F.lit(bronze.note(MERGED_BATCHES)), F.unix_micros(BATCH))
-    survivors = dedupe_by_key(with_slot(changes.filter(is_redone)), SLOT, [turn.desc(), *TIE_BREAK])
+    redone = with_slot(changes.filter(is_redone))
+    survivors = dedupe_by_key(redone, SLOT, [turn.desc(), *TIE_BREAK], stored=True)
     offered = materialize(survivors.select(*SALE_COLUMNS))
 
     def redo(stored: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def refresh_silver(silver: Table, changes: DataFrame, as_of: date) -> DataFrame:
 
 def _refresh_steps(silver: Table, changes: DataFrame, as_of: date) -> DataFrame:
     keyed = changes.select(*SALE_COLUMNS).filter(F.isnotnull(ID))
-    latest = with_derived_columns(convert_fields(dedupe_by_key(keyed, [ID], latest_first())), as_of)
+    delivered = dedupe_by_key(keyed, [ID], latest_first(), stored=True)
+    latest = with_derived_columns(convert_fields(delivered), as_of)
     nearby = prefilter(silver.read_partitions(keyed.select(ID)), keyed, [ID])
     known = nearby.select(ID, F.lit(True).alias("known")).distinct()
     valid, stored = F.isnotnull("sale"), F.col("known")

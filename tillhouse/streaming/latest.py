@@ -71,7 +71,7 @@ def _taking_over(holders: DataFrame, arrivals: DataFrame) -> DataFrame:
     rivals = arrivals.withColumn("arrived", F.lit(True)).unionByName(
         holders.withColumn("arrived", F.lit(False))
     )
-    best = dedupe_by_key(rivals, SLOT, [*latest_first(), "arrived"])
+    best = dedupe_by_key(rivals, SLOT, [*latest_first(), "arrived"], stored=True)
     return best.filter("arrived").drop("arrived")
 
 
