@@ -29,6 +29,7 @@ from tillhouse.plans.star import Star
 from tillhouse.queries import streams as statements
 from tillhouse.queries.dataset import BRONZE, CHANGES, path_of
 from tillhouse.sales import BATCH, CHANGE_SCHEMA, ID, SALE_COLUMNS, TYPED_SCHEMA, sale_classes
+from tillhouse.session import temporary_settings
 from tillhouse.streaming.gold import append_facts, track_history
 from tillhouse.streaming.ingest import EXPORT_COLUMNS, drop_resends, export_table, ingest_exports
 from tillhouse.streaming.latest import keep_net_revenue, upsert_bronze
@@ -125,6 +126,19 @@ def test_net_revenue_follows_changes_in_any_order(feed, new_table, data_dir):
     assert_equals_sql(revenue.read(), statements.STREAM_NET_REVENUE_SQL, data_dir)
 
 
+def test_many_new_winners_in_a_small_file_are_not_broadcast(spark, feed, new_table, written_plans):
+    revenue, winners = new_table("revenue"), new_table("winners")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        for wave in ([raw_sale(1, quantity="9")], [raw_sale(n, day=2) for n in range(10_000)]):
+            written_plans.clear()
+            feed.land(wave)
+            feed.run(keep_net_revenue, revenue, winners)
+    assert bag(revenue.read().drop("sale_date")) == {("BEAUTY", 10_000, 10_000, 250_000): 1}
+    assert bag(winners.read(), ID, "quantity") == Counter((n, "1") for n in range(10_000))
+    (plan,) = (plan for path, plan in written_plans.items() if "winners/write=" in path)
+    assert "LeftAnti" in plan and "Broadcast" not in plan
+
+
 def test_a_stop_between_two_writes_counts_no_correction_twice(feed, new_table, monkeypatch):
     revenue, winners = new_table("revenue"), new_table("winners")
     feed.land([raw_sale(1), raw_sale(2, product_category="Toys")])

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.aggregates import totals
 from tillhouse.operators.dedupe import dedupe_by_key
-from tillhouse.operators.joins import join_on, prefilter, with_match
+from tillhouse.operators.joins import prefilter, with_match, without_match
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.bronze import SLOT, latest_first, with_slot, without_unkeyed
 from tillhouse.plans.silver import valid_sales
@@ -55,7 +55,7 @@ def _follow_winners(
         incoming = materialize(_taking_over(holders, batch.rows))
 
         def succeeded(rows: DataFrame) -> DataFrame:
-            return join_on(rows, incoming, SLOT, "left_anti", null_safe=True).unionByName(incoming)
+            return without_match(rows, incoming, SLOT, null_safe=True).unionByName(incoming)
 
         if batch.is_due(output):
             ousted = with_match(holders, incoming, SLOT, null_safe=True)
