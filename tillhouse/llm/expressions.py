Split texts into words with less CPU

Symptom: license_statements spent nearly all its CPU cutting texts into lower-case words.
Evidence: Its two stages that split texts took 178 and 183 JVM CPU seconds on 0.51 GB. Timed one by one, the negated character set of the word pattern cost most, then translate on texts that are not pure ASCII.
Fix: The word pattern lists the characters it accepts, and ascii_lower lowers whole ASCII pieces instead of translating letter by letter. The words stay the same. Decontamination and URL hosts share these helpers; their cost was not measured.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 618 -> 226 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.64 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 36 -> 35 MB; at 6 GB of input CPU 5009 -> 812 s, shuffle 0.27 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 6.36 GB, longest task 56 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 289 -> 202 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -2,23 +2,35 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A run of digits, of the letters a to z and of anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of digits, of the letters a to z and of anything beyond ASCII. Java looks listed characters
+# up in a table, whereas a negated set of ranges costs a chain of calls for each character.
+WORD = "[" + digits + ascii_lowercase + r"\x{80}-\x{10FFFF}]+"
+
+# Cuts a text into pieces that are ASCII and begin with a capital, and pieces without A to Z.
+_CASE_PIECE = r"[A-Z][\x00-\x7F]*|[^A-Z]+"
 
 # Groups: host, path and query string.
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else, so that no result depends on a Unicode version."""
+    """Lower-case A to Z and nothing else, so that no result depends on a Unicode version.
+
+    `lower` is given ASCII only. `translate` would make and look up a string for every character.
+    """
+
+    def lowered(piece: Column) -> Column:
+        has_capital = F.ascii(piece).between(ord("A"), ord("Z"))
+        return F.when(has_capital, F.lower(piece)).otherwise(piece)
+
     is_ascii = F.octet_length(text) == F.length(text)
-    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_CASE_PIECE), 0), lowered)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.array_join(pieces, ""))
 
 
 def words_of(text: Column) -> Column:
