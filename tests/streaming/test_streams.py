@@ -28,7 +28,15 @@ from tillhouse.plans.history import history_table
 from tillhouse.plans.star import Star
 from tillhouse.queries import streams as statements
 from tillhouse.queries.dataset import BRONZE, CHANGES, path_of
-from tillhouse.sales import BATCH, CHANGE_SCHEMA, ID, SALE_COLUMNS, TYPED_SCHEMA, sale_classes
+from tillhouse.sales import (
+    BATCH,
+    CHANGE_SCHEMA,
+    ID,
+    RAW_SCHEMA,
+    SALE_COLUMNS,
+    TYPED_SCHEMA,
+    sale_classes,
+)
 from tillhouse.session import temporary_settings
 from tillhouse.streaming.gold import append_facts, track_history
 from tillhouse.streaming.ingest import EXPORT_COLUMNS, drop_resends, export_table, ingest_exports
@@ -120,6 +128,43 @@ def test_no_task_sorts_the_files_that_it_reads(feed, new_table, as_if_large, wri
     assert {above for above, step in pairwise(steps) if "Scan" in step} == {"Exchange"}
 
 
+def test_stored_tables_are_not_read_for_hot_keys(
+    spark, feed, new_table, as_if_large, written_plans, monkeypatch
+):
+    bronze, winners = new_table("bronze"), new_table("winners")
+    feed.land([raw_sale(n) for n in range(100)])
+    feed.run(upsert_bronze, bronze, winners)
+    stored_files = {*bronze.read().inputFiles(), *winners.read().inputFiles()}
+    frames, sampled_files = type(spark.range(0)), set()
+    sample = frames.sample
+
+    def recording(rows, *args, **options):
+        sampled_files.update(rows.inputFiles())
+        return sample(rows, *args, **options)
+
+    monkeypatch.setattr(frames, "sample", recording)
+    written_plans.clear()
+    feed.land([raw_sale(n % 2 * n, day=2, quantity=str(n + 1)) for n in range(10_000)])
+    feed.run(upsert_bronze, bronze, winners)
+    expected = dict.fromkeys(range(100), "1") | {n: str(n + 1) for n in range(1, 10_000, 2)}
+    assert bag(bronze.read(), ID, "quantity") == Counter(expected.items())
+    assert not sampled_files & stored_files
+    (plan,) = (plan for plan in written_plans.values() if "Window" in plan)
+    assert plan.count("FileScan") == 1
+
+
+def test_null_ids_and_ids_stored_twice_follow_their_winners(spark, feed, new_table, as_if_large):
+    bronze = new_table("bronze")
+    bronze.create(frame(spark, [raw_sale(1), raw_sale(1), raw_sale(None)], RAW_SCHEMA))
+    slots = [raw_sale(1, day=2), raw_sale(None, day=2), raw_sale(None, ingestion_timestamp=None)]
+    first, better = ([{**row, "quantity": quantity} for row in slots] for quantity in "53")
+    first.append(raw_sale(None, day=3, quantity="7"))
+    worse = [raw_sale(None, day=3, quantity="8")]
+    feed.play([first, [], better * 2 + worse], upsert_bronze, bronze, new_table("winners"))
+    expected = {(1, "3"): 2, (None, "1"): 1, (None, "3"): 2, (None, "7"): 1}
+    assert bag(bronze.read(), ID, "quantity") == expected
+
+
 def test_net_revenue_follows_changes_in_any_order(feed, new_table, data_dir):
     revenue = new_table("revenue")
     feed.play(in_any_order(), keep_net_revenue, revenue, new_table("winners"))

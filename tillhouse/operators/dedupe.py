@@ -40,18 +40,24 @@ def dedupe_by_key(
     they are few, they are then sorted only after a shuffle, so the size of the files does not
     decide how much a task holds. A sample finds the hot keys, whose rows are spread out first.
     """
+    if stored and not looks_small(rows):
+        rows = dedupe_hot_keys(rows, keys, order_by).repartition(*keys)
+    return top_per_key(rows, keys, order_by or rows.columns, 1, "_place").drop("_place")
 
-    def firsts(part: DataFrame) -> DataFrame:
-        return top_per_key(part, keys, order_by or rows.columns, 1, "_place").drop("_place")
 
-    if not stored or looks_small(rows):
-        return firsts(rows)
-    if not (hot_hashes := hot_key_hashes(rows, keys)):
-        return firsts(rows.repartition(*keys))
+def dedupe_hot_keys(
+    rows: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column | str]
+) -> DataFrame:
+    """Keep the first row of each hot key and all other rows, so that a shuffle by key is even.
+
+    Unless they are few, `rows` are sampled, and then read twice if a key is hot.
+    """
+    if looks_small(rows) or not (hot_hashes := hot_key_hashes(rows, keys)):
+        return rows
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
     hot = rows.filter(is_hot).withColumn(SALT, F.spark_partition_id())
     spread = hot.repartition(*hot.columns).drop(SALT)
-    return firsts(rows.filter(~is_hot).repartition(*keys)).unionByName(firsts(spread))
+    return rows.filter(~is_hot).unionByName(dedupe_by_key(spread, keys, order_by))
 
 
 def distinct_after(

@@ -58,12 +58,14 @@ def lookup(
     null_safe: bool = False,
     where: Column | None = None,
     origin: DataFrame | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Add to each row the further columns of its match in `other`.
 
     `other` is broadcast if its size allows. Otherwise the keys of `rows` are sampled, which runs
     a job, and the hot ones are salted. A chain of lookups should name the rows that it started
     from as `origin`: those are then sampled instead, so that no earlier join runs a second time.
+    Nothing is sampled if the hashes of the `hot` keys are given; rows with unique keys have none.
     """
     if fits_broadcast(other):
         return join_on(rows, F.broadcast(other), keys, how, null_safe=null_safe, where=where)
@@ -72,24 +74,36 @@ def lookup(
     if looks_small(other):
         # Left to its estimate, Spark would broadcast it all the same.
         other = other.hint("shuffle_hash")
-    if hot := hot_key_hashes(rows if origin is None else origin, keys):
+    if hot is None:
+        hot = hot_key_hashes(rows if origin is None else origin, keys)
+    if hot:
         rows, other = salt_hot_keys(rows, other, keys, hot)
         keys = [*keys, SALT]
     return join_on(rows, other, keys, how, null_safe=null_safe, where=where).drop(SALT)
 
 
 def with_match(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_safe: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    *,
+    null_safe: bool = False,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """The rows whose key is in `other`."""
-    return lookup(rows, other.select(*keys), keys, "left_semi", null_safe=null_safe)
+    return lookup(rows, other.select(*keys), keys, "left_semi", null_safe=null_safe, hot=hot)
 
 
 def without_match(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_safe: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    *,
+    null_safe: bool = False,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """The rows whose key is not in `other`."""
-    return lookup(rows, other.select(*keys), keys, "left_anti", null_safe=null_safe)
+    return lookup(rows, other.select(*keys), keys, "left_anti", null_safe=null_safe, hot=hot)
 
 
 def prefilter(

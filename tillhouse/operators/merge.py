@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, prefilter, without_match
-from tillhouse.operators.skew import repeat_rows
+from tillhouse.operators.skew import counted_hot_key_hashes, looks_small, repeat_rows
 from tillhouse.sources.scratch import materialize
 
 
@@ -21,12 +21,12 @@ def upsert(
     The target only ever meets the keys of the source. As long as those fit a broadcast, its rows
     are not shuffled, and they keep the order in which they are stored.
     """
-    kept = without_match(target, source, keys, null_safe=null_safe)
-    repeated = materialize(
-        prefilter(target, source, keys, null_safe=null_safe)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_copies"))
-        .filter("_copies > 1")
-    )
+    contested = prefilter(target, source, keys, null_safe=null_safe)
+    copies = contested.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    repeated, hot = materialize(copies.filter("_copies > 1")), None
+    if contested is target and not looks_small(source.select(*keys)):
+        # The join will shuffle, and all keys were just counted: that spares it a sample.
+        hot = counted_hot_key_hashes(repeated, keys, "_copies")
+    kept = without_match(target, source, keys, null_safe=null_safe, hot=hot)
     counted = lookup(source, repeated, keys, null_safe=null_safe).fillna(1, "_copies")
     return kept.unionByName(repeat_rows(counted, "_copies"), allowMissingColumns=True)

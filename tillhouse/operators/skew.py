@@ -70,6 +70,16 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in hits.items() if count >= needed]
 
 
+def counted_hot_key_hashes(counts: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+    """The hashes of the commonest keys, where column `count` already holds their numbers of rows.
+
+    They include all that are hot and have enough rows to show in a sample.
+    """
+    common = counts.filter(F.col(count) >= round(_MIN_SAMPLE_HITS / _SAMPLE_FRACTION))
+    commonest = common.orderBy(F.desc(count)).select(F.xxhash64(*keys))
+    return [key for (key,) in commonest.take(math.ceil(1 / HOT_SHARE))]
+
+
 def salt_hot_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_hashes: list[int]
 ) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,8 @@ Each keeps a table of `winners`: the raw row that currently counts for each tran
 micro-batch is set against it to find the rows that take over and those that they oust. The output
 is updated from these first and the winners last, so a micro-batch that is handed over again after
 a stop finds the same rows.
+
+The winners hold each slot once, so they have no hot keys and are never searched for any.
 """
 
 from collections.abc import Callable
@@ -13,17 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.aggregates import totals
-from tillhouse.operators.dedupe import dedupe_by_key
+from tillhouse.operators.dedupe import dedupe_by_key, dedupe_hot_keys
 from tillhouse.operators.joins import prefilter, with_match, without_match
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.bronze import SLOT, latest_first, with_slot, without_unkeyed
 from tillhouse.plans.silver import valid_sales
-from tillhouse.sales import ID, SALE_COLUMNS
+from tillhouse.sales import BATCH, ID, SALE_COLUMNS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Notes, Table
 from tillhouse.streaming.runner import MicroBatch, Runner
 
-# Updates a table from the incoming and the ousted winners, and stores the receipt with it.
+# Updates a table from the incoming winners and those so far, and stores the receipt with it.
 Update = Callable[[Table, DataFrame, DataFrame, Notes], None]
 
 
@@ -55,11 +57,10 @@ def _follow_winners(
         incoming = materialize(_taking_over(holders, batch.rows))
 
         def succeeded(rows: DataFrame) -> DataFrame:
-            return without_match(rows, incoming, SLOT, null_safe=True).unionByName(incoming)
+            return without_match(rows, incoming, SLOT, null_safe=True, hot=[]).unionByName(incoming)
 
         if batch.is_due(output):
-            ousted = with_match(holders, incoming, SLOT, null_safe=True)
-            update(output, incoming, ousted, batch.receipt)
+            update(output, incoming, holders, batch.receipt)
         if not winners.create(incoming, batch.receipt):
             winners.rewrite(succeeded, incoming.select(ID), batch.receipt)
 
@@ -68,17 +69,20 @@ def _follow_winners(
 
 def _taking_over(holders: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The best arrival for each slot, where it beats the row that holds the slot."""
-    rivals = arrivals.withColumn("arrived", F.lit(True)).unionByName(
-        holders.withColumn("arrived", F.lit(False))
-    )
-    best = dedupe_by_key(rivals, SLOT, [*latest_first(), "arrived"], stored=True)
+    offered = dedupe_hot_keys(arrivals, SLOT, latest_first()).withColumn("arrived", F.lit(True))
+    rivals = offered.unionByName(holders.withColumn("arrived", F.lit(False)))
+    # Shuffled first, so that no task sorts a whole split of the files.
+    best = dedupe_by_key(rivals.repartition(*SLOT), SLOT, [*latest_first(), "arrived"])
     return best.filter("arrived").drop("arrived")
 
 
-def _update_bronze(bronze: Table, incoming: DataFrame, ousted: DataFrame, receipt: Notes) -> None:
+def _update_bronze(bronze: Table, incoming: DataFrame, holders: DataFrame, receipt: Notes) -> None:
     incoming = incoming.select(*SALE_COLUMNS)
     if bronze.create(incoming, receipt):
         return
+    # The upsert replaces rows by their id, so only the ousted rows without one are looked up.
+    held, taken = holders.filter(F.isnull(ID)), incoming.filter(F.isnull(ID))
+    ousted = with_match(held, taken, [BATCH], null_safe=True, hot=[])
     bronze.rewrite(
         lambda stored: upsert(without_unkeyed(stored, ousted), incoming, [ID]),
         touching=incoming.select(ID),
@@ -86,7 +90,8 @@ def _update_bronze(bronze: Table, incoming: DataFrame, ousted: DataFrame, receip
     )
 
 
-def _update_totals(revenue: Table, incoming: DataFrame, ousted: DataFrame, receipt: Notes) -> None:
+def _update_totals(revenue: Table, incoming: DataFrame, holders: DataFrame, receipt: Notes) -> None:
+    ousted = with_match(holders, incoming, SLOT, null_safe=True, hot=[])
     group, sign = ["sale_date", "product_category"], F.col("sign").cast("bigint")
     signed = incoming.withColumn("sign", F.lit(1)).unionByName(ousted.withColumn("sign", F.lit(-1)))
     amounts = valid_sales(signed).select(
