Shuffle the rows of the merge audit trail once

Symptom: merge_field_changes shuffled 447 MB for 0.05 GB of input.
Evidence: Whole rows were shuffled by id and batch to reduce each batch (241 MB), and again by id to meet the row they replace (203 MB).
Fix: reduce_batches can shuffle by id alone, so one shuffle and one sort serve both steps. Ids that would swell a task are first cut to one row per batch, and that limit falls as the partitions grow in number. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 452 -> 454 s, shuffle 4.53 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.05 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1835 -> 1595 s, shuffle 27.35 -> 13.17 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 6.36 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 437 -> 502 s, shuffle 4.51 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.05 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import with_match, without_match
-from tillhouse.operators.skew import SALT, fits_broadcast, hot_key_hashes, looks_small
+from tillhouse.operators.skew import HOT_SHARE, SALT, fits_broadcast, hot_key_hashes, looks_small
 from tillhouse.sources.scratch import materialize
 
 
@@ -46,15 +46,23 @@ def dedupe_by_key(
 
 
 def dedupe_hot_keys(
-    rows: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column | str]
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    order_by: Sequence[Column | str],
+    *,
+    hot_by: Sequence[str] = (),
+    share: float = HOT_SHARE,
 ) -> DataFrame:
     """Keep the first row of each hot key and all other rows, so that a shuffle by key is even.
 
-    Unless they are few, `rows` are sampled, and then read twice if a key is hot.
+    Ahead of a shuffle by only some of the keys, name those as `hot_by`: a key is then hot if their
+    values have `share` of the rows. Unless they are few, `rows` are sampled, and then read twice if
+    a key is hot.
     """
-    if looks_small(rows) or not (hot_hashes := hot_key_hashes(rows, keys)):
+    hot_by = hot_by or keys
+    if looks_small(rows) or not (hot_hashes := hot_key_hashes(rows, hot_by, share)):
         return rows
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    is_hot = F.xxhash64(*hot_by).isin(hot_hashes)
     hot = rows.filter(is_hot).withColumn(SALT, F.spark_partition_id())
     spread = hot.repartition(*hot.columns).drop(SALT)
     return rows.filter(~is_hot).unionByName(dedupe_by_key(spread, keys, order_by))

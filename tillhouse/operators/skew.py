@@ -61,12 +61,18 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if looks_tiny(rows) else materialize(rows)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys, from a sample. A wrong guess only costs time."""
+def noticeable_share(rows: DataFrame) -> float:
+    """The share of `rows` that would add a quarter to a shuffle partition; at most `HOT_SHARE`."""
+    return min(HOT_SHARE, 1 / (4 * shuffle_partitions(rows.sparkSession)))
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> list[int]:
+    """The hashes of the keys with at least `share` of a sample. A wrong guess only costs time."""
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    total_then_commonest = sample.rollup("hash").count().orderBy(F.desc("count"))
-    hits = dict(total_then_commonest.take(1 + math.ceil(1 / HOT_SHARE)))
-    needed = max(hits.pop(None, 0) * HOT_SHARE, _MIN_SAMPLE_HITS)
+    counts = sample.rollup("hash").count().filter(F.col("count") >= _MIN_SAMPLE_HITS)
+    total_then_commonest = counts.orderBy(F.desc("count"))
+    hits = dict(total_then_commonest.take(1 + math.ceil(1 / share)))
+    needed = hits.pop(None, 0) * share
     return [key for key, count in hits.items() if count >= needed]
 
 

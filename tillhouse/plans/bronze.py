@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import from_micros, in_utc, to_micros
-from tillhouse.operators.dedupe import dedupe_by_key
+from tillhouse.operators.dedupe import dedupe_by_key, dedupe_hot_keys
 from tillhouse.operators.joins import without_match
+from tillhouse.operators.skew import noticeable_share
 from tillhouse.plans.tables import COMPACTIONS, upsert_into
 from tillhouse.sales import BATCH, ID, SALE_COLUMNS, SOURCE, TIE_BREAK
 from tillhouse.sources.exports import first_existing, read_delivery, report_refused
@@ -55,9 +56,17 @@ def as_batch(rows: DataFrame, run_time: datetime) -> DataFrame:
     return reduced.withColumn(BATCH, F.lit(in_utc(run_time))).select(*SALE_COLUMNS)
 
 
-def reduce_batches(changes: DataFrame) -> DataFrame:
-    """One row per batch and transaction, as a merge of that batch would apply it."""
-    return dedupe_by_key(changes.select(*SALE_COLUMNS), [ID, BATCH], TIE_BREAK, stored=True)
+def reduce_batches(changes: DataFrame, *, by_id: bool = False) -> DataFrame:
+    """One row per batch and transaction, as a merge of that batch would apply it.
+
+    With `by_id` the rows are shuffled by id alone, so a window over each transaction needs no
+    further shuffle or sort. Ids that would swell a task come to it with one row per batch.
+    """
+    rows, keys = changes.select(*SALE_COLUMNS), [ID, BATCH]
+    if not by_id:
+        return dedupe_by_key(rows, keys, TIE_BREAK, stored=True)
+    even = dedupe_hot_keys(rows, keys, TIE_BREAK, hot_by=[ID], share=noticeable_share(rows))
+    return dedupe_by_key(even.repartition(ID), keys, TIE_BREAK)
 
 
 def latest_first() -> list[Column | str]:

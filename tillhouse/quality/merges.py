@@ -76,7 +76,7 @@ def overwritten_values(bronze: DataFrame, changes: DataFrame) -> DataFrame:
         for name in SALE_FIELDS
     ]
     return (
-        reduce_batches(rows)
+        reduce_batches(rows, by_id=True)
         .select(BATCH, ID, F.struct(*SALE_FIELDS).alias("new"), SOURCE)
         .withColumn("old", F.lag("new").over(Window.partitionBy(ID).orderBy(BATCH)))
         .filter(F.col("old") != F.col("new"))
