@@ -1,9 +1,14 @@
+import math
 import random
 from collections import Counter
 
+import pytest
+
+from tests.helpers import final_plan
 from tests.llm.corpus import prose, table, words
-from tillhouse.llm.license_templates import FAMILY_NAMES
+from tillhouse.llm.license_templates import FAMILY_NAMES, Template
 from tillhouse.llm.licenses import scan_licenses
+from tillhouse.sources.scratch import materialize
 
 
 def places_of_names(text):
@@ -51,5 +56,24 @@ def test_altered_notices_match_only_with_their_key_phrases(spark):
     assert all(0.6 <= match.score < 1 for match in found[2])
 
 
+def test_the_texts_are_read_once(spark, written_plans):
+    docs = materialize(table(spark, [(1, "MIT License"), (2, "plain words")]))
+    written_plans.clear()
+    found = scan_licenses(docs)
+    assert sum("text:string" in plan for plan in [*written_plans.values(), final_plan(found)]) == 1
+    assert {row.doc_id: len(row.matches) for row in found.collect()} == {1: 1, 2: 0}
+
+
+def test_documents_that_cannot_match_still_count_for_the_weights(spark):
+    # The second key phrase is no part of the wording, and has to stand beside it.
+    template = Template("own", "red green blue", ("red green", "nearby"))
+    docs = [(1, "Nearby: red green"), (2, "red green blue"), *[(3, "blue")] * 2, (None, None)]
+    found = scan_licenses(table(spark, docs), [template]).collect()
+    rare, common = math.log(7 / 3), math.log(7 / 4)
+    matches = [(row.doc_id, match.start, match.score) for row in found for match in row.matches]
+    assert matches == [(1, 1, pytest.approx(2 * rare / (2 * rare + common)))]
+    assert Counter(row[:2] for row in found) == Counter((n, len(words(text))) for n, text in docs)
+
+
 def test_an_empty_corpus_gives_no_rows(spark):
     assert scan_licenses(table(spark, [])).isEmpty()

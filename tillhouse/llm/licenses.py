Read the corpus once when scanning for licences

Symptom: license_statements cut every text into words twice, to count and to search.
Evidence: The two passes took 49 and 55 JVM CPU seconds on 0.51 GB. The second looked up every word, even in texts that lack the key phrases of all templates.
Fix: One pass stores the template words of each document, and its text only if it has all key words of some template. The weights still come from all documents, and the index searches the stored texts.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 618 -> 226 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.64 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 36 -> 35 MB; at 6 GB of input CPU 5009 -> 812 s, shuffle 0.27 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 6.36 GB, longest task 56 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 289 -> 202 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -5,7 +5,9 @@ rarest of each template are indexed with their offsets. A document's word that i
 votes for the place at which the template would start. Where enough postings agree on a start, the
 passage there is checked for the template's key phrases.
 
-The corpus is read twice, to count and to search. Only passages with a rare word are shuffled.
+The corpus is read once. That pass notes the template words of every document, and keeps for the
+search only the texts with all key words of some template, since no other can pass the check. Only
+their passages with a rare word are shuffled.
 """
 
 from collections.abc import Sequence
@@ -45,9 +47,9 @@ def scan_licenses(
     Other columns are ignored, and an empty table gives no rows.
     """
     wordings = _wordings(docs.sparkSession, templates)
-    weighted = materialize(_weighted_words(docs, wordings))
-    votes = materialize(_votes(docs, _postings(weighted)))
-    documents = votes.filter("is_first").select("row", "doc_id", "n_words")
+    documents = materialize(_screened(docs, wordings))
+    weighted = materialize(_weighted_words(documents, wordings))
+    votes = materialize(_votes(documents, _postings(weighted)))
     matches = _verified(_agreed_starts(votes), weighted).filter(F.col("score") >= min_score)
     match = F.struct("start", "template", "label", "score")
     listed = matches.groupBy("row").agg(F.sort_array(F.collect_set(match)).alias("matches"))
@@ -82,13 +84,34 @@ def _spaced(words: Column) -> Column:
     return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
-def _weighted_words(docs: DataFrame, wordings: DataFrame) -> DataFrame:
+def _screened(docs: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each document's `row`, `doc_id`, `n_words` and the template words that are `present` in it.
+
+    Its `words`, joined by spaces, are null unless they include the key words of some template.
+    """
+    vocabulary = wordings.agg(F.array_distinct(F.flatten(F.collect_list("wording")))).scalar()
+    in_phrases = F.array_intersect("wording", F.split(F.array_join("phrases", ""), " "))
+    key_words = wordings.agg(F.collect_set(in_phrases)).scalar()
+
+    def all_present(wanted: Column) -> Column:
+        return F.forall(wanted, lambda word: F.array_contains("present", word))
+
+    return (
+        numbered_words(docs)
+        .withColumns({"present": F.array_intersect("words", vocabulary), "key_words": key_words})
+        .select(
+            *("row", "doc_id", "present"),
+            F.size("words").cast("long").alias("n_words"),
+            F.when(F.exists("key_words", all_present), F.array_join("words", " ")).alias("words"),
+        )
+    )
+
+
+def _weighted_words(documents: DataFrame, wordings: DataFrame) -> DataFrame:
     """One row per `word` of a template, with its `offset` and its `idf` over all documents."""
     placed = wordings.select("*", F.posexplode("wording").alias("offset", "word"))
-    vocabulary = placed.agg(F.collect_set("word")).scalar()
-    present = F.array_intersect(words_of(F.col("text")), vocabulary)
-    counts = docs.select(F.explode_outer(present).alias("word")).groupBy("word").count()
-    idf = F.log((docs.count() + 2) / (F.coalesce("count", F.lit(0)) + 1))
+    counts = documents.select(F.explode("present").alias("word")).groupBy("word").count()
+    idf = F.log((documents.count() + 2) / (F.coalesce("count", F.lit(0)) + 1))
     return placed.join(F.broadcast(counts), "word", "left").withColumn("idf", idf).drop("count")
 
 
@@ -107,22 +130,19 @@ def _postings(weighted: DataFrame) -> DataFrame:
     )
 
 
-def _votes(docs: DataFrame, postings: DataFrame) -> DataFrame:
-    """One row per word and posting. Every document has exactly one row that `is_first`."""
+def _votes(documents: DataFrame, postings: DataFrame) -> DataFrame:
+    """One row per word and posting."""
     start = F.col("place") - F.col("posting.offset")
     first = F.greatest(start - F.col("posting.drift"), F.lit(0))
     end = start + F.col("posting.length") + F.col("posting.drift")
-    opens_document = F.coalesce("place", F.lit(0)) == 0
     return (
-        numbered_words(docs)
+        documents.filter(F.isnotnull("words"))
+        .select("row", F.split("words", " ").alias("words"))
         .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .join(F.broadcast(postings), "word", "left")
-        .filter(F.isnotnull("postings") | opens_document)
-        .select("*", F.posexplode_outer("postings").alias("number", "posting"))
+        .join(F.broadcast(postings), "word")
+        .withColumn("posting", F.explode("postings"))
         .select(
-            *("row", "doc_id", "posting.template", "posting.needed"),
-            F.size("words").cast("long").alias("n_words"),
-            (opens_document & (F.coalesce("number", F.lit(0)) == 0)).alias("is_first"),
+            *("row", "posting.template", "posting.needed"),
             start.cast("long").alias("start"),
             F.slice("words", first + 1, end - first).alias("passage"),
         )
@@ -132,8 +152,7 @@ def _votes(docs: DataFrame, postings: DataFrame) -> DataFrame:
 def _agreed_starts(votes: DataFrame) -> DataFrame:
     """Intersect the postings by relative position: keep the starts that enough of them name."""
     return (
-        votes.filter(F.isnotnull("template"))
-        .groupBy("row", "template", "start", "needed", "passage")
+        votes.groupBy("row", "template", "start", "needed", "passage")
         .count()
         .filter("count >= needed")
     )
