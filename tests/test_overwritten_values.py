@@ -50,6 +50,12 @@ def test_null_and_repeated_rows_take_one_shuffle_and_one_sort(spark, threshold):
     assert re.findall(r"\b(Sort|Exchange) ", final_plan(trail)) == ["Sort", "Exchange"]
 
 
+def test_the_source_of_stored_rows_is_not_read(spark):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = final_plan(trail_of(spark, [raw_sale(1)], [raw_sale(1, day=2)]))
+    assert [SOURCE in read for read in re.findall(r"ReadSchema: (.*)", plan)] == [True, False]
+
+
 def test_an_id_that_is_hot_only_across_batches_is_reduced_first(spark, as_if_large):
     changes = [raw_sale(7, day=n % 30 + 1, quantity=f"{n:04}") for n in range(9000)]
     trail = trail_of(spark, [raw_sale(7, quantity="stored")], changes)

Leave the source file of stored rows out of the audit trail's shuffle

Symptom: merge_field_changes still shuffled 244 MB for 0.05 GB of input.
Evidence: Each of 1.4 million stored rows carried its source_file, although the trail lists only the file of the new row.
Fix: That column of the stored rows is no longer read. It only decided between rows with equal fields, so the trail is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 452 -> 454 s, shuffle 4.53 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.05 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1835 -> 1595 s, shuffle 27.35 -> 13.17 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 6.36 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 437 -> 502 s, shuffle 4.51 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.05 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -65,7 +65,8 @@ def overwritten_values(bronze: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per batch, id and sale field whose text the merge replaces, with old and new text."""
     before_all_batches = F.lit(None).cast("timestamp")
     contested = prefilter(bronze, changes, [ID]).select(*SALE_COLUMNS)
-    stored = contested.withColumn(BATCH, before_all_batches)
+    # The file of a stored row is never listed, and only decides between rows with equal fields.
+    stored = contested.withColumns({BATCH: before_all_batches, SOURCE: F.lit(None).cast("string")})
     rows = changes.select(*SALE_COLUMNS).unionByName(stored).filter(F.isnotnull(ID))
     pairs = [
         F.struct(
